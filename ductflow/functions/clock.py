@@ -1,6 +1,6 @@
 """Time arithmetic on epoch microseconds, so that no result depends on the session's zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` as windows, watermarks and triggers take it."""
+    return f"{micros(span)} microseconds"
+
+
 def as_utc(moment: datetime | None) -> datetime:
     """``moment`` in UTC. A time without a zone is taken as UTC, and None as the current time."""
     if moment is None:
@@ -27,6 +32,11 @@ def as_utc(moment: datetime | None) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def midnight(day: date) -> datetime:
+    """The start of a UTC calendar day."""
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+
+
 def shifted(time: Column | str, span: timedelta) -> Column:
     """``time`` plus ``span`` of elapsed time."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))

@@ -1,19 +1,22 @@
-"""Everything the monitor reports, as one relation of audit events and as log lines."""
+"""Everything the monitor reports, as one relation of audit events."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ductflow.functions.clock import utc_text
 from ductflow.operators import checks, liveness
-from ductflow.operators.payloads import check_readable
+from ductflow.operators.payloads import check_readable, parse_messages
 from ductflow.operators.rules import all_rules, apply_rules, as_events
+from ductflow.operators.topics import decode_topics
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.scratch import checkpointed
 
-# Every character that some reader of text files takes for the end of a line.
-_LINE_BREAKS = r"[\n\x0B\f\r\x1C-\x1E\x85  ]"
+
+def audit_events(messages: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
+    """Every event of every rule on a history of messages. No payload can stop it."""
+    from_history = history_events(decode_topics(messages), settings)
+    return message_events(parse_messages(messages), settings).unionByName(from_history)
 
 
 def message_events(parsed: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
@@ -50,22 +53,3 @@ def history_events(decoded: DataFrame, settings: MonitorSettings = DEFAULTS) ->
         ),
     ]
     return reduce(DataFrame.unionByName, events)
-
-
-def log_line() -> Column:
-    """An event as one line: ``[time] [channel] [level] rule - Node: n, Metric: m, ...``."""
-    details = {
-        "Node": "node_id",
-        "Group": "group_id",
-        "Device": "device_id",
-        "Metric": "metric_name",
-        "Value": "coalesce(value_text, string(value_num))",
-    }
-    labelled = ", ".join(f"'{label}: ' || nullif({value}, '')" for label, value in details.items())
-    message = F.expr(f"concat_ws(' - ', rule, nullif(concat_ws(', ', {labelled}), ''))")
-    return F.concat(
-        F.lit("["),
-        utc_text("ts", millis=True),
-        F.expr("'] [' || channel || '] [' || level || '] '"),
-        F.regexp_replace(message, _LINE_BREAKS, r"\\n"),
-    )

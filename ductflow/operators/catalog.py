@@ -12,7 +12,7 @@ from ductflow.functions.values import mapped
 
 CATALOG_SCHEMA = (
     "table_name string, column_type string, value_column string, first_metric_name string, "
-    "first_seen timestamp"
+    "first_seen timestamp, first_ingest_id bigint, first_pos int"
 )
 
 # The column type for each dataType that senders declare. Any other name is stored as text.
@@ -26,6 +26,7 @@ DECLARED_TYPES = {
 # The column type for each kind of JSON value, used when dataType is empty.
 INFERRED_TYPES = {"boolean": "BOOLEAN", "float": "DOUBLE", "integer": "LONG"}
 
+DECLARING_ROUTES = ("NBIRTH", "DDATA")
 # Of the metrics that a birth announces, only those with this prefix are measurements.
 INPUT_PREFIX = "Inputs/"
 
@@ -63,43 +64,47 @@ def declares_table() -> Column:
     )
 
 
-def known_catalog(known_tables: DataFrame) -> DataFrame:
-    """Catalog entries for tables that existed before the first message."""
-    return known_tables.selectExpr(
-        "metric_table AS table_name",
+def declared_tables(typed: DataFrame, known_tables: DataFrame | None = None) -> DataFrame:
+    """A catalog entry for each table that the typed metrics declare, from its first declaration.
+
+    ``known_tables`` existed before the first message, so their entries always win.
+    """
+    candidates = typed.where(declares_table()).selectExpr(
+        "table_name",
+        "true AS declared",
+        "arrival_ts AS first_seen",
+        "ingest_id AS first_ingest_id",
+        "pos AS first_pos",
         "column_type",
-        _VALUE_COLUMN,
-        "string(NULL) AS first_metric_name",
-        "created_ts AS first_seen",
+        "metric_name AS first_metric_name",
     )
-
-
-def first_declarations(typed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The metric that first declares each table which ``catalog`` lacks."""
-    declaration = F.struct("arrival_ts", "ingest_id", "pos", "column_type", "metric_name")
+    if known_tables is not None:
+        known = known_tables.selectExpr(
+            "metric_table AS table_name",
+            "false AS declared",
+            "created_ts AS first_seen",
+            "column_type",
+        )
+        candidates = candidates.unionByName(known, allowMissingColumns=True)
     return (
-        typed.where(declares_table())
-        .groupBy("table_name")
-        .agg(F.min(declaration).alias("first"))
-        .join(catalog, "table_name", "left_anti")
+        candidates.groupBy("table_name")
+        .agg(F.min(F.struct(*candidates.columns[1:])).alias("first"))
         .select("table_name", "first.*")
+        .selectExpr(
+            *("table_name", "column_type", _VALUE_COLUMN),
+            *("first_metric_name", "first_seen", "first_ingest_id", "first_pos"),
+        )
     )
 
 
-def new_tables(typed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The entries that the typed metrics add to ``catalog``."""
-    return first_declarations(typed, catalog).selectExpr(
-        "table_name",
-        "column_type",
-        _VALUE_COLUMN,
-        "metric_name AS first_metric_name",
-        "arrival_ts AS first_seen",
-    )
+def requested_table(name: str) -> str:
+    """The table that a name typed by a user means: case and stray characters are ignored."""
+    return re.sub(_NOT_IN_TABLE_NAMES, "", name.lower())
 
 
 def find_table(catalog: DataFrame, name: str) -> Row:
-    """The catalog entry for a name typed by a user, whose case and stray characters are ignored."""
-    table_name = re.sub(_NOT_IN_TABLE_NAMES, "", name.lower())
+    """The catalog entry for a name typed by a user."""
+    table_name = requested_table(name)
     entry = catalog.where(F.col("table_name") == table_name).first()
     if entry is None:
         raise TableNotFoundError(f"the catalog has no metric table named {table_name!r}")

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from ductflow.functions import json_tokens as token
 from ductflow.functions.clock import utc_day, utc_text
 from ductflow.functions.values import contains_any
-from ductflow.operators.catalog import (
-    INPUT_PREFIX,
-    declares_table,
-    first_declarations,
-    type_metrics,
-)
+from ductflow.operators.catalog import INPUT_PREFIX, declares_table, type_metrics
 from ductflow.operators.payloads import explode_metrics, validate_payloads
 from ductflow.operators.skew import lookup_join
-from ductflow.sources.scratch import checkpointed
 
 # A node metric whose name contains one of these is an alarm signal, whatever its value.
 ALARM_WORDS = ("Alarms", "Emergency")
 
+READINGS_SCHEMA = (
+    "ingest_id bigint, pos int, arrival_ts timestamp, ts timestamp, group_id string, "
+    "node_id string, device_id string, metric_name string, table_name string, value_double double, "
+    "value_long bigint, value_bool boolean, status string, is_alarm boolean, scope string, day date"
+)
+
 _SENDER = ("route", "group_id", "node_id", "device_id")
 
 
@@ -141,15 +141,12 @@ def to_receipts(judged: DataFrame) -> DataFrame:
 
 
 def birth_declarations(entries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The tables that births declare; ``created`` marks the first one of each not in ``catalog``."""
+    """The tables that births declare; ``created`` marks the metrics that ``catalog`` goes back to."""
     declared = entries.where((F.col("route") == "NBIRTH") & declares_table())
-    creators = first_declarations(declared, catalog).selectExpr(
-        "table_name", "ingest_id AS creator_id", "pos AS creator_pos"
-    )
-    marked = lookup_join(declared, checkpointed(creators), ["table_name"], spread_by="ingest_id")
-    return marked.selectExpr(
+    origins = catalog.select("table_name", "first_ingest_id", "first_pos")
+    return lookup_join(declared, origins, ["table_name"], spread_by="ingest_id").selectExpr(
         *("ingest_id", "pos", "group_id", "node_id", "table_name", "column_type"),
-        "ingest_id <=> creator_id AND pos <=> creator_pos AS created",
+        "ingest_id <=> first_ingest_id AND pos <=> first_pos AS created",
     )
 
 

@@ -5,6 +5,7 @@ second birth replaces the first, and neither data nor silence changes anything.
 read, and everything that follows a node's history runs on a sliced timeline.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,13 +63,14 @@ def unregistered_data(decoded: DataFrame) -> DataFrame:
     )
 
 
-def node_sessions(decoded: DataFrame) -> DataFrame:
+def node_sessions(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per birth, lasting until the node's next birth or death.
 
     ``end_reason`` is rebirth, death or open, and ``end_id`` is the message that ended it.
-    ``was_down`` tells whether the node was unregistered before this birth.
+    ``was_down`` tells whether the node was unregistered before this birth. ``keep`` names further
+    columns of the birth to pass on.
     """
-    changes = decoded.where(routed(*LIFECYCLE_ROUTES)).select(*HEADER)
+    changes = decoded.where(routed(*LIFECYCLE_ROUTES)).select(*HEADER, *keep)
     linked = message_timeline().neighbours(
         changes,
         previous={"previous_route": "route"},
@@ -83,6 +85,7 @@ def node_sessions(decoded: DataFrame) -> DataFrame:
         " AS end_reason",
         "end_id",
         "NOT previous_route <=> 'NBIRTH' AS was_down",
+        *keep,
     )
 
 
@@ -92,6 +95,11 @@ def died_early(settings: MonitorSettings = DEFAULTS) -> Column:
     return (F.col("end_reason") == "death") & (uptime < clock.micros(settings.min_uptime))
 
 
+def death_rule(settings: MonitorSettings = DEFAULTS) -> Column:
+    """The name of the event for the death that ended a session."""
+    return F.when(died_early(settings), "unexpected_death").otherwise("normal_shutdown")
+
+
 def node_deaths(sessions: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
     """An event for each death of a registered node: unexpected, or a normal shutdown."""
     early = died_early(settings)
@@ -100,7 +108,7 @@ def node_deaths(sessions: DataFrame, settings: MonitorSettings = DEFAULTS) -> Da
         F.col("end_ts").alias("ts"),
         F.when(early, "security").otherwise("sparkplug").alias("channel"),
         F.when(early, "error").otherwise("info").alias("level"),
-        F.when(early, "unexpected_death").otherwise("normal_shutdown").alias("rule"),
+        death_rule(settings).alias("rule"),
         *NODE,
         clock.whole_minutes("birth_ts", "end_ts").alias("uptime_minutes"),
     )

@@ -5,11 +5,14 @@ monitor is lenient, so that a message which ingest refuses can still raise an al
 shuffles, and all of it works on streams.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions import json_tokens as token
-from ductflow.operators.topics import routed
+from ductflow.operators.skew import use_all_cores
+from ductflow.operators.topics import decode_topics, routed
 
 INGESTED_ROUTES = ("NBIRTH", "DDATA", "NDATA")
 MONITORED_ROUTES = ("NBIRTH", "DDATA", "NDATA", "NCMD")
@@ -22,6 +25,12 @@ _ENVELOPE = "timestamp string, seq string"
 _METRICS = "metrics array<struct<name string, timestamp string, dataType string, value string>>"
 
 
+def parse_messages(messages: DataFrame, *routes: str) -> DataFrame:
+    """Decode the topics and parse the payloads of all messages, or of those on ``routes``."""
+    decoded = decode_topics(use_all_cores(messages, "ingest_id"))
+    return parse_payloads(decoded.where(routed(*routes)) if routes else decoded)
+
+
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Add the payload's fields as JSON tokens (see :mod:`ductflow.functions.json_tokens`).
 
@@ -64,8 +73,8 @@ def parse_sequence_numbers(messages: DataFrame) -> DataFrame:
 def validate_payloads(parsed: DataFrame) -> DataFrame:
     """Keep the messages bound for ingest and add ``reason``, null for those that are valid.
 
-    Valid messages also get ``ts`` and ``seq`` from their envelope. One bad metric refuses the
-    whole message; an empty list is fine.
+    Valid messages also get ``ts`` and ``seq`` from their envelope, and refused ones lose their
+    metrics. One bad metric refuses the whole message; an empty list is fine.
     """
     sound_metric = f"""{token.is_string("m.name")} AND {token.is_string("m.dataType")}
         AND {token.is_scalar("m.value")} AND {token.as_integer_field("m.timestamp")} IS NOT NULL"""
@@ -88,6 +97,7 @@ def validate_payloads(parsed: DataFrame) -> DataFrame:
             "if(reason IS NULL, timestamp_seconds(_seconds), NULL) AS ts",
             "if(reason IS NULL, _seq, NULL) AS seq",
         )
+        .withColumn("metrics", F.expr("if(reason IS NULL, metrics, NULL)"))
         .drop("_seconds", "_seq")
     )
 
@@ -135,6 +145,23 @@ def explode_metrics(parsed: DataFrame, *, keep_empty: bool = False) -> DataFrame
     )
 
 
+def first_metric(
+    parsed: DataFrame, name_words: Sequence[str], value_test: Callable[[str], str]
+) -> DataFrame:
+    """The first metric of each message whose name contains one of ``name_words``, exploded.
+
+    Its value must also pass ``value_test``, one of the tests on JSON tokens. Messages without such
+    a metric give no row.
+    """
+    wanted = f"""exists(_words, word -> contains({token.as_string("m.name")}, word))
+        AND {value_test("m.value")}"""
+    return explode_metrics(
+        parsed.withColumn("_words", F.lit(list(name_words)).cast("array<string>"))
+        .withColumn("metrics", F.expr(f"slice(filter(metrics, m -> {wanted}), 1, 1)"))
+        .drop("_words")
+    ).drop("pos")
+
+
 def with_value_text(metrics: DataFrame) -> DataFrame:
     """Add ``value_text``, the value of an exploded metric as logs show it."""
     return metrics.withColumn("value_text", F.expr(token.as_text("value_token")))

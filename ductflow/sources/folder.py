@@ -36,14 +36,18 @@ class Folder:
 
     def publish_text(self, relative: str, text: str) -> None:
         """Make a new file appear all at once, refusing to replace one that exists."""
-        target = self._resolve(relative)
-        draft = self._new_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"{relative}.draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.publish(draft, relative)
+
+    def publish(self, draft: str, relative: str) -> None:
+        """Give a finished file or subfolder its final name, refusing to replace one that exists."""
+        target = self._resolve(relative)
+        if self._files.exists(target) or not self._files.rename(self._resolve(draft), target):
             raise FileExistsError(f"another writer published {target.toString()} first")
 
     def _resolve(self, relative: str):

@@ -23,9 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The ``chosen`` folder, or else a path in the shared folder that nothing has used yet."""
+    return str(chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}").rstrip("/")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -1,30 +1,31 @@
-"""Parquet tables that take each batch exactly once and never overwrite a file.
+"""Parquet output that a job can safely write again after it stopped.
 
-Spark writes every batch to a folder of its own. A small commit file, published afterwards, lists
-the folders that make up the table and the batches taken so far:
+Spark writes each batch to a folder of its own, and a small commit file then names the folders that
+make up the table and the batches taken so far:
 
     readings/_commits/2.json
-    readings/write_id=5f0c.../scope=device/day=2025-03-09/part-....parquet
+    readings/write_id=v2-5f0c.../scope=device/day=2025-03-09/part-....parquet
 
-A job that stops midway leaves a folder that no commit lists, so readers never see half a batch,
-and a batch offered again is skipped. A table has one writer at a time.
+A job that stops midway leaves a folder that no commit names, so readers never see half a batch,
+and a batch offered again is skipped. No file is ever overwritten or deleted. A table has one
+writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ductflow.sources.folder import Folder
 from ductflow.sources.inputs import no_rows
 
-_WRITE_COLUMN = "write_id"
+_WRITE_PREFIX = "write_id="
+_WHOLE_TABLE = ""
 
 
 class Batch(NamedTuple):
@@ -36,35 +37,21 @@ class Batch(NamedTuple):
 
 @dataclass
 class _Commit:
-    """One version of a table. ``writes`` gives the partitions in use of each write's folder."""
-
     version: int = 0
     schema: dict | None = None
     batches: dict[str, int] = field(default_factory=dict)
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    partly_replaced: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
 
     def holds(self, batch: Batch) -> bool:
-        return batch.number <= self.batches.get(batch.source, -1)
-
-    def folders(self) -> list[str]:
-        whole = [write for write in self.writes if write not in self.partly_replaced]
-        parts = [f"{write}/{part}" for write in self.partly_replaced for part in self.writes[write]]
-        return whole + parts
-
-    def retire(self, partitions: set[str]) -> None:
-        touched = {write for write, parts in self.writes.items() if partitions.intersection(parts)}
-        left = {write: sorted(set(parts) - partitions) for write, parts in self.writes.items()}
-        self.writes = {write: parts for write, parts in left.items() if parts}
-        self.partly_replaced = sorted(touched.union(self.partly_replaced) & set(self.writes))
+        return batch.source in self.batches and batch.number <= self.batches[batch.source]
 
 
 class Table:
     """A stored table, created by its first write.
 
-    Rows are rebalanced before they are written, so a busy partition is shared by many tasks and a
-    quiet one gets a single file. ``sort_by`` orders each file, which lets filters on those columns
-    skip row groups.
+    Partitioned rows are rebalanced before they are written, so a busy partition is shared by many
+    tasks and a quiet one gets a single file. ``sort_by`` orders each file, which lets filters on
+    those columns skip row groups.
     """
 
     def __init__(
@@ -81,109 +68,134 @@ class Table:
         self._folder = Folder(spark, self.path)
         self._version_seen = 0
 
-    def exists(self) -> bool:
-        """Whether any batch has been committed."""
-        return self._latest_version() > 0
-
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been committed."""
         return self._latest().holds(batch)
 
-    def sources(self) -> list[str]:
-        """The sources of the batches committed so far."""
-        return sorted(self._latest().batches)
+    def batches(self) -> list[Batch]:
+        """The last committed batch of each source."""
+        return sorted(Batch(*last) for last in self._latest().batches.items())
 
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows, such as ``day=2025-03-09``."""
-        return sorted({part for parts in self._latest().writes.values() for part in parts})
+    def read(
+        self, if_absent: StructType | str | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows committed by now, or those in ``partitions`` such as ``day=2025-03-09``.
 
-    def read(self, if_absent: StructType | str | None = None) -> DataFrame:
-        """The rows committed by now. A table not yet created is empty, given ``if_absent``."""
+        A table not yet created is an error, or empty with the schema ``if_absent``.
+        """
         commit = self._latest()
         if commit.schema is None:
             if if_absent is None:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
             return no_rows(self.spark, if_absent)
         schema = StructType.fromJson(commit.schema)
-        if not commit.writes:
+        folders, _ = self._split(commit.folders, [_WHOLE_TABLE] if partitions is None else partitions)
+        if not folders:
             return no_rows(self.spark, schema)
-        folders = [f"{self.path}/{folder}" for folder in commit.folders()]
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(*(f"`{name}`" for name in schema.names))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(rows, batch, lambda written: ())
+    def append(self, rows: DataFrame, batch: Batch, replacing: Collection[str] = ()) -> None:
+        """Add ``rows``, and in the same step take out what the partitions ``replacing`` held."""
+        self._commit(rows, batch, lambda written: replacing)
 
     def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Make ``rows`` the whole content of the table. They may be derived from it."""
-        self._commit(rows, batch, lambda written: self.partitions())
+        self.append(rows, batch, replacing=[_WHOLE_TABLE])
+
+    def replace_partitions(self, rows: DataFrame, batch: Batch) -> None:
+        """Replace the partitions that ``rows`` fall in and leave the others as they are."""
+        self._commit(rows, batch, self._partitions_in)
 
-    def replace_partitions(self, rows: DataFrame, batch: Batch, drop: Iterable[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in and take out those named in ``drop``."""
-        self._commit(rows, batch, lambda written: [*written, *drop])
+    def merge(
+        self, changes: DataFrame, batch: Batch, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
+
+        The table has one partition column, a date or number. ``changes`` are read twice.
+        """
+        if self.holds(batch):
+            return
+        (column,) = self.partition_by
+        names = changes.select(column).distinct().select(F.concat(F.lit(f"{column}="), column))
+        touched = [name for (name,) in names.collect()]
+        self.append(combine(self.read(changes.schema, touched), changes), batch, replacing=touched)
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced or unfinished writes.
+        """What replaced and unfinished writes left behind.
 
-        The table deletes nothing itself. Housekeeping may remove these while no job is writing,
-        once no reader needs an earlier version.
+        Housekeeping may remove these while no job is writing, once no reader needs them.
         """
-        commit = self._latest()
-        unused = [write for write in self._folder.children() if write not in commit.writes]
-        for write in commit.partly_replaced:
-            replaced = set(self._partitions_in(write)) - set(commit.writes[write])
-            unused += [f"{write}/{part}" for part in replaced]
-        return sorted(f"{self.path}/{f}" for f in unused if f.startswith(f"{_WRITE_COLUMN}="))
+        used = self._latest().folders
+        found = [name for name in self._folder.children() if name.startswith(_WRITE_PREFIX)]
+        unused = []
+        while found:
+            folder = found.pop()
+            if not any(_within(kept, folder) for kept in used):
+                unused.append(f"{self.path}/{folder}")
+            elif folder not in used:
+                found += self._children(folder)
+        return sorted(unused)
 
     def _commit(
-        self, rows: DataFrame, batch: Batch, retired_by: Callable[[list[str]], Iterable[str]]
+        self, rows: DataFrame, batch: Batch, replaced_by: Callable[[str], Collection[str]]
     ) -> None:
         commit = self._latest()
         if commit.holds(batch):
             return
-        self._check_schema(commit, rows.schema)
-        write = self._write(rows)
-        written = self._partitions_in(write)
-        commit.retire(set(retired_by(written)))
-        if written:
-            commit.writes[write] = written
-        commit.batches[batch.source] = batch.number
-        commit.schema = commit.schema or rows.schema.toNullable().jsonValue()
+        commit.schema = self._checked_schema(commit, rows.schema)
         commit.version += 1
+        written = f"{_WRITE_PREFIX}v{commit.version}-{uuid.uuid4().hex[:12]}"
+        self._arranged(rows).write.parquet(f"{self.path}/{written}", partitionBy=self.partition_by)
+        _, kept = self._split(commit.folders, replaced_by(written))
+        commit.folders = [*kept, written] if self._children(written) else kept
+        commit.batches[batch.source] = batch.number
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
-    def _check_schema(self, commit: _Commit, offered: StructType) -> None:
-        if commit.schema is None:
-            return
-        stored = StructType.fromJson(commit.schema)
-        if {f.simpleString() for f in stored} != {f.simpleString() for f in offered}:
+    def _checked_schema(self, commit: _Commit, offered: StructType) -> dict:
+        stored = StructType.fromJson(commit.schema) if commit.schema else offered.toNullable()
+        if {column.simpleString() for column in stored} != {c.simpleString() for c in offered}:
             raise ValueError(
                 f"{self.path} holds {stored.simpleString()}, not {offered.simpleString()}"
             )
+        return stored.jsonValue()
 
-    def _write(self, rows: DataFrame) -> str:
-        write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
-        arranged = rows.hint("rebalance", *self.partition_by)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
-            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        arranged.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
-        return write
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows
+
+    def _split(
+        self, folders: Sequence[str], partitions: Collection[str]
+    ) -> tuple[list[str], list[str]]:
+        """The parts of ``folders`` inside and outside ``partitions``, as few paths as possible."""
+        inside, outside = [], []
+        for folder in folders:
+            place = folder.partition("/")[2]
+            if any(_within(place, partition) for partition in partitions):
+                inside.append(folder)
+            elif any(_within(partition, place) for partition in partitions):
+                some, others = self._split(self._children(folder), partitions)
+                inside += some if others else [folder]
+                outside += others if some else [folder]
+            else:
+                outside.append(folder)
+        return inside, outside
 
-    def _partitions_in(self, write: str) -> list[str]:
-        folders = [write]
+    def _partitions_in(self, written: str) -> list[str]:
+        folders = [written]
         for _ in self.partition_by:
-            folders = [f"{f}/{child}" for f in folders for child in self._folder.children(f)]
-        return [folder[len(write) + 1 :] for folder in folders]
+            folders = [child for folder in folders for child in self._children(folder)]
+        return [folder.partition("/")[2] for folder in folders]
 
-    def _latest(self) -> _Commit:
-        version = self._latest_version()
-        if version == 0:
-            return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.children(folder)]
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling steps find the last without listing them all."""
+    def _latest(self) -> _Commit:
+        # Versions have no gaps, so doubling steps find the last without listing them all.
         step = 1
         while step:
             if self._folder.exists(_commit_file(self._version_seen + step)):
@@ -191,36 +203,13 @@ class Table:
                 step *= 2
             else:
                 step //= 2
-        return self._version_seen
-
-
-def append_together(batch: Batch, *writes: tuple[Table, DataFrame]) -> None:
-    """Append to independent tables side by side, so that no write waits for another's tail."""
-    spark = writes[0][0].spark
-    with ThreadPoolExecutor(len(writes)) as pool:
-        appends = [
-            pool.submit(inheritable_thread_target(spark)(table.append), rows, batch)
-            for table, rows in writes
-        ]
-    for append in appends:
-        append.result()
-
-
-class StatefulTable:
-    """A table of final results, with the open cases that one batch hands to the next.
-
-    Results are committed before the state. A batch that stopped between the two is therefore
-    computed again from the same state, and only its missing half is stored.
-    """
+        if self._version_seen == 0:
+            return _Commit()
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(self._version_seen))))
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self.results = Table(spark, f"{path}/results", partition_by)
-        self.state = Table(spark, f"{path}/state")
 
-    def commit(self, batch: Batch, results: DataFrame, state: DataFrame) -> None:
-        """Append ``results`` and replace the state."""
-        self.results.append(results, batch)
-        self.state.replace(state, batch)
+def _within(path: str, folder: str) -> bool:
+    return folder == _WHOLE_TABLE or f"{path}/".startswith(f"{folder}/")
 
 
 def _commit_file(version: int) -> str:
