@@ -88,15 +88,16 @@ class RateStream(WindowJob):
 
     def closed_windows(self, decoded: DataFrame) -> DataFrame:
         window = F.window("arrival_ts", interval_text(self.settings.check_interval))
-        counted = decoded.groupBy(window).agg(*traffic_counts())
-        return self._flagged(counted.select("window.start", "commands", "data_messages"))
+        return self._flagged(decoded.groupBy(window).agg(*traffic_counts()))
 
     def open_windows(self, state: DataFrame) -> DataFrame:
-        return self._flagged(state.select("key.window.start", "value.*"))
+        counts = F.col("value").cast("struct<commands bigint, data_messages bigint>")
+        return self._flagged(state.withColumn("value", counts).select("key.window", "value.*"))
 
     def _flagged(self, counts: DataFrame) -> DataFrame:
-        named = counts.toDF("window_start", "commands", "data_messages")
-        return flag_rates(named.where("commands + data_messages > 0"), self.settings)
+        busy = counts.where("commands + data_messages > 0")
+        traffic = busy.selectExpr("window.start AS window_start", "commands", "data_messages")
+        return flag_rates(traffic, self.settings)
 
 
 class SilenceStream(WindowJob):

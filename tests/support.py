@@ -3,10 +3,12 @@
 import json
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +45,14 @@ def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
 
 
+def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write a data folder with the given rows; the other input tables are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(tables.get(name, ()), name), input_path(str(folder), name))
+    return str(folder)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """The rows as a DataFrame."""
     return spark.createDataFrame(arrow_table(rows, schema))
@@ -82,9 +92,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.execute(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str):
+def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str):
     """The result has the statement's column names, types and rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    expected = run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
     assert [t.id for t in actual.schema.types] == [t.id for t in expected.schema.types]
     assert_same_rows(rows_of(actual), rows_of(expected))
