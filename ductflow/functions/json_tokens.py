@@ -18,6 +18,7 @@ one call where the same tree of Column objects would take thousands.
 _MEMBER = r'"(?<=\w")[ \t\r\n]*:[ \t\r\n]*'
 _STRING = r'"([^"\\]*(?:\\.[^"\\]*)*+)"'
 _LITERAL = r"(-?(?:[1-9]\d*|0)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null)"
+_OVER_19_DIGITS = r"^-?[0.]*[1-9](?:\.?\d){18}[\d.]*[1-9]"
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -107,9 +108,9 @@ def as_double(token: str) -> str:
 
 def as_whole_number(token: str) -> str:
     """The exact value of a whole number within 64 bits, such as 5, 5.0 or 5e3, else null."""
-    exact = f"try_cast({token} AS DECIMAL(38, 18))"
+    exact = f"try_cast({token} AS DECIMAL(38, 19))"
     return f"""CASE WHEN {is_integer(token)} THEN try_cast({token} AS BIGINT)
-                    WHEN NOT {is_number(token)} THEN NULL
+                    WHEN NOT {is_number(token)} OR {token} RLIKE r'{_OVER_19_DIGITS}' THEN NULL
                     WHEN {token} RLIKE '^-?[0.]+[eE ]' THEN 0L
                     WHEN abs(try_cast({token} AS DOUBLE)) < 1 THEN NULL
                     WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"""

@@ -51,8 +51,14 @@ class WindowJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         timed = stream.drop("payload").withWatermark("arrival_ts", interval_text(self.lateness))
-        closed = self.closed_windows(decode_topics(timed))
-        return in_batches(closed.withColumn("is_open", F.lit(False)), self.windows.advance)
+        return in_batches(self.closed_windows(decode_topics(timed)), self.take)
+
+    def take(self, closed: DataFrame, batch: Batch) -> None:
+        """Store one micro-batch. One stored before a stop must still run, to rebuild its state."""
+        if self.windows.table.holds(batch):
+            closed.write.format("noop").mode("append").save()
+        else:
+            self.windows.advance(closed.withColumn("is_open", F.lit(False)), batch)
 
     def flush(self) -> None:
         """Store the open windows. The next micro-batch takes them out again, so none repeats."""

@@ -1,10 +1,12 @@
 """One Spark session and three data folders for all tests."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from ductflow.session import build_session
+from ductflow.sources.folder import Folder
 from tests import odd_tables
 from tests.support import write_folder
 
@@ -48,5 +50,27 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    """Every input table without any rows."""
-    return write_folder(tmp_path_factory.mktemp("empty"))
+    """No telemetry at all, only the catalog of known tables."""
+    known_tables = odd_tables.build()["known_tables"]
+    return write_folder(tmp_path_factory.mktemp("empty"), known_tables=known_tables)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A block in which a job must die just before, or ``after``, it commits to a table."""
+
+    @contextmanager
+    def stopping(table: str = "", *, after: bool = False):
+        publish = Folder.publish_text
+
+        def publish_or_stop(folder: Folder, name: str, text: str):
+            if after or not folder.path.endswith(table):
+                publish(folder, name, text)
+            if folder.path.endswith(table):
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "publish_text", publish_or_stop)
+            yield
+
+    return stopping

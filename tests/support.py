@@ -3,7 +3,9 @@
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -74,6 +76,13 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in values)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan with all its details."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], error: float = 1e-9):
     """Both hold the same rows equally often, in any order and up to a rounding ``error``."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
@@ -89,7 +98,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{input_path(data_dir, name)}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str):

@@ -4,7 +4,6 @@ import json
 from itertools import product
 from random import Random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -23,7 +22,7 @@ STRINGS = [
     *(json.dumps(text) for text in ("", " ", "70", "007", "-7", "7\n", "٧", "true", "null", "😀")),
     *(json.dumps(text) for text in ('a":1,"b', 'a": "b', "\\", '\\"', "$1 $2", "\0", "x" * 30_000)),
     json.dumps('\\"' * 10_000),
-    '"é "',
+    '"é\u2028"',
 ]
 OTHERS = ["true", "false", "null", "[]", "[1]", "[null]", "[[]]", "[{}]", "{}", '{"value": 1}']
 NOT_JSON = """01 +1 1. .5 1e 0x10 nan NaN Infinity -Infinity True 'a' "a "\\x" "\\u12" truex""".split()
@@ -35,7 +34,7 @@ ENVELOPE = '{"timestamp":%(ts)s, "seq" :\n%(seq)s,"metrics":[' + ENTRY + "]}"
 SOUND = ENVELOPE % SLOTS
 
 WHOLE_TEXTS = [
-    *(None, " ", f" \n{SOUND}\r\n", f"﻿{SOUND}", f"[{SOUND}]", SOUND + SOUND, f"{SOUND} x"),
+    *(None, " ", f" \n{SOUND}\r\n", f"\ufeff{SOUND}", f"[{SOUND}]", SOUND + SOUND, f"{SOUND} x"),
     *(f"{SOUND},{SOUND}", f"{SOUND},", f"{SOUND}]}}", f"{SOUND} // x", SOUND[:-1] + ",}"),
     SOUND + ',{"seal":"intact"}]}',
     SOUND + ',{"se\\u0061l":"intact"}],"x":[{}',
