@@ -9,7 +9,7 @@ from ductflow.jobs.parallel import run_together
 from ductflow.operators import ingest
 from ductflow.operators.catalog import CATALOG_SCHEMA, declared_tables
 from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages
-from ductflow.sources.scratch import cached, checkpointed
+from ductflow.sources.scratch import checkpointed
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch, Table
 
@@ -41,13 +41,16 @@ def ingest_messages(
     outputs = {store.readings: ingest.to_readings, store.quarantine: ingest.to_quarantine}
     if receipts:
         outputs[store.receipts] = ingest.to_receipts
-    with cached(ingest.ingest_entries(parse_messages(messages, *routes))) as entries:
-        catalog = extend_catalog(store.catalog, entries, batch, known_tables)
-        judged = ingest.conform_to_catalog(entries, catalog)
-        run_together(
-            messages.sparkSession,
-            *(partial(table.append, view(judged), batch) for table, view in outputs.items()),
-        )
+    missing = {table: view for table, view in outputs.items() if not table.holds(batch)}
+    if not missing:
+        return
+    entries = checkpointed(ingest.ingest_entries(parse_messages(messages, *routes)))
+    catalog = extend_catalog(store.catalog, entries, batch, known_tables)
+    judged = ingest.conform_to_catalog(entries, catalog)
+    run_together(
+        messages.sparkSession,
+        *(partial(table.append, view(judged), batch) for table, view in missing.items()),
+    )
 
 
 def dry_run(entries: DataFrame, known_tables: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from ductflow.functions.clock import utc_day
 from ductflow.jobs.parallel import run_together
 from ductflow.operators import log_entries, tagged
 from ductflow.sources.landed import MESSAGE_COLUMNS
-from ductflow.sources.scratch import cached, checkpointed
+from ductflow.sources.scratch import checkpointed
 from ductflow.sources.table import Batch, Table
 
 
@@ -18,11 +18,11 @@ def archive_messages(landed: DataFrame, output: str, batch: Batch) -> Table:
     ``landed`` comes from :func:`~ductflow.sources.landed.read_landed`.
     """
     archive = Table(landed.sparkSession, f"{output}/archive", ("arrival_day",), ("arrival_ts",))
-    with cached(landed):
-        messages = landed.where("reason IS NULL").select(
-            *MESSAGE_COLUMNS, utc_day("arrival_ts").alias("arrival_day")
-        )
-        _load(archive, messages, landed.select("file", "record", "reason"), output, batch)
+    landed = checkpointed(landed)
+    messages = landed.where("reason IS NULL").select(
+        *MESSAGE_COLUMNS, utc_day("arrival_ts").alias("arrival_day")
+    )
+    _load(archive, messages, landed.select("file", "record", "reason"), output, batch)
     return archive
 
 
@@ -40,9 +40,9 @@ def load_tagged_rows(
 def load_audit_logs(audit_lines: DataFrame, output: str, batch: Batch) -> Table:
     """Append the entries of whole log files to a table by channel and day."""
     table = Table(audit_lines.sparkSession, f"{output}/entries", ("channel", "day"), ("ts",))
-    with cached(log_entries.assign_lines(audit_lines)) as lines:
-        entries = log_entries.to_entries(lines).withColumn("day", utc_day("ts"))
-        _load(table, entries, lines.drop("ts", "entry_line"), output, batch)
+    lines = checkpointed(log_entries.assign_lines(audit_lines))
+    entries = log_entries.to_entries(lines).withColumn("day", utc_day("ts"))
+    _load(table, entries, lines.drop("ts", "entry_line"), output, batch)
     return table
 
 

@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions import clock
-from ductflow.functions.values import any_of
 from ductflow.models.kmeans import assign_clusters
-from ductflow.operators.series import CO2, DEVICE, OUTSIDE_TEMP, ROOM_TEMP, side_by_side, usable
+from ductflow.operators.series import CO2, DEVICE, OUTSIDE_TEMP, ROOM_TEMP, plausible, side_by_side
 from ductflow.sources.scratch import checkpointed
 
-# The values that a working sensor can report, both ends included.
-PLAUSIBLE = {CO2: (0, 5000), ROOM_TEMP: (-10, 60), OUTSIDE_TEMP: (-60, 60)}
-
 _HOURS_PER_BLOCK = 3
 # How many readings' worth of weight a coarser mean has in estimating a finer one.
 _PRIOR_READINGS = 0.1
@@ -30,7 +26,7 @@ def device_usage_clusters(sensor_data: DataFrame, clusters: int = 4) -> DataFram
         for number, name in enumerate(blocks)
     )
     profiles = (
-        _plausible(sensor_data, CO2)
+        plausible(sensor_data, CO2)
         .withColumn("block", F.floor(clock.utc_hour("ts") / _HOURS_PER_BLOCK))
         .groupBy(*DEVICE)
         .agg(*means)
@@ -44,7 +40,7 @@ def device_usage_clusters(sensor_data: DataFrame, clusters: int = 4) -> DataFram
 def room_temperature_models(sensor_data: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Per device, the least-squares line that predicts room from outside temperature."""
     columns = {"room": ROOM_TEMP, "outside": OUTSIDE_TEMP}
-    pairs = side_by_side(_plausible(sensor_data, *columns.values()), DEVICE, columns).dropna()
+    pairs = side_by_side(plausible(sensor_data, *columns.values()), DEVICE, columns).dropna()
     return (
         pairs.groupBy(*DEVICE)
         .agg(
@@ -78,7 +74,7 @@ def co2_forecast(sensor_data: DataFrame, day: date, min_history: int = 24) -> Da
     }
     value = F.col("metric_value")
     hours = (
-        _plausible(sensor_data, CO2)
+        plausible(sensor_data, CO2)
         .groupBy(*DEVICE, clock.utc_hour("ts").alias("hour"))
         .agg(
             *(F.count_if(rows).alias(f"{name}_count") for name, rows in samples.items()),
@@ -110,11 +106,5 @@ def co2_forecast(sensor_data: DataFrame, day: date, min_history: int = 24) -> Da
     )
 
 
-def _plausible(sensor_data: DataFrame, *metrics: str) -> DataFrame:
-    name, value = F.col("metric_name"), F.col("metric_value")
-    in_range = any_of((name == metric) & value.between(*PLAUSIBLE[metric]) for metric in metrics)
-    return usable(sensor_data).where(in_range)
-
-
 def _is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5

@@ -44,7 +44,7 @@ def asof_join(
     )
     requests = probes.withColumns({"_slice": own_slice, "_probe": F.lit(True)})
     seen = (
-        Window.partitionBy(*keys, "_slice")
+        Window.partitionBy("_slice", *keys)
         .orderBy(
             *(F.desc(name) if forward else F.asc(name) for name in order),
             F.asc("_probe") if allow_equal else F.desc("_probe"),

@@ -30,7 +30,7 @@ _SENDER = ("route", "group_id", "node_id", "device_id")
 def ingest_entries(parsed: DataFrame) -> DataFrame:
     """Validate, flatten and type the messages bound for ingest.
 
-    Only a refused message keeps its payload, which makes entries cheap to cache.
+    Only a refused message keeps its payload, which keeps a checkpoint of the entries small.
     """
     validated = validate_payloads(parsed).withColumn(
         "payload", F.expr("if(reason IS NULL, NULL, payload)")

@@ -216,3 +216,29 @@ def node_availability(sessions: DataFrame, *, now: datetime | None = None) -> Da
             "if(day = active_day, deaths, 0) AS deaths",
         )
     )
+
+
+def node_reliability(sessions: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
+    """Per node, how long it lives until a death and how long it then takes to come back.
+
+    An outage lasts from a death to the node's next birth. One that has not ended is not measured
+    and makes ``is_down`` true.
+    """
+    died = F.col("end_reason") == "death"
+    minute = clock.micros(clock.MINUTE)
+    uptime = F.when(died, clock.micros_between("birth_ts", "end_ts") / minute)
+    outage = F.when(died, clock.micros_between("end_ts", "next_birth_ts") / minute)
+    return (
+        session_timeline()
+        .neighbours(sessions, following={"next_birth_ts": "birth_ts"})
+        .groupBy(*NODE)
+        .agg(
+            F.count("*").alias("births"),
+            F.count_if(died).alias("deaths"),
+            F.count_if(died_early(settings)).alias("unexpected_deaths"),
+            F.avg(uptime).alias("mean_uptime_minutes"),
+            F.avg(outage).alias("mean_outage_minutes"),
+            F.max(outage).alias("max_outage_minutes"),
+            F.bool_or(died & F.isnull("next_birth_ts")).alias("is_down"),
+        )
+    )

@@ -69,9 +69,8 @@ def _ties_with_cohorts(meetings: DataFrame, crowded: DataFrame) -> DataFrame:
 
     An edge stands for ``links`` links of its node, and each link is counted by exactly one edge.
     """
-    crowds = checkpointed(
-        crowded.groupBy("node").agg(F.sort_array(F.collect_list("second")).alias("seconds"))
-    )
+    emptiest_first = F.sort_array(F.collect_list(F.struct("count", "second")))
+    crowds = checkpointed(crowded.groupBy("node").agg(emptiest_first.alias("seconds")))
     cohorts = checkpointed(
         crowds.where("size(seconds) > 1")
         .groupBy("seconds")
@@ -98,18 +97,24 @@ def _ties_with_cohorts(meetings: DataFrame, crowded: DataFrame) -> DataFrame:
 def _linked_cohorts(cohorts: DataFrame) -> DataFrame:
     """Each ``cohort`` with every ``other`` that shares two of its seconds, itself included.
 
-    The cohorts of a second are cut into blocks, so that its comparisons spread over many tasks.
+    Two cohorts are matched in the emptiest second that they share. That is never the fullest
+    second of either, so nothing is compared within a site's largest outage. The cohorts of a
+    second are cut into blocks, which spreads its comparisons over many tasks.
     """
-    visits = cohorts.selectExpr("cohort", "nodes", "explode(seconds) AS second")
+    visits = cohorts.selectExpr("*", "explode(slice(seconds, 1, size(seconds) - 1)) AS second")
     blocks = F.ceil(F.count("*") / _COHORTS_PER_BLOCK).alias("blocks")
     visits = visits.join(visits.groupBy("second").agg(blocks), "second")
+    in_all_blocks = visits.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     in_one_block = visits.selectExpr(
-        "second", "pmod(hash(cohort), blocks) AS block", "cohort AS other", "nodes AS other_nodes"
+        "second",
+        "pmod(hash(cohort), blocks) AS block",
+        "cohort AS other",
+        "nodes AS other_nodes",
+        "seconds AS other_seconds",
     )
-    in_all_blocks = visits.selectExpr("second", "explode(sequence(0, blocks - 1)) block", "cohort")
     return (
         in_all_blocks.join(in_one_block.hint("merge"), ["second", "block"])
-        .groupBy("cohort", "other", "other_nodes")
-        .count()
-        .where("count > 1")
+        .withColumn("shared", F.array_intersect("seconds", "other_seconds"))
+        .where("size(shared) > 1 AND get(shared, 0) = second")
+        .select("cohort", "other", "other_nodes")
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ductflow.functions import clock
 from ductflow.functions.values import is_finite
 from ductflow.operators.dashboard import TimeRange, alarm_counts
+from ductflow.operators.series import SERIES, usable
 
 ALARM_TARGET = "Alarms"
 
@@ -69,7 +71,7 @@ def pack_series(points: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per target with its finite points as a time-ordered list, which may be empty.
 
     A series becomes a single row, so this suits the range that one chart draws. For long ranges
-    use the timeseries queries, which return a row per point, or the stored rollups.
+    or busy series use :func:`downsampled_series`, or the stored rollups.
     """
     pair = F.when(is_finite("value"), F.struct("epoch_ms", "value"))
     return (
@@ -84,6 +86,27 @@ def pack_series(points: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def downsampled_series(sensor_data: DataFrame, period: TimeRange, columns: int) -> DataFrame:
+    """Each series as the readings that a line chart with that many ``columns`` of pixels shows.
+
+    Those are the first, last, lowest and highest of each column (Jugel et al., VLDB 2014), so no
+    spike is lost and a series has at most four points per column, however often it reports.
+    """
+    start, end = clock.as_utc(period.start), clock.as_utc(period.end)
+    width = clock.micros(end - start) // columns + 1
+    column = F.call_function("div", clock.micros_between(F.lit(start), "ts"), F.lit(width))
+    reading = "struct(ts, metric_value)"
+    extremes = f"""array_distinct(array(
+        min({reading}), min_by({reading}, struct(metric_value, ts)),
+        max({reading}), max_by({reading}, struct(metric_value, ts))))"""
+    return (
+        usable(period.of(sensor_data))
+        .groupBy(column, *SERIES)
+        .agg(F.expr(extremes).alias("extremes"))
+        .selectExpr(*SERIES, "inline(extremes)")
+    )
+
+
 def _metric_points(rows: DataFrame, metric_name: str, *sender: Column) -> DataFrame:
     label = series_label(metric_name, *sender).alias("target")
     named = rows.where(F.col("metric_name") == metric_name)

@@ -76,25 +76,28 @@ def sensor_anomalies(
     Baselines are pooled from hourly moments, and only the hours whose extremes are out of line
     are matched with their readings again.
     """
-    readings = distinct_readings(sensor_data.where("ts IS NOT NULL")).withColumn(
-        "hour", clock.period_number("ts", clock.HOUR)
+    readings = (
+        distinct_readings(sensor_data)
+        .withColumn("hour", clock.period_number("ts", clock.HOUR))
+        # The join would add this filter to one side only, and the sides could share no shuffle.
+        .where("hour IS NOT NULL")
     )
     hourly = readings.groupBy(*SERIES, "hour").agg(
         F.count("*").alias("count"),
-        F.avg("metric_value").alias("mean"),
-        F.var_pop("metric_value").alias("variance"),
+        F.sum("metric_value").alias("total"),
+        F.regr_sxx("metric_value", "metric_value").alias("squares"),
         F.min("metric_value").alias("low"),
         F.max("metric_value").alias("high"),
     )
     widest = F.expr("greatest(high - baseline_mean, baseline_mean - low)")
     baselines = (
         _with_baselines(hourly, hours)
-        .where((F.col("baseline_readings") >= min_readings) & F.col("varies"))
+        .where((F.col("baseline_readings") >= min_readings) & (F.col("baseline_stddev") > 0))
         .where(is_finite("baseline_stddev") & (widest > max_z_score * F.col("baseline_stddev")))
         .select(*SERIES, "hour", "baseline_readings", "baseline_mean", "baseline_stddev")
     )
     return (
-        readings.join(baselines, [*SERIES, "hour"])
+        readings.join(baselines, ["hour", *SERIES])
         .drop("hour")
         .withColumn("z_score", F.expr("try_divide(metric_value - baseline_mean, baseline_stddev)"))
         .where(F.abs("z_score") > max_z_score)
@@ -105,23 +108,21 @@ def _with_baselines(hourly: DataFrame, hours: int) -> DataFrame:
     """Pool the moments of the ``hours`` before each hour.
 
     The spread between hours, sum(count * (mean - pooled mean)^2), is written with covariances.
-    Unlike a sum of squares, they keep their precision when the values are large and close.
+    Unlike a sum of squares, they keep their precision when the values are large and close, and are
+    exactly zero when the values are all equal.
     """
     before = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(-hours, -1)
+    hour_mean = F.expr("if(low = high, low, total / count)")
     moments = {
-        "baseline_readings": "sum(count)",
-        "total": "sum(count * mean)",
-        "within": "sum(count * variance)",
-        "total_with_mean": "regr_sxy(count * mean, mean)",
-        "count_with_mean": "regr_sxy(count, mean)",
-        "lowest": "min(low)",
-        "highest": "max(high)",
+        "baseline_readings": F.sum("count").over(before),
+        "baseline_total": F.sum("total").over(before),
+        "within": F.sum("squares").over(before),
+        "total_by_mean": F.regr_sxy("total", hour_mean).over(before),
+        "count_by_mean": F.regr_sxy("count", hour_mean).over(before),
     }
-    between = "total_with_mean - baseline_mean * count_with_mean"
+    squares = "within + (total_by_mean - baseline_mean * count_by_mean)"
     return (
-        hourly.withColumns({name: F.expr(sql).over(before) for name, sql in moments.items()})
-        .selectExpr("*", "lowest < highest AS varies", "total / baseline_readings AS baseline_mean")
-        .selectExpr(
-            "*", f"sqrt(try_divide(within + ({between}), baseline_readings - 1)) AS baseline_stddev"
-        )
+        hourly.withColumns(moments)
+        .selectExpr("*", "baseline_total / baseline_readings AS baseline_mean")
+        .selectExpr("*", f"sqrt(try_divide({squares}, baseline_readings - 1)) AS baseline_stddev")
     )

@@ -1,4 +1,4 @@
-"""Stored readings as time series: rollups, regular grids and the wide form.
+"""Stored readings as time series: rollups, regular grids, the wide form and CO2 exposure.
 
 A series is a node, device and metric name. Unless a function says otherwise, rows with a missing
 name or without a finite value are left out, and rows that share a time count as one reading with
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ductflow.functions import clock
-from ductflow.functions.values import all_present, is_finite
+from ductflow.functions.values import all_present, any_of, is_finite
+from ductflow.operators.timeline import Timeline
 
 DEVICE = ("node_id", "device_id")
 SERIES = (*DEVICE, "metric_name")
@@ -22,6 +23,9 @@ ROOM_TEMP = "Inputs/Room_temp"
 OUTSIDE_TEMP = "Inputs/Outside_temp"
 CO2 = "Inputs/CO2_ppm"
 
+# The values that a working sensor can report, both ends included.
+PLAUSIBLE = {ROOM_TEMP: (-10, 60), OUTSIDE_TEMP: (-60, 60), CO2: (0, 5000)}
+
 # The column that each climate metric gets in the wide form.
 CLIMATE_COLUMNS = {
     "room_temp": ROOM_TEMP,
@@ -37,6 +41,13 @@ def usable(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return rows.where(all_present(*keys) & is_finite("metric_value"))
 
 
+def plausible(sensor_data: DataFrame, *metrics: str) -> DataFrame:
+    """The usable rows of ``metrics`` whose value a working sensor could have reported."""
+    name, value = F.col("metric_name"), F.col("metric_value")
+    in_range = any_of((name == metric) & value.between(*PLAUSIBLE[metric]) for metric in metrics)
+    return usable(sensor_data).where(in_range)
+
+
 def distinct_readings(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One reading per series and time."""
     return usable(rows, keys).groupBy(*keys, "ts").agg(F.max("metric_value").alias("metric_value"))
@@ -70,7 +81,7 @@ def sensor_rollups(sensor_data: DataFrame) -> DataFrame:
     """
     hours = (
         usable(sensor_data)
-        .groupBy(*SERIES, clock.period_start("ts", clock.HOUR).alias("bucket_ts"))
+        .groupBy(clock.period_start("ts", clock.HOUR).alias("bucket_ts"), *SERIES)
         .agg(
             F.count("*").alias("readings"),
             F.min("metric_value").alias("min_value"),
@@ -80,7 +91,8 @@ def sensor_rollups(sensor_data: DataFrame) -> DataFrame:
             _latest().alias("latest"),
         )
     )
-    days = hours.groupBy(*SERIES, clock.period_start("bucket_ts", clock.DAY).alias("bucket_ts")).agg(
+    day = clock.period_start("bucket_ts", clock.DAY).alias("bucket_ts")
+    days = hours.groupBy(day, *SERIES).agg(
         *(F.sum(name).alias(name) for name in ("readings", "total")),
         *(F.min(name).alias(name) for name in ("min_value", "earliest")),
         *(F.max(name).alias(name) for name in ("max_value", "latest")),
@@ -114,7 +126,7 @@ def resample_series(
     nearby = F.col("ts").between(first_point - reach, last_point + max(reach, step))
     cells = (
         usable(sensor_data.where(nearby))
-        .groupBy(*SERIES, clock.period_start("ts", step).alias("cell"))
+        .groupBy(clock.period_start("ts", step).alias("cell"), *SERIES)
         .agg(_earliest().alias("earliest"), _latest().alias("latest"))
         .withColumn("earliest", F.expr("struct(earliest.ts, -earliest.negated AS value)"))
     )
@@ -155,6 +167,37 @@ def resample_series(
     )
 
 
+def co2_exposure(
+    sensor_data: DataFrame, limit: float = 1000.0, max_hold: timedelta = timedelta(minutes=60)
+) -> DataFrame:
+    """Per device and UTC day, the time spent above a CO2 ``limit`` and the mean level over time.
+
+    A reading holds until the next one, but no longer than ``max_hold``, and is split at midnight.
+    Weighing by time keeps a burst of readings from counting more than a quiet hour.
+    """
+    readings = distinct_readings(plausible(sensor_data, CO2), DEVICE)
+    until = F.least("next_ts", clock.shifted("ts", max_hold))
+    days = F.sequence(clock.utc_day("ts"), clock.utc_day(clock.shifted(until, -clock.MICROSECOND)))
+    held = clock.micros_between(
+        F.greatest("ts", clock.day_start("day")),
+        F.least(until, clock.day_start(F.date_add("day", 1))),
+    )
+    minutes, level = F.col("held") / clock.micros(clock.MINUTE), F.col("metric_value")
+    return (
+        Timeline.by_time(DEVICE, ("ts",))
+        .neighbours(readings, following={"next_ts": "ts"})
+        .withColumn("day", F.explode(days))
+        .withColumn("held", held)
+        .groupBy(*DEVICE, "day")
+        .agg(
+            F.sum(minutes).alias("measured_minutes"),
+            F.sum(F.when(level > limit, minutes).otherwise(0)).alias("minutes_over_limit"),
+            (F.sum(level * minutes) / F.sum(minutes)).alias("mean_ppm"),
+            F.max(level).alias("max_ppm"),
+        )
+    )
+
+
 def _earliest() -> Column:
     """Aggregate to the first reading; negating its value makes the highest win a tie."""
     return F.expr("min(struct(ts, -metric_value AS negated))")

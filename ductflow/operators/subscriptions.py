@@ -10,7 +10,7 @@ joined: each topic is masked in every wildcard layout that occurs and looked up
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ductflow.functions.values import any_of
@@ -48,6 +48,33 @@ def delivered_to(
     return messages.where(any_of(_matches(row.topic_filter) for row in few))
 
 
+def subscription_coverage(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """What each filter brings its subscriber, to find the ones worth fixing or dropping.
+
+    ``own_messages`` are those that no other filter of the subscriber delivers. ``status`` is
+    malformed, unused, covered by the subscriber's other filters, or needed.
+    """
+    subscription = ["subscriber", "topic_filter"]
+    alone = F.count("*").over(Window.partitionBy("topic", "subscriber")) == 1
+    brought = (
+        _matching_filters(messages.groupBy("topic").count(), _usable(subscriptions))
+        .withColumn("alone", alone)
+        .groupBy(*subscription)
+        .agg(
+            F.count("*").alias("topics"),
+            F.sum("count").alias("messages"),
+            F.expr("sum(if(alone, count, 0)) AS own_messages"),
+        )
+    )
+    status = (
+        F.when(~F.col("topic_filter").rlike(_WELL_FORMED), "malformed")
+        .when(F.col("messages") == 0, "unused")
+        .when(F.col("own_messages") == 0, "covered")
+        .otherwise("needed")
+    )
+    return subscriptions.join(brought, subscription, "left").fillna(0).withColumn("status", status)
+
+
 def _usable(subscriptions: DataFrame) -> DataFrame:
     well_formed = subscriptions.where(F.col("topic_filter").rlike(_WELL_FORMED))
     return well_formed.select("subscriber", "topic_filter")
@@ -85,30 +112,33 @@ def _match_inline(messages: DataFrame, filters: list[Row]) -> DataFrame:
 
 
 def _match_by_join(messages: DataFrame, filters: DataFrame) -> DataFrame:
+    deliveries = (
+        _matching_filters(messages.select("topic").distinct(), filters)
+        .groupBy("topic", "subscriber")
+        .agg(F.count_distinct("topic_filter").alias("matching_filters"))
+    )
+    delivered = lookup_join(messages, checkpointed(deliveries), ["topic"], spread_by="ingest_id")
+    return delivered.where("subscriber IS NOT NULL").select(
+        *messages.columns, "subscriber", "matching_filters"
+    )
+
+
+def _matching_filters(topics: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each row of ``topics`` with each of the well-formed ``filters`` that its topic matches."""
     # A layout keeps a filter's wildcards and blanks its text, so "a/+/b/#" has layout "/+//#".
     # Their number depends on how deep topics go, not on how many filters there are.
     layout = F.regexp_replace("topic_filter", "[^/+#]", "")
     layouts = filters.agg(F.collect_set(F.split(layout, "/"))).scalar()
     masked = """array_join(
         transform(layout, (level, place) -> if(level = '', get(levels, place), level)), '/')"""
-    candidates = (
-        messages.select("topic")
-        .distinct()
-        .withColumns({"levels": F.split("topic", "/"), "layouts": layouts})
+    return (
+        topics.withColumns({"levels": F.split("topic", "/"), "layouts": layouts})
         .withColumn("layout", F.explode("layouts"))
         .where("NOT (startswith(topic, '$') AND layout[0] != '')")
         .where(
             "if(element_at(layout, -1) = '#', "
             "size(levels) >= size(layout) - 1, size(levels) = size(layout))"
         )
-        .selectExpr("topic", f"{masked} AS topic_filter")
-    )
-    deliveries = (
-        candidates.join(filters, "topic_filter")
-        .groupBy("topic", "subscriber")
-        .agg(F.count_distinct("topic_filter").alias("matching_filters"))
-    )
-    delivered = lookup_join(messages, checkpointed(deliveries), ["topic"], spread_by="ingest_id")
-    return delivered.where("subscriber IS NOT NULL").select(
-        *messages.columns, "subscriber", "matching_filters"
+        .selectExpr(*topics.columns, f"{masked} AS topic_filter")
+        .join(filters, "topic_filter")
     )

@@ -159,13 +159,14 @@ class Timeline:
         folded = F.struct(*(fold(name).over(before).alias(name) for name in names))
         earlier = summaries.select(*self.keys, "_slice", folded.alias("_earlier"))
         # The window has partitioned and sorted the rows just as a merge join needs them.
-        return rows.join(earlier.hint("merge"), [*self.keys, "_slice"], "left")
+        return rows.join(earlier.hint("merge"), ["_slice", *self.keys], "left")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_slice", self.slice_of)
 
     def _window(self, *finer: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *finer)
+        # Spark sorts on the first eight bytes of the first column, which many names have in common.
+        return Window.partitionBy(*finer, *self.keys)
 
 
 def _rows_before(window: WindowSpec) -> WindowSpec:

@@ -1,6 +1,8 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
 A data folder holds the input tables as ``<name>.parquet``. Queries that store something take an
-``output`` folder and otherwise use a new one in the cluster's shared folder. The ``.sql`` files
-beside the queries state the same results for DuckDB, and the tests compare the two.
+``output`` folder of their own, and otherwise use a new one in the cluster's shared folder. Running
+a query again on the same folders stores nothing twice.
+
+The ``.sql`` files beside the queries state the same results for DuckDB; the tests compare the two.
 """

@@ -69,6 +69,12 @@ def series_datapoints(spark: SparkSession, data_dir: str, now: datetime = REPORT
     )
 
 
+def downsampled_series(spark: SparkSession, data_dir: str, columns: int = 56) -> DataFrame:
+    """The week of every series as a sparkline: a bounded number of points that keeps each spike."""
+    week = TimeRange.requested(WEEK_FROM_MS, WEEK_TO_MS)
+    return panels.downsampled_series(read_input(spark, data_dir, "sensor_data"), week, columns)
+
+
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred newest device readings of the fleet, and of the main node."""
     rows = read_input(spark, data_dir, "sensor_data")

@@ -18,6 +18,13 @@ def filter_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.select("subscriber", "ingest_id", "matching_filters")
 
 
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each topic filter delivers, and whether it is malformed, unused, covered or needed."""
+    return subscriptions.subscription_coverage(
+        read_input(spark, data_dir, "messages"), read_input(spark, data_dir, "subscriptions")
+    )
+
+
 def decode_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's group, type, node and device, and the route that handles it."""
     return decoded_messages(spark, data_dir).drop("arrival_ts", "topic", "payload")

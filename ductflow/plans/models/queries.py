@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ductflow.functions.clock import as_utc
 from ductflow.models import early_death, rooms, takeover
 from ductflow.plans.common import REPORT_DAY, REPORT_TIME
+from ductflow.sources.folder import Folder
 from ductflow.sources.inputs import read_input
 from ductflow.sources.scratch import checkpointed, output_folder
 
@@ -35,11 +36,14 @@ def early_death_risk(
     output: str | None = None,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:
-    """Fit and store a model of early deaths, and score the births since ``training_end`` with it."""
+    """Score the births since ``training_end`` with a stored model, fitted on the first run."""
+    until = as_utc(training_end)
     sessions = checkpointed(early_death.describe_sessions(read_input(spark, data_dir, "messages")))
-    path = f"{output_folder(spark, output)}/early_death_model"
-    early_death.fit_risk_model(sessions, training_end).save(path)
-    later = sessions.where(sessions.birth_ts >= as_utc(training_end))
+    path = Folder(spark, output_folder(spark, output)).make_once(
+        f"early_death_model_{until:%Y%m%dT%H%M%S}",
+        lambda draft: early_death.fit_risk_model(sessions, until).save(draft),
+    )
+    later = sessions.where(sessions.birth_ts >= until)
     scored = early_death.score_sessions(later, LogisticRegressionModel.load(path))
     return scored.select("birth_id", "group_id", "node_id", "died_early", "risk")
 

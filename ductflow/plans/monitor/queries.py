@@ -9,6 +9,7 @@ from ductflow.operators.payloads import MONITORED_ROUTES, check_readable
 from ductflow.operators.topics import COMMAND_ROUTES, DATA_ROUTES, NODE
 from ductflow.plans.common import decoded_messages, folder_batch, parsed_messages
 from ductflow.settings import DEFAULTS, MonitorSettings
+from ductflow.sources.folder import Folder
 from ductflow.sources.inputs import read_input
 from ductflow.sources.scratch import checkpointed, output_folder
 from ductflow.sources.store import Store
@@ -26,8 +27,10 @@ def audit_events(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def write_audit_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the monitor's events as text logs, a folder per channel, and read the lines back."""
-    logs = f"{output_folder(spark, output)}/logs"
-    write_text_logs(audit.audit_events(read_input(spark, data_dir, "messages")), logs)
+    messages = read_input(spark, data_dir, "messages")
+    logs = Folder(spark, output_folder(spark, output)).make_once(
+        "logs", lambda draft: write_text_logs(audit.audit_events(messages), draft)
+    )
     return read_text_logs(spark, logs)
 
 

@@ -58,6 +58,11 @@ def node_availability(spark: SparkSession, data_dir: str, now: datetime = REPORT
     return liveness.node_availability(_sessions(spark, data_dir), now=now)
 
 
+def node_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's mean time to failure and to recovery, for deciding which ones to replace."""
+    return liveness.node_reliability(_sessions(spark, data_dir))
+
+
 def crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes caught in a restart loop: several unexpected deaths in a row."""
     return liveness.crash_loops(_sessions(spark, data_dir))

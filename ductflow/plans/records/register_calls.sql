@@ -1,4 +1,5 @@
--- Register calls timed in UTC without a zone, with their meaning.
+-- Register calls timed in UTC without a zone, with their meaning. The two lists are the names of
+-- the run modes and control modes, in the order of their codes from 0.
 SELECT * REPLACE (make_timestamp(epoch_us(ts)) AS ts),
        CASE WHEN op = 'read_input' AND address = 2 THEN 'run_mode'
             WHEN op = 'read_input' AND address = 19 THEN 'room_temperature'

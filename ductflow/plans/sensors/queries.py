@@ -44,6 +44,11 @@ def device_climate_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.device_climate_wide(_sensor_data(spark, data_dir))
 
 
+def co2_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each room's air was above 1000 ppm of CO2 per day, to find weak ventilation."""
+    return series.co2_exposure(_sensor_data(spark, data_dir))
+
+
 def device_silences(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The periods in which a device stopped reporting, including those that still last."""
     return sensor_health.device_silences(_sensor_data(spark, data_dir), now=now)

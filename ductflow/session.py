@@ -12,10 +12,15 @@ RECOMMENDED_SETTINGS = {
     # Split a skewed join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lets Spark delete a checkpoint once nothing refers to it, which a long-running stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every restart of a stream gets a new class loader and compiles all code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +39,7 @@ class Folder:
 
     def publish_text(self, relative: str, text: str) -> None:
         """Make a new file appear all at once, refusing to replace one that exists."""
-        draft = f"{relative}.draft-{uuid.uuid4().hex}"
+        draft = _draft_of(relative)
         stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
@@ -45,6 +47,14 @@ class Folder:
             stream.close()
         self.publish(draft, relative)
 
+    def make_once(self, relative: str, write: Callable[[str], None]) -> str:
+        """The path of a subfolder, which ``write(path)`` makes unless an earlier run finished it."""
+        if not self.exists(relative):
+            draft = _draft_of(relative)
+            write(f"{self.path}/{draft}")
+            self.publish(draft, relative)
+        return f"{self.path}/{relative}"
+
     def publish(self, draft: str, relative: str) -> None:
         """Give a finished file or subfolder its final name, refusing to replace one that exists."""
         target = self._resolve(relative)
@@ -53,3 +63,7 @@ class Folder:
 
     def _resolve(self, relative: str):
         return self._new_path(self._root, relative)
+
+
+def _draft_of(relative: str) -> str:
+    return posixpath.join(posixpath.dirname(relative), f"_draft-{uuid.uuid4().hex}")

@@ -8,23 +8,34 @@ from ductflow.sources.folder import Folder
 from ductflow.sources.inputs import stream_input
 from ductflow.streaming.job import StreamJob
 
+# File sources skip names that start with an underscore.
+_WAITING = "_waiting"
+
 
 def replay(job: StreamJob, history: DataFrame, parts: int = 3) -> DataFrame:
     """Land ``history`` in time order, in parts of about equal size, and return the job's results.
 
     The job catches up after each part and then stops, so no micro-batch holds more than one part
     and every later part resumes from the checkpoint. Parts land in ``landing`` under the job's
-    output folder, each all at once, and live files may follow them there.
+    output folder, each all at once, and live files may follow them there. A replay that was stopped
+    goes on where it was.
     """
-    time = job.time_column
-    landing = f"{job.output}/landing"
-    numbered = use_all_cores(history, time).withColumn("part", _part_of(history, time, parts))
-    numbered.write.partitionBy("part").parquet(f"{landing}/_waiting")
-
-    folder = Folder(job.spark, landing)
-    for part in sorted(folder.children("_waiting"), key=lambda name: int(name.split("=")[1])):
-        folder.publish(f"_waiting/{part}", part)
-        job.catch_up(stream_input(job.spark, landing, job.input_name))
+    landing = Folder(job.spark, f"{job.output}/landing")
+
+    def write_parts(path: str) -> None:
+        part = _part_of(history, job.time_column, parts)
+        numbered = use_all_cores(history, job.time_column).withColumn("part", part)
+        numbered.write.partitionBy("part").parquet(path)
+
+    def catch_up() -> None:
+        job.catch_up(stream_input(job.spark, landing.path, job.input_name))
+
+    landing.make_once(_WAITING, write_parts)
+    if landing.children():
+        catch_up()
+    for part in sorted(landing.children(_WAITING), key=lambda name: int(name.split("=")[1])):
+        landing.publish(f"{_WAITING}/{part}", part)
+        catch_up()
     job.flush()
     return job.results()
 
