@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 
 from ductflow.plans.listing import all_queries
 from ductflow.session import build_session
-from ductflow.sources.inputs import SCHEMAS, stream_input
+from ductflow.sources.inputs import SCHEMAS
 from ductflow.streaming.alerts import AlertStream
+from ductflow.streaming.archive import ArchiveStream
 from ductflow.streaming.carried import CommandOutcomeStream, FirstDeliveryStream, MonitorStream
 from ductflow.streaming.ingest import IngestStream
 from ductflow.streaming.upserts import CurrentValueStream, NodeHourlyStream
 from ductflow.streaming.windows import RateStream, SilenceStream
 
 STREAM_JOBS = {
+    "archive": ArchiveStream,
     "ingest": IngestStream,
     "monitor": MonitorStream,
     "alerts": AlertStream,
@@ -74,9 +76,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         reader = spark.read.schema(SCHEMAS["known_tables"])
         inputs["known_tables"] = reader.parquet(options.known_tables)
     job = STREAM_JOBS[options.job](spark, options.output, **inputs)
-    stream = stream_input(
-        spark, options.landing, job.input_name, max_bytes_per_batch=options.max_bytes
-    )
+    stream = job.source(options.landing, options.max_bytes)
     if options.every:
         job.start(stream, every=timedelta(seconds=options.every)).awaitTermination()
     else:
@@ -99,9 +99,9 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="run or resume a streaming job")
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("landing", help="the folder in which Parquet files land")
+    stream.add_argument("landing", help="where files land: JSON lines for archive, else Parquet")
     stream.add_argument("output", help="the folder for the job's tables and checkpoint")
     stream.add_argument("--every", type=float, help="keep running, with a batch every N seconds")
     stream.add_argument("--max-bytes", type=int, help="the most input that one batch takes")
-    stream.add_argument("--known-tables", help="a Parquet table of metric tables that exist already")
+    stream.add_argument("--known-tables", help="a Parquet table of existing metric tables")
     return parser

@@ -1,6 +1,5 @@
 """Ingest: messages in; catalog, readings, quarantine and receipts out."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,35 +7,33 @@ from pyspark.sql import DataFrame
 from ductflow.jobs.parallel import run_together
 from ductflow.operators import ingest
 from ductflow.operators.catalog import CATALOG_SCHEMA, declared_tables
-from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages
+from ductflow.operators.payloads import parse_messages
 from ductflow.sources.scratch import checkpointed
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch, Table
 
 
-def extend_catalog(
-    catalog: Table, entries: DataFrame, batch: Batch, known_tables: DataFrame | None = None
-) -> DataFrame:
-    """Insert the known and declared tables that the catalog lacks, and return all of it."""
-    declared = declared_tables(entries, known_tables)
-    catalog.append(declared.join(catalog.read(CATALOG_SCHEMA), "table_name", "left_anti"), batch)
-    return catalog.read()
+def ingest_messages(
+    messages: DataFrame, store: Store, batch: Batch, known_tables: DataFrame | None = None
+) -> None:
+    """Store one batch of messages, with a receipt for each."""
+    entries = ingest.ingest_entries(parse_messages(messages))
+    store_entries(entries, store, batch, known_tables, receipts=True)
 
 
-def ingest_messages(
-    messages: DataFrame,
+def store_entries(
+    entries: DataFrame,
     store: Store,
     batch: Batch,
     known_tables: DataFrame | None = None,
     *,
-    routes: Sequence[str] = INGESTED_ROUTES,
     receipts: bool = False,
 ) -> None:
-    """Store one batch of messages, parsing each payload once.
+    """Extend the catalog, then store each entry as a reading or in quarantine.
 
     Batches must come in message order, because a table's first declaration fixes its type. After
     a stop, offer the batch again: types never change, so it is judged as before, and each table
-    takes it only once.
+    takes it only once. The entries are checkpointed, so no payload is parsed twice.
     """
     outputs = {store.readings: ingest.to_readings, store.quarantine: ingest.to_quarantine}
     if receipts:
@@ -44,15 +41,32 @@ def ingest_messages(
     missing = {table: view for table, view in outputs.items() if not table.holds(batch)}
     if not missing:
         return
-    entries = checkpointed(ingest.ingest_entries(parse_messages(messages, *routes)))
+    entries = checkpointed(entries)
     catalog = extend_catalog(store.catalog, entries, batch, known_tables)
     judged = ingest.conform_to_catalog(entries, catalog)
     run_together(
-        messages.sparkSession,
+        entries.sparkSession,
         *(partial(table.append, view(judged), batch) for table, view in missing.items()),
     )
 
 
+def extend_catalog(
+    catalog: Table, entries: DataFrame, batch: Batch, known_tables: DataFrame | None = None
+) -> DataFrame:
+    """Insert the known and declared tables that the catalog lacks, and return all of it.
+
+    Most batches bring no new table. They write nothing, so the catalog stays a few files.
+    """
+    stored = catalog.read(CATALOG_SCHEMA)
+    new = declared_tables(entries, known_tables).join(stored, "table_name", "left_anti")
+    if catalog.batches():
+        new = checkpointed(new)
+        if new.isEmpty():
+            return stored
+    catalog.append(new, batch)
+    return catalog.read()
+
+
 def dry_run(entries: DataFrame, known_tables: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The catalog and the judged entries that ingest would arrive at, without touching a store."""
     entries = checkpointed(entries)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ductflow.functions.clock import utc_day
 from ductflow.jobs.parallel import run_together
@@ -12,12 +12,17 @@ from ductflow.sources.scratch import checkpointed
 from ductflow.sources.table import Batch, Table
 
 
+def archive_table(spark: SparkSession, output: str) -> Table:
+    """The raw archive under an output folder."""
+    return Table(spark, f"{output}/archive", ("arrival_day",), sort_by=("arrival_ts",))
+
+
 def archive_messages(landed: DataFrame, output: str, batch: Batch) -> Table:
     """Append landed messages to the raw archive, by day of arrival, for later jobs to replay.
 
     ``landed`` comes from :func:`~ductflow.sources.landed.read_landed`.
     """
-    archive = Table(landed.sparkSession, f"{output}/archive", ("arrival_day",), ("arrival_ts",))
+    archive = archive_table(landed.sparkSession, output)
     landed = checkpointed(landed)
     messages = landed.where("reason IS NULL").select(
         *MESSAGE_COLUMNS, utc_day("arrival_ts").alias("arrival_day")
@@ -47,7 +52,7 @@ def load_audit_logs(audit_lines: DataFrame, output: str, batch: Batch) -> Table:
 
 
 def quarantine_refused(validated: DataFrame, output: str, batch: Batch) -> DataFrame:
-    """Set refused messages aside unchanged, and return the ``reason``, or null, for every message."""
+    """Set refused messages aside unchanged, and return every message's ``reason`` or null."""
     verdicts = checkpointed(
         validated.selectExpr(
             "ingest_id",

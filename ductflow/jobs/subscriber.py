@@ -1,26 +1,31 @@
 """The whole service for one subscriber: monitor and ingest on the messages that it receives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions.clock import utc_day
-from ductflow.jobs.ingest import ingest_messages
+from ductflow.jobs.ingest import store_entries
 from ductflow.jobs.parallel import run_together
 from ductflow.operators.audit import audit_events
+from ductflow.operators.ingest import ingest_entries
+from ductflow.operators.payloads import parse_messages
 from ductflow.operators.topics import decode_topics
 from ductflow.settings import DEFAULTS, MonitorSettings
+from ductflow.sources.scratch import checkpointed
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch
 
 
 def monitor_messages(
-    messages: DataFrame, store: Store, batch: Batch, settings: MonitorSettings = DEFAULTS
+    messages: DataFrame,
+    store: Store,
+    batch: Batch,
+    settings: MonitorSettings = DEFAULTS,
+    parsed: DataFrame | None = None,
 ) -> None:
     """Store everything that the monitor reports on a history of messages."""
     if not store.events.holds(batch):
-        events = audit_events(messages, settings)
+        events = audit_events(messages, settings, parsed)
         store.events.append(events.withColumn("day", utc_day("ts")), batch)
 
 
@@ -31,11 +36,14 @@ def serve_messages(
     known_tables: DataFrame | None = None,
     settings: MonitorSettings = DEFAULTS,
 ) -> None:
-    """Run monitor and ingest side by side. A rerun stores only what a stop left out."""
+    """Parse once, then run monitor and ingest side by side. A rerun adds what a stop left out."""
+    if all(table.holds(batch) for table in (store.events, store.readings, store.quarantine)):
+        return
+    parsed = checkpointed(parse_messages(messages))
     run_together(
         messages.sparkSession,
-        partial(monitor_messages, messages, store, batch, settings),
-        partial(ingest_messages, messages, store, batch, known_tables),
+        lambda: monitor_messages(messages, store, batch, settings, parsed),
+        lambda: store_entries(ingest_entries(parsed), store, batch, known_tables),
     )
 
 

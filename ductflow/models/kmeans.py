@@ -64,7 +64,7 @@ def _lloyd_step(
             F.count("*").alias("rows"),
             F.expr("count_if(cluster != was) AS moved"),
             F.array(*(F.avg(name) for name in features)).alias("mean"),
-            F.expr(f"max(struct(array_min({_distances(features, centres)}), {vector})) AS furthest"),
+            F.expr(f"max(struct(array_min({_distances(features, centres)}), {vector})) furthest"),
         )
         .collect()
     )

@@ -71,7 +71,8 @@ def score_hours(signals: DataFrame) -> DataFrame:
         totals[f"{name}_roots"] = F.sum(F.sqrt(name)).over(whole)
         totals[f"{name}_total"] = F.sum(name).over(whole)
         mean = f"({name}_roots - sqrt({name})) / others"
-        variance = f"greatest(({name}_total - {name}) / others - pow({mean}, 2), {_LEAST_VARIANCE}D)"
+        mean_square = f"({name}_total - {name}) / others"
+        variance = f"greatest({mean_square} - pow({mean}, 2), {_LEAST_VARIANCE}D)"
         surprises.append(f"greatest((sqrt({name}) - {mean}) / sqrt({variance}), 0)")
     top_place = F.array_position("surprises", F.array_max("surprises")).cast("int")
     return (

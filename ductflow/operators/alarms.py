@@ -25,8 +25,7 @@ _NODE_HOUR = (*NODE_SERIES, "hour_ts", "day")
 def alert_episodes(node_data: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
     """Unbroken runs of readings outside the monitor's limits, cleared by the next normal one."""
     abnormal = any_of(node_limit_tests("metric_value", settings).values())
-    limited = (*settings.temperature_words, *settings.co2_words, *settings.alarm_code_words)
-    watched = node_data.where(contains_any("metric_name", limited))
+    watched = node_data.where(contains_any("metric_name", settings.node_limit_words))
     runs = Timeline.by_time(NODE_SERIES, ("ts",)).runs(
         series.distinct_readings(watched, NODE_SERIES).withColumn("abnormal", abnormal),
         "abnormal",

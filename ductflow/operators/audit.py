@@ -13,10 +13,16 @@ from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.scratch import checkpointed
 
 
-def audit_events(messages: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
-    """Every event of every rule on a history of messages. No payload can stop it."""
+def audit_events(
+    messages: DataFrame, settings: MonitorSettings = DEFAULTS, parsed: DataFrame | None = None
+) -> DataFrame:
+    """Every event of every rule on a history of messages. No payload can stop it.
+
+    A caller that has already ``parsed`` the same messages can pass them on.
+    """
+    parsed = parse_messages(messages) if parsed is None else parsed
     from_history = history_events(decode_topics(messages), settings)
-    return message_events(parse_messages(messages), settings).unionByName(from_history)
+    return message_events(parsed, settings).unionByName(from_history)
 
 
 def message_events(parsed: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:

@@ -5,14 +5,22 @@ that is refused or has no metrics. Every output is a view of the same judged ent
 message and metric is accounted for exactly once.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions import json_tokens as token
 from ductflow.functions.clock import utc_day, utc_text
 from ductflow.functions.values import contains_any
-from ductflow.operators.catalog import INPUT_PREFIX, declares_table, type_metrics
-from ductflow.operators.payloads import explode_metrics, validate_payloads
+from ductflow.operators.catalog import DECLARING_ROUTES, INPUT_PREFIX, declares_table, type_metrics
+from ductflow.operators.payloads import (
+    explode_metrics,
+    has_escapes,
+    parse_messages,
+    validate_payloads,
+)
 from ductflow.operators.skew import lookup_join
 
 # A node metric whose name contains one of these is an alarm signal, whatever its value.
@@ -41,6 +49,14 @@ def ingest_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def table_entries(messages: DataFrame, table_name: str) -> DataFrame:
+    """The entries that declare or fill one metric table; no others affect it."""
+    lowered = F.lower("payload")
+    spelled_out = reduce(and_, (lowered.contains(word) for word in table_name.split("_")))
+    parsed = parse_messages(messages.where(spelled_out | has_escapes()), *DECLARING_ROUTES)
+    return ingest_entries(parsed).where(F.col("table_name") == table_name)
+
+
 def conform_to_catalog(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Judge each metric alone, adding ``catalog_type``, ``stored_type`` and ``outcome``.
 
@@ -141,7 +157,7 @@ def to_receipts(judged: DataFrame) -> DataFrame:
 
 
 def birth_declarations(entries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The tables that births declare; ``created`` marks the metrics that ``catalog`` goes back to."""
+    """The tables that births declare; ``created`` marks the metric that made a catalog entry."""
     declared = entries.where((F.col("route") == "NBIRTH") & declares_table())
     origins = catalog.select("table_name", "first_ingest_id", "first_pos")
     return lookup_join(declared, origins, ["table_name"], spread_by="ingest_id").selectExpr(

@@ -7,7 +7,7 @@ shuffles, and all of it works on streams.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions import json_tokens as token
@@ -60,6 +60,11 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
+def has_escapes() -> Column:
+    """False if every name stands in the payload as it reads, so a text search cannot miss one."""
+    return F.col("payload").contains("\\")
+
+
 def parse_sequence_numbers(messages: DataFrame) -> DataFrame:
     """Add ``seq``, where the payload is a JSON object whose seq is a whole number."""
     seq = token.read_object(token.tokenized("payload"), "seq string") + ".seq"

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ductflow.functions import json_tokens as token
 from ductflow.functions.values import contains_any
-from ductflow.operators.payloads import explode_metrics
+from ductflow.operators.payloads import check_readable, explode_metrics, has_escapes, parse_messages
+from ductflow.operators.topics import DATA_ROUTES, routed
 from ductflow.settings import DEFAULTS, MonitorSettings
 
 # The columns of an audit event.
@@ -141,20 +142,27 @@ def node_limit_tests(value: str, settings: MonitorSettings = DEFAULTS) -> dict[s
 
 def threshold_rules(settings: MonitorSettings = DEFAULTS) -> list[Rule]:
     """Alert on temperatures, CO2 levels and alarm codes. Only JSON numbers can fire."""
-    broken = node_limit_tests("value_number", settings)
-    device_broken = F.col("metric_name").isin(
-        list(settings.device_temperature_names)
-    ) & _abnormal_temperature("value_number", settings)
+    node = node_limit_tests("value_number", settings)
+    is_temperature = F.col("metric_name").isin(list(settings.device_temperature_names))
+    device = is_temperature & _abnormal_temperature("value_number", settings)
     number = _METRIC_NUMBER
     code = {**number, "value_num": "nanvl(value_number - value_number % 1, value_number)"}
     return [
-        Rule("node_temperature", "security", "warning", "NDATA", broken["node_temperature"], number),
-        Rule("co2", "security", "error", "NDATA", broken["co2"], number),
-        Rule("alarm_code", "security", "error", "NDATA", broken["alarm_code"], code),
-        Rule("device_temperature", "security", "warning", "DDATA", device_broken, number),
+        Rule("node_temperature", "security", "warning", "NDATA", node["node_temperature"], number),
+        Rule("co2", "security", "error", "NDATA", node["co2"], number),
+        Rule("alarm_code", "security", "error", "NDATA", node["alarm_code"], code),
+        Rule("device_temperature", "security", "warning", "DDATA", device, number),
     ]
 
 
+def threshold_alerts(messages: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
+    """The events of :func:`threshold_rules`, parsing only payloads that may name such a metric."""
+    from_node = routed("NDATA") & contains_any("payload", settings.node_limit_words)
+    from_device = routed("DDATA") & contains_any("payload", settings.device_temperature_names)
+    parsed = parse_messages(messages, *DATA_ROUTES).where(from_node | from_device | has_escapes())
+    return apply_rules(check_readable(parsed), threshold_rules(settings))
+
+
 def critical_command_rule(settings: MonitorSettings = DEFAULTS) -> Rule:
     """Single out node commands that can stop a node, whatever value they carry."""
     is_critical = contains_any("metric_name", settings.critical_words)

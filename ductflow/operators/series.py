@@ -135,7 +135,8 @@ def resample_series(
     in_order = Window.partitionBy(*SERIES).orderBy("cell")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     start = F.greatest(clock.shifted(F.lag("cell").over(in_order), step), F.lit(first_point))
-    end = F.least(F.when(F.lead("cell").over(in_order).isNotNull(), F.col("cell")), F.lit(last_point))
+    is_last = F.lead("cell").over(in_order).isNull()
+    end = F.least(F.when(~is_last, F.col("cell")), F.lit(last_point))
     spans = cells.withColumns(
         {
             "on_day": F.bool_or(F.col("cell").between(first_point, last_point)).over(whole),

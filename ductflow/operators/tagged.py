@@ -108,7 +108,8 @@ def _field(name: str) -> Column:
 
 
 def _field_type(field: Column) -> Column:
-    return F.coalesce(*(F.when(field[slot].isNotNull(), kind) for kind, slot in FIELD_VALUES.items()))
+    filled = (F.when(field[slot].isNotNull(), kind) for kind, slot in FIELD_VALUES.items())
+    return F.coalesce(*filled)
 
 
 def _field_value(name: str, kind: str) -> Column:

@@ -10,17 +10,25 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ductflow.functions.clock import period_start
 
-# Cuts a week of one key into a thousand tasks, while a year leaves about 100,000 rows to meet.
-SLICE_WIDTH = timedelta(minutes=10)
+SLICE_SETTING = "spark.ductflow.sliceSeconds"
 
 Aggregate = Callable[[Column | str], Column]
 
 
+def slice_width() -> timedelta:
+    """The session's slice width.
+
+    The default of ten minutes cuts a week of one key into a thousand tasks, while a year leaves
+    about 100,000 rows to meet. Lower it if one key can outgrow a task within that time.
+    """
+    return timedelta(seconds=float(SparkSession.active().conf.get(SLICE_SETTING, "600")))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """How rows line up: per ``keys``, by ``order``, cut wherever ``slice_of`` changes.
@@ -34,10 +42,10 @@ class Timeline:
 
     @classmethod
     def by_time(
-        cls, keys: Sequence[str], order: Sequence[str], width: timedelta = SLICE_WIDTH
+        cls, keys: Sequence[str], order: Sequence[str], width: timedelta | None = None
     ) -> "Timeline":
         """A timeline whose first order column is a timestamp, cut into equal periods."""
-        return cls(keys, order, period_start(order[0], width))
+        return cls(keys, order, period_start(order[0], width or slice_width()))
 
     def neighbours(
         self,

@@ -5,7 +5,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ductflow.jobs.ingest import ingest_messages
+from ductflow.jobs.ingest import store_entries
+from ductflow.operators.ingest import ingest_entries
 from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages
 from ductflow.operators.topics import decode_topics
 from ductflow.sources.inputs import read_input
@@ -34,6 +35,11 @@ def parsed_messages(spark: SparkSession, data_dir: str, *routes: str) -> DataFra
     return parse_messages(read_input(spark, data_dir, "messages"), *routes)
 
 
+def message_entries(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
+    """The folder's messages on ``routes``, validated and taken apart for ingest."""
+    return ingest_entries(parsed_messages(spark, data_dir, *routes))
+
+
 def ingested(
     spark: SparkSession,
     data_dir: str,
@@ -44,12 +50,7 @@ def ingested(
 ) -> Store:
     """Ingest the folder's messages on ``routes`` into the store at ``output``, and return it."""
     store = Store(spark, output_folder(spark, output))
-    ingest_messages(
-        read_input(spark, data_dir, "messages"),
-        store,
-        folder_batch(data_dir, *routes),
-        read_input(spark, data_dir, "known_tables"),
-        routes=routes,
-        receipts=receipts,
-    )
+    entries = message_entries(spark, data_dir, *routes)
+    known_tables = read_input(spark, data_dir, "known_tables")
+    store_entries(entries, store, folder_batch(data_dir, *routes), known_tables, receipts=receipts)
     return store

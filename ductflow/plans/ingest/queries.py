@@ -10,7 +10,7 @@ from ductflow.operators import catalog, dashboard, ingest, views
 from ductflow.operators.catalog import DECLARING_ROUTES
 from ductflow.operators.payloads import INGESTED_ROUTES
 from ductflow.operators.subscriptions import delivered_to
-from ductflow.plans.common import REPORT_TIME, folder_batch, ingested, parsed_messages
+from ductflow.plans.common import REPORT_TIME, folder_batch, ingested, message_entries
 from ductflow.sources.inputs import read_input
 from ductflow.sources.scratch import output_folder
 from ductflow.sources.store import Store
@@ -26,7 +26,8 @@ def ingest_device_data(spark: SparkSession, data_dir: str, output: str | None =
 def ingest_births(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Declare a metric table for every input that a birth announces; no value is stored."""
     store = ingested(spark, data_dir, output, ["NBIRTH"])
-    return ingest.birth_declarations(_entries(spark, data_dir, "NBIRTH"), store.catalog.read())
+    births = message_entries(spark, data_dir, "NBIRTH")
+    return ingest.birth_declarations(births, store.catalog.read())
 
 
 def ingest_node_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def metric_catalog(spark: SparkSession, data_dir: str, output: str | None = None
     """Merge newly declared tables into the stored catalog; a first declaration fixes the type."""
     merged = extend_catalog(
         Store(spark, output_folder(spark, output)).catalog,
-        _entries(spark, data_dir, *DECLARING_ROUTES),
+        message_entries(spark, data_dir, *DECLARING_ROUTES),
         folder_batch(data_dir, *DECLARING_ROUTES),
         read_input(spark, data_dir, "known_tables"),
     )
@@ -72,7 +73,7 @@ def reading_views(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def conform_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device metric fits the fixed type of its table, and if not, why."""
-    _, judged = _dry_run(spark, data_dir, _entries(spark, data_dir, *DECLARING_ROUTES))
+    _, judged = _dry_run(spark, data_dir, *DECLARING_ROUTES)
     return judged.where("route = 'DDATA' AND pos IS NOT NULL").selectExpr(
         "ingest_id", "pos", "table_name", "column_type AS sent_type", "catalog_type", "outcome"
     )
@@ -80,19 +81,20 @@ def conform_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for every birth and device message: its status and how much it brought."""
-    _, judged = _dry_run(spark, data_dir, _entries(spark, data_dir, *DECLARING_ROUTES))
+    _, judged = _dry_run(spark, data_dir, *DECLARING_ROUTES)
     return ingest.to_receipts(judged).drop("day")
 
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused messages and device metrics per day, group and reason, with the worst offender."""
-    _, judged = _dry_run(spark, data_dir, _entries(spark, data_dir, *INGESTED_ROUTES))
-    return ingest.reject_report(ingest.to_quarantine(judged).where("pos IS NULL OR route = 'DDATA'"))
+    _, judged = _dry_run(spark, data_dir, *INGESTED_ROUTES)
+    rejects = ingest.to_quarantine(judged).where("pos IS NULL OR route = 'DDATA'")
+    return ingest.reject_report(rejects)
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric tables, their number, and the readings that each one holds."""
-    tables, judged = _dry_run(spark, data_dir, _entries(spark, data_dir, *DECLARING_ROUTES))
+    tables, judged = _dry_run(spark, data_dir, *DECLARING_ROUTES)
     return catalog.table_statistics(tables, ingest.to_readings(judged))
 
 
@@ -110,17 +112,13 @@ def recent_metric_rows(
     return dashboard.recent_metric_rows(readings, tables, name, now=now)
 
 
-def _entries(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
-    return ingest.ingest_entries(parsed_messages(spark, data_dir, *routes))
-
-
-def _dry_run(spark: SparkSession, data_dir: str, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _dry_run(spark: SparkSession, data_dir: str, *routes: str) -> tuple[DataFrame, DataFrame]:
+    entries = message_entries(spark, data_dir, *routes)
     return dry_run(entries, read_input(spark, data_dir, "known_tables"))
 
 
 def _one_table(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """The catalog and readings that the metrics of a single table give; no other affects them."""
-    entries = _entries(spark, data_dir, *DECLARING_ROUTES)
-    wanted = entries.where(entries.table_name == catalog.requested_table(name))
-    tables, judged = _dry_run(spark, data_dir, wanted)
+    messages = read_input(spark, data_dir, "messages")
+    entries = ingest.table_entries(messages, catalog.requested_table(name))
+    tables, judged = dry_run(entries, read_input(spark, data_dir, "known_tables"))
     return tables, ingest.to_readings(judged)

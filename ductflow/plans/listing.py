@@ -35,7 +35,7 @@ def sql_files() -> dict[str, str]:
 
 
 def expected_sql(name: str) -> str:
-    """One DuckDB statement over the input tables, with all files that ``name`` uses put in front."""
+    """One DuckDB statement over the input tables, with the files that ``name`` uses in front."""
     files = sql_files()
     steps = {}
 

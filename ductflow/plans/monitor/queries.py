@@ -6,7 +6,7 @@ from ductflow.jobs.subscriber import monitor_messages
 from ductflow.operators import audit, checks, rules
 from ductflow.operators.liveness import node_sessions
 from ductflow.operators.payloads import MONITORED_ROUTES, check_readable
-from ductflow.operators.topics import COMMAND_ROUTES, DATA_ROUTES, NODE
+from ductflow.operators.topics import COMMAND_ROUTES, NODE
 from ductflow.plans.common import decoded_messages, folder_batch, parsed_messages
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.folder import Folder
@@ -69,8 +69,7 @@ def threshold_alerts(
     spark: SparkSession, data_dir: str, settings: MonitorSettings = DEFAULTS
 ) -> DataFrame:
     """Abnormal temperatures, dangerous CO2 levels and alarm codes in node and device data."""
-    data = _readable(spark, data_dir, *DATA_ROUTES)
-    events = rules.apply_rules(data, rules.threshold_rules(settings))
+    events = rules.threshold_alerts(read_input(spark, data_dir, "messages"), settings)
     return events.select("ingest_id", "pos", *_EVENT, "device_id", "metric_name", "value_num")
 
 

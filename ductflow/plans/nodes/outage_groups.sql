@@ -15,5 +15,6 @@ WITH RECURSIVE deaths AS (
 )
 SELECT group_id, node_id, min(other) AS leader, count(*) AS members, links
 FROM reached
-JOIN (SELECT group_id, node_id, count(*) AS links FROM linked GROUP BY ALL) USING (group_id, node_id)
+JOIN (SELECT group_id, node_id, count(*) AS links FROM linked GROUP BY ALL)
+USING (group_id, node_id)
 GROUP BY ALL

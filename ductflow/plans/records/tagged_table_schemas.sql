@@ -1,7 +1,8 @@
 WITH listed AS (
     SELECT row_number() OVER () AS row_id, target_table, epoch_us(arrival_ts) AS micros,
            list_concat(
-               [{name: t.tag_name, type: if(t.tag_value IS NULL, NULL, 'SYMBOL')} FOR t IN tag_list],
+               [{name: t.tag_name, type: if(t.tag_value IS NULL, NULL, 'SYMBOL')}
+                FOR t IN tag_list],
                [{name: f.field_name,
                  type: CASE WHEN f.double_value IS NOT NULL THEN 'DOUBLE'
                             WHEN f.long_value IS NOT NULL THEN 'LONG'

@@ -4,16 +4,21 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ductflow.functions.clock import as_utc, utc_hour
 from ductflow.jobs import summaries
 from ductflow.jobs.ingest import dry_run
 from ductflow.jobs.sensor_table import SensorTable
 from ductflow.operators import alarms, baselines, fleet_stats, sensor_health, series
 from ductflow.operators.catalog import DECLARING_ROUTES
-from ductflow.operators.ingest import ingest_entries, to_readings
+from ductflow.operators.ingest import to_readings
 from ductflow.operators.views import sensor_view
-from ductflow.plans.common import REPORT_DAY, REPORT_TIME, folder_batch, parsed_messages
+from ductflow.plans.common import REPORT_DAY, REPORT_TIME, folder_batch, message_entries
 from ductflow.sources.inputs import read_input
 from ductflow.sources.scratch import output_folder
+from ductflow.sources.table import Batch
+
+# The first and last UTC hour of the readings that each of a day's appends brings.
+SHIFTS = {"night": (0, 7), "day": (8, 15), "evening": (16, 23)}
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +94,23 @@ def backfill_sensor_data(
     """Store the sensor table by day and merge the messages' device readings into it."""
     table = SensorTable(spark, f"{output_folder(spark, output)}/sensor_data")
     table.append(_sensor_data(spark, data_dir), folder_batch(data_dir, "sensor_data"))
-    entries = ingest_entries(parsed_messages(spark, data_dir, *DECLARING_ROUTES))
+    entries = message_entries(spark, data_dir, *DECLARING_ROUTES)
     _, judged = dry_run(entries, read_input(spark, data_dir, "known_tables"))
     batch = folder_batch(data_dir, "messages")
     table.backfill(sensor_view(to_readings(judged)), batch)
     return table.backfill_actions(batch)
 
 
+def compact_sensor_data(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Store the sensor table shift by shift, then expire old days and rewrite the others."""
+    rows = _sensor_data(spark, data_dir)
+    table = SensorTable(spark, f"{output_folder(spark, output)}/sensor_data")
+    for shift, hours in SHIFTS.items():
+        table.append(rows.where(utc_hour("ts").between(*hours)), folder_batch(data_dir, shift))
+    return table.compact(Batch("compaction", int(as_utc(now).timestamp())), now=now)
+
+
 def _sensor_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "sensor_data")

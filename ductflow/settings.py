@@ -30,5 +30,10 @@ class MonitorSettings:
     # A birth is stale from this age on, which is the first past sixty whole minutes.
     stale_age: timedelta = timedelta(minutes=61)
 
+    @property
+    def node_limit_words(self) -> tuple[str, ...]:
+        """The words that put a node's metric under some limit."""
+        return (*self.temperature_words, *self.co2_words, *self.alarm_code_words)
+
 
 DEFAULTS = MonitorSettings()

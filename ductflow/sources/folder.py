@@ -48,7 +48,7 @@ class Folder:
         self.publish(draft, relative)
 
     def make_once(self, relative: str, write: Callable[[str], None]) -> str:
-        """The path of a subfolder, which ``write(path)`` makes unless an earlier run finished it."""
+        """The path of a subfolder, made by ``write(path)`` unless an earlier run finished it."""
         if not self.exists(relative):
             draft = _draft_of(relative)
             write(f"{self.path}/{draft}")

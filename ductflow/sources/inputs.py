@@ -38,16 +38,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(
-    spark: SparkSession, landing: str, name: str, *, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land under a folder, as a stream with the schema of input ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(landing)
-
-
 def column_names(schema: str) -> list[str]:
     """The names of the columns in a schema that is written as text."""
     return StructType.fromDDL(schema).names

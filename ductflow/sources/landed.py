@@ -1,6 +1,7 @@
 """Message files as a broker bridge lands them: Parquet, or one JSON object per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from ductflow.functions import json_tokens as token
 from ductflow.sources.inputs import SCHEMAS
@@ -14,9 +15,9 @@ _ZONE = r"(Z|[+-]\d\d:?\d\d)"
 
 
 def read_landed(
-    spark: SparkSession, path: str, file_format: str = "json", *, streaming: bool = False
+    reader: DataFrameReader | DataStreamReader, path: str, file_format: str = "json"
 ) -> DataFrame:
-    """Every landed record, as a table or a stream, with the ``file`` that it came from.
+    """Every landed record with its ``file``, through ``spark.read`` or ``spark.readStream``.
 
     A record that is no usable message has a ``reason`` and keeps its ``record`` as text:
     ``bad_line`` is no JSON object, ``bad_field`` lacks a sound id, time or topic, or has a payload
@@ -24,11 +25,11 @@ def read_landed(
     """
     if file_format not in FORMATS:
         raise ValueError(f"the file format must be one of {FORMATS}, not {file_format!r}")
-    reader = spark.readStream if streaming else spark.read
     if file_format == "json":
         records = _parse_lines(reader.text(path).selectExpr("value", "_metadata.file_path AS file"))
     else:
-        records = reader.schema(SCHEMAS["messages"]).parquet(path).selectExpr(
+        stored = reader.schema(SCHEMAS["messages"]).parquet(path)
+        records = stored.selectExpr(
             "*",
             "_metadata.file_path AS file",
             "to_json(struct(*)) AS record",

@@ -77,7 +77,9 @@ class Table:
         return sorted(Batch(*last) for last in self._latest().batches.items())
 
     def read(
-        self, if_absent: StructType | str | None = None, partitions: Collection[str] | None = None
+        self,
+        if_absent: StructType | str | None = None,
+        partitions: Collection[str] = (_WHOLE_TABLE,),
     ) -> DataFrame:
         """The rows committed by now, or those in ``partitions`` such as ``day=2025-03-09``.
 
@@ -89,7 +91,7 @@ class Table:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
             return no_rows(self.spark, if_absent)
         schema = StructType.fromJson(commit.schema)
-        folders, _ = self._split(commit.folders, [_WHOLE_TABLE] if partitions is None else partitions)
+        folders, _ = self._split(commit.folders, partitions)
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -125,7 +127,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """What replaced and unfinished writes left behind.
 
-        Housekeeping may remove these while no job is writing, once no reader needs them.
+        Housekeeping may remove these, and all commit files but the last, while no job is writing
+        and once no reader needs them.
         """
         used = self._latest().folders
         found = [name for name in self._folder.children() if name.startswith(_WRITE_PREFIX)]
@@ -148,8 +151,9 @@ class Table:
         commit.version += 1
         written = f"{_WRITE_PREFIX}v{commit.version}-{uuid.uuid4().hex[:12]}"
         self._arranged(rows).write.parquet(f"{self.path}/{written}", partitionBy=self.partition_by)
-        _, kept = self._split(commit.folders, replaced_by(written))
-        commit.folders = [*kept, written] if self._children(written) else kept
+        _, commit.folders = self._split(commit.folders, replaced_by(written))
+        if self._children(written):
+            commit.folders.append(written)
         commit.batches[batch.source] = batch.number
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
@@ -171,7 +175,7 @@ class Table:
     def _split(
         self, folders: Sequence[str], partitions: Collection[str]
     ) -> tuple[list[str], list[str]]:
-        """The parts of ``folders`` inside and outside ``partitions``, as few paths as possible."""
+        """The parts of ``folders`` that lie inside and outside ``partitions``."""
         inside, outside = [], []
         for folder in folders:
             place = folder.partition("/")[2]
@@ -179,8 +183,8 @@ class Table:
                 inside.append(folder)
             elif any(_within(partition, place) for partition in partitions):
                 some, others = self._split(self._children(folder), partitions)
-                inside += some if others else [folder]
-                outside += others if some else [folder]
+                inside += some
+                outside += others
             else:
                 outside.append(folder)
         return inside, outside
@@ -195,14 +199,12 @@ class Table:
         return [f"{folder}/{name}" for name in self._folder.children(folder)]
 
     def _latest(self) -> _Commit:
-        # Versions have no gaps, so doubling steps find the last without listing them all.
-        step = 1
-        while step:
-            if self._folder.exists(_commit_file(self._version_seen + step)):
-                self._version_seen += step
-                step *= 2
-            else:
-                step //= 2
+        # Listing is needed only once. After that, a stream just looks for the next version.
+        if not self._folder.exists(_commit_file(self._version_seen)):
+            names = self._folder.children("_commits")
+            self._version_seen = max((int(name.split(".")[0]) for name in names), default=0)
+        while self._folder.exists(_commit_file(self._version_seen + 1)):
+            self._version_seen += 1
         if self._version_seen == 0:
             return _Commit()
         return _Commit(**json.loads(self._folder.read_text(_commit_file(self._version_seen))))

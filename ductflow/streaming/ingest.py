@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ductflow.jobs.ingest import ingest_messages
-from ductflow.operators.ingest import READINGS_SCHEMA
+from ductflow.jobs.ingest import store_entries
+from ductflow.operators.ingest import READINGS_SCHEMA, ingest_entries
+from ductflow.operators.payloads import parse_messages
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch
 from ductflow.streaming.job import StreamJob, in_batches
@@ -22,11 +23,11 @@ class IngestStream(StreamJob):
         self.known_tables = known_tables
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return in_batches(stream, self.take)
+        return in_batches(ingest_entries(parse_messages(stream)), self.take)
 
-    def take(self, messages: DataFrame, batch: Batch) -> None:
-        """Ingest one micro-batch."""
-        ingest_messages(messages, self.store, batch, self.known_tables)
+    def take(self, entries: DataFrame, batch: Batch) -> None:
+        """Store the entries of one micro-batch."""
+        store_entries(entries, self.store, batch, self.known_tables)
 
     def results(self) -> DataFrame:
         return self.store.readings.read(READINGS_SCHEMA)

@@ -1,15 +1,16 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from ductflow.functions.clock import interval_text
 from ductflow.session import overridden
+from ductflow.sources.inputs import SCHEMAS
 from ductflow.sources.table import Batch
 
 STREAM_SOURCE = "stream"
@@ -24,12 +25,12 @@ class StreamJob(ABC):
 
     input_name: ClassVar[str] = "messages"
     time_column: ClassVar[str] = "arrival_ts"
-    spark_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = str(output).rstrip("/")
         self.checkpoint = f"{self.output}/checkpoint"
+        self.spark_settings: dict[str, str] = {}
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -39,6 +40,20 @@ class StreamJob(ABC):
     def results(self) -> DataFrame:
         """What the job has stored."""
 
+    def source(self, landing: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files that land under a folder, as a stream of the job's input.
+
+        Any other stream with the same columns, such as one from Kafka, will do as well.
+        """
+        return self.files(max_bytes_per_batch).schema(SCHEMAS[self.input_name]).parquet(landing)
+
+    def files(self, max_bytes_per_batch: int | None) -> DataStreamReader:
+        """A reader of the files under a folder, at any depth."""
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        return reader
+
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start the query. It looks for input ``every`` so often, or ends when it has caught up."""
         trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}

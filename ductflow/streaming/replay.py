@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ductflow.operators.skew import use_all_cores
 from ductflow.sources.folder import Folder
-from ductflow.sources.inputs import stream_input
 from ductflow.streaming.job import StreamJob
 
 # File sources skip names that start with an underscore.
@@ -27,15 +26,12 @@ def replay(job: StreamJob, history: DataFrame, parts: int = 3) -> DataFrame:
         numbered = use_all_cores(history, job.time_column).withColumn("part", part)
         numbered.write.partitionBy("part").parquet(path)
 
-    def catch_up() -> None:
-        job.catch_up(stream_input(job.spark, landing.path, job.input_name))
-
     landing.make_once(_WAITING, write_parts)
     if landing.children():
-        catch_up()
+        job.catch_up(job.source(landing.path))
     for part in sorted(landing.children(_WAITING), key=lambda name: int(name.split("=")[1])):
         landing.publish(f"{_WAITING}/{part}", part)
-        catch_up()
+        job.catch_up(job.source(landing.path))
     job.flush()
     return job.results()
 

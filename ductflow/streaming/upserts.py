@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ductflow.operators.alarms import HOURLY_SCHEMA, hourly_summaries, merge_summaries
 from ductflow.operators.series import NODE_SERIES, current_values
-from ductflow.sources.scratch import cached
+from ductflow.sources.scratch import checkpointed
 from ductflow.sources.table import Batch, Table
 from ductflow.streaming.job import StreamJob, in_batches
 
@@ -31,8 +31,8 @@ class CurrentValueStream(StreamJob):
 
     def take(self, sensor_data: DataFrame, batch: Batch) -> None:
         """Upsert one micro-batch."""
-        with cached(self._newest(sensor_data)) as changes:
-            self.table.merge(changes, batch, lambda old, new: self._newest(old.unionByName(new)))
+        changes = checkpointed(self._newest(sensor_data))
+        self.table.merge(changes, batch, lambda old, new: self._newest(old.unionByName(new)))
 
     def results(self) -> DataFrame:
         schema = (
@@ -60,8 +60,7 @@ class NodeHourlyStream(StreamJob):
 
     def take(self, node_data: DataFrame, batch: Batch) -> None:
         """Add one micro-batch to the hours that it falls in."""
-        with cached(hourly_summaries(node_data)) as changes:
-            self.table.merge(changes, batch, merge_summaries)
+        self.table.merge(checkpointed(hourly_summaries(node_data)), batch, merge_summaries)
 
     def results(self) -> DataFrame:
         return self.table.read(HOURLY_SCHEMA).selectExpr(

@@ -75,9 +75,6 @@ class WindowJob(StreamJob):
 class RateStream(WindowJob):
     """Commands and data messages of the whole fleet per check interval, against their limits."""
 
-    # Only each task's counts are shuffled, and the state is one row per open window.
-    spark_settings = {"spark.sql.shuffle.partitions": "2"}
-
     def __init__(
         self,
         spark: SparkSession,
@@ -91,6 +88,8 @@ class RateStream(WindowJob):
         )
         super().__init__(spark, output, schema, "window_start", lateness)
         self.settings = settings
+        # Only each task's counts are shuffled, and the state is one row per open window.
+        self.spark_settings = {"spark.sql.shuffle.partitions": "2"}
 
     def closed_windows(self, decoded: DataFrame) -> DataFrame:
         window = F.window("arrival_ts", interval_text(self.settings.check_interval))
@@ -113,9 +112,6 @@ class SilenceStream(WindowJob):
     Commands and unknown messages belong to no node's spell, but they do move the clock.
     """
 
-    # Merging spells before the shuffle leaves a busy node with one row per task.
-    spark_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
     def __init__(
         self,
         spark: SparkSession,
@@ -129,6 +125,12 @@ class SilenceStream(WindowJob):
         )
         super().__init__(spark, output, schema, "alert_ts", lateness)
         self.max_silence = max_silence
+        self.spark_settings = {
+            # Merging spells before the shuffle leaves a busy node with one row per task.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            # Every state partition writes files in every batch, so one per core is enough.
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        }
 
     def closed_windows(self, decoded: DataFrame) -> DataFrame:
         from_node = routed(*LIFECYCLE_ROUTES, *DATA_ROUTES)

@@ -78,7 +78,8 @@ def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:
 def _payload(random: Random, kind: str, arrival: datetime) -> str | None:
     if random.random() < 0.2:
         return random.choice(BROKEN_PAYLOADS)
-    names, values = (CONTROL_NAMES, (True, False, "true")) if "CMD" in kind else (DATA_NAMES, VALUES)
+    names = CONTROL_NAMES if "CMD" in kind else DATA_NAMES
+    values = (True, False, "true") if "CMD" in kind else VALUES
     metrics = [
         metric(random.choice(names), random.choice(values), random.choice(DATA_TYPES))
         for _ in range(random.randrange(5))

@@ -29,7 +29,8 @@ def parse(payload: str | None) -> dict | None:
         raise ValueError(constant)
 
     try:
-        body = json.loads(payload or "", parse_int=Number, parse_float=Number, parse_constant=refuse)
+        decoder = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=refuse)
+        body = decoder.decode(payload or "")
     except ValueError:
         return None
     return body if isinstance(body, dict) else None

@@ -61,7 +61,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 
 def messages(spark: SparkSession, *sent: tuple, first_id: int = 1) -> DataFrame:
-    """Messages from ``(arrival, topic, payload)``, numbered in that order; payloads are optional."""
+    """Messages from ``(arrival, topic)`` or ``(arrival, topic, payload)``, numbered in order."""
     return frame(spark, [(number, *row) for number, row in enumerate(sent, first_id)], "messages")
 
 

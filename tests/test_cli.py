@@ -1,9 +1,12 @@
 """The command line."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from ductflow.cli import main
+from ductflow.streaming.archive import ArchiveStream
 from ductflow.streaming.windows import RateStream
 from tests.support import arrow_table, at, rows_of, topic, write_folder
 
@@ -29,5 +32,15 @@ def test_an_option_that_the_query_lacks_is_an_error(capsys):
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table([(1, at(), topic("NCMD"))], "messages"), tmp_path / "in/a.parquet")
-    main(["stream", "rates", str(tmp_path / "in"), str(tmp_path / "out"), "--max-bytes", "9"], spark)
+    main(["stream", "rates", f"{tmp_path}/in", f"{tmp_path}/out", "--max-bytes", "9"], spark)
     assert rows_of(RateStream(spark, tmp_path / "out").results()) == [(at(), 1, 0, False, False)]
+
+
+def test_each_landed_file_is_archived_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(2):
+        line = {"ingest_id": number, "arrival_ts": "2025-03-09T00:00:00Z", "topic": "t"}
+        (tmp_path / f"in/{number}.json").write_text(json.dumps(line))
+        main(["stream", "archive", f"{tmp_path}/in", f"{tmp_path}/out"], spark)
+    archived = ArchiveStream(spark, tmp_path / "out").results()
+    assert sorted(rows_of(archived)) == [(n, at(), "t", None, at().date()) for n in range(2)]

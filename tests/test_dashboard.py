@@ -37,9 +37,10 @@ def test_incomplete_bounds_mean_the_last_day(bounds):
 
 def test_both_bounds_are_inclusive(spark):
     offsets = (-1, 0, 1000, 1001)
-    rows = frame(spark, [(at(microseconds=n), "n", "d", "m", float(n)) for n in offsets], "sensor_data")
+    readings = [(at(microseconds=n), "n", "d", "m", float(n)) for n in offsets]
     period = TimeRange.requested(START_SECONDS * 1000, START_SECONDS * 1000 + 1)
-    assert rows_of(dashboard.sensor_timeseries(rows, "m", period), "metric_value") == [(0,), (1000,)]
+    series = dashboard.sensor_timeseries(frame(spark, readings, "sensor_data"), "m", period)
+    assert rows_of(series, "metric_value") == [(0,), (1000,)]
 
 
 def test_a_negative_limit_is_refused(spark):

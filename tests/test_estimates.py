@@ -21,7 +21,8 @@ def test_quantiles_are_values_near_their_rank(request, spark, folder):
         " WHERE metric_name IS NOT NULL AND isfinite(metric_value) GROUP BY ALL",
     )
     exact = {(name, day): values for name, day, values in rows_of(groups)}
-    for name, day, count, low, high, *estimates in rows_of(sensors.sensor_quantiles(spark, data_dir)):
+    quantiles = sensors.sensor_quantiles(spark, data_dir)
+    for name, day, count, low, high, *estimates in rows_of(quantiles):
         values = exact.pop((name, day))
         assert (count, low, high) == (len(values), values[0], values[-1])
         assert estimates == sorted(estimates)

@@ -32,7 +32,8 @@ PLAUSIBLE_CO2 = """sensor_data WHERE metric_name = 'Inputs/CO2_ppm' AND isfinite
 
 
 def clustered(spark, points, partitions=1):
-    rows = frame(spark, [(n, *point) for n, point in enumerate(points)], "id int, x double, y double")
+    numbered = [(n, *point) for n, point in enumerate(points)]
+    rows = frame(spark, numbered, "id int, x double, y double")
     result = kmeans.assign_clusters(rows.repartition(partitions), ["id"], ["x", "y"], 4)
     _, labels, distances = zip(*sorted(rows_of(result, "id", "cluster", "distance")))
     return np.array(labels), np.array(distances)
@@ -73,7 +74,7 @@ def test_rooms_lie_nearest_to_the_mean_of_their_own_cluster(spark, fleet_dir):
     profiles = run_sql(
         fleet_dir,
         "SELECT node_id, device_id, list(mean ORDER BY block) FROM ("
-        f" SELECT node_id, device_id, hour(ts) // 3 AS block, avg(metric_value) AS mean"
+        " SELECT node_id, device_id, hour(ts) // 3 AS block, avg(metric_value) AS mean"
         f" FROM {PLAUSIBLE_CO2} GROUP BY ALL) GROUP BY ALL HAVING count(*) = 8",
     )
     points = np.array([profile for *_, profile in sorted(rows_of(profiles))])
@@ -169,6 +170,8 @@ def test_anomaly_baselines_keep_their_precision_on_large_values(spark):
     assert rows_of(flagged, "baseline_stddev") == [pytest.approx((statistics.stdev(values),), 1e-5)]
 
 
-@pytest.mark.parametrize("name", ["device_usage_clusters", "co2_forecast", "suspicious_node_scores"])
+@pytest.mark.parametrize(
+    "name", ["device_usage_clusters", "co2_forecast", "suspicious_node_scores"]
+)
 def test_no_rows_give_no_model(spark, empty_dir, name):
     assert getattr(models, name)(spark, empty_dir).isEmpty()

@@ -25,10 +25,11 @@ STRINGS = [
     '"é\u2028"',
 ]
 OTHERS = ["true", "false", "null", "[]", "[1]", "[null]", "[[]]", "[{}]", "{}", '{"value": 1}']
-NOT_JSON = """01 +1 1. .5 1e 0x10 nan NaN Infinity -Infinity True 'a' "a "\\x" "\\u12" truex""".split()
+NOT_JSON = """01 +1 1. .5 1e 0x10 nan NaN Infinity -Infinity True truex
+    'a' "a "\\x" "\\u12" """.split()
 FRAGMENTS = [*NUMBERS, *STRINGS, *OTHERS, *NOT_JSON, '"a\tb"', '[""]', '["a"]', ""]
 
-SLOTS = {"ts": "1741478400", "seq": "1", "name": '"Inputs/A"', "at": "1", "type": '""', "value": "1"}
+SLOTS = {"ts": "1741478400", "seq": 1, "name": '"Inputs/A"', "at": 1, "type": '""', "value": 1}
 ENTRY = '{"name":%(name)s,"timestamp":%(at)s,"dataType":%(type)s,"value":%(value)s}'
 ENVELOPE = '{"timestamp":%(ts)s, "seq" :\n%(seq)s,"metrics":[' + ENTRY + "]}"
 SOUND = ENVELOPE % SLOTS
@@ -109,7 +110,8 @@ ENTRIES = st.dictionaries(KEYS, SCALARS | st.lists(SCALARS) | st.dictionaries(KE
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(ENTRIES, min_size=20, max_size=20))
 def test_layout_of_the_json_does_not_matter(spark, entries):
-    layouts = [{"indent": 2}, {"separators": (",", ":"), "ensure_ascii": False}, {"sort_keys": True}]
+    compact = {"separators": (",", ":"), "ensure_ascii": False}
+    layouts = [compact, {"indent": 2}, {"sort_keys": True}]
     texts = [json.dumps({"metrics": [entry]}, **layout) for entry in entries for layout in layouts]
     assert_explodes_like_model(spark, [("NDATA", text) for text in texts])
 
@@ -121,7 +123,8 @@ def test_values_are_stored_exactly_where_they_fit(spark):
         ("DDATA", ENVELOPE % {**SLOTS, "name": f'"{kind}"', "type": f'"{types[kind]}"', "value": v})
         for kind, v in cases
     ]
-    _, judged = dry_run(ingest.ingest_entries(parsed(spark, sent)), frame(spark, [], "known_tables"))
+    entries = ingest.ingest_entries(parsed(spark, sent))
+    _, judged = dry_run(entries, frame(spark, [], "known_tables"))
     columns = ("ingest_id", "value_double", "value_long", "value_bool", "status")
     stored = dict.fromkeys(cases)
     for number, *values in rows_of(ingest.to_readings(judged), *columns):
@@ -133,7 +136,7 @@ def test_values_are_stored_exactly_where_they_fit(spark):
 
 
 def test_birth_sequence_is_cut_toward_zero(spark):
-    cut = {"7": "7", "7.9": "7", "-7.9": "-7", "-0.5": "0", "1e20": "1" + "0" * 20, "9" * 30: "9" * 30}
+    cut = {"7": "7", "7.9": "7", "-7.9": "-7", "-0.5": "0", "1e20": str(10**20), "9" * 30: "9" * 30}
     readable = payloads.check_readable(parsed(spark, [("NBIRTH", f'{{"seq":{n}}}') for n in cut]))
     events = rules.apply_rules(readable, rules.birth_rules())
     assert sorted(rows_of(events, "ingest_id", "value_text")) == list(enumerate(cut.values()))
@@ -153,3 +156,12 @@ def test_table_names_keep_one_character_per_code_point(spark):
     text = payload(*(metric(name, 1) for name in names))
     typed = catalog.type_metrics(payloads.explode_metrics(parsed(spark, [("DDATA", text)])))
     assert dict(rows_of(typed, "metric_name", "table_name")) == names
+
+
+def test_searching_the_raw_text_misses_no_escaped_or_oddly_cased_name(spark):
+    escaped = payload(metric("temperature", 99)).replace("temper", "t\\u0065mper")
+    kelvin = payload(metric("Inputs/TAN\N{KELVIN SIGN} level", 1)).replace("\\u212a", "\u212a")
+    sent = messages(spark, (at(), topic("DDATA"), escaped), (at(), topic("DDATA"), kelvin))
+    assert rows_of(rules.threshold_alerts(sent), "ingest_id") == [(1,)]
+    assert rows_of(ingest.table_entries(sent, "temperature"), "ingest_id") == [(1,)]
+    assert rows_of(ingest.table_entries(sent, "tank_level"), "ingest_id") == [(2,)]

@@ -19,14 +19,19 @@ WITHOUT_PAYLOADS = (
     *("decode_topics", "filter_subscriptions", "rate_alerts", "heavy_topics", "node_state"),
     *("node_sessions", "unregistered_data", "stale_nodes", "stale_periods", "crash_loops"),
 )
-PARSED_ONCE = ("explode_metrics", "type_metrics", "threshold_alerts", "parse_failures", "arrival_lag")
+PARSED_ONCE = (
+    *("explode_metrics", "type_metrics", "threshold_alerts"),
+    *("parse_failures", "arrival_lag"),
+)
 OTHERS = (
     *("alarm_context", "control_write_checks", "resample_series", "sensor_anomalies"),
     *("undeclared_metrics", "node_availability", "series_datapoints", "co2_forecast"),
 )
 
 
-@pytest.mark.parametrize("name", sorted({*WITHOUT_SHUFFLE, *WITHOUT_PAYLOADS, *PARSED_ONCE, *OTHERS}))
+@pytest.mark.parametrize(
+    "name", sorted({*WITHOUT_SHUFFLE, *WITHOUT_PAYLOADS, *PARSED_ONCE, *OTHERS})
+)
 def test_plan(spark, odd_dir, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)

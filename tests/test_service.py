@@ -42,31 +42,38 @@ SHORT_LIFE = (
             metric("Inputs/Fan_rpm", 0, "Int"),
         ),
     ),
-    (at(seconds=1), topic("DDATA"), payload(metric("Inputs/Fan_rpm", 900.0), metric("Inputs/Mode", 1))),
+    (
+        at(seconds=1),
+        topic("DDATA"),
+        payload(metric("Inputs/Fan_rpm", 900.0), metric("Inputs/Mode", 1)),
+    ),
     (at(seconds=2), topic("NDEATH")),
 )
 
 
 def test_a_short_life_is_stored(spark, tmp_path):
     store = Store(spark, tmp_path)
-    ingest_messages(messages(spark, *SHORT_LIFE), store, Batch("life"), receipts=True)
+    ingest_messages(messages(spark, *SHORT_LIFE), store, Batch("life"))
     readings, catalog = store.readings.read(), store.catalog.read()
 
-    assert dict(rows_of(catalog, "table_name", "column_type")) == {"mode": "STRING", "fan_rpm": "INT"}
+    types = dict(rows_of(catalog, "table_name", "column_type"))
+    assert types == {"mode": "STRING", "fan_rpm": "INT"}
     fan = metric_table(readings, catalog, " Fan_RPM?")
     assert (rows_of(fan), fan.dtypes[3]) == ([(at(), "n", "d", 900)], ("value", "int"))
     assert metric_table(readings, catalog, "mode").isEmpty()
     with pytest.raises(TableNotFoundError):
         metric_table(readings, catalog, "fan-rpm")
 
-    assert rows_of(store.quarantine.read(), "pos", "value_sent", "reason") == [(1, "1", "wrong_column")]
+    refused = rows_of(store.quarantine.read(), "pos", "value_sent", "reason")
+    assert refused == [(1, "1", "wrong_column")]
     receipts = rows_of(store.receipts.read(), "status", "tables_created", "inserted_metrics")
     assert sorted(receipts) == [("ok", 2, None), ("partial", None, 1)]
     assert list(tmp_path.glob("readings/*/scope=device/day=2025-03-09/*.parquet"))
 
 
 def test_a_short_life_is_reported(spark):
-    assert sorted(rows_of(audit_events(messages(spark, *SHORT_LIFE)), "ts", "rule", "value_num")) == [
+    events = audit_events(messages(spark, *SHORT_LIFE))
+    assert sorted(rows_of(events, "ts", "rule", "value_num")) == [
         (at(), "birth_control", None),
         (at(), "birth_hardware", None),
         (at(), "birth_received", None),
@@ -134,7 +141,7 @@ def test_each_event_is_one_line_in_time_order(spark, tmp_path):
     assert (f"[2025-03-09 00:00:00.000] [access] [info] {wording}",) in rows_of(lines, "line")
     for channel in ("security", "sparkplug", "access", "system"):
         files = [f.read_text().splitlines() for f in tmp_path.glob(f"logs/*{channel}/*/part-*")]
-        assert files and all(line[26:].startswith(f"[{channel}]") for file in files for line in file)
+        assert {line.split()[2] for file in files for line in file} == {f"[{channel}]"}
         assert all(file == sorted(file, key=lambda line: line[:25]) for file in files)
 
 

@@ -12,6 +12,7 @@ from ductflow.jobs.inventory import HardwareHistory, NodeRegistry
 from ductflow.jobs.sensor_table import SensorTable
 from ductflow.operators.tagged import TaggedTable
 from ductflow.plans.listing import expected_sql
+from ductflow.plans.sensors.queries import compact_sensor_data
 from ductflow.sources.inputs import SCHEMAS, read_input
 from ductflow.sources.landed import read_landed
 from ductflow.sources.table import Batch, Table
@@ -27,7 +28,8 @@ def test_landed_lines_are_archived_exactly_or_quarantined(spark, tmp_path):
     texts = (None, "", 'a\r\n"b": \\ ø😀\u2028\0', '{"cut": ')
     sound = {"ingest_id": 1, "arrival_ts": "2025-03-09T00:00:00.000001Z", "topic": "t\n"}
     times = ("2025-03-09 00:00:00.000001", "2025-03-09T01:00:00.000001+01:00")
-    good = [{**sound, "payload": text} for text in texts] + [{**sound, "arrival_ts": t} for t in times]
+    good = [{**sound, "payload": text} for text in texts]
+    good += [{**sound, "arrival_ts": time} for time in times]
     # The damaged lines are made up for this test.
     bad = dict.fromkeys(("", "[]", "{torn", json.dumps(sound) * 2), "bad_line")
     faults = ({"ingest_id": None}, {"arrival_ts": "today"}, {"topic": 5}, {"payload": {}})
@@ -37,21 +39,24 @@ def test_landed_lines_are_archived_exactly_or_quarantined(spark, tmp_path):
     (landing / "a.json").write_text("\n".join(json.dumps(row, ensure_ascii=False) for row in good))
     (landing / "b.json").write_text("\n".join(bad))
 
-    archive = loaders.archive_messages(read_landed(spark, str(landing)), tmp_path, Batch("landing"))
+    landed = read_landed(spark.read, str(landing))
+    archive = loaders.archive_messages(landed, tmp_path, Batch("landing"))
     expected = [(1, at(microseconds=1), "t\n", text, at().date()) for text in (*texts, None, None)]
     assert_same_rows(rows_of(archive.read()), expected)
     assert dict(quarantined(spark, tmp_path, "record", "reason")) == bad
 
 
 def test_landed_parquet_needs_id_time_and_topic(spark, tmp_path):
-    pq.write_table(arrow_table([(1, at(), "t"), (2, at(), None)], "messages"), tmp_path / "a.parquet")
-    landed = read_landed(spark, str(tmp_path), "parquet")
+    rows = arrow_table([(1, at(), "t"), (2, at(), None)], "messages")
+    pq.write_table(rows, tmp_path / "a.parquet")
+    landed = read_landed(spark.read, str(tmp_path), "parquet")
     assert sorted(rows_of(landed, "ingest_id", "reason")) == [(1, None), (2, "bad_field")]
-    assert read_landed(spark, str(tmp_path), "parquet", streaming=True).schema == landed.schema
+    assert read_landed(spark.readStream, str(tmp_path), "parquet").schema == landed.schema
 
 
 def test_tagged_rows_load_under_any_layout(spark, tmp_path):
-    layout = TaggedTable("meters", ["site.name"], {"pulses": "LONG", "on": "BOOLEAN", "note": "STRING"})
+    types = {"pulses": "LONG", "on": "BOOLEAN", "note": "STRING"}
+    layout = TaggedTable("meters", ["site.name"], types)
     fields = [("pulses", None, 7, None, None), ("on", None, None, True, None)]
     rows = [
         (at(), None, "meters", [("site.name", "a"), ("site.name", "b")], fields),
@@ -60,7 +65,8 @@ def test_tagged_rows_load_under_any_layout(spark, tmp_path):
         (at(), None, "", [], fields),
         (at(), None, "other", [], fields),
     ]
-    table = loaders.load_tagged_rows(frame(spark, rows, "tagged_rows"), layout, tmp_path, Batch("a"))
+    sent = frame(spark, rows, "tagged_rows")
+    table = loaders.load_tagged_rows(sent, layout, tmp_path, Batch("a"))
     assert rows_of(table.read()) == [(at(), "a", 7, True, None, at().date())]
     assert sorted(quarantined(spark, tmp_path, "reason")) == [
         ("empty_row",),
@@ -69,14 +75,17 @@ def test_tagged_rows_load_under_any_layout(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("tags, fields", [([], {"a": "FLOAT"}), (["a"], {"A": "LONG"}), (["ts"], {})])
+@pytest.mark.parametrize(
+    "tags, fields", [([], {"a": "FLOAT"}), (["a"], {"A": "LONG"}), (["ts"], {})]
+)
 def test_an_impossible_layout_is_refused(tags, fields):
     with pytest.raises(ValueError):
         TaggedTable("t", tags, fields)
 
 
 def test_torn_and_orphaned_log_lines_are_set_aside(spark, tmp_path):
-    lines = ["before", "[2025-03-09 00:00:00.000] [a] [info] First", "[2025-03-09 00:0", "", " more"]
+    # The torn line is made up for this test.
+    lines = ["before", "[2025-03-09 00:00:00.000] [a] [info] First", "[2025-03-0", "", " more"]
     rows = [("a.log", n, text) for n, text in enumerate(lines, 1)] + [("b.log", 1, "other file")]
     table = loaders.load_audit_logs(frame(spark, rows, "audit_lines"), tmp_path, Batch("logs"))
     assert rows_of(table.read(), "line_no", "message") == [(2, "First\n more")]
@@ -90,7 +99,8 @@ def test_torn_and_orphaned_log_lines_are_set_aside(spark, tmp_path):
 def test_a_backfill_survives_a_stop_and_leaves_other_days_alone(spark, tmp_path, stop_at_commit):
     table = SensorTable(spark, tmp_path)
     stored = [(at(), "n", "d", "m", 1.0)] * 2 + [(at(), "n", None, "m", 2.0)]
-    table.append(frame(spark, [*stored, (at(days=-1), "n", "d", "m", 3.0)], "sensor_data"), Batch("a"))
+    stored.append((at(days=-1), "n", "d", "m", 3.0))
+    table.append(frame(spark, stored, "sensor_data"), Batch("a"))
     untouched = table.table.read(partitions=["day=2025-03-08"]).inputFiles()
     sent = [("m", 9.0, 1), ("m", 5.0, 2), ("m", None, 3), ("new", 6.0, 4)]
     readings = frame(
@@ -130,6 +140,18 @@ def test_compaction_expires_days_and_drops_only_exact_copies(spark, tmp_path, st
     assert sorted(rows_of(again, "rows_before", "rows_after")) == [(1, 1), (4, 4)]
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "fleet_dir", "empty_dir"])
+def test_compaction_leaves_one_file_of_distinct_rows_per_retained_day(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    days = """
+        SELECT ts::DATE AS day, if(day < '2025-02-28', 'expired', 'compacted') AS action,
+               count(*) AS rows_before,
+               count(DISTINCT sensor_data) FILTER (ts >= '2025-02-28') AS rows_after,
+               (action = 'compacted')::BIGINT AS files_after
+        FROM sensor_data GROUP BY ALL"""
+    assert_matches_sql(compact_sensor_data(spark, data_dir).toArrow(), data_dir, days)
+
+
 def test_the_registry_resumes_and_takes_no_day_twice(spark, tmp_path, odd_dir, stop_at_commit):
     messages = read_input(spark, odd_dir, "messages")
     registry = NodeRegistry(spark, tmp_path)

@@ -7,14 +7,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from ductflow.plans.listing import expected_sql
-from ductflow.sources.inputs import read_input, stream_input
+from ductflow.plans.streams.queries import node_hourly_stream
+from ductflow.sources.inputs import read_input
 from ductflow.streaming.alerts import AlertStream
 from ductflow.streaming.carried import CommandOutcomeStream, FirstDeliveryStream, MonitorStream
 from ductflow.streaming.ingest import IngestStream
 from ductflow.streaming.upserts import CurrentValueStream, NodeHourlyStream
 from ductflow.streaming.windows import RateStream, SilenceStream
 from tests import odd_tables
-from tests.support import arrow_table, assert_same_rows, at, metric, payload, rows_of, run_sql, topic
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    metric,
+    payload,
+    rows_of,
+    run_sql,
+    topic,
+)
 
 JOBS = {
     "monitor_stream": MonitorStream,
@@ -33,7 +43,7 @@ def feed(job, rows):
     landing.mkdir(parents=True, exist_ok=True)
     number = len(list(landing.iterdir()))
     pq.write_table(arrow_table(rows, job.input_name), landing / f"{number}.parquet")
-    job.catch_up(stream_input(job.spark, str(landing), job.input_name))
+    job.catch_up(job.source(str(landing)))
 
 
 def odd_batches(input_name):
@@ -114,7 +124,8 @@ def test_silence_is_reported_to_the_microsecond_without_the_node_returning(spark
     assert job.results().isEmpty()
 
     just_after = at(hours=1, microseconds=1)
-    feed(job, [(4, at(hours=1), topic("DDATA", "punctual")), (5, just_after, topic("NDEATH", "late"))])
+    in_time = (4, at(hours=1), topic("DDATA", "punctual"))
+    feed(job, [in_time, (5, just_after, topic("NDEATH", "late"))])
     job.flush()
     assert sorted(rows_of(job.results(), "node_id")) == [("gone",), ("late",)]
 
@@ -153,7 +164,7 @@ def test_a_running_query_takes_files_as_they_land(spark, tmp_path):
     job = CurrentValueStream(spark, tmp_path / "output")
     landing = tmp_path / "landing"
     landing.mkdir()
-    query = job.start(stream_input(spark, str(landing), "sensor_data"), timedelta(seconds=0.2))
+    query = job.start(job.source(str(landing)), timedelta(seconds=0.2))
     try:
         for hours, value in ((2, 21.0), (1, 99.0)):
             rows = arrow_table([(at(hours=hours), "n", "d", "m", value)], "sensor_data")
@@ -163,3 +174,11 @@ def test_a_running_query_takes_files_as_they_land(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(job.results()) == [("n", "d", "m", at(hours=2), 21.0)]
+
+
+def test_a_stopped_replay_goes_on_where_it_was(spark, tmp_path, odd_dir, stop_at_commit):
+    with stop_at_commit():
+        node_hourly_stream(spark, odd_dir, tmp_path)
+    for _ in range(2):
+        hours = node_hourly_stream(spark, odd_dir, tmp_path)
+        assert_equals_sql(hours, odd_dir, "node_hourly_stream")

@@ -11,10 +11,9 @@ from ductflow.operators.timeline import Timeline
 from tests.support import assert_same_rows, at, frame, rows_of
 
 SCHEMA = "key string, ts timestamp, id int, value int"
-_random = Random(3)
+pick = Random(3).choice
 ROWS = sorted(
-    (_random.choice("aaab"), at(minutes=_random.randrange(-60, 60)), n, _random.choice((1, 1, 2, None)))
-    for n in range(300)
+    (pick("aaab"), at(minutes=pick(range(-60, 60))), n, pick((1, 1, 2, None))) for n in range(300)
 ) + [("lone", at(), 300, None)]
 HISTORIES = [list(rows) for _, rows in groupby(ROWS, key=lambda row: row[0])]
 
@@ -69,7 +68,7 @@ def test_asof_join(spark, forward, allow_equal, minutes):
     offers = {(key, ts): value for key, ts, _, value in ROWS[::8]}
     matched = asof_join(
         frame(spark, ROWS, SCHEMA).drop("value"),
-        frame(spark, [(*place, v) for place, v in offers.items()], "key string, ts timestamp, v int"),
+        frame(spark, [(*k, v) for k, v in offers.items()], "key string, ts timestamp, v int"),
         ["key"],
         ["ts"],
         tolerance=tolerance,
