@@ -7,9 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], None]) -> None:
-    """Run all ``actions`` to their end, then raise the first error if there was one."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run all ``actions`` to their end, then return their results or raise the first error."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -31,7 +31,8 @@ def device_silences(
         .neighbours(reports.select(*DEVICE, "ts").distinct(), following={"resumed_ts": "ts"})
         .withColumn("length", clock.micros_between("ts", F.coalesce("resumed_ts", F.lit(now))))
     )
-    # Only long gaps keep their place in time. The others are just counted, for the median.
+    # Only long gaps keep their place in time; the others are just counted, for the median. Gaps
+    # add up to the time covered, so a year has room for under eight million distinct lengths.
     is_long = F.col("length") > clock.micros(min_silence)
     counted = gaps.groupBy(
         *DEVICE,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ductflow.functions.clock import as_utc, utc_hour
 from ductflow.jobs import summaries
 from ductflow.jobs.ingest import dry_run
+from ductflow.jobs.parallel import run_together
 from ductflow.jobs.sensor_table import SensorTable
 from ductflow.operators import alarms, baselines, fleet_stats, sensor_health, series
 from ductflow.operators.catalog import DECLARING_ROUTES
@@ -93,9 +94,12 @@ def backfill_sensor_data(
 ) -> DataFrame:
     """Store the sensor table by day and merge the messages' device readings into it."""
     table = SensorTable(spark, f"{output_folder(spark, output)}/sensor_data")
-    table.append(_sensor_data(spark, data_dir), folder_batch(data_dir, "sensor_data"))
     entries = message_entries(spark, data_dir, *DECLARING_ROUTES)
-    _, judged = dry_run(entries, read_input(spark, data_dir, "known_tables"))
+    _, (_, judged) = run_together(
+        spark,
+        lambda: table.append(_sensor_data(spark, data_dir), folder_batch(data_dir, "sensor_data")),
+        lambda: dry_run(entries, read_input(spark, data_dir, "known_tables")),
+    )
     batch = folder_batch(data_dir, "messages")
     table.backfill(sensor_view(to_readings(judged)), batch)
     return table.backfill_actions(batch)

@@ -11,7 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Lets Spark delete a checkpoint once nothing refers to it, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch compiles more classes than the default cache of 100 holds.

@@ -1,8 +1,9 @@
 """Jobs whose state is a table that each micro-batch hands to the next.
 
 Keyed state would send all of a busy node's messages to one task, which must then sort them in
-memory. These jobs instead join the open cases to the batch and run the batch operators, which
-split busy keys. Batches must follow message order; rows within a batch need not.
+memory. These jobs instead add the open cases to the batch and run the batch operators, which cut
+busy keys into time slices and can spill. Batches must follow message order; rows within a batch
+need not.
 """
 
 from abc import abstractmethod

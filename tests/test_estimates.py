@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ductflow.operators import fleet_stats
 from ductflow.operators.delivery import heavy_topics
 from ductflow.plans.sensors import queries as sensors
+from ductflow.sources.inputs import read_input
 from tests.support import assert_matches_sql, rows_of, run_sql
 
 
@@ -82,3 +83,22 @@ def test_heavy_topics_stand_out_of_a_long_tail(spark):
     assert {topic: estimate for topic, estimate, _ in found} == pytest.approx(
         {"third": 66_600, "": 1000}, abs=0.0025 * total
     )
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "fleet_dir"])
+def test_heavy_topics_agree_with_exact_counts(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    counts = run_sql(
+        data_dir,
+        "SELECT arrival_ts::DATE AS day, topic, count(*),"
+        " (sum(count(*)) OVER (PARTITION BY day))::BIGINT FROM messages GROUP BY day, topic",
+    )
+    heavy = heavy_topics(read_input(spark, data_dir, "messages"))
+    found = {(day, topic): numbers for day, topic, *numbers in rows_of(heavy)}
+    for day, topic, count, total in rows_of(counts):
+        if (day, topic) in found:
+            assert count >= 0.0025 * total
+            assert found.pop((day, topic)) == [total, pytest.approx(count, abs=0.0025 * total)]
+        else:
+            assert count < 0.005 * total
+    assert not found

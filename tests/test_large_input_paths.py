@@ -75,6 +75,18 @@ def test_crowded_seconds_link_the_same_nodes_as_pairing_them(spark, tmp_path, ma
     assert_matches_sql(groups, data_dir, expected_sql("outage_groups"))
 
 
+def test_a_site_wide_outage_is_counted_without_listing_its_pairs(spark):
+    nodes = 100_000
+    deaths = spark.range(2 * nodes).selectExpr(
+        "'g' AS group_id",
+        "string(id div 2) AS node_id",
+        "timestamp_seconds(id % 2) AS arrival_ts",
+        "'NDEATH' AS route",
+    )
+    groups = outage_groups(deaths).groupBy("leader", "members", "links").count()
+    assert rows_of(groups) == [("0", nodes, nodes - 1, nodes)]
+
+
 def test_components_follow_long_chains(spark):
     vertices = Random(2).sample(range(400), 400)
     chains = [vertices[:300], vertices[300:398], vertices[398:]]
