@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ductflow.operators import births, registry
-from ductflow.operators.payloads import check_readable, parse_messages
 from ductflow.operators.topics import decode_topics
 from ductflow.sources.cases import CaseTable
 from ductflow.sources.scratch import checkpointed
@@ -56,6 +55,5 @@ class HardwareHistory:
         """Take in births that arrived after those of all earlier batches."""
         if self.versions.table.holds(batch):
             return
-        announced = births.announced_hardware(check_readable(parse_messages(messages, "NBIRTH")))
-        versions = births.hardware_versions(announced, self.versions.open_rows())
+        versions = births.hardware_versions(messages, self.versions.open_rows())
         self.versions.advance(versions.withColumn("is_open", F.isnull("valid_to")), batch)

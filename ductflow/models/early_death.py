@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ductflow.functions.clock import as_utc
 from ductflow.operators import liveness
 from ductflow.operators.births import announced_hardware
-from ductflow.operators.payloads import check_readable, parse_messages
 from ductflow.operators.topics import NODE, decode_topics
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.scratch import checkpointed
@@ -33,7 +32,7 @@ def describe_sessions(messages: DataFrame, settings: MonitorSettings = DEFAULTS)
         .withColumn("died_early", liveness.died_early(settings))
         .withColumn("ending", F.expr("if(died_early, 'crash', end_reason)"))
     )
-    hardware = announced_hardware(check_readable(parse_messages(messages, "NBIRTH")), settings)
+    hardware = announced_hardware(messages, settings)
     return (
         liveness.session_timeline()
         .neighbours(sessions, previous={"previous_end": "ending"})

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ductflow.functions import clock
 from ductflow.functions import json_tokens as token
 from ductflow.operators.delivery import SEQUENCE_LENGTH, SEQUENCED_TYPES
+from ductflow.operators.liveness import HEADER, message_timeline, with_slices
 from ductflow.operators.payloads import check_readable, parse_messages
-from ductflow.operators.timeline import Timeline
-from ductflow.operators.topics import COMMAND_ROUTES, DATA_ROUTES, MESSAGE_ORDER, NODE, routed
+from ductflow.operators.topics import COMMAND_ROUTES, DATA_ROUTES, NODE, routed
 
 MAX_CLOCK_OFFSET = timedelta(minutes=5)
 
@@ -26,13 +26,13 @@ _LEAST_VARIANCE = 0.25
 
 def hourly_signals(messages: DataFrame) -> DataFrame:
     """For each node and hour with messages, how often each signal occurred."""
-    headers = check_readable(parse_messages(messages)).select(
-        *(*NODE, *MESSAGE_ORDER, "route", "device_id", "cause"),
+    headers = check_readable(parse_messages(with_slices(messages))).select(
+        *(*HEADER, "device_id", "cause"),
         F.col("msg_type").isin(*SEQUENCED_TYPES).alias("shares_counter"),
         F.pmod(F.expr(token.as_whole_number("seq_token")), SEQUENCE_LENGTH).alias("seq"),
         F.expr(f"unix_seconds(arrival_ts) - {token.as_double('timestamp_token')} AS lag"),
     )
-    timeline = Timeline.by_time((*NODE, "shares_counter"), MESSAGE_ORDER)
+    timeline = message_timeline("shares_counter")
     step = F.pmod(F.col("seq") - F.col("previous_seq"), SEQUENCE_LENGTH)
     signals = {
         "data_messages": routed(*DATA_ROUTES),

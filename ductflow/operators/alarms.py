@@ -26,7 +26,7 @@ def alert_episodes(node_data: DataFrame, settings: MonitorSettings = DEFAULTS) -
     """Unbroken runs of readings outside the monitor's limits, cleared by the next normal one."""
     abnormal = any_of(node_limit_tests("metric_value", settings).values())
     watched = node_data.where(contains_any("metric_name", settings.node_limit_words))
-    runs = Timeline.by_time(NODE_SERIES, ("ts",)).runs(
+    runs = Timeline.of_readings(node_data, NODE_SERIES).runs(
         series.distinct_readings(watched, NODE_SERIES).withColumn("abnormal", abnormal),
         "abnormal",
         min_value=(F.min, "metric_value"),

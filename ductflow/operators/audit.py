@@ -35,6 +35,7 @@ def history_events(decoded: DataFrame, settings: MonitorSettings = DEFAULTS) ->
 
     No payload is read. The stale warning, which holds at every tick, is reported once per session.
     """
+    decoded = liveness.with_slices(decoded)
     sessions = checkpointed(liveness.node_sessions(decoded))
     traffic = checkpointed(checks.traffic_per_tick(decoded, settings))
     final_tick = traffic.agg(F.max("tick")).scalar()

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions import json_tokens as token
-from ductflow.operators.liveness import message_timeline
-from ductflow.operators.payloads import first_metric
+from ductflow.operators.liveness import HEADER, message_timeline, with_slices
+from ductflow.operators.payloads import (
+    check_readable,
+    first_metric,
+    parse_messages,
+    validate_payloads,
+)
 from ductflow.operators.timeline import Timeline
 from ductflow.operators.topics import MESSAGE_ORDER, NODE
 from ductflow.settings import DEFAULTS, MonitorSettings
@@ -16,16 +21,19 @@ HARDWARE_SCHEMA = (
     "valid_to timestamp, births bigint, first_birth_id bigint"
 )
 
+_BEFORE_ALL_SLICES = -(2**62)
+
 
-def birth_schema_changes(validated: DataFrame) -> DataFrame:
+def birth_schema_changes(messages: DataFrame) -> DataFrame:
     """The metrics added, removed or retyped between consecutive valid births of a node.
 
     Of a name repeated within a birth, the first entry counts. Most births repeat the previous list
     and are dropped before any list is taken apart.
     """
     entry = f"struct({token.as_string('m.name')} name, {token.as_string('m.dataType')} type)"
-    births = validated.where("route = 'NBIRTH' AND reason IS NULL").selectExpr(
-        *NODE, *MESSAGE_ORDER, f"transform(metrics, m -> {entry}) AS new"
+    validated = validate_payloads(parse_messages(with_slices(messages), "NBIRTH"))
+    births = validated.where("reason IS NULL").selectExpr(
+        *HEADER, f"transform(metrics, m -> {entry}) AS new"
     )
     entries = (
         message_timeline()
@@ -97,15 +105,15 @@ def undeclared_metrics(
     )
 
 
-def announced_hardware(readable: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
-    """The ``hardware`` of each birth that names some: its first such metric with a text value."""
-    births = readable.where("route = 'NBIRTH'")
+def announced_hardware(messages: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
+    """The births that name their ``hardware``: the first such metric with a text value."""
+    births = check_readable(parse_messages(messages, "NBIRTH"))
     found = first_metric(births, settings.hardware_words, token.is_string)
-    return found.selectExpr(*NODE, *MESSAGE_ORDER, "value_string AS hardware")
+    return found.withColumnRenamed("value_string", "hardware")
 
 
-def hardware_versions(announced: DataFrame, current: DataFrame) -> DataFrame:
-    """Continue each node's ``current`` version with later announcements.
+def hardware_versions(messages: DataFrame, current: DataFrame) -> DataFrame:
+    """Continue each node's ``current`` version with the births among later ``messages``.
 
     Consecutive births with equal hardware form one version, valid until the next one begins. A
     current version takes part as its first birth, standing for all births and versions so far.
@@ -114,19 +122,23 @@ def hardware_versions(announced: DataFrame, current: DataFrame) -> DataFrame:
         *NODE,
         "valid_from AS arrival_ts",
         "first_birth_id AS ingest_id",
+        f"{_BEFORE_ALL_SLICES} AS slice",
         "hardware",
         "births",
         "version AS versions",
     )
-    births = carried.unionByName(announced.selectExpr("*", "1L AS births", "1 AS versions"))
+    announced = announced_hardware(with_slices(messages)).selectExpr(
+        *NODE, *MESSAGE_ORDER, "slice", "hardware", "1L AS births", "1 AS versions"
+    )
     runs = message_timeline().runs(
-        births,
+        carried.unionByName(announced),
         "hardware",
+        slice=(F.min, "slice"),
         first=(F.min, F.struct(*MESSAGE_ORDER)),
         births=(F.sum, "births"),
         versions=(F.max, "versions"),
     )
-    numbered = Timeline.by_time(NODE, ("run_start", "first")).running_total(
+    numbered = Timeline(NODE, ["first"], F.col("slice")).running_total(
         checkpointed(runs), version="versions"
     )
     return numbered.selectExpr(

@@ -94,7 +94,7 @@ def periodic_checks(
         .groupBy("tick")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
     )
-    totals = Timeline.by_time((), ("tick",), clock.DAY).running_total(
+    totals = Timeline((), ["tick"], clock.utc_day("tick")).running_total(
         checkpointed(per_tick), registered_nodes="registered_step", stale_nodes="stale_step"
     )
     checks = totals.select("tick", "registered_nodes", "stale_nodes", "commands", "data_messages")

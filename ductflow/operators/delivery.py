@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ductflow.functions import clock
 from ductflow.operators import histogram
-from ductflow.operators.liveness import message_timeline
+from ductflow.operators.liveness import message_timeline, with_slices
 from ductflow.operators.payloads import parse_sequence_numbers
 from ductflow.operators.skew import use_all_cores
 from ductflow.operators.topics import DATA_ROUTES, MESSAGE_ORDER, NODE, decode_topics, routed
@@ -25,11 +25,11 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
 
     A birth restarts the counter. A step of more than half its length is taken as going backward.
     """
-    decoded = decode_topics(use_all_cores(messages, "ingest_id"))
+    decoded = decode_topics(use_all_cores(with_slices(messages), "ingest_id"))
     numbered = (
         parse_sequence_numbers(decoded.where(F.col("msg_type").isin(*SEQUENCED_TYPES)))
         .where(F.col("seq").between(0, SEQUENCE_LENGTH - 1))
-        .selectExpr(*NODE, *MESSAGE_ORDER, "seq", "msg_type = 'NBIRTH' AS restarts")
+        .selectExpr(*NODE, *MESSAGE_ORDER, "slice", "seq", "msg_type = 'NBIRTH' AS restarts")
     )
     step = F.expr(f"if(restarts, NULL, pmod(seq - previous_seq, {SEQUENCE_LENGTH}))")
     is_gap = step.between(2, SEQUENCE_LENGTH // 2)

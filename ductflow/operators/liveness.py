@@ -12,21 +12,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ductflow.functions import clock
+from ductflow.operators.slices import time_slices
 from ductflow.operators.timeline import Timeline
 from ductflow.operators.topics import LIFECYCLE_ROUTES, MESSAGE_ORDER, NODE, routed
 from ductflow.settings import DEFAULTS, MonitorSettings
 
-HEADER = (*NODE, *MESSAGE_ORDER, "route")
+HEADER = (*NODE, *MESSAGE_ORDER, "route", "slice")
 
 
-def message_timeline() -> Timeline:
+def with_slices(messages: DataFrame) -> DataFrame:
+    """Add the ``slice`` that message and session timelines cut by, unless it is there already."""
+    if "slice" in messages.columns:
+        return messages
+    return messages.withColumn("slice", time_slices(messages, MESSAGE_ORDER))
+
+
+def message_timeline(*finer_keys: str) -> Timeline:
     """Each node's messages in the order in which they arrived."""
-    return Timeline.by_time(NODE, MESSAGE_ORDER)
+    return Timeline((*NODE, *finer_keys), MESSAGE_ORDER, F.col("slice"))
 
 
 def session_timeline() -> Timeline:
     """Each node's sessions in the order of their births."""
-    return Timeline.by_time(NODE, ("birth_ts", "birth_id"))
+    return Timeline(NODE, ("birth_ts", "birth_id"), F.col("slice"))
 
 
 def node_state(decoded: DataFrame) -> DataFrame:
@@ -38,7 +46,7 @@ def node_state(decoded: DataFrame) -> DataFrame:
     change = F.when(routed(*LIFECYCLE_ROUTES), F.struct("route", *MESSAGE_ORDER))
     return (
         message_timeline()
-        .last_before(decoded.withColumn("_change", change), _before="_change")
+        .last_before(with_slices(decoded).withColumn("_change", change), _before="_change")
         .selectExpr(
             *decoded.columns,
             "_before.route AS last_change",
@@ -50,7 +58,7 @@ def node_state(decoded: DataFrame) -> DataFrame:
 
 def unregistered_data(decoded: DataFrame) -> DataFrame:
     """Node data sent before any birth or after a death. Device data is not checked."""
-    relevant = decoded.where(routed("NDATA", *LIFECYCLE_ROUTES)).select(*HEADER)
+    relevant = with_slices(decoded).where(routed("NDATA", *LIFECYCLE_ROUTES)).select(*HEADER)
     return (
         node_state(relevant)
         .where("route = 'NDATA' AND birth_id IS NULL")
@@ -70,7 +78,7 @@ def node_sessions(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``was_down`` tells whether the node was unregistered before this birth. ``keep`` names further
     columns of the birth to pass on.
     """
-    changes = decoded.where(routed(*LIFECYCLE_ROUTES)).select(*HEADER, *keep)
+    changes = with_slices(decoded).where(routed(*LIFECYCLE_ROUTES)).select(*HEADER, *keep)
     linked = message_timeline().neighbours(
         changes,
         previous={"previous_route": "route"},
@@ -85,6 +93,7 @@ def node_sessions(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         " AS end_reason",
         "end_id",
         "NOT previous_route <=> 'NBIRTH' AS was_down",
+        "slice",
         *keep,
     )
 

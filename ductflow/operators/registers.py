@@ -73,7 +73,7 @@ def run_mode_durations(
     )
     gap = clock.micros_between("ts", "next_ts")
     return (
-        Timeline.by_time(("unit_id",), ("ts",))
+        Timeline.of_readings(register_reads, ["unit_id"])
         .neighbours(observations, {"previous_mode": "mode_text"}, {"next_ts": "ts"})
         .groupBy("unit_id", clock.utc_day("ts").alias("day"), "mode_text")
         .agg(

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions.clock import utc_day
-from ductflow.operators.liveness import HEADER
-from ductflow.operators.timeline import Timeline
+from ductflow.operators.liveness import message_timeline, with_slices
 from ductflow.operators.topics import LIFECYCLE_ROUTES, MESSAGE_ORDER, NODE, routed
 
 REGISTRY_SCHEMA = (
@@ -19,11 +18,11 @@ def daily_changes(decoded: DataFrame) -> DataFrame:
 
     The registry's columns describe those births, and are null if the day ends with a death.
     """
-    changes = decoded.where(routed(*LIFECYCLE_ROUTES)).select(
-        *HEADER, utc_day("arrival_ts").alias("day")
-    )
-    runs = Timeline.by_time((*NODE, "day"), MESSAGE_ORDER).runs(
-        changes, "route", last=(F.max, F.struct(*MESSAGE_ORDER))
+    changes = with_slices(decoded).where(routed(*LIFECYCLE_ROUTES))
+    runs = message_timeline("day").runs(
+        changes.withColumn("day", utc_day("arrival_ts")),
+        "route",
+        last=(F.max, F.struct(*MESSAGE_ORDER)),
     )
     return (
         runs.groupBy(*NODE, "day")

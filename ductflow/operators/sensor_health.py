@@ -27,7 +27,7 @@ def device_silences(
     now = clock.as_utc(now)
     reports = sensor_data.where(all_present(*DEVICE) & (F.col("ts") <= now))
     gaps = (
-        Timeline.by_time(DEVICE, ("ts",))
+        Timeline.of_readings(sensor_data, DEVICE)
         .neighbours(reports.select(*DEVICE, "ts").distinct(), following={"resumed_ts": "ts"})
         .withColumn("length", clock.micros_between("ts", F.coalesce("resumed_ts", F.lit(now))))
     )
@@ -58,7 +58,8 @@ def stuck_sensors(
     sensor_data: DataFrame, *, min_readings: int = 6, min_span: timedelta = timedelta(hours=18)
 ) -> DataFrame:
     """Long runs of exactly equal values in a series. Silence does not break a run."""
-    runs = Timeline.by_time(SERIES, ("ts",)).runs(distinct_readings(sensor_data), "metric_value")
+    timeline = Timeline.of_readings(sensor_data, SERIES)
+    runs = timeline.runs(distinct_readings(sensor_data), "metric_value")
     long_enough = clock.micros_between("run_start", "run_end") >= clock.micros(min_span)
     return runs.where((F.col("run_rows") >= min_readings) & long_enough).selectExpr(
         *SERIES,

@@ -185,7 +185,7 @@ def co2_exposure(
     )
     minutes, level = F.col("held") / clock.micros(clock.MINUTE), F.col("metric_value")
     return (
-        Timeline.by_time(DEVICE, ("ts",))
+        Timeline.of_readings(sensor_data, DEVICE)
         .neighbours(readings, following={"next_ts": "ts"})
         .withColumn("day", F.explode(days))
         .withColumn("held", held)

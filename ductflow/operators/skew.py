@@ -12,13 +12,18 @@ MAX_HOT_KEYS = 1000
 _ROW_OVERHEAD_BYTES = 32
 
 
+def count_splits(scan: DataFrame) -> int:
+    """The number of tasks that read ``scan``."""
+    return scan.rdd.getNumPartitions()
+
+
 def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
     """Spread a scan over the cores when it has too few splits to occupy half of them.
 
     Worth a shuffle only before costly work per row. Large inputs and streams pass unchanged.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or 2 * count_splits(rows) > cores:
         return rows
     return rows.repartition(cores, by)
 

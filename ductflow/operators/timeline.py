@@ -3,32 +3,20 @@
 A window partitioned by node or series sends a busy key, perhaps a third of all rows, to a single
 task. Here a key's rows are cut into consecutive slices. The slices are worked on side by side,
 and only one or two rows per slice meet to pass results across the cuts. The results equal those
-of the plain window whatever the slice width.
+of the plain window wherever the cuts lie.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ductflow.functions.clock import period_start
-
-SLICE_SETTING = "spark.ductflow.sliceSeconds"
+from ductflow.operators.slices import time_slices
 
 Aggregate = Callable[[Column | str], Column]
 
 
-def slice_width() -> timedelta:
-    """The session's slice width.
-
-    The default of ten minutes cuts a week of one key into a thousand tasks, while a year leaves
-    about 100,000 rows to meet. Lower it if one key can outgrow a task within that time.
-    """
-    return timedelta(seconds=float(SparkSession.active().conf.get(SLICE_SETTING, "600")))
-
-
 @dataclass(frozen=True)
 class Timeline:
     """How rows line up: per ``keys``, by ``order``, cut wherever ``slice_of`` changes.
@@ -41,11 +29,9 @@ class Timeline:
     slice_of: Column
 
     @classmethod
-    def by_time(
-        cls, keys: Sequence[str], order: Sequence[str], width: timedelta | None = None
-    ) -> "Timeline":
-        """A timeline whose first order column is a timestamp, cut into equal periods."""
-        return cls(keys, order, period_start(order[0], width or slice_width()))
+    def of_readings(cls, source: DataFrame, keys: Sequence[str]) -> "Timeline":
+        """The timeline by ``ts`` for rows that are derived from the table ``source``."""
+        return cls(keys, ("ts",), time_slices(source, ("ts",)))
 
     def neighbours(
         self,

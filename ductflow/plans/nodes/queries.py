@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ductflow.functions.clock import midnight
 from ductflow.jobs.inventory import HardwareHistory, NodeRegistry
 from ductflow.operators import births, checks, liveness, outages
-from ductflow.operators.ingest import ingest_entries
-from ductflow.operators.payloads import validate_payloads
 from ductflow.operators.topics import NODE
 from ductflow.plans.common import (
     REPORT_DAY,
     REPORT_TIME,
     decoded_messages,
     folder_batch,
-    parsed_messages,
+    message_entries,
 )
 from ductflow.sources.inputs import read_input
 from ductflow.sources.scratch import output_folder
@@ -34,7 +32,7 @@ def unregistered_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's history as intervals from a birth to the next birth or death."""
-    return _sessions(spark, data_dir).drop("end_id", "was_down")
+    return _sessions(spark, data_dir).drop("end_id", "was_down", "slice")
 
 
 def node_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +73,14 @@ def outage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def birth_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics added, removed or retyped from one valid birth of a node to the next."""
-    validated = validate_payloads(parsed_messages(spark, data_dir, "NBIRTH"))
-    return births.birth_schema_changes(validated)
+    return births.birth_schema_changes(read_input(spark, data_dir, "messages"))
 
 
 def undeclared_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device metrics that the birth in force never announced, or announced with another type."""
     return births.undeclared_metrics(
-        ingest_entries(parsed_messages(spark, data_dir, "DDATA")),
-        ingest_entries(parsed_messages(spark, data_dir, "NBIRTH")),
+        message_entries(spark, data_dir, "DDATA"),
+        message_entries(spark, data_dir, "NBIRTH"),
         liveness.node_state(decoded_messages(spark, data_dir)),
     )
 

@@ -68,7 +68,9 @@ class MonitorStream(CarryingJob):
         births = carried.where("rule IS NULL").selectExpr(
             *NODE, "ts AS arrival_ts", "ingest_id", "'NBIRTH' AS route", "watched_until"
         )
-        history = births.unionByName(decode_topics(messages), allowMissingColumns=True)
+        history = liveness.with_slices(
+            births.unionByName(decode_topics(messages), allowMissingColumns=True)
+        )
         unregistered = liveness.unregistered_data(history).selectExpr(
             "ts", "'unregistered_data' AS rule", *NODE, "ingest_id", "false AS is_open"
         )

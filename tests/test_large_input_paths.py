@@ -4,13 +4,13 @@ from random import Random
 
 import pytest
 
-from ductflow.operators import subscriptions
+from ductflow.operators import slices, subscriptions
 from ductflow.operators.baselines import sensor_baselines
 from ductflow.operators.components import connected_components
 from ductflow.operators.outages import outage_groups
 from ductflow.operators.skew import lookup_join
 from ductflow.plans.common import decoded_messages
-from ductflow.plans.listing import expected_sql
+from ductflow.plans.listing import all_queries, expected_sql
 from ductflow.sources.inputs import read_input
 from tests.support import (
     assert_matches_sql,
@@ -53,6 +53,14 @@ def test_many_filters_are_matched_by_a_join(spark, odd_dir):
     assert_same_rows(rows_of(delivered, "ingest_id"), of_fleet)
 
 
+@pytest.mark.parametrize("name", ["node_state", "crash_loops", "hardware_history", "stuck_sensors"])
+def test_cutting_inside_bursts_changes_no_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(slices, "BURST_ROWS", 3)
+    monkeypatch.setattr(slices, "count_splits", lambda scan: 1000)
+    result = all_queries()[name](spark, odd_dir)
+    assert_matches_sql(result.toArrow(), odd_dir, expected_sql(name))
+
+
 def test_long_series_are_clipped_without_being_gathered(spark, odd_dir):
     clipped = sensor_baselines(read_input(spark, odd_dir, "sensor_data"), long_series_rows=170)
     assert "Union" in plan_of(clipped)

@@ -1,16 +1,20 @@
-"""Sliced timelines and as-of joins equal a plain walk over each key, at any slice width."""
+"""Sliced timelines and as-of joins equal a plain walk over each key, wherever the cuts lie."""
 
 from datetime import timedelta
 from itertools import accumulate, groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from ductflow.functions.clock import period_number
+from ductflow.operators import slices
 from ductflow.operators.asof import asof_join
 from ductflow.operators.timeline import Timeline
 from tests.support import assert_same_rows, at, frame, rows_of
 
 SCHEMA = "key string, ts timestamp, id int, value int"
+ORDER = ("ts", "id")
 pick = Random(3).choice
 ROWS = sorted(
     (pick("aaab"), at(minutes=pick(range(-60, 60))), n, pick((1, 1, 2, None))) for n in range(300)
@@ -18,9 +22,26 @@ ROWS = sorted(
 HISTORIES = [list(rows) for _, rows in groupby(ROWS, key=lambda row: row[0])]
 
 
-@pytest.fixture(params=[timedelta(seconds=1), timedelta(minutes=7), timedelta(days=1000)], ids=str)
-def timeline(request, spark):
-    return Timeline.by_time(["key"], ["ts", "id"], request.param)
+@pytest.fixture(params=[1, 420, 10**8, "bursts"])
+def timeline(request, spark, monkeypatch):
+    """Slices of that many seconds, or the default ones with every busy period cut further."""
+    if request.param != "bursts":
+        return Timeline(["key"], ORDER, period_number("ts", timedelta(seconds=request.param)))
+    monkeypatch.setattr(slices, "BURST_ROWS", 8)
+    some_rows = frame(spark, ROWS[::3], SCHEMA).repartition(3)
+    return Timeline(["key"], ORDER, slices.time_slices(some_rows, ORDER))
+
+
+def test_a_flood_with_one_timestamp_is_cut_into_many_slices(spark):
+    total = 3 * slices.BURST_ROWS
+    time = F.expr("timestamp_seconds(if(id % 3 = 0, 7, id))")
+    rows = spark.range(total, numPartitions=4).withColumn("ts", time)
+    spans = rows.groupBy(slices.time_slices(rows, ORDER).alias("slice")).agg(
+        F.count("*"), F.min(F.struct(*ORDER)), F.max(F.struct(*ORDER))
+    )
+    _, sizes, firsts, lasts = zip(*sorted(spans.collect()))
+    assert max(sizes) < total / 200
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
 
 
 def test_neighbours(spark, timeline):
