@@ -19,7 +19,7 @@ _READING = [*_KEY, "metric_value"]
 class SensorTable:
     """Device readings by UTC day, in files ordered so that a metric's rows lie together.
 
-    A row remembers the last ``backfill`` that wrote it and that backfill's ``action``.
+    A row remembers what wrote it: a ``backfill`` with its ``action``, or a compaction.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,32 +56,39 @@ class SensorTable:
     ) -> DataFrame:
         """Expire the days before the retention and rewrite the others without exact copies.
 
-        The new files take over in one commit. Returns each day's rows before and after.
+        Days that nothing was added to since the last compaction keep their files. The new files
+        take over in one commit. Returns each day's rows before and after.
         """
-        first_day = (as_utc(now) - retention).date()
-        retained = F.col("day") >= first_day
-        before = self.read()
-        self.table.replace(_as_stored(before.where(retained).select(*_READING).distinct()), batch)
-
-        files = self.read().groupBy("day", F.input_file_name()).agg(F.count("*").alias("after"))
-        days = before.groupBy("day").agg(F.count("*").alias("before"))
-        return (
-            days.unionByName(files, allowMissingColumns=True)
-            .groupBy("day", F.when(retained, "compacted").otherwise("expired").alias("action"))
-            .agg(
-                F.sum("before").alias("rows_before"),
-                F.expr("coalesce(sum(after), 0) AS rows_after"),
-                F.count("after").alias("files_after"),
-            )
+        retained = F.col("day") >= (as_utc(now) - retention).date()
+        before = checkpointed(
+            self.table.read()
+            .groupBy("day")
+            .agg(F.count("*").alias("rows_before"), F.bool_and("is_compact").alias("is_compact"))
         )
+        due = before.where(~retained | ~F.col("is_compact"))
+        days = self.table.partitions_of(due)
+        rows = self.table.read(partitions=days).where(retained).select(*_READING).distinct()
+        self.table.append(_as_stored(rows, is_compact=True), batch, replacing=days)
+
+        after = (
+            self.read()
+            .withColumn("file", F.input_file_name())
+            .groupBy("day")
+            .agg(F.count("*").alias("rows_after"), F.count_distinct("file").alias("files_after"))
+        )
+        action = F.when(retained, "compacted").otherwise("expired").alias("action")
+        return before.select("day", action, "rows_before").join(after, "day", "left").fillna(0)
 
 
-def _as_stored(readings: DataFrame, backfill: str | None = None) -> DataFrame:
+def _as_stored(
+    readings: DataFrame, backfill: str | None = None, *, is_compact: bool = False
+) -> DataFrame:
     return readings.select(
         *_READING,
         utc_day("ts").alias("day"),
         F.lit(backfill).cast("string").alias("backfill"),
         F.lit(None).cast("string").alias("action"),
+        F.lit(is_compact).alias("is_compact"),
     )
 
 

@@ -115,14 +115,18 @@ class Table:
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        The table has one partition column, a date or number. ``changes`` are read twice.
+        ``changes`` are read twice.
         """
-        if self.holds(batch):
-            return
+        if not self.holds(batch):
+            touched = self.partitions_of(changes)
+            merged = combine(self.read(changes.schema, touched), changes)
+            self.append(merged, batch, replacing=touched)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in, for a table partitioned by one date or number."""
         (column,) = self.partition_by
-        names = changes.select(column).distinct().select(F.concat(F.lit(f"{column}="), column))
-        touched = [name for (name,) in names.collect()]
-        self.append(combine(self.read(changes.schema, touched), changes), batch, replacing=touched)
+        names = rows.select(column).distinct().select(F.concat(F.lit(f"{column}="), column))
+        return [name for (name,) in names.collect()]
 
     def unused_folders(self) -> list[str]:
         """What replaced and unfinished writes left behind.

@@ -136,8 +136,15 @@ def test_compaction_expires_days_and_drops_only_exact_copies(spark, tmp_path, st
         (date(2025, 2, 27), "compacted", 8, 4, 1),
         (date(2025, 3, 14), "compacted", 2, 1, 1),
     ]
+    files = set(table.read().inputFiles())
     again = table.compact(Batch("nightly", 1), now=at())
     assert sorted(rows_of(again, "rows_before", "rows_after")) == [(1, 1), (4, 4)]
+    assert set(table.read().inputFiles()) == files
+
+    table.append(frame(spark, rows[:1], "sensor_data"), Batch("collector", 2))
+    after_late_copy = table.compact(Batch("nightly", 2), now=at())
+    assert sorted(rows_of(after_late_copy, "rows_before", "rows_after")) == [(1, 1), (5, 4)]
+    assert len(files.intersection(table.read().inputFiles())) == 1
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "fleet_dir", "empty_dir"])
