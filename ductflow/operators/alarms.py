@@ -29,10 +29,11 @@ def alert_episodes(node_data: DataFrame, settings: MonitorSettings = DEFAULTS) -
     runs = Timeline.of_readings(node_data, NODE_SERIES).runs(
         series.distinct_readings(watched, NODE_SERIES).withColumn("abnormal", abnormal),
         "abnormal",
+        wanted=F.col("abnormal"),
         min_value=(F.min, "metric_value"),
         max_value=(F.max, "metric_value"),
     )
-    return runs.where("abnormal").selectExpr(
+    return runs.selectExpr(
         *NODE_SERIES,
         "run_start AS start_ts",
         "run_end AS last_ts",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ductflow.functions.clock import micros, micros_between, period_start, shifted
-from ductflow.operators.slices import SLICE_WIDTH
+from ductflow.operators.slices import MIN_SLICE_WIDTH
 
 
 def asof_join(
@@ -31,7 +31,7 @@ def asof_join(
     """
     time = order[0]
     values = [name for name in candidates.columns if name not in (*keys, *order)]
-    width = max(SLICE_WIDTH, tolerance)
+    width = max(MIN_SLICE_WIDTH, tolerance)
     own_slice = period_start(time, width)
     reached_slice = period_start(shifted(time, -tolerance if forward else tolerance), width)
 

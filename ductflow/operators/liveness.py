@@ -179,10 +179,11 @@ def crash_loops(
     runs = session_timeline().runs(
         sessions.withColumn("crashed", died_early(settings)),
         "crashed",
+        wanted=F.col("crashed") & (F.col("run_rows") >= min_crashes),
         first=(F.min, F.struct("birth_ts", "birth_id")),
         end_ts=(F.max, "end_ts"),
     )
-    return runs.where(F.col("crashed") & (F.col("run_rows") >= min_crashes)).selectExpr(
+    return runs.selectExpr(
         "first.birth_id AS first_birth_id",
         *NODE,
         "run_start AS start_ts",

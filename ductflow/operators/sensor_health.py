@@ -58,10 +58,13 @@ def stuck_sensors(
     sensor_data: DataFrame, *, min_readings: int = 6, min_span: timedelta = timedelta(hours=18)
 ) -> DataFrame:
     """Long runs of exactly equal values in a series. Silence does not break a run."""
-    timeline = Timeline.of_readings(sensor_data, SERIES)
-    runs = timeline.runs(distinct_readings(sensor_data), "metric_value")
-    long_enough = clock.micros_between("run_start", "run_end") >= clock.micros(min_span)
-    return runs.where((F.col("run_rows") >= min_readings) & long_enough).selectExpr(
+    span = clock.micros_between("run_start", "run_end")
+    runs = Timeline.of_readings(sensor_data, SERIES).runs(
+        distinct_readings(sensor_data),
+        "metric_value",
+        wanted=(F.col("run_rows") >= min_readings) & (span >= clock.micros(min_span)),
+    )
+    return runs.selectExpr(
         *SERIES,
         "run_start AS start_ts",
         "run_end AS end_ts",

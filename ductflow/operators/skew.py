@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -17,6 +17,11 @@ def count_splits(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
     """Spread a scan over the cores when it has too few splits to occupy half of them.
 
@@ -58,8 +63,7 @@ def lookup_join(
     is_hot = find_hot_keys(rows, on, hot_key_rows)
     if is_hot is None:
         return rows.join(lookup.hint("merge"), list(on), "left")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, partitions).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")

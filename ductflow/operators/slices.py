@@ -8,28 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions.clock import period_number
-from ductflow.operators.skew import HOT_KEY_ROWS, count_splits
+from ductflow.operators.skew import HOT_KEY_ROWS, count_splits, shuffle_partitions
 
 # Cuts a week of one key into a thousand tasks, while a year has only about 50,000 slices.
-SLICE_WIDTH = timedelta(minutes=10)
+MIN_SLICE_WIDTH = timedelta(minutes=10)
 
-# A period is a burst if it holds this many rows and this share of all rows.
+# A period is a burst if it holds this many rows, and five times its even share of a week.
 BURST_ROWS = HOT_KEY_ROWS
-BURST_SHARE = 0.005
+_BURST_FACTOR = 5
 _BURST_CUTS = 1000
+_SLICES_PER_PARTITION = 8
+_WEEK = timedelta(days=7)
 
 
 def time_slices(rows: DataFrame, order: Sequence[str]) -> Column:
     """A slice number for ``rows``, or rows derived from them, that never falls along ``order``.
 
     ``order`` is a timestamp, followed by any whole numbers that break its ties. Slices are equal
-    periods, but a burst is cut further at places drawn from its own rows. That splits a flood of
-    copies with one timestamp as well as a micro-batch that spans only seconds.
+    periods, just short enough to spread a week of one key over all shuffle partitions. A burst is
+    cut further at places drawn from its own rows. That splits a flood of copies with one timestamp
+    as well as a micro-batch that spans only seconds.
 
     ``rows`` should be a plain scan, since a large one is counted first.
     """
-    period = period_number(order[0], SLICE_WIDTH)
-    bursts = _bursts(rows, period) if count_splits(rows) > 2 else []
+    partitions = shuffle_partitions(rows.sparkSession)
+    width = max(MIN_SLICE_WIDTH, _WEEK // (_SLICES_PER_PARTITION * partitions))
+    period = period_number(order[0], width)
+    bursts = _bursts(rows, period, _BURST_FACTOR * width / _WEEK) if count_splits(rows) > 2 else []
     if not bursts:
         return period
     place = F.array(F.unix_micros(order[0]), *order[1:])
@@ -38,9 +43,9 @@ def time_slices(rows: DataFrame, order: Sequence[str]) -> Column:
     return period + _cuts_up_to(place, cuts)
 
 
-def _bursts(rows: DataFrame, period: Column) -> list[int]:
+def _bursts(rows: DataFrame, period: Column, share: float) -> list[int]:
     sizes = rows.groupBy(period.alias("period")).count()
-    least = F.greatest(F.lit(BURST_ROWS), sizes.agg(F.sum("count") * BURST_SHARE).scalar())
+    least = F.greatest(F.lit(BURST_ROWS), sizes.agg(F.sum("count") * share).scalar())
     return [row.period for row in sizes.where(F.col("count") >= least).collect()]
 
 

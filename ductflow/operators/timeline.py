@@ -93,14 +93,22 @@ class Timeline:
         )
 
     def runs(
-        self, rows: DataFrame, state: str, **measures: tuple[Aggregate, Column | str]
+        self,
+        rows: DataFrame,
+        state: str,
+        wanted: Column | None = None,
+        **measures: tuple[Aggregate, Column | str],
     ) -> DataFrame:
         """Fold each unbroken run of rows with an equal ``state`` into one row.
 
         A run has the keys, the state, ``run_rows`` and three values of the first order column:
         ``run_start``, ``run_end`` and ``next_start``, which is null for the key's last run.
         ``measures`` add ``name=(aggregate, column)``, with ``F.min``, ``F.max`` or ``F.sum``.
+
+        ``wanted`` selects runs by anything but ``next_start``. Others are dropped as soon as they
+        are known whole, which for most is before the slices meet.
         """
+        wanted = F.lit(True) if wanted is None else wanted
         time = self.order[0]
         measures = {
             "run_start": (F.min, time),
@@ -126,6 +134,7 @@ class Timeline:
             )
             # Only the first and last piece of a slice can continue across a cut.
             .withColumn("_inner", F.expr("if(_piece = 0 OR _last, NULL, _slice)"))
+            .where(F.isnull("_inner") | wanted)
         )
         across = self._window("_inner").orderBy("_slice", "_piece")
         following = F.when(F.col("_last"), F.lead("run_start").over(across))
@@ -142,6 +151,7 @@ class Timeline:
                 F.expr("if(bool_or(_next IS NULL), NULL, max(_next)) AS next_start"),
                 *(fold(name).alias(name) for name, (fold, _) in measures.items()),
             )
+            .where(wanted)
             .drop("_inner", "_run")
         )
 

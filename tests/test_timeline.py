@@ -11,6 +11,7 @@ from ductflow.functions.clock import period_number
 from ductflow.operators import slices
 from ductflow.operators.asof import asof_join
 from ductflow.operators.timeline import Timeline
+from ductflow.session import overridden
 from tests.support import assert_same_rows, at, frame, rows_of
 
 SCHEMA = "key string, ts timestamp, id int, value int"
@@ -32,15 +33,18 @@ def timeline(request, spark, monkeypatch):
     return Timeline(["key"], ORDER, slices.time_slices(some_rows, ORDER))
 
 
-def test_a_flood_with_one_timestamp_is_cut_into_many_slices(spark):
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_a_flood_with_one_timestamp_is_cut_into_many_slices(spark, partitions):
     total = 3 * slices.BURST_ROWS
     time = F.expr("timestamp_seconds(if(id % 3 = 0, 7, id))")
     rows = spark.range(total, numPartitions=4).withColumn("ts", time)
-    spans = rows.groupBy(slices.time_slices(rows, ORDER).alias("slice")).agg(
-        F.count("*"), F.min(F.struct(*ORDER)), F.max(F.struct(*ORDER))
-    )
-    _, sizes, firsts, lasts = zip(*sorted(spans.collect()))
-    assert max(sizes) < total / 200
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        sliced = rows.groupBy(slices.time_slices(rows, ORDER).alias("slice"))
+    place = F.struct(*ORDER)
+    spans = sliced.agg(F.count("*"), F.expr("count_if(id % 3 = 0)"), F.min(place), F.max(place))
+    _, sizes, flooded, firsts, lasts = zip(*sorted(spans.collect()))
+    assert max(flooded) < total / 200
+    assert max(sizes) < total / partitions
     assert all(last < first for last, first in zip(lasts, firsts[1:]))
 
 
@@ -69,8 +73,9 @@ def test_running_total(spark, timeline):
     assert_same_rows(rows_of(totals, "id", "total"), expected)
 
 
-def test_runs(spark, timeline):
-    runs = timeline.runs(frame(spark, ROWS, SCHEMA), "value")
+@pytest.mark.parametrize("min_rows", [1, 3])
+def test_runs(spark, timeline, min_rows):
+    runs = timeline.runs(frame(spark, ROWS, SCHEMA), "value", F.col("run_rows") >= min_rows)
     expected = []
     for history in HISTORIES:
         found = [list(run) for _, run in groupby(history, key=lambda row: row[3])]
@@ -78,7 +83,7 @@ def test_runs(spark, timeline):
         for run, next_start in zip(found, next_starts):
             expected.append((run[0][0], run[0][3], len(run), run[0][1], run[-1][1], next_start))
     columns = ("key", "value", "run_rows", "run_start", "run_end", "next_start")
-    assert_same_rows(rows_of(runs, *columns), expected)
+    assert_same_rows(rows_of(runs, *columns), [run for run in expected if run[2] >= min_rows])
 
 
 @pytest.mark.parametrize("forward", [False, True])
