@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ductflow.functions.clock import as_utc, utc_day
 from ductflow.operators.series import SERIES
+from ductflow.operators.skew import shuffled
 from ductflow.sources.scratch import checkpointed
 from ductflow.sources.table import Batch, Table
 
@@ -97,10 +98,10 @@ def _label(batch: Batch) -> str:
 
 
 def _upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    found = stored.join(changes, _KEY, "left_semi").select(*_KEY).distinct()
+    found = stored.join(shuffled(changes), _KEY, "left_semi").select(*_KEY).distinct()
     written = (
         changes.drop("action")
-        .join(found.withColumn("action", F.lit("updated")), _KEY, "left")
+        .join(shuffled(found.withColumn("action", F.lit("updated"))), _KEY, "left")
         .fillna({"action": "inserted"})
     )
-    return stored.join(changes, _KEY, "left_anti").unionByName(written)
+    return stored.join(shuffled(changes), _KEY, "left_anti").unionByName(written)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ductflow.functions.clock import as_utc
 from ductflow.operators import liveness
 from ductflow.operators.births import announced_hardware
+from ductflow.operators.skew import shuffled
 from ductflow.operators.topics import NODE, decode_topics
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.scratch import checkpointed
@@ -32,11 +33,11 @@ def describe_sessions(messages: DataFrame, settings: MonitorSettings = DEFAULTS)
         .withColumn("died_early", liveness.died_early(settings))
         .withColumn("ending", F.expr("if(died_early, 'crash', end_reason)"))
     )
-    hardware = announced_hardware(messages, settings)
+    hardware = announced_hardware(messages, settings).selectExpr("ingest_id birth_id", "hardware")
     return (
         liveness.session_timeline()
         .neighbours(sessions, previous={"previous_end": "ending"})
-        .join(hardware.selectExpr("ingest_id AS birth_id", "hardware"), "birth_id", "left")
+        .join(shuffled(hardware), "birth_id", "left")
         .fillna({"hardware": "", "previous_end": "none"})
         .select("birth_id", *NODE, "birth_ts", "died_early", *FEATURES)
     )

@@ -11,6 +11,7 @@ from ductflow.operators.payloads import (
     parse_messages,
     validate_payloads,
 )
+from ductflow.operators.skew import shuffled
 from ductflow.operators.timeline import Timeline
 from ductflow.operators.topics import MESSAGE_ORDER, NODE
 from ductflow.settings import DEFAULTS, MonitorSettings
@@ -75,7 +76,7 @@ def undeclared_metrics(
     in_force = state.where("route = 'DDATA'").select("ingest_id", "birth_id")
     sent = (
         device_entries.where("pos IS NOT NULL")
-        .join(in_force, "ingest_id")
+        .join(shuffled(in_force), "ingest_id")
         .groupBy(*NODE, "birth_id", "metric_name", "column_type")
         .agg(
             F.count("*").alias("occurrences"),
@@ -93,9 +94,9 @@ def undeclared_metrics(
                       WHEN announced_type IS NULL THEN 'not_announced'
                       WHEN announced_type != column_type THEN 'other_type' END"""
     return (
-        sent.join(announced, ["birth_id", "metric_name"], "left")
+        sent.join(shuffled(announced), ["birth_id", "metric_name"], "left")
         .where("NOT announced_type <=> column_type")
-        .join(refused, "birth_id", "left")
+        .join(shuffled(refused), "birth_id", "left")
         .groupBy(*NODE, "metric_name", F.expr(problem).alias("problem"))
         .agg(
             F.sum("occurrences").alias("occurrences"),

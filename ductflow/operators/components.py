@@ -7,6 +7,7 @@ practice, and no vertex ever gathers its neighbours: each step is an aggregate a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ductflow.operators.skew import lookup_join
 from ductflow.sources.scratch import checkpointed
 
 
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point each vertex and all its parents at the smallest of those parents."""
     return (
-        pointers.join(_smallest_parents(pointers), "child")
+        _with_smallest_parent(pointers, of="child", spread_by="parent")
         .selectExpr("if(parent = smallest, child, parent) AS child", "smallest AS parent")
         .distinct()
     )
@@ -41,14 +42,14 @@ def _small_star(pointers: DataFrame) -> DataFrame:
 
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Hand the children of each vertex over to its smallest parent, if it has one."""
-    grandparents = _smallest_parents(pointers).withColumnRenamed("child", "parent")
-    return pointers.join(grandparents, "parent", "left").selectExpr(
+    return _with_smallest_parent(pointers, of="parent", spread_by="child").selectExpr(
         "child", "coalesce(smallest, parent) AS parent"
     )
 
 
-def _smallest_parents(pointers: DataFrame) -> DataFrame:
-    return pointers.groupBy("child").agg(F.min("parent").alias("smallest"))
+def _with_smallest_parent(pointers: DataFrame, *, of: str, spread_by: str) -> DataFrame:
+    smallest = pointers.groupBy(F.col("child").alias(of)).agg(F.min("parent").alias("smallest"))
+    return lookup_join(pointers, checkpointed(smallest), [of], spread_by=spread_by)
 
 
 def _only_stars(pointers: DataFrame) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ductflow.functions import clock
+from ductflow.operators.skew import shuffled
 from ductflow.operators.timeline import Timeline
 
 # The levels that make an incident, from the mildest to the worst.
@@ -46,7 +47,7 @@ def to_entries(assigned: DataFrame) -> DataFrame:
     )
     return (
         _heads(assigned)
-        .join(continuations, ["file_name", "line_no"], "left")
+        .join(shuffled(continuations), ["file_name", "line_no"], "left")
         .withColumn("message", F.concat_ws("\n", "message", "rest"))
         .drop("rest")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.operators.components import connected_components
-from ductflow.operators.skew import lookup_join
+from ductflow.operators.skew import lookup_join, shuffled
 from ductflow.operators.topics import NODE, routed
 from ductflow.sources.scratch import checkpointed
 
@@ -26,7 +26,7 @@ def outage_groups(decoded: DataFrame, max_quiet_nodes: int = MAX_QUIET_NODES) ->
 
     A group is named by its smallest node, the ``leader``, and has ``members`` nodes.
     """
-    deaths = (
+    deaths = checkpointed(
         decoded.where(routed("NDEATH"))
         .select(
             F.struct(*NODE).alias("node"),
@@ -34,8 +34,9 @@ def outage_groups(decoded: DataFrame, max_quiet_nodes: int = MAX_QUIET_NODES) ->
         )
         .distinct()
     )
-    shared_seconds = deaths.groupBy("second").count().where("count > 1")
-    shared = checkpointed(deaths.join(shared_seconds, "second"))
+    counts = checkpointed(deaths.groupBy("second").count().where("count > 1"))
+    counted = lookup_join(deaths, counts, ["second"], spread_by="node")
+    shared = checkpointed(counted.where("count IS NOT NULL"))
     crowded = shared.where(F.col("count") > max_quiet_nodes)
     meetings = _quiet_meetings(shared.where(F.col("count") <= max_quiet_nodes))
     if crowded.isEmpty():
@@ -49,7 +50,7 @@ def outage_groups(decoded: DataFrame, max_quiet_nodes: int = MAX_QUIET_NODES) ->
     sizes = grouped.groupBy("root").agg(F.count("*").alias("members"))
     return (
         lookup_join(grouped, checkpointed(sizes), ["root"], spread_by="vertex")
-        .join(links, "vertex")
+        .join(shuffled(links), "vertex")
         .selectExpr("vertex.*", "root.node_id AS leader", "members", "links")
     )
 
@@ -57,7 +58,7 @@ def outage_groups(decoded: DataFrame, max_quiet_nodes: int = MAX_QUIET_NODES) ->
 def _quiet_meetings(quiet: DataFrame) -> DataFrame:
     """In how many quiet seconds each ``node`` died along with each ``partner``."""
     return (
-        quiet.join(quiet.selectExpr("second", "node AS partner"), "second")
+        quiet.join(shuffled(quiet.selectExpr("second", "node AS partner")), "second")
         .where("node != partner")
         .groupBy("node", "partner")
         .agg(F.count("*").alias("meetings"))
@@ -78,15 +79,18 @@ def _ties_with_cohorts(meetings: DataFrame, crowded: DataFrame) -> DataFrame:
     )
     cohort_links = checkpointed(_linked_cohorts(cohorts))
     reach = cohort_links.groupBy("cohort").agg(F.sum("other_nodes").alias("reach"))
-    within_cohorts = crowds.join(cohorts.join(reach, "cohort"), "seconds").selectExpr(
-        "node", "cohort AS partner", "reach - 1 AS links"
+    by_seconds = checkpointed(cohorts.join(shuffled(reach), "cohort"))
+    within_cohorts = (
+        lookup_join(crowds, by_seconds, ["seconds"], spread_by="node")
+        .where("cohort IS NOT NULL")
+        .selectExpr("node", "cohort AS partner", "reach - 1 AS links")
     )
     between_cohorts = cohort_links.where("cohort > other").selectExpr("cohort", "other", "0L")
 
     crowded_meetings = "coalesce(array_size(array_intersect(seconds, partner_seconds)), 0)"
     beyond_cohorts = (
-        meetings.join(crowds, "node", "left")
-        .join(crowds.toDF("partner", "partner_seconds"), "partner", "left")
+        meetings.join(shuffled(crowds), "node", "left")
+        .join(shuffled(crowds.toDF("partner", "partner_seconds")), "partner", "left")
         .withColumn("crowded_meetings", F.expr(crowded_meetings))
         .where("crowded_meetings < 2 AND meetings + crowded_meetings >= 2")
         .selectExpr("node", "partner", "1L")
@@ -103,7 +107,8 @@ def _linked_cohorts(cohorts: DataFrame) -> DataFrame:
     """
     visits = cohorts.selectExpr("*", "explode(slice(seconds, 1, size(seconds) - 1)) AS second")
     blocks = F.ceil(F.count("*") / _COHORTS_PER_BLOCK).alias("blocks")
-    visits = visits.join(visits.groupBy("second").agg(blocks), "second")
+    per_second = checkpointed(visits.groupBy("second").agg(blocks))
+    visits = lookup_join(visits, per_second, ["second"], spread_by="cohort")
     in_all_blocks = visits.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     in_one_block = visits.selectExpr(
         "second",
@@ -113,7 +118,7 @@ def _linked_cohorts(cohorts: DataFrame) -> DataFrame:
         "seconds AS other_seconds",
     )
     return (
-        in_all_blocks.join(in_one_block.hint("merge"), ["second", "block"])
+        in_all_blocks.join(shuffled(in_one_block), ["second", "block"])
         .withColumn("shared", F.array_intersect("seconds", "other_seconds"))
         .where("size(shared) > 1 AND get(shared, 0) = second")
         .select("cohort", "other", "other_nodes")

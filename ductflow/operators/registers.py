@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ductflow.functions import clock
 from ductflow.operators import histogram
 from ductflow.operators.asof import asof_join
+from ductflow.operators.skew import shuffled
 from ductflow.operators.timeline import Timeline
 
 # The addresses of the unit's two input registers and its holding register.
@@ -103,7 +104,7 @@ def control_write_checks(
         forward=True,
         allow_equal=False,
     )
-    return writes.join(read_backs, ["unit_id", "ts", "succeeded"], "left").selectExpr(
+    return writes.join(shuffled(read_backs), ["unit_id", "ts", "succeeded"], "left").selectExpr(
         *("unit_id", "ts", "written"),
         "raw_value_ts AS read_ts",
         "raw_value AS read_value",

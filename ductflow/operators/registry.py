@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ductflow.functions.clock import utc_day
 from ductflow.operators.liveness import message_timeline, with_slices
+from ductflow.operators.skew import shuffled
 from ductflow.operators.topics import LIFECYCLE_ROUTES, MESSAGE_ORDER, NODE, routed
 
 REGISTRY_SCHEMA = (
@@ -45,7 +46,7 @@ def daily_changes(decoded: DataFrame) -> DataFrame:
 
 def apply_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
     """The registry after one day's ``changes``: births insert or update, deaths delete."""
-    survivors = registry.join(changes.where("died"), list(NODE), "left_anti")
+    survivors = registry.join(shuffled(changes.where("died")), list(NODE), "left_anti")
     born = changes.where("births IS NOT NULL").select(*registry.columns)
     return (
         survivors.unionByName(born)

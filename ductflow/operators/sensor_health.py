@@ -102,7 +102,7 @@ def sensor_anomalies(
         .select(*SERIES, "hour", "baseline_readings", "baseline_mean", "baseline_stddev")
     )
     return (
-        readings.join(baselines, ["hour", *SERIES])
+        readings.join(baselines.hint("shuffle_hash"), ["hour", *SERIES])
         .drop("hour")
         .withColumn("z_score", F.expr("try_divide(metric_value - baseline_mean, baseline_stddev)"))
         .where(F.abs("z_score") > max_z_score)

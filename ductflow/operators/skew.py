@@ -41,6 +41,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column
     return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, so that it is never broadcast.
+
+    Left alone, Spark guesses a size from compressed files, which can be a hundred times too low.
+    """
+    return rows.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -62,8 +70,8 @@ def lookup_join(
 
     is_hot = find_hot_keys(rows, on, hot_key_rows)
     if is_hot is None:
-        return rows.join(lookup.hint("merge"), list(on), "left")
+        return rows.join(shuffled(lookup), list(on), "left")
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+    return salted.join(shuffled(copies), [*on, "_salt"], "left").drop("_salt")

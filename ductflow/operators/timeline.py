@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ductflow.operators.skew import shuffled
 from ductflow.operators.slices import time_slices
 
 Aggregate = Callable[[Column | str], Column]
@@ -163,7 +164,7 @@ class Timeline:
         folded = F.struct(*(fold(name).over(before).alias(name) for name in names))
         earlier = summaries.select(*self.keys, "_slice", folded.alias("_earlier"))
         # The window has partitioned and sorted the rows just as a merge join needs them.
-        return rows.join(earlier.hint("merge"), ["_slice", *self.keys], "left")
+        return rows.join(shuffled(earlier), ["_slice", *self.keys], "left")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_slice", self.slice_of)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ductflow.functions import clock
 from ductflow.operators import commands, delivery, liveness
 from ductflow.operators.payloads import check_readable, parse_payloads
+from ductflow.operators.skew import shuffled
 from ductflow.operators.topics import NODE, decode_topics, routed
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.cases import CaseTable
@@ -122,7 +123,8 @@ class FirstDeliveryStream(CarryingJob):
     def step(self, messages: DataFrame, carried: DataFrame, now: Column) -> DataFrame:
         sightings = carried.unionByName(messages.withColumn("digest", delivery.content_digest()))
         spells = delivery.delivery_spells(sightings, self.window)
-        passed = messages.join(delivery.first_deliveries(spells, self.window), "ingest_id", "semi")
+        firsts = delivery.first_deliveries(spells, self.window)
+        passed = messages.join(shuffled(firsts), "ingest_id", "left_semi")
         remembered = spells.where(F.col("last_seen") >= clock.shifted(now, -self.window))
         return passed.withColumn("is_open", F.lit(False)).unionByName(
             remembered.selectExpr("digest", "last_seen AS arrival_ts", "true AS is_open"),

@@ -34,7 +34,7 @@ OTHERS = (
 )
 def test_plan(spark, odd_dir, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
+    assert not re.search("Python|Pandas|CartesianProduct|Broadcast", plan)
     if name in WITHOUT_SHUFFLE:
         assert "Exchange" not in plan
     if name in WITHOUT_PAYLOADS:
