@@ -88,10 +88,21 @@ def alarm_timeseries(node_data: DataFrame, period: TimeRange) -> DataFrame:
 
 
 def latest_readings(
-    sensor_data: DataFrame, *, node_id: str | None = None, limit: int = DEFAULT_LIMIT
+    sensor_data: DataFrame,
+    *,
+    node_id: str | None = None,
+    limit: int = DEFAULT_LIMIT,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """The newest device readings overall, not per sensor, timed in epoch milliseconds."""
-    newest = _newest(_matching(sensor_data, node_id=node_id), _SENSOR_COLUMNS, limit)
+    """The newest device readings overall, not per sensor, timed in epoch milliseconds.
+
+    ``now`` never changes the result. If the rows since the day before it already fill the limit,
+    no older row can be among the newest, and none is read.
+    """
+    rows = _matching(sensor_data, node_id=node_id)
+    recent = TimeRange.lookback(DEFAULT_HOURS, now=now).of(rows)
+    enough = limit > 0 and len(recent.select(F.lit(1)).take(limit)) == limit
+    newest = _newest(recent if enough else rows, _SENSOR_COLUMNS, limit)
     return newest.select("rank", F.unix_millis("ts").alias("epoch_ms"), *_SENSOR_COLUMNS[1:])
 
 

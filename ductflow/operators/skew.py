@@ -10,6 +10,7 @@ HOT_KEY_ROWS = 250_000
 # Any key beyond this many holds under a thousandth of the rows and needs no special care.
 MAX_HOT_KEYS = 1000
 _ROW_OVERHEAD_BYTES = 32
+_TASKS_PER_SPLIT = 4
 
 
 def count_splits(scan: DataFrame) -> int:
@@ -27,10 +28,12 @@ def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
 
     Worth a shuffle only before costly work per row. Large inputs and streams pass unchanged.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * count_splits(rows) > cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, by)
+    splits, cores = count_splits(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if not 0 < splits <= cores / 2:
+        return rows
+    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits), by)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:

@@ -75,11 +75,12 @@ def downsampled_series(spark: SparkSession, data_dir: str, columns: int = 56) ->
     return panels.downsampled_series(read_input(spark, data_dir, "sensor_data"), week, columns)
 
 
-def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_readings(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The hundred newest device readings of the fleet, and of the main node."""
     rows = read_input(spark, data_dir, "sensor_data")
     return _numbered(
-        dashboard.latest_readings(rows), dashboard.latest_readings(rows, node_id=MAIN_NODE)
+        dashboard.latest_readings(rows, now=now),
+        dashboard.latest_readings(rows, node_id=MAIN_NODE, now=now),
     )
 
 

@@ -6,6 +6,8 @@ busy keys into time slices and can spill. Batches must follow message order; row
 need not.
 """
 
+import logging
+import math
 from abc import abstractmethod
 from datetime import timedelta
 
@@ -24,6 +26,8 @@ from ductflow.sources.inputs import SCHEMAS
 from ductflow.sources.table import Batch
 from ductflow.streaming.job import StreamJob, in_batches
 
+_log = logging.getLogger(__name__)
+
 
 class CarryingJob(StreamJob):
     """Appends settled rows and replaces the open ones, in one commit per micro-batch."""
@@ -31,6 +35,7 @@ class CarryingJob(StreamJob):
     def __init__(self, spark: SparkSession, output: str, schema: str, time: str):
         super().__init__(spark, output)
         self.cases = CaseTable(spark, f"{self.output}/cases", schema, time)
+        self._latest_arrival = -math.inf
 
     @abstractmethod
     def step(self, messages: DataFrame, carried: DataFrame, now: Column) -> DataFrame:
@@ -40,11 +45,16 @@ class CarryingJob(StreamJob):
         return in_batches(stream, self.take)
 
     def take(self, messages: DataFrame, batch: Batch) -> None:
-        """Advance by one micro-batch."""
-        last_arrival = messages.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
-        if last_arrival is not None:
-            now = F.timestamp_micros(F.lit(last_arrival))
-            self.cases.advance(self.step(messages, self.cases.open_rows(), now), batch)
+        """Advance by one micro-batch. One that comes out of order is taken with a warning."""
+        arrival = F.unix_micros("arrival_ts")
+        first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
+        if last is None:
+            return
+        if first < self._latest_arrival:
+            _log.warning("batch %d for %s is out of message order", batch.number, self.output)
+        now = F.timestamp_micros(F.lit(last))
+        self.cases.advance(self.step(messages, self.cases.open_rows(), now), batch)
+        self._latest_arrival = max(last, self._latest_arrival)
 
 
 class MonitorStream(CarryingJob):

@@ -19,8 +19,7 @@ STREAM_SOURCE = "stream"
 class StreamJob(ABC):
     """A streaming query with its tables and its checkpoint under one ``output`` folder.
 
-    The object holds no state of its own. A new one on the same folder resumes where the last one
-    stopped, and loses and repeats nothing.
+    A new job on the same folder resumes where the last one stopped, and loses and repeats nothing.
     """
 
     input_name: ClassVar[str] = "messages"

@@ -43,6 +43,13 @@ def test_both_bounds_are_inclusive(spark):
     assert rows_of(series, "metric_value") == [(0,), (1000,)]
 
 
+@pytest.mark.parametrize("days_later", [-9, 1, 2, 9])
+def test_the_latest_readings_do_not_depend_on_the_present(spark, days_later):
+    rows = frame(spark, [(at(days=n), "n", "d", "m", float(n)) for n in (-1, 0, 1)], "sensor_data")
+    latest = dashboard.latest_readings(rows, limit=2, now=at(days=days_later))
+    assert rows_of(latest, "rank", "metric_value") == [(1, 1), (2, 0)]
+
+
 def test_a_negative_limit_is_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         dashboard.latest_readings(frame(spark, [], "sensor_data"), limit=-1)

@@ -148,6 +148,15 @@ def test_a_chain_of_redeliveries_spans_batches_and_is_then_forgotten(spark, tmp_
     assert job.cases.open_rows().count() == 1
 
 
+def test_a_batch_out_of_order_is_kept_and_reported(spark, tmp_path, caplog):
+    job = FirstDeliveryStream(spark, tmp_path)
+    feed(job, [(2, at(minutes=1), "later")])
+    assert "out of message order" not in caplog.text
+    feed(job, [(1, at(), "earlier")])
+    assert "out of message order" in caplog.text
+    assert job.results().count() == 2
+
+
 def test_a_command_waits_for_its_answer_only_as_long_as_one_can_come(spark, tmp_path):
     job = CommandOutcomeStream(spark, tmp_path)
     reboot = payload(metric("Reboot", True, "Boolean"))
