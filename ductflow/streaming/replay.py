@@ -9,6 +9,9 @@ from ductflow.streaming.job import StreamJob
 
 # File sources skip names that start with an underscore.
 _WAITING = "_waiting"
+# Tasks can share a file only by row groups, and telemetry compresses so well that one of the
+# default size would hold millions of rows.
+_ROWS_PER_GROUP = 20_000
 
 
 def replay(job: StreamJob, history: DataFrame, parts: int = 3) -> DataFrame:
@@ -24,7 +27,8 @@ def replay(job: StreamJob, history: DataFrame, parts: int = 3) -> DataFrame:
     def write_parts(path: str) -> None:
         part = _part_of(history, job.time_column, parts)
         numbered = use_all_cores(history, job.time_column).withColumn("part", part)
-        numbered.write.partitionBy("part").parquet(path)
+        writer = numbered.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+        writer.partitionBy("part").parquet(path)
 
     landing.make_once(_WAITING, write_parts)
     if landing.children():
