@@ -53,7 +53,9 @@ def alarm_context(
     climate = series.side_by_side(
         sensor_data, ["node_id"], {"room_temp": series.ROOM_TEMP, "co2": series.CO2}
     )
-    matched = asof_join(alarms, climate, ["node_id"], ["ts"], tolerance=lookback)
+    times = node_data.select("ts").union(sensor_data.select("ts"))
+    timeline = Timeline.of_readings(times, ["node_id"])
+    matched = asof_join(alarms, climate, timeline, tolerance=lookback)
     return matched.withColumnRenamed("metric_value", "alarm_value")
 
 

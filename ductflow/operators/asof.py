@@ -1,20 +1,18 @@
-"""As-of join within a tolerance: one shuffle, no pairs, and no key in a single task."""
+"""As-of join within a tolerance: no pairs, and no key in a single task."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ductflow.functions.clock import micros, micros_between, period_start, shifted
-from ductflow.operators.slices import MIN_SLICE_WIDTH
+from ductflow.functions.clock import micros, micros_between
+from ductflow.operators.timeline import Timeline
 
 
 def asof_join(
     probes: DataFrame,
     candidates: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
+    timeline: Timeline,
     *,
     tolerance: timedelta,
     forward: bool = False,
@@ -22,39 +20,27 @@ def asof_join(
 ) -> DataFrame:
     """Give each probe the nearest earlier (or, ``forward``, later) candidate values of its key.
 
-    Both sides have the ``keys`` and ``order`` columns; the first order column is a timestamp, and
-    candidates are unique in them. Every other candidate column ``x`` is matched on its own,
-    skipping nulls, and added as ``x`` and ``x_ts``. Both are null when no value lies within
-    ``tolerance``, inclusive.
-
-    Time is cut into slices, and candidates near a cut are copied to the slice beyond it.
+    Both sides have the timeline's columns; its order is a timestamp followed by any whole numbers,
+    and candidates are unique in it. Every candidate column ``x`` that the probes lack is matched on
+    its own, skipping nulls, and added as ``x`` and ``x_ts``. Both are null when no value lies
+    within ``tolerance``, inclusive.
     """
-    time = order[0]
-    values = [name for name in candidates.columns if name not in (*keys, *order)]
-    width = max(MIN_SLICE_WIDTH, tolerance)
-    own_slice = period_start(time, width)
-    reached_slice = period_start(shifted(time, -tolerance if forward else tolerance), width)
-
-    offers = candidates.select(
-        *keys,
-        *order,
-        *(F.when(F.isnotnull(name), F.struct(time, name)).alias(name) for name in values),
-        F.explode(F.array_distinct(F.array(own_slice, reached_slice))).alias("_slice"),
-        F.lit(False).alias("_probe"),
-    )
-    requests = probes.withColumns({"_slice": own_slice, "_probe": F.lit(True)})
-    seen = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy(
-            *(F.desc(name) if forward else F.asc(name) for name in order),
-            F.asc("_probe") if allow_equal else F.desc("_probe"),
-        )
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time, *ties = timeline.order
+    values = [name for name in candidates.columns if name not in probes.columns]
+    offers = candidates.withColumns(
+        {f"_{name}": F.when(F.isnotnull(name), F.struct(time, name)) for name in values}
+    ).drop(*values)
+    rows = probes.withColumn("_probe", F.lit(True)).unionByName(offers, allowMissingColumns=True)
+
+    # Looking forward is looking back along the mirrored timeline.
+    slice_of, *place = (
+        F.bitwise_not(column) if forward else column
+        for column in (timeline.slice_of, F.unix_micros(time), *map(F.col, ties))
     )
-    nearest = (
-        requests.unionByName(offers, allowMissingColumns=True)
-        .withColumns({name: F.last(name, ignorenulls=True).over(seen) for name in values})
-        .where("_probe")
+    last_in_a_tie = F.isnotnull("_probe") == allow_equal
+    order = {f"_order{number}": column for number, column in enumerate([*place, last_in_a_tie])}
+    nearest = Timeline(timeline.keys, list(order), slice_of).last_before(
+        rows.withColumns(order), **{name: f"_{name}" for name in values}
     )
 
     matches = []
@@ -62,4 +48,4 @@ def asof_join(
         close = F.abs(micros_between(time, f"{name}.{time}")) <= micros(tolerance)
         matches.append(F.when(close, F.col(f"{name}.{name}")).alias(name))
         matches.append(F.when(close, F.col(f"{name}.{time}")).alias(f"{name}_ts"))
-    return nearest.select(*probes.columns, *matches)
+    return nearest.where("_probe").select(*probes.columns, *matches)

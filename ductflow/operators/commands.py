@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from ductflow.functions import json_tokens as token
 from ductflow.functions.clock import micros_between
 from ductflow.operators.asof import asof_join
-from ductflow.operators.payloads import first_metric
-from ductflow.operators.topics import MESSAGE_ORDER, NODE
+from ductflow.operators.payloads import check_readable, first_metric, parse_payloads
+from ductflow.operators.slices import time_slices
+from ductflow.operators.timeline import Timeline
+from ductflow.operators.topics import MESSAGE_ORDER, NODE, routed
 
 # A command metric whose name contains one of these asks for a new birth when it is true.
 RESTART_WORDS = ("Reboot", "Rebirth")
 ANSWER_WINDOW = timedelta(minutes=5)
 
 
-def restart_commands(readable: DataFrame) -> DataFrame:
+def restart_commands(decoded: DataFrame) -> DataFrame:
     """The node commands that ask for a new birth, each with the first such ``command`` name."""
-    found = first_metric(readable.where("route = 'NCMD'"), RESTART_WORDS, token.as_boolean)
+    readable = check_readable(parse_payloads(decoded.where(routed("NCMD"))))
+    found = first_metric(readable, RESTART_WORDS, token.as_boolean)
     return found.selectExpr(*NODE, *MESSAGE_ORDER, "metric_name AS command")
 
 
@@ -26,8 +29,9 @@ def command_outcomes(
     commands: DataFrame, decoded: DataFrame, window: timedelta = ANSWER_WINDOW
 ) -> DataFrame:
     """Give each command the first birth of its node within ``window`` after it, if there is one."""
-    births = decoded.where("route = 'NBIRTH'").selectExpr(*NODE, *MESSAGE_ORDER, "ingest_id birth")
-    answered = asof_join(commands, births, NODE, MESSAGE_ORDER, tolerance=window, forward=True)
+    births = decoded.where(routed("NBIRTH")).selectExpr(*NODE, *MESSAGE_ORDER, "ingest_id AS birth")
+    timeline = Timeline(NODE, MESSAGE_ORDER, time_slices(decoded, MESSAGE_ORDER))
+    answered = asof_join(commands, births, timeline, tolerance=window, forward=True)
     return answered.select(
         "ingest_id",
         F.col("arrival_ts").alias("ts"),

@@ -98,8 +98,7 @@ def control_write_checks(
     read_backs = asof_join(
         writes.where("succeeded").select("unit_id", "ts", "succeeded").distinct(),
         _values_read(register_reads, CONTROL_MODE_ADDRESS, "read_holding"),
-        ["unit_id"],
-        ["ts"],
+        Timeline.of_readings(register_reads, ["unit_id"]),
         tolerance=within,
         forward=True,
         allow_equal=False,

@@ -17,9 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ductflow.functions import clock
 from ductflow.operators import commands, delivery, liveness
-from ductflow.operators.payloads import check_readable, parse_payloads
 from ductflow.operators.skew import shuffled
-from ductflow.operators.topics import NODE, decode_topics, routed
+from ductflow.operators.topics import NODE, decode_topics
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.cases import CaseTable
 from ductflow.sources.inputs import SCHEMAS
@@ -163,9 +162,8 @@ class CommandOutcomeStream(CarryingJob):
 
     def step(self, messages: DataFrame, carried: DataFrame, now: Column) -> DataFrame:
         decoded = decode_topics(messages)
-        readable = check_readable(parse_payloads(decoded.where(routed("NCMD"))))
         waiting = carried.selectExpr(*NODE, "ts AS arrival_ts", "ingest_id", "command")
-        asked = waiting.unionByName(commands.restart_commands(readable))
+        asked = waiting.unionByName(commands.restart_commands(decoded))
         still_time = clock.shifted("ts", self.window) >= now
         outcomes = commands.command_outcomes(asked, decoded, self.window)
         return outcomes.withColumn("is_open", F.isnull("birth_id") & still_time)

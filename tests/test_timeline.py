@@ -95,8 +95,7 @@ def test_asof_join(spark, forward, allow_equal, minutes):
     matched = asof_join(
         frame(spark, ROWS, SCHEMA).drop("value"),
         frame(spark, [(*k, v) for k, v in offers.items()], "key string, ts timestamp, v int"),
-        ["key"],
-        ["ts"],
+        Timeline(["key"], ["ts"], period_number("ts", timedelta(minutes=10))),
         tolerance=tolerance,
         forward=forward,
         allow_equal=allow_equal,
