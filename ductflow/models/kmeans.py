@@ -9,7 +9,7 @@ on all rows, as one aggregate each.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 CORESET_SIZE = 500
@@ -35,26 +35,25 @@ def assign_clusters(
     centres = _best_start(*_coreset(points, keys, features, np.array(centre)), k)
     previous = None
     for _ in range(MAX_STEPS):
-        means, settled = _lloyd_step(points, features, k, centres, previous)
-        if settled:
+        clusters = _lloyd_step(points, features, centres, previous)
+        if sum(row.moved for row in clusters) <= SETTLED_SHARE * sum(row.rows for row in clusters):
             break
-        previous, centres = centres, means
+        means = [row.mean for row in clusters]
+        distance, furthest = max(row.furthest for row in clusters)
+        if len(means) < k and distance > _SAME_POINT:
+            # The row furthest from its centre opens a missing cluster, and the steps start over.
+            previous, centres = None, np.array([*means, furthest])
+        else:
+            previous, centres = centres[[row.cluster for row in clusters]], np.array(means)
     return points.selectExpr("*", f"{_nearest(features, previous)} AS cluster").selectExpr(
         "*", f"sqrt({_distances(features, centres)}[cluster]) AS distance"
     )
 
 
 def _lloyd_step(
-    points: DataFrame,
-    features: Sequence[str],
-    k: int,
-    centres: np.ndarray,
-    previous: np.ndarray | None,
-) -> tuple[np.ndarray, bool]:
-    """The means of the clusters around ``centres``, and whether they match those of ``previous``.
-
-    While a cluster is missing, the row furthest from its centre opens a new one.
-    """
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
+) -> list[Row]:
+    """A summary of each cluster around ``centres``; ``moved`` rows were elsewhere before."""
     was = "-1" if previous is None else _nearest(features, previous)
     vector = f"array({', '.join(features)})"
     clusters = (
@@ -68,12 +67,7 @@ def _lloyd_step(
         )
         .collect()
     )
-    means = [row.mean for row in sorted(clusters)]
-    distance, furthest = max(row.furthest for row in clusters)
-    if len(means) < k and distance > _SAME_POINT:
-        return np.array([*means, furthest]), False
-    moved_share = sum(row.moved for row in clusters) / sum(row.rows for row in clusters)
-    return np.array(means), moved_share <= SETTLED_SHARE and len(previous) == len(centres)
+    return sorted(clusters)
 
 
 def _coreset(
