@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ductflow.operators.series import SERIES, distinct_readings, usable
 from ductflow.operators.skew import HOT_KEY_ROWS, lookup_join
-from ductflow.sources.scratch import checkpointed
+from ductflow.sources.scratch import checkpointed, written_out
 
 # Keeps rounding errors from dropping a value that lies exactly on the limit.
 _SLACK = 1e-9
@@ -76,4 +76,4 @@ def _moments_by_window(rows: DataFrame) -> DataFrame:
 
 def _moments_by_join(rows: DataFrame) -> DataFrame:
     moments = rows.groupBy(*SERIES).agg(*(value.alias(name) for name, value in _moments().items()))
-    return lookup_join(rows, checkpointed(moments), SERIES, spread_by="ts")
+    return lookup_join(rows, written_out(moments), SERIES, spread_by="ts")

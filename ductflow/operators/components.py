@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.operators.skew import lookup_join
-from ductflow.sources.scratch import checkpointed
+from ductflow.sources.scratch import checkpointed, written_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         pointers = checkpointed(_small_star(pointers))
         if _only_stars(pointers):
             break
-        pointers = checkpointed(_large_star(pointers))
+        pointers = written_out(_large_star(pointers))
     roots = pointers.selectExpr("parent AS vertex", "parent AS root").distinct()
     return roots.union(pointers.select("child", "parent"))
 

@@ -32,3 +32,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, for loops that join their result to itself.
+
+    A checkpoint keeps the optimizer's size estimate, which each such join squares. After twenty
+    steps the number has millions of digits and planning stalls. Files have their real size.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -97,7 +97,7 @@ def test_a_site_wide_outage_is_counted_without_listing_its_pairs(spark):
 
 def test_components_follow_long_chains(spark):
     vertices = Random(2).sample(range(400), 400)
-    chains = [vertices[:300], vertices[300:398], vertices[398:]]
+    chains = [vertices[:300], vertices[300:398], vertices[398:], range(1000, 5000)]
     edges = [edge for chain in chains for edge in zip(chain, chain[1:])] + [(7, 7), (500, 500)]
     found = connected_components(frame(spark, edges, "a int, b int"))
     assert_same_rows(rows_of(found), [(vertex, min(chain)) for chain in chains for vertex in chain])
