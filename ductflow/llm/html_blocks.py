@@ -18,7 +18,7 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = set("audio button canvas datalist object select svg template video".split())
-FURNITURE = set("aside dialog footer form header menu nav".split())
+FURNITURE = set("aside dialog footer form menu nav".split())
 BLOCK_KINDS = {
     **dict.fromkeys(("p", "pre", "blockquote"), "paragraph"),
     **dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), "heading"),
@@ -48,6 +48,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile(r"class|id|role|itemprop|style")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _DESCRIBES_SOMETHING_ELSE = ("has-", "with-", "no-", "tag-", "category-")
@@ -64,10 +65,11 @@ class Context(NamedTuple):
 
 
 class Tag(NamedTuple):
-    """A tag that starts or ends a block, with the context inside its element."""
+    """A tag, with the context inside its element and whether that element is the article."""
 
     name: str
     context: Context
+    borders_article: bool = False
 
 
 @dataclass
@@ -123,7 +125,9 @@ class _Reader:
                 self.close("p")
         if name == self._open[-1].name and BLOCK_KINDS.get(name) == "item":
             self.close(name)
-        tag = Tag(name, _context_inside(name, attributes, self._open[-1].context))
+        outer = self._open[-1].context
+        inner = _context_inside(name, attributes, outer)
+        tag = Tag(name, inner, inner.in_article and not outer.in_article)
         self._passed(tag)
         if name not in VOID and not attributes.endswith("/"):
             self._open.append(tag)
@@ -169,24 +173,24 @@ class _Reader:
 
 
 def _context_inside(name: str, attributes: str, outer: Context) -> Context:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     if name in ("html", "body"):
         return outer
     if name == "main":
         return Context(in_article=True, invisible=outer.invisible)
-    own = " ".join(label for label in labels if not label.startswith(_DESCRIBES_SOMETHING_ELSE))
-    words = set(re.findall("[a-z]+", own))
+    is_article, is_header = name == "article", name == "header"
+    furniture, invisible = outer.furniture or name in FURNITURE, outer.invisible or name in INVISIBLE
+    attributes = attributes.lower()
+    if _TELLING_ATTRIBUTE.search(attributes):
+        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+        own = " ".join(one for one in names if not one.startswith(_DESCRIBES_SOMETHING_ELSE))
+        words = set(re.findall("[a-z]+", own))
+        is_article |= not ARTICLE_NAMES.isdisjoint(names)
+        is_header |= "header" in words
+        furniture |= not FURNITURE_NAMES.isdisjoint(words)
+        invisible |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     # The header of an article holds its headline; any other header belongs to the site.
-    is_header = name == "header" or "header" in words
-    is_furniture = not outer.in_article if is_header else name in FURNITURE
-    furniture = outer.furniture or is_furniture or not words.isdisjoint(FURNITURE_NAMES)
-    is_article = name == "article" or not ARTICLE_NAMES.isdisjoint(labels)
-    hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
-    return Context(
-        BLOCK_KINDS.get(name, outer.kind),
-        outer.in_article or is_article and not furniture,
-        furniture,
-        outer.linked and name in INLINE or name == "a" and "href" in values,
-        outer.invisible or hidden or name in INVISIBLE,
-    )
+    furniture |= is_header and not outer.in_article
+    linked = "href" in attributes if name == "a" else outer.linked and name in INLINE
+    in_article = outer.in_article or is_article and not furniture
+    return Context(BLOCK_KINDS.get(name, outer.kind), in_article, furniture, linked, invisible)

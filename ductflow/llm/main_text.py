@@ -9,6 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.llm.batches import as_text, computed, small_batches, with_fields
-from ductflow.llm.html_blocks import BLOCK_KINDS, Block, Context, read_blocks
+from ductflow.llm.html_blocks import BLOCK_KINDS, Block, read_blocks
 
 _LONG_BLOCK_WORDS = 20
 _PRIOR_TOKENS = 5
 # Pages without markup differ from the labelled ones, so the prior never loses all its say there.
-_PRIOR_SHARE_UNMARKED = 0.5
+_PRIOR_SHARE_UNMARKED = 0.25
 _LEAST_CHANCE = 0.001
 
 
@@ -68,9 +69,9 @@ class ContentModel:
     def main_text(self, html: str) -> str:
         """The blocks of the page's best region, less the furniture that interrupts it."""
         blocks = read_blocks(html)
-        marked = any(map(_is_labelled_content, blocks))
+        marked, weight = any(map(_is_labelled_content, blocks)), self._remembered_weight
         scores = (
-            sum(count * self.weight(feature) for feature, count in tokens)
+            sum(count * weight(feature) for feature, count in tokens)
             for block in blocks
             for tokens in (_tokens_before(block, marked), _tokens_within(block, marked))
         )
@@ -78,6 +79,13 @@ class ContentModel:
         region = blocks[first // 2 : end // 2]
         return "\n\n".join(block.text for block in region if not block.context.furniture)
 
+    @cached_property
+    def _weights(self) -> dict[Feature, float]:
+        return {feature: self.weight(feature) for feature in self.counts}
+
+    def _remembered_weight(self, feature: Feature) -> float:
+        return self._weights.get(feature) or self.weight(feature)
+
 
 def train_content_model(pages: DataFrame, *, html_col: str = "html") -> ContentModel:
     """Count words and tags on all ``pages`` that name their article; other pages teach nothing.
@@ -87,25 +95,30 @@ def train_content_model(pages: DataFrame, *, html_col: str = "html") -> ContentM
     """
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, total = Counter(), Counter()
+        seen = Counter()
         for batch in small_batches(batches, "html"):
             for html in batch["html"]:
-                for feature, count, is_content in _labelled_tokens(read_blocks(html)):
-                    content[feature] += count * is_content
-                    total[feature] += count
-        if total:
-            yield pa.RecordBatch.from_pylist(
-                [key._asdict() | {"content": content[key], "total": total[key]} for key in total]
-            )
+                for feature, count in _labelled_tokens(read_blocks(html)):
+                    seen[feature] += count
+        if seen:
+            rows = [feature._asdict() | {"tokens": count} for feature, count in seen.items()]
+            yield pa.RecordBatch.from_pylist(rows)
 
     schema = "is_word boolean, place string, furniture boolean, kind string, shape string"
     counted = (
         pages.select(as_text(html_col).alias("html"))
-        .mapInArrow(count_partition, f"{schema}, content long, total long")
+        .mapInArrow(count_partition, f"{schema}, tokens long")
         .groupBy(*Feature._fields)
-        .agg(F.sum("content"), F.sum("total"))
+        .agg(F.sum("tokens"))
     )
-    return ContentModel({Feature(*row[:-2]): row[-2:] for row in counted.collect()})
+    content, total = Counter(), Counter()
+    for *fields, tokens in counted.collect():
+        feature = Feature(*fields)
+        is_content = feature.place == "inside" and not (feature.is_word and feature.furniture)
+        for view in (feature, feature._replace(place="unmarked", furniture=False)):
+            content[view] += tokens * is_content
+            total[view] += tokens
+    return ContentModel({feature: (content[feature], total[feature]) for feature in total})
 
 
 def extract_main_text(
@@ -136,34 +149,28 @@ def _is_labelled_content(block: Block) -> bool:
     return block.context.in_article and not block.context.furniture
 
 
-def _labelled_tokens(blocks: Sequence[Block]) -> Iterator[tuple[Feature, int, bool]]:
-    """Words are labelled by their block, and tags by lying between the first and last content."""
-    content = [number for number, block in enumerate(blocks) if _is_labelled_content(block)]
-    for number, block in enumerate(blocks if content else ()):
-        before, within = content[0] < number <= content[-1], content[0] <= number <= content[-1]
-        tokens = [(*token, before) for token in _tokens_before(block, True)]
-        for feature, count in _tokens_within(block, True):
-            tokens.append((feature, count, _is_labelled_content(block) if feature.is_word else within))
-        for feature, count, label in tokens:
-            yield feature, count, label
-            yield feature._replace(place="unmarked", furniture=False), count, label
+def _labelled_tokens(blocks: Sequence[Block]) -> Iterator[tuple[Feature, int]]:
+    for block in blocks if any(map(_is_labelled_content, blocks)) else ():
+        yield from _tokens_before(block, marked=True)
+        yield from _tokens_within(block, marked=True)
 
 
 def _tokens_before(block: Block, marked: bool) -> Iterator[tuple[Feature, int]]:
-    for name, context in block.tags_before:
-        kind = BLOCK_KINDS.get(name, "other")
-        yield Feature(False, _place(context, marked), context.furniture, kind), 1
+    for name, context, borders_article in block.tags_before:
+        place = _place(context.in_article and not borders_article, marked)
+        yield Feature(False, place, context.furniture, BLOCK_KINDS.get(name, "other")), 1
 
 
 def _tokens_within(block: Block, marked: bool) -> Iterator[tuple[Feature, int]]:
     context, links = block.context, "links" if block.mostly_links else ""
-    place, length = _place(context, marked), "long" if block.words > _LONG_BLOCK_WORDS else "short"
+    place = _place(context.in_article, marked)
+    length = "long" if block.words > _LONG_BLOCK_WORDS else "short"
     yield Feature(True, place, context.furniture, context.kind, links or length), block.words
     if block.inline_tags:
         yield Feature(False, place, context.furniture, "inline", links), block.inline_tags
 
 
-def _place(context: Context, marked: bool) -> str:
+def _place(in_article: bool, marked: bool) -> str:
     if not marked:
         return "unmarked"
-    return "inside" if context.in_article else "outside"
+    return "inside" if in_article else "outside"

@@ -21,6 +21,7 @@ MIN_SCORE = 0.3
 
 _LONGEST_NGRAM = 4
 _NO_FEATURE = 0
+_NEGLIGIBLE_ERROR = 1e-3
 # Odd multipliers that spread bits well: the 32-bit FNV prime, and 2 ** 32 over the golden ratio.
 _STEP, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
@@ -37,7 +38,7 @@ class QualitySettings:
     bucket_bits: int = 18
     dimensions: int = 8
     steps: int = 12_000
-    learning_rate: float = 0.2
+    learning_rate: float = 1.0
     seed: int = 0
 
 
@@ -115,6 +116,8 @@ def fit_quality_model(
         logits = hidden @ output + bias
         error = np.exp(logits - np.logaddexp(*logits))
         error[labels[example]] -= 1
+        if abs(error[0]) < _NEGLIGIBLE_ERROR:
+            continue
         error *= settings.learning_rate * (1 - step / len(order))
         # A long text spreads its gradient thinly; rescaling moves every text's average equally.
         vectors -= np.outer(shares / (shares @ shares or 1), output @ error)

@@ -18,7 +18,7 @@ from ductflow.operators.skew import shuffle_partitions
 
 BLOCK_ROWS = 8192
 
-_QUERIES_AT_ONCE = 16
+_QUERIES_AT_ONCE = 64
 _LARGEST = np.iinfo(np.int64).max
 _HITS = pa.schema(dict.fromkeys(("query_id", "id", "score"), pa.int64()))
 
