@@ -67,15 +67,17 @@ class SecretModel:
 
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a token of the ``RANDOM`` pattern; positive means random."""
-        table = constant_array(self.log_ratios, "double")
-
-        def step(so_far: Column, state: Column) -> Column:
-            ratio = F.coalesce(F.get(table, so_far["state"] * len(_ALPHABET) + state), F.lit(0.0))
-            return F.struct((so_far["total"] + ratio).alias("total"), state.alias("state"))
-
         states = F.transform(F.split(token, ""), lambda one: F.position(one, F.lit(_ALPHABET)) - 1)
         nothing = F.struct(F.lit(0.0).alias("total"), F.lit(-1).alias("state"))
-        return F.aggregate(states, nothing, step)["total"]
+
+        def walk(table: Column) -> Column:
+            def step(so_far: Column, state: Column) -> Column:
+                ratio = F.zeroifnull(F.get(table, so_far["state"] * len(_ALPHABET) + state))
+                return F.struct((so_far["total"] + ratio).alias("total"), state.alias("state"))
+
+            return F.aggregate(states, nothing, step)["total"]
+
+        return let(constant_array(self.log_ratios, "double"), walk)
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
@@ -92,7 +94,11 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     if not all(counts.values()):
         return SecretModel((0.0,) * len(_ALPHABET) ** 2)
     chances = zip(_transition_chances(counts[True]), _transition_chances(counts[False]))
-    return SecretModel(tuple(round(math.log(secret / plain), 4) for secret, plain in chances))
+    ratios = [round(math.log(secret / plain), 4) for secret, plain in chances]
+    # Rules and placeholders are drawn with one character, so repeating one is never evidence.
+    for repeat in range(0, len(ratios), len(_ALPHABET) + 1):
+        ratios[repeat] = min(ratios[repeat], 0.0)
+    return SecretModel(tuple(ratios))
 
 
 def labelled_samples(
