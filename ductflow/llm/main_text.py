@@ -75,9 +75,11 @@ class ContentModel:
             for block in blocks
             for tokens in (_tokens_before(block, marked), _tokens_within(block, marked))
         )
-        first, end = best_region(scores)
-        region = blocks[first // 2 : end // 2]
-        return "\n\n".join(block.text for block in region if not block.context.furniture)
+        first, end = (position // 2 for position in best_region(scores))
+        # A headline has too few words to pay for the tags between it and its text.
+        if first and not marked and blocks[first - 1].context.kind == "heading":
+            first -= 1
+        return "\n\n".join(block.text for block in blocks[first:end] if not block.context.furniture)
 
     @cached_property
     def _weights(self) -> dict[Feature, float]:

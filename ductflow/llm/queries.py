@@ -97,12 +97,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH weighted AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)::BIGINT) AS weights
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-           coalesce(list_sum(list_transform(list_zip(q.weights, c.weights), p -> p[1] * p[2])), 0)
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.weights, c.weights)]), 0)
                ::BIGINT AS score
     FROM weighted q JOIN weighted c ON q.vec_id != c.vec_id
     WHERE q.vec_id % 50 = 0
