@@ -34,7 +34,7 @@ _LOG = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The size of the index, and the recall that ``audit_rows`` brute-force searches must confirm."""
+    """The size of the index, and the recall that ``audit_rows`` exact searches must confirm."""
 
     shard_rows: int = 4096
     overlap: int = 2
@@ -113,10 +113,11 @@ def _audited_search(
 ) -> tuple[DataFrame, float]:
     probes = bounded_sample(distinct.select("shard", "id", "vector"), "id", settings.audit_rows)
     probes = probes.toArrow()
+    probe_ids = F.broadcast(distinct.sparkSession.createDataFrame(probes.select(["id"])))
     expected = _count_links_exactly(distinct, probes, threshold)
     for _ in range(settings.attempts):
         found = written_out(_search(distinct, threshold, settings))
-        audited = found.join(F.broadcast(_id_table(distinct, probes)), "id", "left_semi")
+        audited = found.join(probe_ids, "id", "left_semi")
         recall = (audited.agg(F.sum("partners")).first()[0] or 0) / expected if expected else 1.0
         _LOG.info("the graph search found %.4f of %d audited links", recall, expected)
         if recall >= settings.min_recall:
@@ -126,12 +127,8 @@ def _audited_search(
     raise RuntimeError(f"the graph search reached a recall of only {recall:.3f}")
 
 
-def _id_table(distinct: DataFrame, probes: pa.Table) -> DataFrame:
-    return distinct.sparkSession.createDataFrame(probes.select(["id"]))
-
-
 def _search(distinct: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Per tile and linked ``id``: its distinct ``partners``, their rows, and its group's ``first``."""
+    """Per tile and ``id``: its distinct ``partners``, their rows, and its group's ``first``."""
     tasks = shuffle_partitions(distinct.sparkSession)
 
     def build_part(part: pa.Table) -> pa.Table:

@@ -178,7 +178,8 @@ def _context_inside(name: str, attributes: str, outer: Context) -> Context:
     if name == "main":
         return Context(in_article=True, invisible=outer.invisible)
     is_article, is_header = name == "article", name == "header"
-    furniture, invisible = outer.furniture or name in FURNITURE, outer.invisible or name in INVISIBLE
+    furniture = outer.furniture or name in FURNITURE
+    invisible = outer.invisible or name in INVISIBLE
     attributes = attributes.lower()
     if _TELLING_ATTRIBUTE.search(attributes):
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}

@@ -9,7 +9,7 @@ from ductflow.sources.scratch import checkpointed
 
 
 def with_parts(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Deal each ``shard`` by ``id`` into ``parts`` of about ``max_rows``; add each row's ``part``."""
+    """Deal each ``shard`` by ``id`` into ``parts`` of about ``max_rows``, adding ``part``."""
     parts = F.ceil(F.count("*") / max_rows).cast("int").alias("parts")
     crowded = checkpointed(rows.groupBy("shard").agg(parts).where("parts > 1"))
     return (

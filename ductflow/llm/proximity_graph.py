@@ -47,7 +47,8 @@ def build_graph(
     while inserted < len(order):
         batch = order[inserted : inserted + min(max(inserted, len(starts)), _POINTS_AT_ONCE)]
         inserted += len(batch)
-        found, _ = greedy_search(points, graph, points[batch], np.tile(starts, (len(batch), 1)), beam)
+        entries = np.tile(starts, (len(batch), 1))
+        found, _ = greedy_search(points, graph, points[batch], entries, beam)
         graph[batch] = robust_prune(points, batch, found, degree, alpha)
         closest = _cosines(points, points[batch], graph[batch, :1])[:, 0]
         _link_back(points, graph, batch[closest < threshold], alpha)
@@ -57,7 +58,7 @@ def build_graph(
 def greedy_search(
     points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` nearest points that each query reaches from its ``starts``, and their cosines."""
+    """The ``beam`` nearest points that each query reaches from its ``starts``, with cosines."""
     found = np.full((len(queries), beam), NONE)
     cosines = np.full(found.shape, -np.inf, np.float32)
     unexpanded = np.zeros(found.shape, bool)
@@ -67,7 +68,8 @@ def greedy_search(
         reached = np.where(seen[rows[:, None], reached], NONE, reached)
         seen[rows[:, None], reached] = True
         merged = np.hstack([cosines[rows], _cosines(points, queries[rows], reached)])
-        best = np.argsort(-merged, axis=1)[:, :beam] + merged.shape[1] * np.arange(len(rows))[:, None]
+        best = np.argsort(-merged, axis=1)[:, :beam]
+        best += merged.shape[1] * np.arange(len(rows))[:, None]
         cosines[rows] = merged.take(best)
         found[rows] = np.hstack([found[rows], reached]).take(best)
         unexpanded[rows] = np.hstack([unexpanded[rows], reached != NONE]).take(best)
@@ -82,7 +84,7 @@ def greedy_search(
 def robust_prune(
     points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Per owner, keep the nearest candidate, drop those ``alpha`` times nearer to it, and repeat."""
+    """Keep an owner's nearest candidate, drop those ``alpha`` times nearer to it, and repeat."""
     candidates = np.where(candidates == owners[:, None], NONE, candidates)
     distances = 1 - _cosines(points, points[owners], candidates)
     vectors = points[candidates]

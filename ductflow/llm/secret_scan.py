@@ -8,6 +8,7 @@ log-likelihood ratio favours the first. The scan is one expression per row and s
 import math
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -177,7 +178,7 @@ def find_secrets(
     return docs.withColumn("secret_spans", F.transform(spans, public))
 
 
-def _spans(text: Column, rule: Rule, is_secret) -> Column:
+def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column]) -> Column:
     """Spark reports no positions of matches, so they are summed from matches and gaps between."""
     pattern = F.lit(rule.pattern)
 

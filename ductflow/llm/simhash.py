@@ -7,6 +7,7 @@ with itself through a :class:`GrayIndex`, which finds every link; texts are neve
 
 import math
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from itertools import repeat
 
@@ -90,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options)
     If that id comes more than once, one of its rows stays. Rows without an id go.
     """
     groups = near_duplicate_groups(docs, id_col=id_col, **options)
-    is_first = "_" + max(docs.columns, key=len)
+    is_first = f"is_first_{uuid.uuid4().hex}"
     doubtful = written_out(
         groups.groupBy(id_col)
         .agg(F.count("*").alias("rows"), (F.min("component_id") == F.col(id_col)).alias(is_first))
@@ -101,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options)
     kept = marked.where(F.col(is_first).isNull())
     if not doubtful.where(F.col(is_first)).isEmpty():
         kept = kept.unionByName(marked.where(F.col(is_first)).dropDuplicates([id_col]))
-    return kept.select(docs.columns)
+    return kept.to(docs.schema.toNullable())
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:

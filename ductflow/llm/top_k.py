@@ -113,7 +113,7 @@ def _tile_hits(asking: pa.Table, offered: pa.Table, k: int, scale: int) -> Itera
 
 
 def _accumulate(queries: _SparseRows, index: _SparseRows) -> np.ndarray:
-    """The scores of all candidates (rows) for some queries (columns), in the narrowest safe type."""
+    """The scores of all candidates (rows) for some queries (columns), summed without overflow."""
     terms = queries.terms.keys() & index.terms.keys()
     bound = len(terms) * queries.heaviest * index.heaviest
     number_type = np.int32 if bound < 1 << 31 else np.int64 if bound <= _LARGEST else object

@@ -17,7 +17,8 @@ def prose(seed: int, words: int) -> str:
     chooser = random.Random(seed)
     syllables = "th er on an re he in ed nd ha at en es or nt ea ti st".split()
     return " ".join(
-        "".join(chooser.choices(syllables, k=chooser.randint(1, 3))) + "." * (chooser.random() < 0.1)
+        "".join(chooser.choices(syllables, k=chooser.randint(1, 3)))
+        + "." * (chooser.random() < 0.1)
         for _ in range(words)
     )
 
@@ -57,7 +58,8 @@ def awkward_documents(spark):
 
 
 def with_clashes(rows):
-    return rows.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in rows.columns})
+    added = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(added, F.lit("x")))
 
 
 def rows_in(path) -> list[dict]:

@@ -25,8 +25,9 @@ def multilingual():
 
 @pytest.fixture(scope="module")
 def library(multilingual):
-    ranks = multilingual.ranks
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=multilingual.ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +74,7 @@ def test_the_report_matches_the_library(spark, corpus_dir, corpus, library):
 
     report = token_round_trip(spark, corpus_dir)
     assert plan_of(report).count("compute_batches") == 1
-    assert sorted(report.collect()) == [expected(n, row["text"]) for n, row in sorted(corpus.items())]
+    assert sorted(report.collect()) == [expected(n, corpus[n]["text"]) for n in sorted(corpus)]
 
 
 def test_awkward_rows_come_back(awkward, multilingual):

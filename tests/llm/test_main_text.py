@@ -94,6 +94,7 @@ def test_awkward_rows(awkward):
     pages = awkward.selectExpr("*", "concat('<nav>Menu</nav><article>', text) AS html")
     model = main_text.train_content_model(pages)
     found = main_text.extract_main_text(pages, model).collect()
-    assert [row.text for row in found] == [" ".join((r.text or "").split()) for r in awkward.collect()]
+    expected = [" ".join((row.text or "").split()) for row in awkward.collect()]
+    assert [row.text for row in found] == expected
     untrained = main_text.train_content_model(pages.limit(0))
     assert main_text.extract_main_text(pages.limit(0), untrained).collect() == []

@@ -86,7 +86,7 @@ def test_the_report_matches_the_bare_patterns_and_adds_nothing(spark, corpus_dir
 
     report = personal_data(spark, corpus_dir)
     assert plan_of(report).count("compute_batches") == 1
-    assert sorted(report.collect()) == [expected(n, row["text"]) for n, row in sorted(corpus.items())]
+    assert sorted(report.collect()) == [expected(n, corpus[n]["text"]) for n in sorted(corpus)]
 
 
 def test_redaction_merges_overlaps_and_reaches_the_end_of_a_long_text(spark):
@@ -96,7 +96,9 @@ def test_redaction_merges_overlaps_and_reaches_the_end_of_a_long_text(spark):
     assert [row.text for row in redacted.collect()] == ["Ask [EMAIL] or [PHONE].", f"{long} [CARD]"]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "0.", "1 ", "+1(", "a@", "@a.", " at a.", "one ", "a-at-"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "0.", "1 ", "+1(", "a@", "@a.", " at a.", "one ", "a-at-"]
+)
 def test_long_runs_take_linear_time(unit):
     assert all(span.end <= 100_000 * len(unit) for span in pii.pii_spans(unit * 100_000))
 

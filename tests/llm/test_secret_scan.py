@@ -16,7 +16,11 @@ from ductflow.llm.tables import read_table
 from tests.llm.support import documents, plan_of
 
 ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+PATTERNS = {
+    "assign": (ASSIGN, 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 NAMES = (
     "getElementsByTagName AbstractSingletonProxyFactoryBean MAXIMUM_RETRY_ATTEMPTS "
     "internationalization src/main/resources/templates x86_64-unknown-linux-gnu "
@@ -47,9 +51,10 @@ def scanned(spark, model, texts) -> list[list]:
 
 
 def test_known_shapes_are_those_of_the_bare_patterns(spark, model):
-    parts = [*"=: \"'😀é\n", "Token", "secret=", "API_KEY: ", "paſſword=", "AKIA", "0123abcd", "ABCD123"]
+    parts = [*"=: \"'😀é\n", "Token", "secret=", "API_KEY: ", "paſſword=", "AKIA"]
+    parts += ["0123abcd", "ABCD123"] * 5
     chooser = random.Random(0)
-    texts = ["".join(chooser.choices(parts + parts[-2:] * 4, k=40)) for _ in range(500)]
+    texts = ["".join(chooser.choices(parts, k=40)) for _ in range(500)]
     texts += ["token=secret: abcdefghijklmnop", "token=0123456789abcdef 😀 " * 20_000]
     for text, spans in zip(texts, scanned(spark, model, texts)):
         assert [span for span in spans if span.kind != "random"] == bare_spans(text)
@@ -83,7 +88,7 @@ def test_the_report_matches_the_bare_patterns_without_python(spark, corpus_dir,
 
     report = leaked_secrets(spark, corpus_dir)
     assert not re.search("Python|Arrow|Pandas", plan_of(report))
-    assert sorted(report.collect()) == [expected(n, row["text"]) for n, row in sorted(corpus.items())]
+    assert sorted(report.collect()) == [expected(n, corpus[n]["text"]) for n in sorted(corpus)]
 
 
 def test_awkward_rows(awkward, model):
