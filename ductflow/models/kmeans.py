@@ -1,25 +1,27 @@
 """k-means that gives the same clusters however the rows are partitioned.
 
 MLlib's starts from a random sample of each partition and makes one attempt, so its result moves
-with the file layout and can be a poor local optimum. Here the start is the best of many attempts
-on a coreset of fixed size that is chosen by hash (Bachem et al., KDD 2018). Lloyd's steps then run
-on all rows, as one aggregate each.
+with the file layout and can be a poor local optimum. Here many attempts run side by side on all
+rows: every k-means++ draw and every step of Lloyd's is one aggregate for all of them. Draws go by
+hash and sums are exact. Each attempt runs until no row moves, and the cheapest wins.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
+from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-CORESET_SIZE = 500
+from ductflow.sources.scratch import checkpointed
+
 ATTEMPTS = 20
-MAX_STEPS = 100
-# The steps end when one moves no more than this share of the rows to another cluster.
-SETTLED_SHARE = 0.001
 # A squared distance below this is rounding noise, not a different point.
 _SAME_POINT = 1e-18
 
+Centres = tuple[tuple[float, ...], ...]
+
 
 def assign_clusters(
     points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int
@@ -27,100 +29,89 @@ def assign_clusters(
     """Add each row's ``cluster``, from 0, and its ``distance`` to that cluster's mean.
 
     All ``k`` clusters are used unless there are fewer distinct points. ``points`` have unique
-    ``keys`` and finite ``features``. They are read in every step, so they are best checkpointed.
+    ``keys`` and finite ``features``, which count to twelve decimals. They are read twice.
     """
-    centre = points.agg(*(F.avg(name) for name in features)).first()
-    if centre[0] is None:
-        return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    centres = _best_start(*_coreset(points, keys, features, np.array(centre)), k)
-    previous = None
-    for _ in range(MAX_STEPS):
-        clusters = _lloyd_step(points, features, centres, previous)
-        if sum(row.moved for row in clusters) <= SETTLED_SHARE * sum(row.rows for row in clusters):
-            break
-        means = [row.mean for row in clusters]
-        distance, furthest = max(row.furthest for row in clusters)
-        if len(means) < k and distance > _SAME_POINT:
-            # The row furthest from its centre opens a missing cluster, and the steps start over.
-            previous, centres = None, np.array([*means, furthest])
-        else:
-            previous, centres = centres[[row.cluster for row in clusters]], np.array(means)
-    return points.selectExpr("*", f"{_nearest(features, previous)} AS cluster").selectExpr(
-        "*", f"sqrt({_distances(features, centres)}[cluster]) AS distance"
+    points = points.withColumn("_point", F.array(*features))
+    rows = checkpointed(
+        points.select(
+            "_point",
+            F.col("_point").cast("array<decimal(28, 12)>").alias("exact"),
+            F.xxhash64(*keys).alias("key"),
+        )
     )
-
-
-def _lloyd_step(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
-) -> list[Row]:
-    """A summary of each cluster around ``centres``; ``moved`` rows were elsewhere before."""
-    was = "-1" if previous is None else _nearest(features, previous)
-    vector = f"array({', '.join(features)})"
-    clusters = (
-        points.selectExpr("*", f"{_nearest(features, centres)} AS cluster", f"{was} AS was")
-        .groupBy("cluster")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr("count_if(cluster != was) AS moved"),
-            F.array(*(F.avg(name) for name in features)).alias("mean"),
-            F.expr(f"max(struct(array_min({_distances(features, centres)}), {vector})) furthest"),
+    starts = _seeds(rows, k)
+    if not starts:
+        return points.drop("_point").selectExpr("*", "0 AS cluster", "0D AS distance")
+    assigned = _with_nearest(points, [_best_of(rows, starts, k)], k)
+    return assigned.withColumn("distance", F.sqrt("distance")).drop("_point", "_attempt")
+
+
+def _seeds(rows: DataFrame, k: int) -> list[Centres]:
+    """Each attempt draws a row with a chance in proportion to its squared distance, ``k`` times."""
+    attempts = defaultdict(tuple)
+    every_attempt = f"explode(sequence(0, {ATTEMPTS - 1})) AS _attempt"
+    drawing = rows.selectExpr("*", "1D AS distance", every_attempt)
+    for turn in range(k):
+        uniform = (F.pmod(F.xxhash64("key", "_attempt", F.lit(turn)), 2**52) + 0.5) / 2**52
+        winner = F.max(F.struct(F.col("distance") / -F.log(uniform), "_point"))["_point"]
+        drawn = drawing.where(F.col("distance") > _SAME_POINT).groupBy("_attempt").agg(winner)
+        for attempt, point in drawn.collect():
+            attempts[attempt] += (tuple(point),)
+        if not attempts:
+            return []
+        drawing = _with_nearest(rows, [attempts[number] for number in range(ATTEMPTS)], k)
+    return [_in_order(centres) for centres in attempts.values()]
+
+
+def _best_of(rows: DataFrame, starts: Sequence[Centres], k: int) -> Centres:
+    """Take Lloyd's steps from every start. Attempts that meet go on as one."""
+    merits, running = {}, set(starts)
+    while attempts := sorted(running - merits.keys()):
+        running = set()
+        for centres, clusters in zip(attempts, _lloyd_step(rows, attempts, k)):
+            means = [tuple(float(total / row.rows) for total in row.sums) for row in clusters]
+            distance, furthest = max(row.furthest for row in clusters)
+            if len(means) < k and distance > _SAME_POINT:
+                means.append(tuple(furthest))
+            running.add(_in_order(means))
+            # The cost is a constant less this sum, which never falls from one step to the next.
+            explained = sum(Fraction(s) ** 2 / row.rows for row in clusters for s in row.sums)
+            merits[centres] = (explained, _in_order(means) == centres, centres)
+    return max(merits, key=merits.get)
+
+
+def _lloyd_step(rows: DataFrame, attempts: Sequence[Centres], k: int) -> list[list[Row]]:
+    """Per attempt and cluster: its ``rows``, their ``sums``, and the ``furthest`` of them."""
+    sums = ", ".join(f"sum(exact[{axis}])" for axis in range(len(attempts[0][0])))
+    summaries = ("count(*) rows", f"array({sums}) sums", "max(struct(distance, _point)) furthest")
+    grouped = _with_nearest(rows, attempts, k).groupBy("_attempt", "cluster")
+    clusters = [[] for _ in attempts]
+    for row in grouped.agg(*map(F.expr, summaries)).collect():
+        clusters[row["_attempt"]].append(row)
+    return clusters
+
+
+def _with_nearest(rows: DataFrame, attempts: Sequence[Centres], k: int) -> DataFrame:
+    """Each row once per attempt, with its nearest ``cluster`` and the squared ``distance`` to it.
+
+    The centres are data rather than part of the expression, so all steps share compiled code.
+    """
+    table = F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
+    axes = range(len(attempts[0][0]))
+    distances = (
+        " + ".join(f"pow(_point[{axis}] - get(_centres, {number})[{axis}], 2)" for axis in axes)
+        for number in range(k)
+    )
+    return (
+        rows.select("*", F.posexplode(table).alias("_attempt", "_centres"))
+        .selectExpr("*", f"array({', '.join(distances)}) AS _distances")
+        .selectExpr(
+            "* EXCEPT (_centres, _distances)",
+            "int(array_position(_distances, array_min(_distances))) - 1 AS cluster",
+            "array_min(_distances) AS distance",
         )
-        .collect()
     )
-    return sorted(clusters)
-
-
-def _coreset(
-    points: DataFrame, keys: Sequence[str], features: Sequence[str], centre: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A few weighted points that stand for all, favouring those far from the centre."""
-    spread = F.expr(_squared_distance(features, centre))
-    importance = spread + points.agg(F.avg(spread)).scalar() + _SAME_POINT
-    draw = (F.pmod(F.xxhash64(*keys), 2**53) + 1) / 2**53
-    ranked = points.select((importance / draw).alias("priority"), importance, *features)
-    drawn = np.array(ranked.orderBy(F.desc("priority")).take(CORESET_SIZE + 1))
-    chosen, left_out = drawn[:CORESET_SIZE], drawn[CORESET_SIZE:]
-    threshold = left_out[:, 0].max(initial=0.0)
-    return chosen[:, 2:], np.maximum(1.0, threshold / chosen[:, 1])
-
 
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The cheapest of several runs of k-means++ on the coreset, with its centres sorted."""
-    random = np.random.default_rng(0)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres[None]) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres, pull = sample[:0], weights
-        while len(centres) < k and pull.max() > _SAME_POINT:
-            centres = np.vstack([centres, random.choice(sample, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_STEPS):
-            nearest = distances(centres).argmin(axis=1)
-            members = (nearest == np.unique(nearest)[:, None]) * weights
-            centres, before = members @ sample / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    attempts = (attempt() for _ in range(ATTEMPTS))
-    best = min(attempts, key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[best.sum(axis=1).argsort()]
-
-
-def _squared_distance(features: Sequence[str], centre: np.ndarray) -> str:
-    gaps = (f"({name} - {float(value)!r}D)" for name, value in zip(features, centre))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
-def _distances(features: Sequence[str], centres: np.ndarray) -> str:
-    return f"array({', '.join(_squared_distance(features, centre) for centre in centres)})"
-
-
-def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
-    options = (
-        f"struct({_squared_distance(features, centre)} AS distance, {number} AS cluster)"
-        for number, centre in enumerate(centres)
-    )
-    return f"array_min(array({', '.join(options)})).cluster"
+def _in_order(centres: Sequence[tuple[float, ...]]) -> Centres:
+    return tuple(sorted(centres, key=lambda centre: (sum(centre), centre)))

@@ -2,7 +2,7 @@
 
 A second sender under a node's name, or a node in the wrong hands, shows in what is sent and when:
 more data or devices than usual, commands, rebirths, broken payloads, a counter that jumps and a
-clock that is off. Each such signal is counted per node and hour and compared with the node's other
+clock that is off. Each such signal is counted per node and hour and compared with the node's usual
 hours, so a node that is always noisy does not stand out.
 """
 
@@ -20,8 +20,10 @@ from ductflow.operators.topics import COMMAND_ROUTES, DATA_ROUTES, NODE, routed
 
 MAX_CLOCK_OFFSET = timedelta(minutes=5)
 
-# The variance of the square root of a Poisson count. No node is held to be steadier than that.
-_LEAST_VARIANCE = 0.25
+# The deviation of the square root of a Poisson count. No node is held to be steadier than that.
+_LEAST_DEVIATION = 0.5
+# How many standard deviations a normal distribution's quartiles lie from its median.
+_QUARTILE_DEVIATIONS = 0.6745
 
 
 def hourly_signals(messages: DataFrame) -> DataFrame:
@@ -60,20 +62,21 @@ def score_hours(signals: DataFrame) -> DataFrame:
     """Add each hour's ``score``, its ``top_signal`` and its ``node_rank``, highest score first.
 
     Counts are compared as square roots, whose spread does not grow with their level. A signal's
-    surprise is how many standard deviations it lies above the node's other hours, and the score is
-    the root of their squares. A node heard in only one hour is compared with silence.
+    surprise is how many standard deviations it lies above the node's median hour, and the score is
+    the root of their squares. The deviation is judged from the quieter half of the hours, so an
+    attack stands out as long as it fills less than half. A node heard in only one hour is compared
+    with silence.
     """
     names = [name for name in signals.columns if name not in (*NODE, "hour_ts")]
     whole = Window.partitionBy(*NODE)
-    totals = {"others": F.greatest(F.count("*").over(whole) - 1, F.lit(1))}
+    totals = {"hours": F.count("*").over(whole)}
     surprises = []
     for name in names:
-        totals[f"{name}_roots"] = F.sum(F.sqrt(name)).over(whole)
-        totals[f"{name}_total"] = F.sum(name).over(whole)
-        mean = f"({name}_roots - sqrt({name})) / others"
-        mean_square = f"({name}_total - {name}) / others"
-        variance = f"greatest({mean_square} - pow({mean}, 2), {_LEAST_VARIANCE}D)"
-        surprises.append(f"greatest((sqrt({name}) - {mean}) / sqrt({variance}), 0)")
+        totals[f"{name}_usual"] = F.percentile(F.sqrt(name), [0.25, 0.5]).over(whole)
+        median = f"if(hours > 1, {name}_usual[1], 0)"
+        deviation = f"({name}_usual[1] - {name}_usual[0]) / {_QUARTILE_DEVIATIONS}D"
+        excess = f"greatest(sqrt({name}) - {median}, 0)"
+        surprises.append(f"{excess} / greatest({deviation}, {_LEAST_DEVIATION}D)")
     top_place = F.array_position("surprises", F.array_max("surprises")).cast("int")
     return (
         signals.withColumns(totals)

@@ -59,13 +59,36 @@ def test_rare_far_points_get_their_own_cluster_in_any_layout(spark):
     assert clustered(spark, points, partitions=5)[0].tolist() == labels.tolist()
 
 
+def test_many_overlapping_points_settle_fully_and_alike_in_any_layout(spark):
+    random = np.random.default_rng(3)
+    blobs = random.normal(0, 2, (5, 2))
+    points = np.vstack([random.normal(centre, 1, (1100, 2)) for centre in blobs])
+
+    def nearest(centres):
+        return ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+
+    def means(labels):
+        return np.array([points[labels == cluster].mean(axis=0) for cluster in np.unique(labels)])
+
+    def plain_attempt():
+        labels = nearest(random.choice(points, 4, replace=False))
+        for _ in range(40):
+            labels = nearest(means(labels))
+        return cost(points, labels)
+
+    labels, _ = clustered(spark, points)
+    assert nearest(means(labels)).tolist() == labels.tolist()
+    assert cost(points, labels) <= 1.01 * min(plain_attempt() for _ in range(20))
+    assert clustered(spark, points, partitions=3)[0].tolist() == labels.tolist()
+
+
 def test_fewer_distinct_points_give_fewer_clusters(spark):
     labels, distances = clustered(spark, [(0.1, 0.7)] * 7 + [(4999.9, 0.3)] * 3)
     assert labels.tolist() == [0] * 7 + [1] * 3
     assert distances == pytest.approx(0, abs=1e-9)
 
 
-def test_points_that_the_coreset_misses_still_fill_the_clusters(spark):
+def test_two_strays_among_many_copies_still_fill_the_clusters(spark):
     labels, _ = clustered(spark, [(0.0, 0.0), (900.0, 0.0)] * 20_000 + [(0.0, 0.1), (900.0, 0.1)])
     assert sorted(np.bincount(labels)) == [1, 1, 20_000, 20_000]
 
@@ -163,6 +186,19 @@ def test_planted_takeovers_outrank_a_node_that_is_always_noisy(spark):
     assert len(others) == 4 * 48 - 2 and max(row[3] for row in others) < second[3] / 3
 
 
+def test_a_long_attack_scores_as_high_as_a_short_one(spark):
+    # The attacks are made up for this test: twenty sequence breaks in each attacked hour.
+    signals = [
+        ("g", str(attacked), at(hours=hour), 20 if hour < attacked else int(hour % 9 == 0))
+        for attacked in (1, 48)
+        for hour in range(168)
+    ]
+    schema = "group_id string, node_id string, hour_ts timestamp, sequence_breaks bigint"
+    ranked = takeover.score_hours(frame(spark, signals, schema))
+    scores = [score for (score,) in rows_of(ranked, "score")]
+    assert scores[0] == scores[48] > 4 * scores[49]
+
+
 def test_anomaly_baselines_keep_their_precision_on_large_values(spark):
     values = [1e9 + n % 5 / 10 for n in range(40)]
     rows = [(at(minutes=-1 - n * n / 2), "n", "d", "m", value) for n, value in enumerate(values)]
