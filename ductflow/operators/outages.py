@@ -6,19 +6,22 @@ option. Seconds are therefore of two kinds, and both are handled exactly:
 
 - A *quiet* second has few nodes, so each of them has a bounded number of partners in it.
 - Nodes are never paired within a *crowded* second. Those with the same crowded seconds form a
-  *cohort*, cohorts are linked as wholes, and their links are counted by multiplying sizes.
+  *cohort*, cohorts are linked as wholes, and their links are counted by adding sizes.
+
+Two *regular* cohorts, which each died in over half of their site's crowded seconds, must be linked
+and are never compared. Other pairs are compared as bit masks and summed up as they are found.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ductflow.operators.components import connected_components
-from ductflow.operators.skew import lookup_join, shuffled
+from ductflow.operators.skew import lookup_join, shuffle_partitions, shuffled
 from ductflow.operators.topics import NODE, routed
-from ductflow.sources.scratch import checkpointed
+from ductflow.sources.scratch import checkpointed, written_out
 
 MAX_QUIET_NODES = 32
-_COHORTS_PER_BLOCK = 1000
+_COHORTS_PER_BLOCK = 256
 
 
 def outage_groups(decoded: DataFrame, max_quiet_nodes: int = MAX_QUIET_NODES) -> DataFrame:
@@ -70,23 +73,19 @@ def _ties_with_cohorts(meetings: DataFrame, crowded: DataFrame) -> DataFrame:
 
     An edge stands for ``links`` links of its node, and each link is counted by exactly one edge.
     """
-    emptiest_first = F.sort_array(F.collect_list(F.struct("count", "second")))
-    crowds = checkpointed(crowded.groupBy("node").agg(emptiest_first.alias("seconds")))
-    cohorts = checkpointed(
+    crowds = _crowded_seconds_by_node(crowded)
+    cohorts = _linked_cohorts(
         crowds.where("size(seconds) > 1")
-        .groupBy("seconds")
-        .agg(F.min("node").alias("cohort"), F.count("*").alias("nodes"))
+        .groupBy("site", "seconds", "is_regular")
+        .agg(F.min("node").alias("first_node"), F.count("*").alias("nodes"))
     )
-    cohort_links = checkpointed(_linked_cohorts(cohorts))
-    reach = cohort_links.groupBy("cohort").agg(F.sum("other_nodes").alias("reach"))
-    by_seconds = checkpointed(cohorts.join(shuffled(reach), "cohort"))
-    within_cohorts = (
-        lookup_join(crowds, by_seconds, ["seconds"], spread_by="node")
-        .where("cohort IS NOT NULL")
-        .selectExpr("node", "cohort AS partner", "reach - 1 AS links")
+    through_cohorts = (
+        lookup_join(crowds, cohorts, ["site", "seconds"], spread_by="node")
+        .where("partner IS NOT NULL")
+        .selectExpr("node", "partner", "reach - 1 AS links")
     )
-    between_cohorts = cohort_links.where("cohort > other").selectExpr("cohort", "other", "0L")
 
+    crowds = crowds.select("node", "seconds")
     crowded_meetings = "coalesce(array_size(array_intersect(seconds, partner_seconds)), 0)"
     beyond_cohorts = (
         meetings.join(shuffled(crowds), "node", "left")
@@ -95,31 +94,101 @@ def _ties_with_cohorts(meetings: DataFrame, crowded: DataFrame) -> DataFrame:
         .where("crowded_meetings < 2 AND meetings + crowded_meetings >= 2")
         .selectExpr("node", "partner", "1L")
     )
-    return within_cohorts.union(between_cohorts).union(beyond_cohorts)
+    return through_cohorts.union(beyond_cohorts)
+
+
+def _crowded_seconds_by_node(crowded: DataFrame) -> DataFrame:
+    """Each node's crowded ``seconds``, which are numbered within its ``site``, emptiest first."""
+    site = Window.partitionBy("second.group_id")
+    numbers = (
+        crowded.select("second", "count")
+        .distinct()
+        .select(
+            "second",
+            (F.row_number().over(site.orderBy("count", "second.epoch")) - 1).alias("number"),
+            F.count("*").over(site).alias("site_seconds"),
+        )
+    )
+    return checkpointed(
+        lookup_join(crowded, checkpointed(numbers), ["second"], spread_by="node")
+        .groupBy("node")
+        .agg(
+            F.sort_array(F.collect_list("number")).alias("seconds"),
+            F.expr("2 * count(*) >= max(site_seconds) + 2 AS is_regular"),
+        )
+        .withColumn("site", F.col("node.group_id"))
+    )
 
 
 def _linked_cohorts(cohorts: DataFrame) -> DataFrame:
-    """Each ``cohort`` with every ``other`` that shares two of its seconds, itself included.
+    """Per cohort, the nodes in its ``reach`` and a ``partner`` that all connected cohorts share."""
+    masks = """map_from_entries(transform(
+        array_distinct(transform(seconds, second -> shiftright(second, 6))),
+        word -> (word, aggregate(filter(seconds, second -> shiftright(second, 6) = word), 0L,
+                                 (mask, second) -> mask | shiftleft(1L, second)))))"""
+    cohorts = written_out(
+        cohorts.withColumns({"cohort": F.monotonically_increasing_id(), "masks": F.expr(masks)})
+    )
+    regulars = (
+        cohorts.where("is_regular")
+        .groupBy("site", "is_regular")
+        .agg(F.min("cohort").alias("label"), F.sum("nodes").alias("reach"))
+    )
+    cohorts = written_out(
+        lookup_join(cohorts, checkpointed(regulars), ["site", "is_regular"], spread_by="cohort")
+        .withColumn("label", F.coalesce("label", "cohort"))
+        .withColumn("reach", F.coalesce("reach", "nodes"))
+    )
+    found = latest = _compare(cohorts)
+    # Each label merges with one linked label, which at least halves the labels that have any.
+    while not (bridges := latest.where("other_label IS NOT NULL")).isEmpty():
+        roots = connected_components(bridges.select("label", "other_label")).toDF("label", "root")
+        merged = lookup_join(cohorts, checkpointed(roots), ["label"], spread_by="cohort")
+        cohorts = written_out(merged.withColumn("label", F.coalesce("root", "label")).drop("root"))
+        latest = _compare(cohorts)
+    partners = cohorts.where("cohort = label").selectExpr("label", "first_node AS partner")
+    return checkpointed(
+        lookup_join(cohorts, partners, ["label"], spread_by="cohort")
+        .join(shuffled(found.select("cohort", "other_nodes")), "cohort", "left")
+        .selectExpr("site", "seconds", "partner", "reach + coalesce(other_nodes, 0) AS reach")
+    )
+
 
-    Two cohorts are matched in the emptiest second that they share. That is never the fullest
-    second of either, so nothing is compared within a site's largest outage. The cohorts of a
-    second are cut into blocks, which spreads its comparisons over many tasks.
+def _compare(cohorts: DataFrame) -> DataFrame:
+    """Per cohort, the ``other_nodes`` that comparing finds it linked to, and one ``other_label``.
+
+    Seconds come in words of 64, and a pair counts in the first word in which it shares one. That
+    second is never the fullest of either, so a site's largest outage brings no cohorts together.
+    The cohorts of a word are cut into blocks, which spreads its comparisons over many tasks.
     """
-    visits = cohorts.selectExpr("*", "explode(slice(seconds, 1, size(seconds) - 1)) AS second")
+    words = "transform(slice(seconds, 1, size(seconds) - 1), second -> shiftright(second, 6))"
+    visits = cohorts.selectExpr("*", f"explode(array_distinct({words})) AS word")
     blocks = F.ceil(F.count("*") / _COHORTS_PER_BLOCK).alias("blocks")
-    per_second = checkpointed(visits.groupBy("second").agg(blocks))
-    visits = lookup_join(visits, per_second, ["second"], spread_by="cohort")
-    in_all_blocks = visits.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    in_one_block = visits.selectExpr(
-        "second",
-        "pmod(hash(cohort), blocks) AS block",
-        "cohort AS other",
-        "nodes AS other_nodes",
-        "seconds AS other_seconds",
-    )
-    return (
-        in_all_blocks.join(shuffled(in_one_block), ["second", "block"])
-        .withColumn("shared", F.array_intersect("seconds", "other_seconds"))
-        .where("size(shared) > 1 AND get(shared, 0) = second")
-        .select("cohort", "other", "other_nodes")
+    per_word = checkpointed(visits.groupBy("site", "word").agg(blocks))
+    visits = lookup_join(visits, per_word, ["site", "word"], spread_by="cohort")
+
+    def dealt(rows: DataFrame, block: str, name: str) -> DataFrame:
+        facts = "struct(cohort, label, nodes, is_regular, masks, masks[word] AS mask)"
+        keyed = rows.selectExpr("site", "word", f"{block} AS block", f"{facts} AS {name}")
+        return keyed.repartition(shuffle_partitions(rows.sparkSession), "site", "word", "block")
+
+    irregular = dealt(visits.where("NOT is_regular"), "explode(sequence(0, blocks - 1))", "a")
+    everyone = dealt(visits, "pmod(hash(cohort), blocks)", "b")
+    shared = "a.masks[other] & coalesce(b.masks[other], 0) != 0"
+    share_earlier = f"exists(map_keys(a.masks), other -> other < word AND {shared})"
+    share_later = f"exists(map_keys(a.masks), other -> other > word AND {shared})"
+    both_ways = """stack(2,
+        a.cohort, a.label, b.nodes, b.label,
+        b.cohort, b.label, a.nodes, a.label
+    ) AS (cohort, label, other_nodes, other_label)"""
+    return written_out(
+        irregular.join(shuffled(everyone), ["site", "word", "block"])
+        .where("a.mask & b.mask != 0 AND (b.is_regular OR a.cohort < b.cohort)")
+        .where(f"(bit_count(a.mask & b.mask) > 1 OR {share_later}) AND NOT {share_earlier}")
+        .selectExpr(both_ways)
+        .groupBy("cohort", "label")
+        .agg(
+            F.sum("other_nodes").alias("other_nodes"),
+            F.min(F.nullif("other_label", "label")).alias("other_label"),
+        )
     )

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from ductflow.operators import slices, subscriptions
@@ -95,6 +96,25 @@ def test_a_site_wide_outage_is_counted_without_listing_its_pairs(spark):
     assert rows_of(groups) == [("0", nodes, nodes - 1, nodes)]
 
 
+@pytest.mark.parametrize(
+    "nodes, outages, share", [(2000, 30, 0.9), (600, 12, 0.45), (300, 200, 0.012)]
+)
+def test_partly_missed_outages_are_counted_as_by_brute_force(spark, nodes, outages, share):
+    died = np.random.default_rng(5).random((nodes, outages)) < share
+    rows = [("g", f"{n:04}", at(seconds=int(s)), "NDEATH") for n, s in zip(*died.nonzero())]
+    schema = "group_id string, node_id string, arrival_ts timestamp, route string"
+    deaths = frame(spark, rows, schema)
+    linked = (died @ died.T.astype(float) >= 2) | np.eye(nodes, dtype=bool)
+    leaders, links = np.arange(nodes), linked.sum(axis=1) - 1
+    while not np.array_equal(lower := np.where(linked, leaders, nodes).min(axis=1), leaders):
+        leaders = lower
+    members = np.bincount(leaders)[leaders].tolist()
+    expected = [
+        ("g", f"{n:04}", f"{leaders[n]:04}", members[n], int(links[n])) for n in links.nonzero()[0]
+    ]
+    assert_same_rows(rows_of(outage_groups(deaths, max_quiet_nodes=2)), expected)
+
+
 def test_components_follow_long_chains(spark):
     vertices = Random(2).sample(range(400), 400)
     chains = [vertices[:300], vertices[300:398], vertices[398:], range(1000, 5000)]
