@@ -40,7 +40,10 @@ class Timeline:
         previous: Mapping[str, str] | None = None,
         following: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Add columns of the key's previous and next row, given as ``{new name: column}``."""
+        """Add columns of the key's previous and next row, given as ``{new name: column}``.
+
+        ``rows`` are shuffled once. Only the first and last row of each slice move a second time.
+        """
         steps = [(name, F.lag(column), "_first") for name, column in (previous or {}).items()]
         steps += [(name, F.lead(column), "_last") for name, column in (following or {}).items()]
         within = self._window("_slice").orderBy(*self.order)
@@ -51,15 +54,14 @@ class Timeline:
                 **{name: step.over(within) for name, step, _ in steps},
             }
         )
-        # The first and last rows of all slices meet under a null; the others stay apart.
-        local = local.withColumn("_inner", F.expr("if(_first OR _last, NULL, _slice)"))
-        across = self._window("_inner").orderBy("_slice", "_last")
-        return local.withColumns(
+        across = self._window().orderBy("_slice", "_last")
+        edges = local.where("_first OR _last").withColumns(
             {
                 name: F.when(F.col(at_cut), step.over(across)).otherwise(F.col(name))
                 for name, step, at_cut in steps
             }
-        ).drop("_slice", "_first", "_last", "_inner")
+        )
+        return local.where("NOT (_first OR _last)").union(edges).drop("_slice", "_first", "_last")
 
     def last_before(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add the nearest earlier non-null value of each column, given as ``new_name=column``.

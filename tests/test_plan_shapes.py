@@ -57,3 +57,12 @@ def test_a_time_range_reads_only_its_days_and_columns(spark, tmp_path, odd_dir):
 def test_newest_rows_are_found_without_a_full_sort(spark, odd_dir):
     plan = plan_of(dashboard.latest_readings(read_input(spark, odd_dir, "sensor_data")))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_only_the_edges_of_slices_are_shuffled_twice(spark, odd_dir):
+    sessions = QUERIES["node_sessions"](spark, odd_dir)
+    sessions.collect()
+    plan = sessions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert len(re.findall(r"- Exchange ", plan)) == 2 and "ReusedExchange" in plan
+    second_shuffle = plan.split("Exchange hashpartitioning(group_id")[1].split("Window")[0]
+    assert re.search(r"Filter \(isnull\(\S+\) OR isnull\(\S+\)\)", second_shuffle), plan
