@@ -1,26 +1,39 @@
-"""Run a ready-made query on a data folder, or a streaming job on a landing folder."""
+"""Run a ready-made query or a streaming job, or ask or correct a store."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ductflow.jobs.corrections import correct_types, replay_quarantine
+from ductflow.jobs.requests import KINDS, Request, answer
+from ductflow.operators.catalog import COLUMN_TYPES
 from ductflow.plans.listing import all_queries
 from ductflow.session import build_session
 from ductflow.sources.inputs import SCHEMAS
+from ductflow.sources.store import Store
 from ductflow.streaming.alerts import AlertStream
 from ductflow.streaming.archive import ArchiveStream
-from ductflow.streaming.carried import CommandOutcomeStream, FirstDeliveryStream, MonitorStream
+from ductflow.streaming.carried import (
+    CommandOutcomeStream,
+    FirstDeliveryStream,
+    MonitorStream,
+    NodeCountStream,
+)
 from ductflow.streaming.ingest import IngestStream
+from ductflow.streaming.subscriber import SubscriberStream
 from ductflow.streaming.upserts import CurrentValueStream, NodeHourlyStream
 from ductflow.streaming.windows import RateStream, SilenceStream
 
 STREAM_JOBS = {
+    "subscriber": SubscriberStream,
     "archive": ArchiveStream,
     "ingest": IngestStream,
     "monitor": MonitorStream,
+    "node-counts": NodeCountStream,
     "alerts": AlertStream,
     "rates": RateStream,
     "silence": SilenceStream,
@@ -30,78 +43,110 @@ STREAM_JOBS = {
     "node-hourly": NodeHourlyStream,
 }
 
-# The parameters of queries that can be set from the command line, each with its type and help.
-_QUERY_OPTIONS = {
+# The parameters that can be set from the command line, each with its type and help.
+_OPTIONS = {
     "output": (str, "the folder for the tables that the query stores"),
     "now": (datetime.fromisoformat, "the moment to report on, in UTC unless it names a zone"),
     "day": (date.fromisoformat, "the UTC day to report on"),
     "training_end": (datetime.fromisoformat, "the moment before which a model is trained"),
     "name": (str, "the metric table to show"),
     "subscriber": (str, "the subscriber whose messages to take"),
+    "hours": (float, "how far to look back"),
+    "limit": (int, "the most rows to show"),
+    "metric": (str, "the metric of a time series, or else the metric table"),
+    "node": (str, "only this node"),
+    "device": (str, "only this device"),
+    "from_ms": (int, "the start of the range in epoch milliseconds"),
+    "to_ms": (int, "the end of the range in epoch milliseconds"),
+    "known_tables": (str, "a Parquet table of existing metric tables"),
+    "subscriptions": (str, "a Parquet table of subscribers and their topic filters"),
+    "buckets": (int, "how many parts the table of current values has, fixed at the first start"),
+    "state_partitions": (int, "how many parts the job's state has, fixed at the first start"),
 }
+_QUERY_OPTIONS = ("output", "now", "day", "training_end", "name", "subscriber", "hours", "limit")
+_STREAM_OPTIONS = ("known_tables", "subscriptions", "subscriber", "buckets", "state_partitions")
+_REQUEST_OPTIONS = tuple(field.name for field in fields(Request)[1:])
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Carry out one command, in ``spark`` or else in a session with the recommended settings."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    given = {name: value for name, value in vars(options).items() if name in _OPTIONS}
+
+    def check(name: str, target: Callable) -> None:
+        own = dict(list(inspect.signature(target).parameters.items())[2:])
+        if foreign := given.keys() - own.keys():
+            parser.error(f"{name} does not take {', '.join(sorted(foreign))}")
+        if missing := [n for n in own if own[n].default is own[n].empty and n not in given]:
+            parser.error(f"{name} needs {', '.join(missing)}")
+
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     elif options.command == "query":
-        query = all_queries()[options.query]
-        given = {name: getattr(options, name) for name in _QUERY_OPTIONS if name in options}
-        if foreign := given.keys() - inspect.signature(query).parameters.keys():
-            parser.error(f"{options.query} does not take {', '.join(sorted(foreign))}")
-        _run_query(spark or build_session(), query, given, options)
+        check(options.query, query := all_queries()[options.query])
+        _deliver(query(spark or build_session(), options.data_dir, **given), options.save)
+    elif options.command == "stream":
+        check(options.job, STREAM_JOBS[options.job])
+        _run_stream(spark or build_session(), options, given)
+    elif options.command == "ask":
+        request = Request(options.kind, **given)
+        _deliver(answer(Store(spark or build_session(), options.store), request), options.save)
     else:
-        if options.known_tables and options.job != "ingest":
-            parser.error("only the ingest job takes known tables")
-        _run_stream(spark or build_session(), options)
+        store = Store(spark or build_session(), options.store)
+        correct_types(store, {options.table: options.type})
+        replay_quarantine(store, [options.table])
 
 
-def _run_query(
-    spark: SparkSession, query: Callable, given: dict, options: argparse.Namespace
-) -> None:
-    result = query(spark, options.data_dir, **given)
-    if options.save:
-        result.write.parquet(options.save)
+def _deliver(result: DataFrame, save: str | None) -> None:
+    if save:
+        result.write.parquet(save)
     else:
         result.show(truncate=False)
 
 
-def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    inputs = {}
-    if options.known_tables:
-        reader = spark.read.schema(SCHEMAS["known_tables"])
-        inputs["known_tables"] = reader.parquet(options.known_tables)
-    job = STREAM_JOBS[options.job](spark, options.output, **inputs)
-    stream = job.source(options.landing, options.max_bytes)
-    if options.every:
-        job.start(stream, every=timedelta(seconds=options.every)).awaitTermination()
-    else:
-        job.catch_up(stream)
-        job.flush()
+def _run_stream(spark: SparkSession, options: argparse.Namespace, given: dict) -> None:
+    tables = {n: spark.read.schema(SCHEMAS[n]).parquet(given[n]) for n in given if n in SCHEMAS}
+    job = STREAM_JOBS[options.job](spark, options.store, **given | tables)
+    every = timedelta(seconds=options.every) if options.every else None
+    job.run(job.source(options.landing, options.max_bytes), every)
+    job.flush()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ductflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe the ready-made queries")
 
-    query = commands.add_parser("query", help="run a ready-made query")
+    def command(name: str, text: str, option_names: Sequence[str] = ()) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=text)
+        for option in option_names:
+            (kind, help_text), flag = _OPTIONS[option], "--" + option.replace("_", "-")
+            added.add_argument(flag, type=kind, help=help_text, default=argparse.SUPPRESS)
+        return added
+
+    command("list", "name and describe the ready-made queries")
+
+    query = command("query", "run a ready-made query", _QUERY_OPTIONS)
     query.add_argument("query", choices=all_queries(), metavar="QUERY")
     query.add_argument("data_dir", help="the folder that holds the input tables")
-    query.add_argument("--save", help="write the result to this new folder instead of showing it")
-    for name, (kind, text) in _QUERY_OPTIONS.items():
-        flag = "--" + name.replace("_", "-")
-        query.add_argument(flag, type=kind, help=text, default=argparse.SUPPRESS)
 
-    stream = commands.add_parser("stream", help="run or resume a streaming job")
+    stream = command("stream", "run or resume a streaming job", _STREAM_OPTIONS)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", help="where files land: JSON lines for archive, else Parquet")
-    stream.add_argument("output", help="the folder for the job's tables and checkpoint")
+    stream.add_argument("store", help="the folder for the job's tables and checkpoint")
     stream.add_argument("--every", type=float, help="keep running, with a batch every N seconds")
     stream.add_argument("--max-bytes", type=int, help="the most input that one batch takes")
-    stream.add_argument("--known-tables", help="a Parquet table of existing metric tables")
+
+    ask = command("ask", "answer a request from what ingest has stored", _REQUEST_OPTIONS)
+    ask.add_argument("kind", choices=KINDS)
+
+    correct = command("correct", "change a metric table's type and replay its quarantined metrics")
+    correct.add_argument("table")
+    correct.add_argument("type", choices=COLUMN_TYPES)
+
+    for on_store in (ask, correct):
+        on_store.add_argument("store", help="the output folder of batch or streamed ingest")
+    for with_result in (query, ask):
+        with_result.add_argument("--save", help="write the result to this new folder")
     return parser

@@ -1,24 +1,32 @@
 """Ingest: messages in; catalog, readings, quarantine and receipts out."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ductflow.jobs.parallel import run_together
 from ductflow.operators import ingest
-from ductflow.operators.catalog import CATALOG_SCHEMA, declared_tables
-from ductflow.operators.payloads import parse_messages
-from ductflow.sources.scratch import checkpointed
+from ductflow.operators.catalog import CATALOG_SCHEMA, DECLARING_ROUTES, declared_tables
+from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages
+from ductflow.operators.skew import shuffled
+from ductflow.operators.topics import routed
+from ductflow.sources.scratch import checkpointed, written_out
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch, Table
 
 
 def ingest_messages(
-    messages: DataFrame, store: Store, batch: Batch, known_tables: DataFrame | None = None
+    messages: DataFrame,
+    store: Store,
+    batch: Batch,
+    known_tables: DataFrame | None = None,
+    routes: Sequence[str] = INGESTED_ROUTES,
 ) -> None:
-    """Store one batch of messages, with a receipt for each."""
-    entries = ingest.ingest_entries(parse_messages(messages))
-    store_entries(entries, store, batch, known_tables, receipts=True)
+    """Store one batch's messages on ``routes``. They are parsed once and staged as Parquet."""
+    if due := sorted(set().union(*_routes_due(store, batch, routes).values())):
+        entries = written_out(ingest.ingest_entries(parse_messages(messages, *due)))
+        store_entries(entries, store, batch, known_tables, due)
 
 
 def store_entries(
@@ -26,49 +34,56 @@ def store_entries(
     store: Store,
     batch: Batch,
     known_tables: DataFrame | None = None,
-    *,
-    receipts: bool = False,
+    routes: Sequence[str] = INGESTED_ROUTES,
 ) -> None:
-    """Extend the catalog, then store each entry as a reading or in quarantine.
+    """Extend the catalog, store each entry as a reading or in quarantine, and issue receipts.
 
-    Batches must come in message order, because a table's first declaration fixes its type. After
-    a stop, offer the batch again: types never change, so it is judged as before, and each table
-    takes it only once. The entries are checkpointed, so no payload is parsed twice.
+    Batches must come in message order, because a table's first declaration fixes its type. Each
+    table takes each route of a batch once, so a batch can be offered again after a stop, or with
+    more routes. ``entries`` are read several times. Node data leaves the catalog alone.
     """
-    outputs = {store.readings: ingest.to_readings, store.quarantine: ingest.to_quarantine}
-    if receipts:
-        outputs[store.receipts] = ingest.to_receipts
-    missing = {table: view for table, view in outputs.items() if not table.holds(batch)}
-    if not missing:
-        return
-    entries = checkpointed(entries)
-    catalog = extend_catalog(store.catalog, entries, batch, known_tables)
+    catalog = None
+    if not set(routes).isdisjoint(DECLARING_ROUTES):
+        catalog = extend_catalog(store.catalog, entries, known_tables)
     judged = ingest.conform_to_catalog(entries, catalog)
-    run_together(
-        entries.sparkSession,
-        *(partial(table.append, view(judged), batch) for table, view in missing.items()),
+    views = {
+        store.readings: ingest.to_readings,
+        store.quarantine: ingest.to_quarantine,
+        store.receipts: ingest.to_receipts,
+    }
+    writes = (
+        partial(table.append, views[table](judged.where(routed(*due))), batch._replace(parts=due))
+        for table, due in _routes_due(store, batch, routes).items()
     )
+    run_together(entries.sparkSession, *writes)
 
 
 def extend_catalog(
-    catalog: Table, entries: DataFrame, batch: Batch, known_tables: DataFrame | None = None
+    catalog: Table, entries: DataFrame, known_tables: DataFrame | None = None
 ) -> DataFrame:
     """Insert the known and declared tables that the catalog lacks, and return all of it.
 
     Most batches bring no new table. They write nothing, so the catalog stays a few files.
     """
-    stored = catalog.read(CATALOG_SCHEMA)
-    new = declared_tables(entries, known_tables).join(stored, "table_name", "left_anti")
+    new = declared_tables(entries, known_tables)
     if catalog.batches():
-        new = checkpointed(new)
+        new = checkpointed(new.join(shuffled(catalog.read()), "table_name", "left_anti"))
         if new.isEmpty():
-            return stored
-    catalog.append(new, batch)
-    return catalog.read()
+            return catalog.read()
+    catalog.append(new, catalog.next_batch("declarations"))
+    return catalog.read(CATALOG_SCHEMA)
 
 
 def dry_run(entries: DataFrame, known_tables: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The catalog and the judged entries that ingest would arrive at, without touching a store."""
-    entries = checkpointed(entries)
+    entries = written_out(entries)
     catalog = checkpointed(declared_tables(entries, known_tables))
     return catalog, ingest.conform_to_catalog(entries, catalog)
+
+
+def _routes_due(store: Store, batch: Batch, routes: Sequence[str]) -> dict[Table, tuple[str, ...]]:
+    """The tables that lack some of a batch's ``routes``, with those. Node data has no receipts."""
+    answered = [route for route in routes if route in DECLARING_ROUTES]
+    wanted = {store.readings: routes, store.quarantine: routes, store.receipts: answered}
+    lacking = {table: table.lacks(batch._replace(parts=tuple(wanted[table]))) for table in wanted}
+    return {table: due for table, due in lacking.items() if due}

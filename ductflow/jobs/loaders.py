@@ -31,28 +31,43 @@ def archive_messages(landed: DataFrame, output: str, batch: Batch) -> Table:
     return archive
 
 
+def wide_table(spark: SparkSession, output: str) -> Table:
+    """The loaded tagged rows under an output folder."""
+    return Table(spark, f"{output}/rows", ("day",), ("ts",))
+
+
 def load_tagged_rows(
     tagged_rows: DataFrame, layout: tagged.TaggedTable, output: str, batch: Batch
 ) -> Table:
     """Append the rows sent to one table to its wide form, by day."""
-    table = Table(tagged_rows.sparkSession, f"{output}/rows", ("day",), ("ts",))
+    table = wide_table(tagged_rows.sparkSession, output)
     checked = tagged.check_tagged_rows(tagged_rows, layout)
     wide = tagged.to_wide(checked, layout).withColumn("day", utc_day("ts"))
     _load(table, wide, checked, output, batch)
     return table
 
 
+def entry_table(spark: SparkSession, output: str) -> Table:
+    """The loaded log entries under an output folder."""
+    return Table(spark, f"{output}/entries", ("channel", "day"), ("ts",))
+
+
 def load_audit_logs(audit_lines: DataFrame, output: str, batch: Batch) -> Table:
     """Append the entries of whole log files to a table by channel and day."""
-    table = Table(audit_lines.sparkSession, f"{output}/entries", ("channel", "day"), ("ts",))
+    table = entry_table(audit_lines.sparkSession, output)
     lines = checkpointed(log_entries.assign_lines(audit_lines))
     entries = log_entries.to_entries(lines).withColumn("day", utc_day("ts"))
     _load(table, entries, lines.drop("ts", "entry_line"), output, batch)
     return table
 
 
-def quarantine_refused(validated: DataFrame, output: str, batch: Batch) -> DataFrame:
-    """Set refused messages aside unchanged, and return every message's ``reason`` or null."""
+def verdict_table(spark: SparkSession, output: str) -> Table:
+    """Every validated message's ``reason``, or null, under an output folder."""
+    return Table(spark, f"{output}/verdicts")
+
+
+def store_verdicts(validated: DataFrame, output: str, batch: Batch) -> None:
+    """Record each message's verdict, and set the refused ones aside unchanged."""
     verdicts = checkpointed(
         validated.selectExpr(
             "ingest_id",
@@ -61,8 +76,9 @@ def quarantine_refused(validated: DataFrame, output: str, batch: Batch) -> DataF
             "if(reason IS NULL, NULL, struct(arrival_ts, topic, payload)) AS refused",
         )
     )
-    _quarantine(verdicts.select("ingest_id", "refused.*", "reason"), output, batch)
-    return verdicts.drop("refused")
+    table = verdict_table(validated.sparkSession, output)
+    refused = verdicts.select("ingest_id", "refused.*", "reason")
+    _load(table, verdicts.drop("refused"), refused, output, batch)
 
 
 def _load(table: Table, rows: DataFrame, checked: DataFrame, output: str, batch: Batch) -> None:

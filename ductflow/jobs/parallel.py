@@ -6,9 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_AT_ONCE = 8
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run all ``actions`` to their end, then return their results or raise the first error."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -6,44 +6,78 @@ from pyspark.sql import functions as F
 from ductflow.functions.clock import utc_day
 from ductflow.jobs.ingest import store_entries
 from ductflow.jobs.parallel import run_together
-from ductflow.operators.audit import audit_events
-from ductflow.operators.ingest import ingest_entries
-from ductflow.operators.payloads import parse_messages
-from ductflow.operators.topics import decode_topics
+from ductflow.operators.audit import Watch, message_events
+from ductflow.operators.ingest import READINGS_SCHEMA, ingest_entries
+from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages, with_verdicts
+from ductflow.operators.rules import EVENT_COLUMNS, ORIGIN_COLUMNS
+from ductflow.operators.skew import shuffled
+from ductflow.operators.topics import decode_topics, routed
 from ductflow.settings import DEFAULTS, MonitorSettings
-from ductflow.sources.scratch import checkpointed
+from ductflow.sources.scratch import written_out
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch
 
 
+def stage_messages(messages: DataFrame) -> DataFrame:
+    """Parse once for monitor and ingest. Only a message bound for quarantine keeps its payload."""
+    refused = routed(*INGESTED_ROUTES) & F.isnotnull("reason")
+    judged = with_verdicts(parse_messages(messages))
+    return written_out(judged.withColumn("payload", F.when(refused, F.col("payload"))))
+
+
+def store_events(events: DataFrame, store: Store, batch: Batch) -> None:
+    """Append the events marked ``is_final``; the others replace all that were not."""
+    store.events.append(events.withColumn("day", utc_day("ts")), batch, ["is_final=false"])
+
+
 def monitor_messages(
-    messages: DataFrame,
+    parsed: DataFrame,
+    history: DataFrame,
     store: Store,
     batch: Batch,
     settings: MonitorSettings = DEFAULTS,
-    parsed: DataFrame | None = None,
 ) -> None:
-    """Store everything that the monitor reports on a history of messages."""
+    """Store what the monitor reports on a ``parsed`` batch, which is part of ``history``.
+
+    A batch may hold messages of any age. The events that depend on other messages are therefore
+    worked out anew from the topics and times of the whole history.
+    """
     if not store.events.holds(batch):
-        events = audit_events(messages, settings, parsed)
-        store.events.append(events.withColumn("day", utc_day("ts")), batch)
+        own = message_events(parsed, settings).withColumn("is_final", F.lit(True))
+        shared = Watch(decode_topics(history), settings).events()
+        store_events(own.unionByName(shared.withColumn("is_final", F.lit(False))), store, batch)
 
 
 def serve_messages(
     messages: DataFrame,
+    history: DataFrame,
     store: Store,
     batch: Batch,
     known_tables: DataFrame | None = None,
     settings: MonitorSettings = DEFAULTS,
 ) -> None:
-    """Parse once, then run monitor and ingest side by side. A rerun adds what a stop left out."""
-    if all(table.holds(batch) for table in (store.events, store.readings, store.quarantine)):
-        return
-    parsed = checkpointed(parse_messages(messages))
+    """Run monitor and ingest side by side on a batch. A rerun adds what a stop left out."""
+    staged = stage_messages(messages)
     run_together(
         messages.sparkSession,
-        lambda: monitor_messages(messages, store, batch, settings, parsed),
-        lambda: store_entries(ingest_entries(parsed), store, batch, known_tables),
+        lambda: monitor_messages(staged, history, store, batch, settings),
+        lambda: store_entries(ingest_entries(staged), store, batch, known_tables),
+    )
+
+
+def explained_events(store: Store) -> DataFrame:
+    """The stored events, each with the readings and the receipt of the message that raised it."""
+    kinds = EVENT_COLUMNS | ORIGIN_COLUMNS
+    events = store.events.read(", ".join(map(" ".join, kinds.items()))).select(*kinds)
+    readings = store.readings.read(READINGS_SCHEMA).groupBy("ingest_id").count()
+    receipts = store.receipts.read("ingest_id bigint, status string, tables_created bigint")
+    receipts = receipts.selectExpr("ingest_id", "status AS receipt_status", "tables_created")
+    return (
+        events.where("ingest_id IS NOT NULL")
+        .join(shuffled(readings), "ingest_id", "left")
+        .join(shuffled(receipts), "ingest_id", "left")
+        .selectExpr(*kinds, "coalesce(count, 0) AS readings", *receipts.columns[1:])
+        .unionByName(events.where("ingest_id IS NULL"), allowMissingColumns=True)
     )
 
 

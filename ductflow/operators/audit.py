@@ -1,62 +1,105 @@
 """Everything the monitor reports, as one relation of audit events."""
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.operators import checks, liveness
 from ductflow.operators.payloads import check_readable, parse_messages
-from ductflow.operators.rules import all_rules, apply_rules, as_events
-from ductflow.operators.topics import decode_topics
+from ductflow.operators.rules import ORIGIN_COLUMNS, all_rules, apply_rules, as_events
+from ductflow.operators.topics import NODE, decode_topics
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.scratch import checkpointed
 
+# A row is either the birth of a registered node, or the traffic so far before the next tick.
+WATCH_STATE_SCHEMA = (
+    "group_id string, node_id string, ingest_id bigint, arrival_ts timestamp, tick timestamp, "
+    "commands bigint, data_messages bigint"
+)
 
-def audit_events(
-    messages: DataFrame, settings: MonitorSettings = DEFAULTS, parsed: DataFrame | None = None
-) -> DataFrame:
+
+def audit_events(messages: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
     """Every event of every rule on a history of messages. No payload can stop it.
 
-    A caller that has already ``parsed`` the same messages can pass them on.
+    An event that one message raised has its ``topic``, and a parse failure has its ``cause``.
     """
-    parsed = parse_messages(messages) if parsed is None else parsed
-    from_history = history_events(decode_topics(messages), settings)
-    return message_events(parsed, settings).unionByName(from_history)
+    from_history = Watch(decode_topics(messages), settings).events()
+    return message_events(parse_messages(messages), settings).unionByName(from_history)
 
 
 def message_events(parsed: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
     """The events that each message raises by itself."""
-    return apply_rules(check_readable(parsed), all_rules(settings))
+    events = apply_rules(check_readable(parsed), all_rules(settings), list(ORIGIN_COLUMNS))
+    return events.withColumn("cause", F.expr("if(rule = 'parse_failure', cause, NULL)"))
 
 
-def history_events(decoded: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
-    """The events that depend on other messages: liveness, rates and the periodic check.
+class Watch:
+    """Node sessions and fleet traffic over a stretch of messages. No payload is read.
 
-    No payload is read. The stale warning, which holds at every tick, is reported once per session.
+    Given the :meth:`state` of the stretch before it, a watch goes on from that stretch's last
+    tick, which it reports anew.
     """
-    decoded = liveness.with_slices(decoded)
-    sessions = checkpointed(liveness.node_sessions(decoded))
-    traffic = checkpointed(checks.traffic_per_tick(decoded, settings))
-    final_tick = traffic.agg(F.max("tick")).scalar()
-    warning = {"channel": "security", "level": "warning"}
-    events = [
-        as_events(liveness.unregistered_data(decoded), rule="unregistered_data", **warning),
-        as_events(liveness.node_deaths(sessions, settings), value_num=F.col("uptime_minutes")),
-        as_events(
-            liveness.stale_periods(sessions, final_tick, settings),
-            rule="stale_node",
-            ts=F.col("first_tick"),
-            **warning,
-        ),
-        as_events(checks.rate_alerts(traffic, settings), value_num=F.col("message_count")),
-        as_events(
-            checks.periodic_checks(traffic, sessions, settings),
-            rule="periodic_check",
-            channel="system",
-            level="info",
-            ts=F.col("tick"),
-            value_num=F.col("registered_nodes"),
-        ),
-    ]
-    return reduce(DataFrame.unionByName, events)
+
+    def __init__(
+        self,
+        decoded: DataFrame,
+        settings: MonitorSettings = DEFAULTS,
+        earlier: DataFrame | None = None,
+    ):
+        traffic = checks.traffic_per_tick(decoded, settings)
+        if earlier is not None:
+            so_far = earlier.where("commands IS NOT NULL").select(traffic.columns)
+            totals = (F.sum(name).alias(name) for name in traffic.columns[1:])
+            traffic = traffic.union(so_far).groupBy("tick").agg(*totals)
+            births = earlier.where("ingest_id IS NOT NULL").selectExpr(
+                *NODE, "ingest_id", "arrival_ts", "'NBIRTH' AS route"
+            )
+            decoded = decoded.unionByName(births, allowMissingColumns=True)
+        self._settings = settings
+        self._history = liveness.with_slices(decoded)
+        self._sessions = checkpointed(liveness.node_sessions(self._history, keep_end=["topic"]))
+        self._traffic = checkpointed(traffic)
+
+    def periodic_checks(self) -> DataFrame:
+        """The check at every tick up to the first that sees all messages."""
+        return checks.periodic_checks(self._traffic, self._sessions, self._settings)
+
+    def events(self) -> DataFrame:
+        """The events that depend on other messages: liveness, rates and the periodic check.
+
+        The stale warning, which holds at every tick, is reported once per session.
+        """
+        settings, warning = self._settings, {"channel": "security", "level": "warning"}
+        unregistered = liveness.unregistered_data(self._history, keep=["topic"]).drop("cause")
+        deaths = liveness.node_deaths(self._sessions, settings, keep=["end_topic"])
+        stale = liveness.stale_periods(self._sessions, self._tick(F.max), settings)
+        newly_stale = stale.where(F.col("first_tick") >= self._tick(F.min))
+        rates = checks.rate_alerts(self._traffic, settings)
+        events = [
+            as_events(unregistered, rule="unregistered_data", **warning),
+            as_events(deaths, value_num=F.col("uptime_minutes"), topic=F.col("end_topic")),
+            as_events(newly_stale, rule="stale_node", ts=F.col("first_tick"), **warning),
+            as_events(rates, value_num=F.col("message_count")),
+            as_events(
+                self.periodic_checks(),
+                rule="periodic_check",
+                channel="system",
+                level="info",
+                ts=F.col("tick"),
+                value_num=F.col("registered_nodes"),
+            ),
+        ]
+        return reduce(DataFrame.unionByName, events)
+
+    def state(self) -> DataFrame:
+        """All that the next stretch needs to know, under ``WATCH_STATE_SCHEMA``."""
+        births = self._sessions.where("end_reason = 'open'").selectExpr(
+            *NODE, "birth_id AS ingest_id", "birth_ts AS arrival_ts"
+        )
+        unfinished = self._traffic.where(F.col("tick") == self._tick(F.max))
+        return births.unionByName(unfinished, allowMissingColumns=True)
+
+    def _tick(self, extreme: Callable[[str], Column]) -> Column:
+        return self._traffic.agg(extreme("tick")).scalar()

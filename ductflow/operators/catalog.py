@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ductflow.functions.values import mapped
+from ductflow.operators.skew import shuffled
 
 CATALOG_SCHEMA = (
     "table_name string, column_type string, value_column string, first_metric_name string, "
@@ -26,12 +27,14 @@ DECLARED_TYPES = {
 # The column type for each kind of JSON value, used when dataType is empty.
 INFERRED_TYPES = {"boolean": "BOOLEAN", "float": "DOUBLE", "integer": "LONG"}
 
+COLUMN_TYPES = ("DOUBLE", "LONG", "INT", "BOOLEAN", "STRING")
+VALUE_COLUMN = "if(column_type = 'STRING', 'status', 'value') AS value_column"
+
 DECLARING_ROUTES = ("NBIRTH", "DDATA")
 # Of the metrics that a birth announces, only those with this prefix are measurements.
 INPUT_PREFIX = "Inputs/"
 
 _NOT_IN_TABLE_NAMES = "[^a-z0-9_]"
-_VALUE_COLUMN = "if(column_type = 'STRING', 'status', 'value') AS value_column"
 
 
 class TableNotFoundError(KeyError):
@@ -53,7 +56,7 @@ def type_metrics(metrics: DataFrame) -> DataFrame:
             "table_name": F.regexp_replace(F.lower(unprefixed), _NOT_IN_TABLE_NAMES, "_"),
             "column_type": F.coalesce(column_type, F.lit("STRING")),
         }
-    ).selectExpr("*", _VALUE_COLUMN)
+    ).selectExpr("*", VALUE_COLUMN)
 
 
 def declares_table() -> Column:
@@ -91,7 +94,7 @@ def declared_tables(typed: DataFrame, known_tables: DataFrame | None = None) ->
         .agg(F.min(F.struct(*candidates.columns[1:])).alias("first"))
         .select("table_name", "first.*")
         .selectExpr(
-            *("table_name", "column_type", _VALUE_COLUMN),
+            *("table_name", "column_type", VALUE_COLUMN),
             *("first_metric_name", "first_seen", "first_ingest_id", "first_pos"),
         )
     )
@@ -126,6 +129,6 @@ def table_statistics(catalog: DataFrame, readings: DataFrame) -> DataFrame:
     total_tables = F.lit(catalog.count()).cast("long").alias("total_tables")
     return (
         catalog.select("table_name", "column_type", total_tables)
-        .join(held, "table_name", "left")
+        .join(shuffled(held), "table_name", "left")
         .fillna(0, ["readings", "metric_names"])
     )

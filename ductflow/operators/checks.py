@@ -68,7 +68,7 @@ def periodic_checks(
 
     A session adds one to a count at the tick where it starts to hold and takes it back where it
     stops, so the work grows with sessions plus ticks rather than with their product. ``traffic``
-    is read twice and is best checkpointed.
+    is read twice and is best checkpointed. Sessions may have begun before it.
     """
     interval = settings.check_interval
     steps = sessions.select(
@@ -87,10 +87,13 @@ def periodic_checks(
     ticks = traffic.sparkSession.range(first, end, clock.micros(interval)).select(
         F.timestamp_micros("id").alias("tick")
     )
+    steps = steps.where(F.unix_micros("tick") < end).withColumn(
+        "tick", F.greatest("tick", F.timestamp_micros(F.lit(first)))
+    )
     counts = ("registered_step", "stale_step", "commands", "data_messages")
     per_tick = (
         ticks.unionByName(traffic, allowMissingColumns=True)
-        .unionByName(steps.where(F.unix_micros("tick") < end), allowMissingColumns=True)
+        .unionByName(steps, allowMissingColumns=True)
         .groupBy("tick")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
     )

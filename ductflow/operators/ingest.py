@@ -5,22 +5,14 @@ that is refused or has no metrics. Every output is a view of the same judged ent
 message and metric is accounted for exactly once.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions import json_tokens as token
 from ductflow.functions.clock import utc_day, utc_text
 from ductflow.functions.values import contains_any
-from ductflow.operators.catalog import DECLARING_ROUTES, INPUT_PREFIX, declares_table, type_metrics
-from ductflow.operators.payloads import (
-    explode_metrics,
-    has_escapes,
-    parse_messages,
-    validate_payloads,
-)
+from ductflow.operators.catalog import INPUT_PREFIX, declares_table, type_metrics
+from ductflow.operators.payloads import explode_metrics, validate_payloads
 from ductflow.operators.skew import lookup_join
 
 # A node metric whose name contains one of these is an alarm signal, whatever its value.
@@ -29,7 +21,8 @@ ALARM_WORDS = ("Alarms", "Emergency")
 READINGS_SCHEMA = (
     "ingest_id bigint, pos int, arrival_ts timestamp, ts timestamp, group_id string, "
     "node_id string, device_id string, metric_name string, table_name string, value_double double, "
-    "value_long bigint, value_bool boolean, status string, is_alarm boolean, scope string, day date"
+    "value_long bigint, value_bool boolean, status string, is_alarm boolean, replayed boolean, "
+    "scope string, day date"
 )
 
 _SENDER = ("route", "group_id", "node_id", "device_id")
@@ -38,7 +31,7 @@ _SENDER = ("route", "group_id", "node_id", "device_id")
 def ingest_entries(parsed: DataFrame) -> DataFrame:
     """Validate, flatten and type the messages bound for ingest.
 
-    Only a refused message keeps its payload, which keeps a checkpoint of the entries small.
+    Only a refused message keeps its payload, which keeps a staged copy of the entries small.
     """
     validated = validate_payloads(parsed).withColumn(
         "payload", F.expr("if(reason IS NULL, NULL, payload)")
@@ -49,24 +42,20 @@ def ingest_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def table_entries(messages: DataFrame, table_name: str) -> DataFrame:
-    """The entries that declare or fill one metric table; no others affect it."""
-    lowered = F.lower("payload")
-    spelled_out = reduce(and_, (lowered.contains(word) for word in table_name.split("_")))
-    parsed = parse_messages(messages.where(spelled_out | has_escapes()), *DECLARING_ROUTES)
-    return ingest_entries(parsed).where(F.col("table_name") == table_name)
-
-
-def conform_to_catalog(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+def conform_to_catalog(entries: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Judge each metric alone, adding ``catalog_type``, ``stored_type`` and ``outcome``.
 
     A device metric must fit the type of its table: ``wrong_column`` means text for a table of
     numbers or the reverse, ``bad_value`` a value that the type cannot hold. A node metric has no
     table and is stored by the kind of its value. A birth's metric is never stored; it is ``ok`` if
     it declares a table and ``skipped`` if it is no input. The catalog must already hold the tables
-    that the entries declare.
+    that the entries declare; node data alone needs none.
     """
-    types = catalog.selectExpr("table_name", "column_type AS catalog_type")
+    if catalog is None:
+        typed = entries.selectExpr("*", "string(NULL) AS catalog_type")
+    else:
+        types = catalog.selectExpr("table_name", "column_type AS catalog_type")
+        typed = lookup_join(entries, types, ["table_name"], spread_by="ingest_id")
     value = "value_token"
     stored_type = f"""CASE WHEN route = 'DDATA' THEN catalog_type
                            WHEN route != 'NDATA' THEN NULL
@@ -89,8 +78,7 @@ def conform_to_catalog(entries: DataFrame, catalog: DataFrame) -> DataFrame:
         WHEN route = 'NBIRTH' OR {fits} THEN 'ok'
         ELSE 'bad_value' END"""
     return (
-        lookup_join(entries, types, ["table_name"], spread_by="ingest_id")
-        .selectExpr("*", f"{stored_type} AS stored_type")
+        typed.selectExpr("*", f"{stored_type} AS stored_type")
         .selectExpr("*", f"{value_long} AS value_long")
         # The generator keeps filters on the outcome from inlining all the steps above.
         .selectExpr("*", f"explode(array({outcome})) AS outcome")
@@ -114,6 +102,7 @@ def to_readings(judged: DataFrame) -> DataFrame:
         F.expr(token.as_boolean("value_token")).alias("value_bool"),
         F.expr(token.as_string("value_token")).alias("status"),
         F.when(~from_device, contains_any("metric_name", ALARM_WORDS)).alias("is_alarm"),
+        F.lit(False).alias("replayed"),
         F.when(from_device, "device").otherwise("node").alias("scope"),
         utc_day("ts").alias("day"),
     )
@@ -123,12 +112,12 @@ def to_quarantine(judged: DataFrame) -> DataFrame:
     """What ingest refuses, with the ``reason`` and the UTC ``day`` of arrival.
 
     A refused message is kept unchanged and has no ``pos``. A refused metric has its place, name
-    and value as sent instead of the payload.
+    and value as sent instead of the payload, and all else that is needed to judge it again.
     """
     refused = judged.where("reason IS NOT NULL OR outcome NOT IN ('ok', 'skipped')")
     return refused.selectExpr(
         *("ingest_id", "arrival_ts", "topic", "payload", *_SENDER),
-        *("pos", "metric_name", "data_type"),
+        *("pos", "ts", "metric_name", "data_type", "value_token", "table_name", "column_type"),
         f"if(pos IS NULL, NULL, {token.kind('value_token')}) AS value_kind",
         f"coalesce({token.as_string('value_token')}, rtrim(value_token)) AS value_sent",
         "coalesce(reason, outcome) AS reason",

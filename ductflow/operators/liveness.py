@@ -56,33 +56,36 @@ def node_state(decoded: DataFrame) -> DataFrame:
     )
 
 
-def unregistered_data(decoded: DataFrame) -> DataFrame:
+def unregistered_data(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Node data sent before any birth or after a death. Device data is not checked."""
-    relevant = with_slices(decoded).where(routed("NDATA", *LIFECYCLE_ROUTES)).select(*HEADER)
+    relevant = with_slices(decoded).where(routed("NDATA", *LIFECYCLE_ROUTES))
     return (
-        node_state(relevant)
+        node_state(relevant.select(*HEADER, *keep))
         .where("route = 'NDATA' AND birth_id IS NULL")
         .selectExpr(
             "ingest_id",
             "arrival_ts AS ts",
             *NODE,
             "if(last_change IS NULL, 'no_birth', 'after_death') AS cause",
+            *keep,
         )
     )
 
 
-def node_sessions(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def node_sessions(
+    decoded: DataFrame, keep: Sequence[str] = (), keep_end: Sequence[str] = ()
+) -> DataFrame:
     """One row per birth, lasting until the node's next birth or death.
 
     ``end_reason`` is rebirth, death or open, and ``end_id`` is the message that ended it.
     ``was_down`` tells whether the node was unregistered before this birth. ``keep`` names further
-    columns of the birth to pass on.
+    columns of the birth to pass on, and ``keep_end`` those of the ending message, as ``end_*``.
     """
-    changes = with_slices(decoded).where(routed(*LIFECYCLE_ROUTES)).select(*HEADER, *keep)
+    ending = {f"end_{name}": name for name in keep_end}
     linked = message_timeline().neighbours(
-        changes,
+        with_slices(decoded).where(routed(*LIFECYCLE_ROUTES)).select(*HEADER, *keep, *keep_end),
         previous={"previous_route": "route"},
-        following={"end_ts": "arrival_ts", "end_id": "ingest_id", "end_route": "route"},
+        following={"end_ts": "arrival_ts", "end_id": "ingest_id", "end_route": "route", **ending},
     )
     return linked.where("route = 'NBIRTH'").selectExpr(
         "ingest_id AS birth_id",
@@ -95,6 +98,7 @@ def node_sessions(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "NOT previous_route <=> 'NBIRTH' AS was_down",
         "slice",
         *keep,
+        *ending,
     )
 
 
@@ -109,7 +113,9 @@ def death_rule(settings: MonitorSettings = DEFAULTS) -> Column:
     return F.when(died_early(settings), "unexpected_death").otherwise("normal_shutdown")
 
 
-def node_deaths(sessions: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
+def node_deaths(
+    sessions: DataFrame, settings: MonitorSettings = DEFAULTS, keep: Sequence[str] = ()
+) -> DataFrame:
     """An event for each death of a registered node: unexpected, or a normal shutdown."""
     early = died_early(settings)
     return sessions.where("end_reason = 'death'").select(
@@ -120,6 +126,7 @@ def node_deaths(sessions: DataFrame, settings: MonitorSettings = DEFAULTS) -> Da
         death_rule(settings).alias("rule"),
         *NODE,
         clock.whole_minutes("birth_ts", "end_ts").alias("uptime_minutes"),
+        *keep,
     )
 
 
@@ -228,15 +235,19 @@ def node_availability(sessions: DataFrame, *, now: datetime | None = None) -> Da
     )
 
 
-def node_reliability(sessions: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
-    """Per node, how long it lives until a death and how long it then takes to come back.
+def node_reliability(
+    sessions: DataFrame, settings: MonitorSettings = DEFAULTS, *, now: datetime | None = None
+) -> DataFrame:
+    """Per node, how long it is up for each death and how long it then takes to come back.
 
+    All registered time counts, also where it ends in a rebirth or still goes on at ``now``.
     An outage lasts from a death to the node's next birth. One that has not ended is not measured
     and makes ``is_down`` true.
     """
     died = F.col("end_reason") == "death"
     minute = clock.micros(clock.MINUTE)
-    uptime = F.when(died, clock.micros_between("birth_ts", "end_ts") / minute)
+    until = F.coalesce("end_ts", F.greatest("birth_ts", F.lit(clock.as_utc(now))))
+    uptime = F.sum(clock.micros_between("birth_ts", until)) / minute
     outage = F.when(died, clock.micros_between("end_ts", "next_birth_ts") / minute)
     return (
         session_timeline()
@@ -246,7 +257,7 @@ def node_reliability(sessions: DataFrame, settings: MonitorSettings = DEFAULTS)
             F.count("*").alias("births"),
             F.count_if(died).alias("deaths"),
             F.count_if(died_early(settings)).alias("unexpected_deaths"),
-            F.avg(uptime).alias("mean_uptime_minutes"),
+            F.try_divide(uptime, F.count_if(died)).alias("mean_uptime_minutes"),
             F.avg(outage).alias("mean_outage_minutes"),
             F.max(outage).alias("max_outage_minutes"),
             F.bool_or(died & F.isnull("next_birth_ts")).alias("is_down"),

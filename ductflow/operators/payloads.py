@@ -81,6 +81,14 @@ def validate_payloads(parsed: DataFrame) -> DataFrame:
     Valid messages also get ``ts`` and ``seq`` from their envelope, and refused ones lose their
     metrics. One bad metric refuses the whole message; an empty list is fine.
     """
+    judged = with_verdicts(parsed.where(routed(*INGESTED_ROUTES)))
+    return judged.withColumn("metrics", F.expr("if(reason IS NULL, metrics, NULL)"))
+
+
+def with_verdicts(parsed: DataFrame) -> DataFrame:
+    """Add ``reason``, ``ts`` and ``seq`` as ingest sees them, unless they are there already."""
+    if "reason" in parsed.columns:
+        return parsed
     sound_metric = f"""{token.is_string("m.name")} AND {token.is_string("m.dataType")}
         AND {token.is_scalar("m.value")} AND {token.as_integer_field("m.timestamp")} IS NOT NULL"""
     reason = f"""CASE
@@ -90,8 +98,7 @@ def validate_payloads(parsed: DataFrame) -> DataFrame:
         WHEN exists(metrics, m -> ({sound_metric}) IS NOT TRUE) THEN 'bad_metric'
         WHEN _seconds < {FIRST_SECOND} OR _seconds > {LAST_SECOND} THEN 'bad_time' END"""
     return (
-        parsed.where(routed(*INGESTED_ROUTES))
-        .selectExpr(
+        parsed.selectExpr(
             "*",
             f"{token.as_integer_field('timestamp_token')} AS _seconds",
             f"{token.as_integer_field('seq_token')} AS _seq",
@@ -102,7 +109,6 @@ def validate_payloads(parsed: DataFrame) -> DataFrame:
             "if(reason IS NULL, timestamp_seconds(_seconds), NULL) AS ts",
             "if(reason IS NULL, _seq, NULL) AS seq",
         )
-        .withColumn("metrics", F.expr("if(reason IS NULL, metrics, NULL)"))
         .drop("_seconds", "_seq")
     )
 

@@ -32,6 +32,8 @@ EVENT_COLUMNS = {
     "value_text": "string",
     "value_num": "double",
 }
+# What stored events and logs say besides about the message that raised an event.
+ORIGIN_COLUMNS = {"topic": "string", "cause": "string"}
 
 _DETAILS = ("device_id", "pos", "metric_name", "value_text", "value_num")
 _DEVICE = {"device_id": "device_id"}
@@ -100,9 +102,8 @@ def apply_rules(messages: DataFrame, rules: Sequence[Rule], keep: Sequence[str]
 def as_events(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """Shape any rows as audit events; ``columns`` gives values, and missing ones become null."""
     values = {name: F.col(name) for name in rows.columns} | columns
-    return rows.select(
-        *(F.lit(values.get(name)).cast(kind).alias(name) for name, kind in EVENT_COLUMNS.items())
-    )
+    kinds = EVENT_COLUMNS | ORIGIN_COLUMNS
+    return rows.select(*(F.lit(values.get(name)).cast(kinds[name]).alias(name) for name in kinds))
 
 
 def trail_rules() -> list[Rule]:

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.functions.values import any_of
+from ductflow.operators.skew import lookup_join
+from ductflow.sources.scratch import checkpointed
 
 # Where a field of each type keeps its value. The first one filled, in this order, counts.
 FIELD_VALUES = {
@@ -15,6 +17,9 @@ FIELD_VALUES = {
     "BOOLEAN": "bool_value",
     "STRING": "string_value",
 }
+TAG = "SYMBOL"
+
+_SLOTS = FIELD_VALUES | {TAG: "string_value"}
 
 
 @dataclass(frozen=True)
@@ -51,33 +56,69 @@ def check_tagged_rows(tagged_rows: DataFrame, table: TaggedTable) -> DataFrame:
 
 
 def to_wide(checked: DataFrame, table: TaggedTable) -> DataFrame:
-    """The accepted rows with a column per tag and field. Of a repeated name the first counts.
-
-    ``ts`` is the sender's time rounded down to microseconds, or the arrival without one.
-    """
-    sent = F.timestamp_micros(F.expr("ts_nanos div 1000 - int(ts_nanos % 1000 < 0)"))
+    """The accepted rows with a column per tag and field. Of a repeated name the first counts."""
     return checked.where("reason IS NULL").select(
-        F.coalesce(sent, "arrival_ts").alias("ts"),
+        row_time(),
         *(_first("tag_list", "tag_name", name)["tag_value"].alias(name) for name in table.tags),
-        *(_field_value(name, kind).alias(name) for name, kind in table.fields.items()),
+        *(_value(_field(name), kind).alias(name) for name, kind in table.fields.items()),
     )
 
 
+def row_time() -> Column:
+    """``ts``: the sender's time rounded down to microseconds, or the arrival without one."""
+    sent = F.timestamp_micros(F.expr("ts_nanos div 1000 - int(ts_nanos % 1000 < 0)"))
+    return F.coalesce(sent, "arrival_ts").alias("ts")
+
+
+def with_entries(tagged_rows: DataFrame) -> DataFrame:
+    """Add the ``entries`` that count: the first tag or field of each name, if it has a value."""
+
+    def of_tag(tag: Column) -> Column:
+        kind = F.when(tag.tag_value.isNotNull(), TAG)
+        return _entry(tag.tag_name, kind, string_value=tag.tag_value)
+
+    def of_field(field: Column) -> Column:
+        slots = {slot: field[slot] for slot in FIELD_VALUES.values()}
+        return _entry(field.field_name, _field_type(field), **slots)
+
+    lists = F.transform("tag_list", of_tag), F.transform("field_list", of_field)
+    counted = """filter(entries, (entry, place) -> entry.name != '' AND entry.type IS NOT NULL
+        AND array_position(entries.name, entry.name) = place + 1)"""
+    listed = F.concat(*(F.coalesce(entries, F.array()) for entries in lists))
+    return tagged_rows.withColumn("entries", listed).withColumn("entries", F.expr(counted))
+
+
+def judge_tagged_rows(tagged_rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add ``entries``, and a ``reason`` if they do not fit the ``columns`` of their table."""
+    types = F.map_from_entries(F.collect_list(F.struct("column_name", "column_type")))
+    tables = checkpointed(columns.groupBy("target_table").agg(types.alias("types")))
+    reason = """CASE
+        WHEN target_table IS NULL OR target_table = '' THEN 'no_table'
+        WHEN size(entries) = 0 THEN 'empty_row'
+        WHEN exists(entries, entry -> entry.type != types[entry.name]
+            AND NOT (entry.type = 'LONG' AND types[entry.name] = 'DOUBLE')) THEN 'wrong_type' END"""
+    typed = lookup_join(tagged_rows, tables, ["target_table"], spread_by="arrival_ts")
+    return with_entries(typed).withColumn("reason", F.expr(reason)).drop("types")
+
+
+def entry_value(name: str, kind: str) -> Column:
+    """A row's value for the column of this name and type, taken from its ``entries``."""
+    return _value(_first("entries", "name", name), kind)
+
+
+def cell(name: str, kind: str, value: Column) -> Column:
+    """A column's value as an entry, or null if there is none."""
+    return F.when(value.isNotNull(), _entry(F.lit(name), F.lit(kind), **{_SLOTS[kind]: value}))
+
+
 def tagged_table_schemas(tagged_rows: DataFrame) -> DataFrame:
     """The columns of every table, typed by their earliest entry, and how often that type is broken.
 
     Tags have the type SYMBOL. Of a name repeated within a row only the first entry counts.
     """
-    tags = F.transform(
-        "tag_list", lambda tag: _entry(tag.tag_name, F.when(tag.tag_value.isNotNull(), "SYMBOL"))
-    )
-    fields = F.transform("field_list", lambda field: _entry(field.field_name, _field_type(field)))
     per_type = (
-        tagged_rows.where("target_table != ''")
-        .withColumn("entries", F.concat(F.coalesce(tags, F.array()), F.coalesce(fields, F.array())))
-        .selectExpr("*", "posexplode(entries) AS (pos, entry)")
-        .where("entry.name != '' AND entry.type IS NOT NULL")
-        .where("array_position(entries.name, entry.name) = pos + 1")
+        with_entries(tagged_rows.where("target_table != ''"))
+        .selectExpr("*", "explode(entries) AS entry")
         .groupBy("target_table", F.col("entry.name").alias("column_name"), "entry.type")
         .agg(F.min("arrival_ts").alias("first_seen"), F.count("*").alias("entries"))
     )
@@ -95,8 +136,9 @@ def tagged_table_schemas(tagged_rows: DataFrame) -> DataFrame:
     )
 
 
-def _entry(name: Column, kind: Column) -> Column:
-    return F.struct(name.alias("name"), kind.alias("type"))
+def _entry(name: Column, kind: Column, **values: Column) -> Column:
+    slots = (F.lit(values.get(slot)).cast(of).alias(slot) for of, slot in FIELD_VALUES.items())
+    return F.struct(name.alias("name"), kind.alias("type"), *slots)
 
 
 def _first(entries: str, key: str, name: str) -> Column:
@@ -112,8 +154,7 @@ def _field_type(field: Column) -> Column:
     return F.coalesce(*filled)
 
 
-def _field_value(name: str, kind: str) -> Column:
-    field = _field(name)
+def _value(field: Column, kind: str) -> Column:
     if kind == "DOUBLE":
         return F.coalesce(field.double_value, field.long_value.cast("double"))
-    return field[FIELD_VALUES[kind]]
+    return field[_SLOTS[kind]]

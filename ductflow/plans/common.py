@@ -5,14 +5,15 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ductflow.jobs.ingest import store_entries
+from ductflow.jobs.ingest import ingest_messages
+from ductflow.operators.catalog import DECLARING_ROUTES
 from ductflow.operators.ingest import ingest_entries
 from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages
 from ductflow.operators.topics import decode_topics
 from ductflow.sources.inputs import read_input
+from ductflow.sources.intake import Intake
 from ductflow.sources.scratch import output_folder
 from ductflow.sources.store import Store
-from ductflow.sources.table import Batch
 
 # The moment that queries take as "now" unless told otherwise, and the last whole day before it.
 # A fixed default makes a query give the same answer on every run.
@@ -20,11 +21,6 @@ REPORT_TIME = datetime(2025, 3, 10, tzinfo=timezone.utc)
 REPORT_DAY = date(2025, 3, 9)
 
 
-def folder_batch(data_dir: str, *selection: str) -> Batch:
-    """Names a data folder, or a selection from it, so that an output takes it only once."""
-    return Batch(" ".join([str(data_dir).rstrip("/"), *selection]))
-
-
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's messages with their topics decoded."""
     return decode_topics(read_input(spark, data_dir, "messages"))
@@ -41,16 +37,13 @@ def message_entries(spark: SparkSession, data_dir: str, *routes: str) -> DataFra
 
 
 def ingested(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    routes: Sequence[str] = INGESTED_ROUTES,
-    *,
-    receipts: bool = False,
+    spark: SparkSession, data_dir: str, output: str | None, routes: Sequence[str] = INGESTED_ROUTES
 ) -> Store:
-    """Ingest the folder's messages on ``routes`` into the store at ``output``, and return it."""
-    store = Store(spark, output_folder(spark, output))
-    entries = message_entries(spark, data_dir, *routes)
-    known_tables = read_input(spark, data_dir, "known_tables")
-    store_entries(entries, store, folder_batch(data_dir, *routes), known_tables, receipts=receipts)
+    """The store at ``output``, after ingesting the messages on ``routes`` that it lacks."""
+    output = output_folder(spark, output)
+    store, declaring = Store(spark, output), not set(routes).isdisjoint(DECLARING_ROUTES)
+    intake = Intake(spark, data_dir, "messages", output)
+    for messages, batch in intake.pending("-".join(["ingest", *routes])):
+        known_tables = read_input(spark, data_dir, "known_tables") if declaring else None
+        ingest_messages(messages, store, batch, known_tables, routes)
     return store

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ductflow.jobs.requests import Request, answer
 from ductflow.operators import dashboard, panels, views
 from ductflow.operators.dashboard import TimeRange
 from ductflow.operators.series import CO2, ROOM_TEMP
@@ -22,6 +23,18 @@ BOARD_TEMP = "Inputs/Board_Temperature"
 # The bounds of the weekly panels in epoch milliseconds: 1 and 8 March 2025.
 WEEK_FROM_MS = 1_740_787_200_000
 WEEK_TO_MS = 1_741_392_000_000
+# Those of the sample requests to a store: 5 and 9 March 2025.
+FOUR_DAYS = {"from_ms": 1_741_132_800_000, "to_ms": 1_741_478_400_000}
+
+# The columns that answers of different kinds share: their types, and the names that they go by.
+_SHARED_COLUMNS = {
+    "rank": ("int",),
+    "ts": ("timestamp",),
+    "node_id": ("string", "node_name"),
+    "device_id": ("string", "device_name"),
+    "name": ("string", "table_name", "metric_name"),
+    "value": ("double", "readings", "metric_value", "alarm_count"),
+}
 
 
 def sensor_timeseries(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
@@ -129,9 +142,36 @@ def dashboard_refresh(
     )
 
 
+def query_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Fill a store once, and answer seven kinds of request from it in one common shape."""
+    store = ingested(spark, data_dir, output)
+    requests = (
+        Request("table_statistics"),
+        Request("recent_metric_rows", "Fan_RPM", hours=48, limit=500, now=now),
+        Request("sensor_timeseries", "Inputs/Outside_temp", device=MAIN_DEVICE, **FOUR_DAYS),
+        Request("node_timeseries", "Inputs/Plant_CO2", **FOUR_DAYS),
+        Request("alarm_timeseries", **FOUR_DAYS),
+        Request("latest_readings", node=MAIN_NODE, limit=20, now=now),
+        Request("available_devices"),
+    )
+    return _numbered(*(_in_shared_columns(answer(store, request)) for request in requests))
+
+
+def _in_shared_columns(rows: DataFrame) -> DataFrame:
+    if "epoch_ms" in rows.columns:
+        rows = rows.withColumn("ts", F.timestamp_millis("epoch_ms"))
+    columns = []
+    for name, (kind, *other_names) in _SHARED_COLUMNS.items():
+        present = [column for column in (name, *other_names) if column in rows.columns]
+        columns.append(F.coalesce(*present, F.lit(None)).cast(kind).alias(name))
+    return rows.select(columns)
+
+
 def _numbered(*answers: DataFrame) -> DataFrame:
     marked = (
-        answer.select(F.lit(number).alias("request"), "*")
-        for number, answer in enumerate(answers, start=1)
+        rows.select(F.lit(number).alias("request"), "*")
+        for number, rows in enumerate(answers, start=1)
     )
     return reduce(DataFrame.unionByName, marked)

@@ -1,26 +1,38 @@
 """Queries that ingest messages, or report on what ingest makes of them."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ductflow.jobs.corrections import correct_types, replay_quarantine
 from ductflow.jobs.ingest import dry_run, extend_catalog
+from ductflow.jobs.requests import Request, answer
 from ductflow.jobs.subscriber import account_for, serve_messages
-from ductflow.operators import catalog, dashboard, ingest, views
+from ductflow.operators import dashboard, ingest, views
 from ductflow.operators.catalog import DECLARING_ROUTES
-from ductflow.operators.payloads import INGESTED_ROUTES
+from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages
 from ductflow.operators.subscriptions import delivered_to
-from ductflow.plans.common import REPORT_TIME, folder_batch, ingested, message_entries
+from ductflow.plans.common import REPORT_TIME, ingested, message_entries
 from ductflow.sources.inputs import read_input
+from ductflow.sources.intake import Intake
 from ductflow.sources.scratch import output_folder
 from ductflow.sources.store import Store
 
+CORRECTIONS = {
+    "door_open": "BOOLEAN",
+    "fan_rpm": "LONG",
+    "valve_position": "DOUBLE",
+    "zone_5_damper": "DOUBLE",
+}
+
 
 def ingest_device_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store device data as typed readings by day, with its catalog, quarantine and receipts."""
-    store = ingested(spark, data_dir, output, DECLARING_ROUTES, receipts=True)
+    store = ingested(spark, data_dir, output, DECLARING_ROUTES)
     readings = store.readings.read().where("scope = 'device'")
-    return readings.drop("arrival_ts", "is_alarm", "scope", "day")
+    return readings.drop("arrival_ts", "is_alarm", "replayed", "scope", "day")
 
 
 def ingest_births(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,7 +46,7 @@ def ingest_node_data(spark: SparkSession, data_dir: str, output: str | None = No
     """Store the nodes' own data as readings by day, each flagged if it is an alarm signal."""
     store = ingested(spark, data_dir, output, ["NDATA"])
     readings = store.readings.read().where("scope = 'node'")
-    return readings.drop("arrival_ts", "device_id", "table_name", "scope", "day")
+    return readings.drop("arrival_ts", "device_id", "table_name", "replayed", "scope", "day")
 
 
 def run_subscriber(
@@ -42,22 +54,47 @@ def run_subscriber(
 ) -> DataFrame:
     """Run monitor and ingest on one subscriber's messages, and account for each of them."""
     subscriptions = read_input(spark, data_dir, "subscriptions")
-    messages = delivered_to(read_input(spark, data_dir, "messages"), subscriptions, subscriber)
-    store = Store(spark, output_folder(spark, output))
     known_tables = read_input(spark, data_dir, "known_tables")
-    serve_messages(messages, store, folder_batch(data_dir, subscriber), known_tables)
-    return account_for(messages, store)
+    own = partial(delivered_to, subscriptions=subscriptions, subscriber=subscriber)
+    output = output_folder(spark, output)
+    store = Store(spark, output)
+    intake = Intake(spark, data_dir, "messages", output, feed=f"subscriber {subscriber}")
+    for messages, batch in intake.pending("subscriber"):
+        serve_messages(own(messages), own(intake.up_to(batch)), store, batch, known_tables)
+    return account_for(own(intake.up_to(intake.latest)), store)
 
 
 def metric_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge newly declared tables into the stored catalog; a first declaration fixes the type."""
-    merged = extend_catalog(
-        Store(spark, output_folder(spark, output)).catalog,
-        message_entries(spark, data_dir, *DECLARING_ROUTES),
-        folder_batch(data_dir, *DECLARING_ROUTES),
-        read_input(spark, data_dir, "known_tables"),
+    output = output_folder(spark, output)
+    catalog = Store(spark, output).catalog
+    known_tables = read_input(spark, data_dir, "known_tables")
+    for messages, _ in Intake(spark, data_dir, "messages", output).pending("catalog"):
+        entries = ingest.ingest_entries(parse_messages(messages, *DECLARING_ROUTES))
+        extend_catalog(catalog, entries, known_tables)
+    return catalog.read().drop("first_ingest_id", "first_pos")
+
+
+def quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    corrections: Mapping[str, str] = CORRECTIONS,
+) -> DataFrame:
+    """Correct the types of some tables, and store their quarantined metrics that now fit."""
+    store = ingested(spark, data_dir, output, DECLARING_ROUTES)
+    correct_types(store, corrections)
+    replay_quarantine(store, corrections)
+    metric = ("ts", "group_id", "node_id", "device_id", "metric_name", "table_name")
+    stored = store.readings.read().where("scope = 'device'")
+    refused = store.quarantine.read().where("route = 'DDATA' AND pos IS NOT NULL")
+    return stored.selectExpr(
+        *("ingest_id", "pos", "if(replayed, 'replayed', 'kept') state", "string(NULL) reason"),
+        *(*metric, "value_double", "value_long", "value_bool", "status"),
+    ).unionByName(
+        refused.selectExpr("ingest_id", "pos", "'quarantined' AS state", "reason", *metric),
+        allowMissingColumns=True,
     )
-    return merged.drop("first_ingest_id", "first_pos")
 
 
 def reading_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,33 +129,33 @@ def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reject_report(rejects)
 
 
-def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The metric tables, their number, and the readings that each one holds."""
-    tables, judged = _dry_run(spark, data_dir, *DECLARING_ROUTES)
-    return catalog.table_statistics(tables, ingest.to_readings(judged))
+    return answer(ingested(spark, data_dir, output, DECLARING_ROUTES), Request("table_statistics"))
 
 
-def metric_table(spark: SparkSession, data_dir: str, name: str = " Drive_State!") -> DataFrame:
+def metric_table(
+    spark: SparkSession, data_dir: str, name: str = " Drive_State!", output: str | None = None
+) -> DataFrame:
     """One metric's table in its four-column shape, looked up by a name as a user typed it."""
-    tables, readings = _one_table(spark, data_dir, name)
-    return views.metric_table(readings, tables, name)
+    store = ingested(spark, data_dir, output, DECLARING_ROUTES)
+    return answer(store, Request("metric_table", name))
 
 
 def recent_metric_rows(
-    spark: SparkSession, data_dir: str, name: str = "Room_Temp", now: datetime = REPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "Room_Temp",
+    now: datetime = REPORT_TIME,
+    hours: float = dashboard.DEFAULT_HOURS,
+    limit: int = dashboard.DEFAULT_LIMIT,
+    output: str | None = None,
 ) -> DataFrame:
-    """The hundred newest rows of one metric table since a day before ``now``."""
-    tables, readings = _one_table(spark, data_dir, name)
-    return dashboard.recent_metric_rows(readings, tables, name, now=now)
+    """The newest rows of one metric table since some hours before ``now``."""
+    request = Request("recent_metric_rows", name, hours=hours, limit=limit, now=now)
+    return answer(ingested(spark, data_dir, output, DECLARING_ROUTES), request)
 
 
 def _dry_run(spark: SparkSession, data_dir: str, *routes: str) -> tuple[DataFrame, DataFrame]:
     entries = message_entries(spark, data_dir, *routes)
     return dry_run(entries, read_input(spark, data_dir, "known_tables"))
-
-
-def _one_table(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    messages = read_input(spark, data_dir, "messages")
-    entries = ingest.table_entries(messages, catalog.requested_table(name))
-    tables, judged = dry_run(entries, read_input(spark, data_dir, "known_tables"))
-    return tables, ingest.to_readings(judged)

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ductflow.jobs.loaders import quarantine_refused
+from ductflow.jobs.loaders import store_verdicts, verdict_table
 from ductflow.operators import catalog, delivery, payloads, subscriptions
 from ductflow.operators.topics import DATA_ROUTES
-from ductflow.plans.common import decoded_messages, folder_batch, parsed_messages
+from ductflow.plans.common import decoded_messages, parsed_messages
 from ductflow.sources.inputs import read_input
+from ductflow.sources.intake import Intake
 from ductflow.sources.scratch import output_folder
 
 
@@ -32,8 +33,10 @@ def decode_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_payloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether ingest takes each birth and data message; refused ones are quarantined unchanged."""
-    validated = payloads.validate_payloads(parsed_messages(spark, data_dir))
-    verdicts = quarantine_refused(validated, output_folder(spark, output), folder_batch(data_dir))
+    path = f"{output_folder(spark, output)}/validation"
+    for messages, batch in Intake(spark, data_dir, "messages", path).pending("validation"):
+        store_verdicts(payloads.validate_payloads(payloads.parse_messages(messages)), path, batch)
+    verdicts = verdict_table(spark, path).read()
     return verdicts.selectExpr("ingest_id", "route", "reason IS NULL AS valid", "reason")
 
 

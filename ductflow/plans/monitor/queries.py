@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ductflow.jobs.subscriber import monitor_messages
 from ductflow.operators import audit, checks, rules
 from ductflow.operators.liveness import node_sessions
-from ductflow.operators.payloads import MONITORED_ROUTES, check_readable
+from ductflow.operators.payloads import MONITORED_ROUTES, check_readable, parse_messages
 from ductflow.operators.topics import COMMAND_ROUTES, NODE
-from ductflow.plans.common import decoded_messages, folder_batch, parsed_messages
+from ductflow.plans.common import decoded_messages, parsed_messages
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.folder import Folder
 from ductflow.sources.inputs import read_input
+from ductflow.sources.intake import Intake
 from ductflow.sources.scratch import checkpointed, output_folder
 from ductflow.sources.store import Store
 from ductflow.sources.text_logs import read_text_logs, write_text_logs
@@ -20,9 +21,11 @@ _EVENT = ("ts", "channel", "level", "rule", *NODE)
 
 def audit_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole monitor and store all that it reports as one table, by channel and day."""
-    store = Store(spark, output_folder(spark, output))
-    monitor_messages(read_input(spark, data_dir, "messages"), store, folder_batch(data_dir))
-    return store.events.read().drop("day")
+    output = output_folder(spark, output)
+    store, intake = Store(spark, output), Intake(spark, data_dir, "messages", output)
+    for messages, batch in intake.pending("monitor"):
+        monitor_messages(parse_messages(messages), intake.up_to(batch), store, batch)
+    return store.events.read().select(*rules.EVENT_COLUMNS)
 
 
 def write_audit_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,14 +8,9 @@ from ductflow.functions.clock import midnight
 from ductflow.jobs.inventory import HardwareHistory, NodeRegistry
 from ductflow.operators import births, checks, liveness, outages
 from ductflow.operators.topics import NODE
-from ductflow.plans.common import (
-    REPORT_DAY,
-    REPORT_TIME,
-    decoded_messages,
-    folder_batch,
-    message_entries,
-)
+from ductflow.plans.common import REPORT_DAY, REPORT_TIME, decoded_messages, message_entries
 from ductflow.sources.inputs import read_input
+from ductflow.sources.intake import Intake
 from ductflow.sources.scratch import output_folder
 
 
@@ -56,9 +51,9 @@ def node_availability(spark: SparkSession, data_dir: str, now: datetime = REPORT
     return liveness.node_availability(_sessions(spark, data_dir), now=now)
 
 
-def node_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_reliability(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Each node's mean time to failure and to recovery, for deciding which ones to replace."""
-    return liveness.node_reliability(_sessions(spark, data_dir))
+    return liveness.node_reliability(_sessions(spark, data_dir), now=now)
 
 
 def crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +91,12 @@ def hardware_history(
     spark: SparkSession, data_dir: str, output: str | None = None, day: date = REPORT_DAY
 ) -> DataFrame:
     """Store the versions of each node's hardware before ``day``, then merge the later births in."""
-    messages = read_input(spark, data_dir, "messages")
-    earlier = messages.arrival_ts < midnight(day)
-    history = HardwareHistory(spark, f"{output_folder(spark, output)}/hardware")
-    history.merge(messages.where(earlier), folder_batch(data_dir, "earlier"))
-    history.merge(messages.where(~earlier), folder_batch(data_dir, "later"))
+    path = f"{output_folder(spark, output)}/hardware"
+    history = HardwareHistory(spark, path)
+    for messages, batch in Intake(spark, data_dir, "messages", path).pending("merge"):
+        earlier = messages.arrival_ts < midnight(day)
+        history.merge(messages.where(earlier), batch._replace(parts=("earlier",)))
+        history.merge(messages.where(~earlier), batch._replace(parts=("later",)))
     return history.read()
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ductflow.jobs import loaders
+from ductflow.jobs.tagged_tables import TaggedTables
 from ductflow.operators import log_entries, registers, tagged
-from ductflow.plans.common import folder_batch
 from ductflow.sources.inputs import read_input
+from ductflow.sources.intake import Intake
 from ductflow.sources.scratch import output_folder
 
 POWER_TRADES = tagged.TaggedTable(
@@ -40,9 +41,19 @@ def load_tagged_rows(
     layout: tagged.TaggedTable = POWER_TRADES,
 ) -> DataFrame:
     """Load one table's tagged rows into wide form by day, setting aside those that break it."""
-    rows = read_input(spark, data_dir, "tagged_rows")
     path = f"{output_folder(spark, output)}/{layout.name}"
-    return loaders.load_tagged_rows(rows, layout, path, folder_batch(data_dir)).read().drop("day")
+    for rows, batch in Intake(spark, data_dir, "tagged_rows", path).pending("load"):
+        loaders.load_tagged_rows(rows, layout, path, batch)
+    return loaders.wide_table(spark, path).read().drop("day")
+
+
+def grow_tagged_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load all tagged rows into tables that appear and widen as needed, and list the values."""
+    path = f"{output_folder(spark, output)}/tagged"
+    tables = TaggedTables(spark, path)
+    for rows, batch in Intake(spark, data_dir, "tagged_rows", path).pending("load"):
+        tables.load(rows, batch)
+    return tables.values()
 
 
 def tagged_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +63,10 @@ def tagged_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the monitors' rotated text logs into a searchable table of entries."""
-    lines = read_input(spark, data_dir, "audit_lines")
     path = f"{output_folder(spark, output)}/audit_logs"
-    return loaders.load_audit_logs(lines, path, folder_batch(data_dir)).read().drop("day")
+    for lines, batch in Intake(spark, data_dir, "audit_lines", path).pending("load"):
+        loaders.load_audit_logs(lines, path, batch)
+    return loaders.entry_table(spark, path).read().drop("day")
 
 
 def audit_log_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,24 @@
 """Analyses and upkeep of the stored device and node readings."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ductflow.functions.clock import as_utc, utc_hour
+from ductflow.functions.clock import as_utc, utc_day, utc_hour
+from ductflow.functions.values import any_of
 from ductflow.jobs import summaries
-from ductflow.jobs.ingest import dry_run
 from ductflow.jobs.parallel import run_together
 from ductflow.jobs.sensor_table import SensorTable
 from ductflow.operators import alarms, baselines, fleet_stats, sensor_health, series
 from ductflow.operators.catalog import DECLARING_ROUTES
-from ductflow.operators.ingest import to_readings
 from ductflow.operators.views import sensor_view
-from ductflow.plans.common import REPORT_DAY, REPORT_TIME, folder_batch, message_entries
+from ductflow.plans.common import REPORT_DAY, REPORT_TIME, ingested
 from ductflow.sources.inputs import read_input
+from ductflow.sources.intake import Intake
 from ductflow.sources.scratch import output_folder
-from ductflow.sources.table import Batch
+from ductflow.sources.table import Batch, Table
 
 # The first and last UTC hour of the readings that each of a day's appends brings.
 SHIFTS = {"night": (0, 7), "day": (8, 15), "evening": (16, 23)}
@@ -36,8 +38,9 @@ def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store hourly and daily summaries of every series, so that long ranges need no raw rows."""
     path = f"{output_folder(spark, output)}/rollups"
-    rollups = summaries.store_rollups(_sensor_data(spark, data_dir), path, folder_batch(data_dir))
-    return rollups.read().drop("day")
+    for rows, batch in _changed_days(spark, data_dir, path):
+        summaries.store_rollups(rows, path, batch)
+    return Table(spark, path).read().drop("day")
 
 
 def resample_series(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -85,23 +88,23 @@ def active_device_counts(
 ) -> DataFrame:
     """Store a sketch per day, and count from those the devices and series that reported."""
     path = f"{output_folder(spark, output)}/activity"
-    sketches = summaries.store_activity(_sensor_data(spark, data_dir), path, folder_batch(data_dir))
-    return fleet_stats.daily_activity(sketches.read())
+    for rows, batch in _changed_days(spark, data_dir, path):
+        summaries.store_activity(rows, path, batch)
+    return fleet_stats.daily_activity(Table(spark, path).read())
 
 
 def backfill_sensor_data(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the sensor table by day and merge the messages' device readings into it."""
-    table = SensorTable(spark, f"{output_folder(spark, output)}/sensor_data")
-    entries = message_entries(spark, data_dir, *DECLARING_ROUTES)
-    _, (_, judged) = run_together(
+    output = output_folder(spark, output)
+    batch = Intake(spark, data_dir, "messages", output).latest
+    table, store = run_together(
         spark,
-        lambda: table.append(_sensor_data(spark, data_dir), folder_batch(data_dir, "sensor_data")),
-        lambda: dry_run(entries, read_input(spark, data_dir, "known_tables")),
+        lambda: _stored_sensor_data(spark, data_dir, output, by_shift=False),
+        lambda: ingested(spark, data_dir, output, DECLARING_ROUTES),
     )
-    batch = folder_batch(data_dir, "messages")
-    table.backfill(sensor_view(to_readings(judged)), batch)
+    table.backfill(sensor_view(store.readings.read()), batch)
     return table.backfill_actions(batch)
 
 
@@ -109,12 +112,34 @@ def compact_sensor_data(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = REPORT_TIME
 ) -> DataFrame:
     """Store the sensor table shift by shift, then expire old days and rewrite the others."""
-    rows = _sensor_data(spark, data_dir)
-    table = SensorTable(spark, f"{output_folder(spark, output)}/sensor_data")
-    for shift, hours in SHIFTS.items():
-        table.append(rows.where(utc_hour("ts").between(*hours)), folder_batch(data_dir, shift))
+    table = _stored_sensor_data(spark, data_dir, output_folder(spark, output), by_shift=True)
     return table.compact(Batch("compaction", int(as_utc(now).timestamp())), now=now)
 
 
+def _stored_sensor_data(
+    spark: SparkSession, data_dir: str, output: str, *, by_shift: bool
+) -> SensorTable:
+    """The sensor table, after appending the shifts that it lacks one by one or all at once."""
+    table = SensorTable(spark, f"{output}/sensor_data")
+    for rows, batch in Intake(spark, data_dir, "sensor_data", output).pending("append"):
+        due = table.table.lacks(batch._replace(parts=tuple(SHIFTS)))
+        for shifts in batched(due, 1 if by_shift else len(SHIFTS)):
+            within = any_of(utc_hour("ts").between(*SHIFTS[shift]) for shift in shifts)
+            table.append(rows.where(within), batch._replace(parts=shifts))
+    return table
+
+
+def _changed_days(
+    spark: SparkSession, data_dir: str, path: str
+) -> Iterator[tuple[DataFrame, Batch]]:
+    """For each new delivery of device readings, all readings so far of the days that it touches."""
+    intake = Intake(spark, data_dir, "sensor_data", path)
+    for rows, batch in intake.pending("summaries"):
+        if batch.number:
+            days = [day for (day,) in rows.select(utc_day("ts")).distinct().collect()]
+            rows = intake.up_to(batch).where(utc_day("ts").isin(days))
+        yield rows, batch
+
+
 def _sensor_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "sensor_data")

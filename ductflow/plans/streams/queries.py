@@ -5,10 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ductflow.sources.inputs import read_input
 from ductflow.sources.scratch import output_folder
 from ductflow.streaming.alerts import AlertStream
-from ductflow.streaming.carried import CommandOutcomeStream, FirstDeliveryStream, MonitorStream
+from ductflow.streaming.carried import (
+    CommandOutcomeStream,
+    FirstDeliveryStream,
+    MonitorStream,
+    NodeCountStream,
+)
 from ductflow.streaming.ingest import IngestStream
 from ductflow.streaming.job import StreamJob
 from ductflow.streaming.replay import replay
+from ductflow.streaming.subscriber import SubscriberStream
 from ductflow.streaming.upserts import CurrentValueStream, NodeHourlyStream
 from ductflow.streaming.windows import RateStream, SilenceStream
 
@@ -28,6 +34,24 @@ def monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None
     return _replayed(MonitorStream(spark, output_folder(spark, output)), data_dir)
 
 
+def subscriber_stream(
+    spark: SparkSession, data_dir: str, subscriber: str = "fleet", output: str | None = None
+) -> DataFrame:
+    """Filter, monitor, log and ingest one subscriber's messages live, with receipts and checks."""
+    subscriptions = read_input(spark, data_dir, "subscriptions")
+    known_tables = read_input(spark, data_dir, "known_tables")
+    output = output_folder(spark, output)
+    job = SubscriberStream(spark, output, subscriptions, subscriber, known_tables)
+    return _replayed(job, data_dir)
+
+
+def registered_nodes_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the number of registered and stale nodes per minute current."""
+    return _replayed(NodeCountStream(spark, output_folder(spark, output)), data_dir)
+
+
 def alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise threshold, critical-command and parse alerts as messages arrive."""
     return _replayed(AlertStream(spark, output_folder(spark, output)), data_dir)

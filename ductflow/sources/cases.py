@@ -33,10 +33,10 @@ class CaseTable:
         """Settled and open rows, as of the same commit."""
         return self._read(_OPEN, _SETTLED)
 
-    def advance(self, rows: DataFrame, batch: Batch) -> None:
+    def advance(self, rows: DataFrame, batch: Batch, note: object = None) -> None:
         """Store ``rows``; those marked ``is_open`` take the place of all earlier open ones."""
         day = F.when(~F.col("is_open"), utc_day(self._time))
-        self.table.append(rows.withColumn("day", day), batch, replacing=[_OPEN])
+        self.table.append(rows.withColumn("day", day), batch, replacing=[_OPEN], note=note)
 
     def _read(self, *partitions: str) -> DataFrame:
         return self.table.read(self._schema, partitions).drop("is_open", "day")

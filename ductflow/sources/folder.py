@@ -47,6 +47,17 @@ class Folder:
             stream.close()
         self.publish(draft, relative)
 
+    def claim(self, relative: str, text: str) -> None:
+        """Record a fact about the folder for good, or make sure that it is the one on record."""
+        if not self.exists(relative):
+            self.publish_text(relative, text)
+        elif (recorded := self.read_text(relative)) != text:
+            raise ValueError(f"{self.path} was started with {recorded} and cannot take {text}")
+
+    def size(self, relative: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._resolve(relative)).getLength()
+
     def make_once(self, relative: str, write: Callable[[str], None]) -> str:
         """The path of a subfolder, made by ``write(path)`` unless an earlier run finished it."""
         if not self.exists(relative):

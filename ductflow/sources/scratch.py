@@ -35,10 +35,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written_out(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, for loops that join their result to itself.
+    """Like :func:`checkpointed`, but as Parquet, which is smaller and is read by column.
 
-    A checkpoint keeps the optimizer's size estimate, which each such join squares. After twenty
-    steps the number has millions of digits and planning stalls. Files have their real size.
+    Loops that join their result to itself need this. A checkpoint keeps the optimizer's size
+    estimate, which each such join squares until planning stalls. Files have their real size.
     """
     spark = rows.sparkSession
     path = output_folder(spark)

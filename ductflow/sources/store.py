@@ -10,6 +10,7 @@ class Store:
 
     All metrics share one long table of readings. Its files are sorted by metric table and node,
     which clusters a metric as well as a folder of its own would, without the many small files.
+    Events that later messages can still change are kept apart from the final ones.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -19,4 +20,4 @@ class Store:
         )
         self.quarantine = Table(spark, f"{path}/quarantine", ("day",))
         self.receipts = Table(spark, f"{path}/receipts", ("day",))
-        self.events = Table(spark, f"{path}/events", ("channel", "day"))
+        self.events = Table(spark, f"{path}/events", ("is_final", "channel", "day"))

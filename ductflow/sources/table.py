@@ -8,10 +8,11 @@ make up the table and the batches taken so far:
 
 A job that stops midway leaves a folder that no commit names, so readers never see half a batch,
 and a batch offered again is skipped. No file is ever overwritten or deleted. A table has one
-writer at a time.
+writer at a time. Small writes are merged as they pile up, so a stream leaves a short list.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -24,15 +25,26 @@ from pyspark.sql.types import StructType
 from ductflow.sources.folder import Folder
 from ductflow.sources.inputs import no_rows
 
+SMALL_WRITE_BYTES = 1 << 30
+MAX_SMALL_WRITES = 32
+
 _WRITE_PREFIX = "write_id="
 _WHOLE_TABLE = ""
 
 
 class Batch(NamedTuple):
-    """Names a unit of input. A source that sends many batches numbers them in rising order."""
+    """Names a unit of input. A source that sends many batches numbers them in rising order.
+
+    A batch can come in ``parts``, such as the routes of its messages, that are taken separately.
+    """
 
     source: str
     number: int = 0
+    parts: tuple[str, ...] = ()
+
+    def names(self) -> list[str]:
+        """What a table counts this batch's progress under."""
+        return [f"{self.source} {part}" for part in self.parts] or [self.source]
 
 
 @dataclass
@@ -41,9 +53,11 @@ class _Commit:
     schema: dict | None = None
     batches: dict[str, int] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    small_writes: dict[str, int] = field(default_factory=dict)
+    note: object = None
 
     def holds(self, batch: Batch) -> bool:
-        return batch.source in self.batches and batch.number <= self.batches[batch.source]
+        return all(batch.number <= self.batches.get(name, -math.inf) for name in batch.names())
 
 
 class Table:
@@ -51,7 +65,8 @@ class Table:
 
     Partitioned rows are rebalanced before they are written, so a busy partition is shared by many
     tasks and a quiet one gets a single file. ``sort_by`` orders each file, which lets filters on
-    those columns skip row groups.
+    those columns skip row groups. If it ``may_widen``, a write can add or leave out columns, which
+    are null in the rows that lack them.
     """
 
     def __init__(
@@ -60,11 +75,14 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        *,
+        may_widen: bool = False,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
+        self.may_widen = may_widen
         self._folder = Folder(spark, self.path)
         self._version_seen = 0
 
@@ -72,6 +90,19 @@ class Table:
         """Whether ``batch`` has been committed."""
         return self._latest().holds(batch)
 
+    def lacks(self, batch: Batch) -> tuple[str, ...]:
+        """The parts of ``batch`` that have not been committed."""
+        commit = self._latest()
+        return tuple(p for p in batch.parts if not commit.holds(batch._replace(parts=(p,))))
+
+    def next_batch(self, source: str) -> Batch:
+        """A new name, for a change that is derived from the table and so is safe to repeat."""
+        return Batch(source, self._latest().version)
+
+    def note(self) -> object:
+        """What the last commit recorded beside its rows, if anything."""
+        return self._latest().note
+
     def batches(self) -> list[Batch]:
         """The last committed batch of each source."""
         return sorted(Batch(*last) for last in self._latest().batches.items())
@@ -90,17 +121,13 @@ class Table:
             if if_absent is None:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
             return no_rows(self.spark, if_absent)
-        schema = StructType.fromJson(commit.schema)
-        folders, _ = self._split(commit.folders, partitions)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._read(commit, self._split(commit.folders, partitions)[0])
 
-    def append(self, rows: DataFrame, batch: Batch, replacing: Collection[str] = ()) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch, replacing: Collection[str] = (), note: object = None
+    ) -> None:
         """Add ``rows``, and in the same step take out what the partitions ``replacing`` held."""
-        self._commit(rows, batch, lambda written: replacing)
+        self._commit(rows, batch, lambda written: replacing, note)
 
     def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Make ``rows`` the whole content of the table. They may be derived from it."""
@@ -145,25 +172,59 @@ class Table:
                 found += self._children(folder)
         return sorted(unused)
 
+    def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _commit(
-        self, rows: DataFrame, batch: Batch, replaced_by: Callable[[str], Collection[str]]
+        self,
+        rows: DataFrame,
+        batch: Batch,
+        replaced_by: Callable[[str], Collection[str]],
+        note: object = None,
     ) -> None:
         commit = self._latest()
         if commit.holds(batch):
             return
         commit.schema = self._checked_schema(commit, rows.schema)
         commit.version += 1
-        written = f"{_WRITE_PREFIX}v{commit.version}-{uuid.uuid4().hex[:12]}"
-        self._arranged(rows).write.parquet(f"{self.path}/{written}", partitionBy=self.partition_by)
+        self._merge_small_writes(commit)
+        written = self._write(commit, rows)
         _, commit.folders = self._split(commit.folders, replaced_by(written))
         if self._children(written):
             commit.folders.append(written)
-        commit.batches[batch.source] = batch.number
+        commit.batches.update(dict.fromkeys(batch.names(), batch.number))
+        commit.note = note
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
+    def _write(self, commit: _Commit, rows: DataFrame) -> str:
+        written = f"{_WRITE_PREFIX}v{commit.version}-{uuid.uuid4().hex[:12]}"
+        self._arranged(rows).write.parquet(f"{self.path}/{written}", partitionBy=self.partition_by)
+        if (size := self._folder.size(written)) < SMALL_WRITE_BYTES:
+            commit.small_writes[written] = size
+        return written
+
+    def _merge_small_writes(self, commit: _Commit) -> None:
+        """Rewrite the smaller half as one, so that a row is rewritten ever more rarely."""
+        sizes, in_use = commit.small_writes, set(map(_write_of, commit.folders))
+        commit.small_writes = {write: sizes[write] for write in sizes if write in in_use}
+        if len(commit.small_writes) >= MAX_SMALL_WRITES:
+            smaller = sorted(commit.small_writes, key=sizes.get)[: MAX_SMALL_WRITES // 2]
+            rows = self._read(commit, [f for f in commit.folders if _write_of(f) in smaller])
+            kept = [folder for folder in commit.folders if _write_of(folder) not in smaller]
+            commit.folders = [*kept, self._write(commit, rows.hint("rebalance"))]
+
     def _checked_schema(self, commit: _Commit, offered: StructType) -> dict:
-        stored = StructType.fromJson(commit.schema) if commit.schema else offered.toNullable()
-        if {column.simpleString() for column in stored} != {c.simpleString() for c in offered}:
+        offered = offered.toNullable()
+        stored = StructType.fromJson(commit.schema) if commit.schema else offered
+        if self.may_widen:
+            stored = StructType([*stored, *(c for c in offered if c.name not in stored.names)])
+        held, given = ({column.simpleString() for column in one} for one in (stored, offered))
+        if not (given <= held if self.may_widen else given == held):
             raise ValueError(
                 f"{self.path} holds {stored.simpleString()}, not {offered.simpleString()}"
             )
@@ -218,5 +279,9 @@ def _within(path: str, folder: str) -> bool:
     return folder == _WHOLE_TABLE or f"{path}/".startswith(f"{folder}/")
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version}.json"

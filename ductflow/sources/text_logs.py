@@ -14,6 +14,8 @@ _DETAILS = {
     "Device": "device_id",
     "Metric": "metric_name",
     "Value": "coalesce(value_text, string(value_num))",
+    "Cause": "cause",
+    "Topic": "topic",
 }
 
 

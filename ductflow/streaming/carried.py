@@ -7,7 +7,6 @@ need not.
 """
 
 import logging
-import math
 from abc import abstractmethod
 from datetime import timedelta
 
@@ -17,43 +16,94 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ductflow.functions import clock
 from ductflow.operators import commands, delivery, liveness
+from ductflow.operators.audit import WATCH_STATE_SCHEMA, Watch
 from ductflow.operators.skew import shuffled
 from ductflow.operators.topics import NODE, decode_topics
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.cases import CaseTable
 from ductflow.sources.inputs import SCHEMAS
-from ductflow.sources.table import Batch
+from ductflow.sources.table import Batch, Table
 from ductflow.streaming.job import StreamJob, in_batches
 
 _log = logging.getLogger(__name__)
 
 
-class CarryingJob(StreamJob):
-    """Appends settled rows and replaces the open ones, in one commit per micro-batch."""
+class OrderedJob(StreamJob):
+    """Commits, per micro-batch, its settled and open rows and the last message that it has seen.
+
+    A message that should have come before that one goes to the table ``late`` instead.
+    """
+
+    allowed_disorder = timedelta(0)
 
     def __init__(self, spark: SparkSession, output: str, schema: str, time: str):
         super().__init__(spark, output)
         self.cases = CaseTable(spark, f"{self.output}/cases", schema, time)
-        self._latest_arrival = -math.inf
+        self.late = Table(spark, f"{self.output}/late")
 
     @abstractmethod
-    def step(self, messages: DataFrame, carried: DataFrame, now: Column) -> DataFrame:
+    def advance(self, messages: DataFrame, now: Column, batch: Batch) -> DataFrame:
         """The rows to store, marked ``is_open`` or not. ``now`` is the batch's last arrival."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return in_batches(stream, self.take)
 
     def take(self, messages: DataFrame, batch: Batch) -> None:
-        """Advance by one micro-batch. One that comes out of order is taken with a warning."""
-        arrival = F.unix_micros("arrival_ts")
-        first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
+        """Advance by one micro-batch."""
+        if self.cases.table.holds(batch):
+            return
+        place = F.array(F.unix_micros("arrival_ts"), "ingest_id")
+        first, last = messages.agg(F.min(place), F.max(place)).first()
         if last is None:
             return
-        if first < self._latest_arrival:
+        reached = self.cases.table.note() or first
+        if first < reached:
             _log.warning("batch %d for %s is out of message order", batch.number, self.output)
-        now = F.timestamp_micros(F.lit(last))
-        self.cases.advance(self.step(messages, self.cases.open_rows(), now), batch)
-        self._latest_arrival = max(last, self._latest_arrival)
+            is_late = place < F.lit(reached).cast("array<bigint>")
+            self.late.append(messages.where(is_late), batch)
+            messages = messages.where(~is_late)
+        if last >= reached:
+            now = F.timestamp_micros(F.lit(last[0]))
+            self.cases.advance(self.advance(messages, now, batch), batch, note=last)
+
+
+class CarryingJob(OrderedJob):
+    """A job whose results are the rows of its one table."""
+
+    @abstractmethod
+    def step(self, messages: DataFrame, carried: DataFrame, now: Column) -> DataFrame:
+        """The rows to store, given those that the last batch left open."""
+
+    def advance(self, messages: DataFrame, now: Column, batch: Batch) -> DataFrame:
+        return self.step(messages, self.cases.open_rows(), now)
+
+
+class NodeCountStream(CarryingJob):
+    """The number of registered and of stale nodes at every tick, quiet ones included.
+
+    The state is each registered node's birth. A tick is settled once a message at or after it has
+    arrived; until then it is an open row.
+    """
+
+    _RESULT = ("tick", "registered_nodes", "stale_nodes")
+
+    def __init__(self, spark: SparkSession, output: str, settings: MonitorSettings = DEFAULTS):
+        schema = f"{WATCH_STATE_SCHEMA}, registered_nodes bigint, stale_nodes bigint"
+        super().__init__(spark, output, schema, "tick")
+        self.settings = settings
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super().writer(stream.drop("payload"))
+
+    def step(self, messages: DataFrame, carried: DataFrame, now: Column) -> DataFrame:
+        watch = Watch(decode_topics(messages), self.settings, carried)
+        counts = watch.periodic_checks().select(*self._RESULT)
+        return counts.withColumn("is_open", F.col("tick") > now).unionByName(
+            watch.state().withColumn("is_open", F.lit(True)), allowMissingColumns=True
+        )
+
+    def results(self) -> DataFrame:
+        return self.cases.all_rows().where("registered_nodes IS NOT NULL").select(*self._RESULT)
 
 
 class MonitorStream(CarryingJob):

@@ -1,11 +1,12 @@
 """Continuous ingest."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ductflow.jobs.ingest import store_entries
-from ductflow.operators.ingest import READINGS_SCHEMA, ingest_entries
-from ductflow.operators.payloads import parse_messages
+from ductflow.jobs.ingest import ingest_messages
+from ductflow.operators.ingest import READINGS_SCHEMA
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch
 from ductflow.streaming.job import StreamJob, in_batches
@@ -17,17 +18,19 @@ class IngestStream(StreamJob):
     There is no watermark: a late reading lands in the day of its own time.
     """
 
+    allowed_disorder = timedelta(0)
+
     def __init__(self, spark: SparkSession, output: str, known_tables: DataFrame | None = None):
         super().__init__(spark, output)
         self.store = Store(spark, self.output)
         self.known_tables = known_tables
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return in_batches(ingest_entries(parse_messages(stream)), self.take)
+        return in_batches(stream, self.take)
 
-    def take(self, entries: DataFrame, batch: Batch) -> None:
-        """Store the entries of one micro-batch."""
-        store_entries(entries, self.store, batch, self.known_tables)
+    def take(self, messages: DataFrame, batch: Batch) -> None:
+        """Store one micro-batch, with its receipts."""
+        ingest_messages(messages, self.store, batch, self.known_tables)
 
     def results(self) -> DataFrame:
         return self.store.readings.read(READINGS_SCHEMA)

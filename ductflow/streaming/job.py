@@ -1,35 +1,49 @@
 """What all streaming jobs have in common."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from ductflow.functions.clock import interval_text
+from ductflow.functions.clock import interval_text, shifted
 from ductflow.session import overridden
+from ductflow.sources.folder import Folder
 from ductflow.sources.inputs import SCHEMAS
+from ductflow.sources.intake import FEED
 from ductflow.sources.table import Batch
 
 STREAM_SOURCE = "stream"
 
+_WATCH_SECONDS = 1
+
+
+class OutOfOrderError(RuntimeError):
+    """Input came, or would come, in an order in which a job cannot count all of it."""
+
 
 class StreamJob(ABC):
     """A streaming query with its tables and its checkpoint under one ``output`` folder.
 
     A new job on the same folder resumes where the last one stopped, and loses and repeats nothing.
+    The tables know batches by the checkpoint's numbers, so they refuse any other checkpoint.
     """
 
     input_name: ClassVar[str] = "messages"
     time_column: ClassVar[str] = "arrival_ts"
+    # How far a batch may reach back before the end of the one before it; None for any order.
+    allowed_disorder: timedelta | None = None
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = str(output).rstrip("/")
         self.checkpoint = f"{self.output}/checkpoint"
         self.spark_settings: dict[str, str] = {}
+        self.fixed_options: dict[str, object] = {}
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -42,8 +56,11 @@ class StreamJob(ABC):
     def source(self, landing: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that land under a folder, as a stream of the job's input.
 
-        Any other stream with the same columns, such as one from Kafka, will do as well.
+        Any other stream with the same columns, such as one from Kafka, will do as well. A size
+        limit cuts batches between files, so a job that needs order refuses files that overlap.
         """
+        if max_bytes_per_batch and self.allowed_disorder is not None:
+            self._refuse_overlapping_files(landing)
         return self.files(max_bytes_per_batch).schema(SCHEMAS[self.input_name]).parquet(landing)
 
     def files(self, max_bytes_per_batch: int | None) -> DataStreamReader:
@@ -57,17 +74,60 @@ class StreamJob(ABC):
         """Start the query. It looks for input ``every`` so often, or ends when it has caught up."""
         trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
+        folder = Folder(self.spark, self.output)
+        if folder.exists(FEED):
+            folder.claim(FEED, self._feed())
         # A query copies the session's settings as it starts.
         with overridden(self.spark, self.spark_settings):
-            return writer.trigger(**trigger).start()
+            query = writer.trigger(**trigger).start()
+        folder.claim(FEED, self._feed())
+        return query
+
+    def run(self, stream: DataFrame, every: timedelta | None = None) -> None:
+        """Start the query and wait for its end. Fail if a watermark drops any rows."""
+        query, ended = self.start(stream, every), False
+        while not ended:
+            ended = query.awaitTermination(_WATCH_SECONDS)
+            for progress in query.recentProgress:
+                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                    query.stop()
+                    raise OutOfOrderError(
+                        f"batch {progress.batchId} held messages for windows that had closed, "
+                        f"which {self.output} does not count; rebuild it with more lateness"
+                    )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has landed, then stop."""
-        self.start(stream).awaitTermination()
+        self.run(stream)
 
     def flush(self) -> None:
         """After a stop, store what the query still holds back. Most jobs hold nothing back."""
 
+    def _feed(self) -> str:
+        checkpoint = Folder(self.spark, self.checkpoint)
+        if not checkpoint.exists("metadata"):
+            return "a stream with a new checkpoint"
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        return f"stream {json.dumps({'id': query_id, **self.fixed_options})}"
+
+    def _refuse_overlapping_files(self, landing: str) -> None:
+        """Spark takes files by modification time, and those that tie in any order."""
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        files = (
+            reader.schema(SCHEMAS[self.input_name])
+            .parquet(landing)
+            .groupBy("_metadata.file_path", "_metadata.file_modification_time")
+            .agg(F.min(self.time_column).alias("first"), F.max(self.time_column).alias("last"))
+        )
+        worst_order = Window.orderBy("file_modification_time", F.desc("last"))
+        reached = F.max("last").over(worst_order.rowsBetween(Window.unboundedPreceding, -1))
+        behind = files.withColumn("behind", shifted("first", self.allowed_disorder) < reached)
+        if file := behind.where("behind").first():
+            raise OutOfOrderError(
+                f"{file.file_path} overlaps in time with a file that landed before it, so batches "
+                "cannot be cut between files; run without a size limit"
+            )
+
 
 def in_batches(stream: DataFrame, take: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
     """Hand each micro-batch to ``take`` under a name that stays the same when it is replayed."""

@@ -25,6 +25,7 @@ class CurrentValueStream(StreamJob):
         super().__init__(spark, output)
         self.table = Table(spark, f"{self.output}/values", ("bucket",))
         self.buckets = buckets
+        self.fixed_options = {"buckets": buckets}
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return in_batches(stream, self.take)

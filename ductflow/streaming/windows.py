@@ -1,7 +1,7 @@
 """Jobs on event-time windows: message rates per minute, and nodes that have gone silent.
 
 Spark keeps an open window in its state store, emits it once when the watermark passes its end and
-then forgets it. Messages must follow arrival order to within the job's ``lateness``.
+then forgets it. Messages must follow arrival order to within the job's ``lateness``, or it fails.
 """
 
 from abc import abstractmethod
@@ -39,7 +39,7 @@ class WindowJob(StreamJob):
             raise ValueError("lateness must be at least a millisecond, as arrival times can tie")
         super().__init__(spark, output)
         self.windows = CaseTable(spark, f"{self.output}/windows", schema, time)
-        self.lateness = lateness
+        self.lateness = self.allowed_disorder = lateness
 
     @abstractmethod
     def closed_windows(self, decoded: DataFrame) -> DataFrame:
@@ -62,11 +62,11 @@ class WindowJob(StreamJob):
 
     def flush(self) -> None:
         """Store the open windows. The next micro-batch takes them out again, so none repeats."""
-        last = dict(self.windows.table.batches()).get(STREAM_SOURCE)
-        if last is not None:
+        last = {batch.source: batch.number for batch in self.windows.table.batches()}
+        if STREAM_SOURCE in last:
             state = self.spark.read.format("statestore").load(self.checkpoint)
             pending = self.open_windows(state).withColumn("is_open", F.lit(True))
-            self.windows.advance(pending, Batch("flush", last))
+            self.windows.advance(pending, Batch("flush", last[STREAM_SOURCE]))
 
     def results(self) -> DataFrame:
         return self.windows.all_rows()
@@ -110,6 +110,9 @@ class SilenceStream(WindowJob):
 
     A spell of activity is a session window, so its end is reported without waiting for the node.
     Commands and unknown messages belong to no node's spell, but they do move the clock.
+
+    The first start fixes ``state_partitions`` for good. Each writes files in every batch, so the
+    default is one per core; choose more for a fleet or cluster that will grow.
     """
 
     def __init__(
@@ -118,6 +121,7 @@ class SilenceStream(WindowJob):
         output: str,
         max_silence: timedelta = timedelta(minutes=60),
         lateness: timedelta = LATENESS,
+        state_partitions: int | None = None,
     ):
         schema = (
             "ingest_id bigint, group_id string, node_id string, last_seen timestamp, "
@@ -125,11 +129,11 @@ class SilenceStream(WindowJob):
         )
         super().__init__(spark, output, schema, "alert_ts", lateness)
         self.max_silence = max_silence
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.spark_settings = {
             # Merging spells before the shuffle leaves a busy node with one row per task.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-            # Every state partition writes files in every batch, so one per core is enough.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(partitions),
         }
 
     def closed_windows(self, decoded: DataFrame) -> DataFrame:

@@ -6,9 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from ductflow.cli import main
+from ductflow.operators.catalog import TableNotFoundError
 from ductflow.streaming.archive import ArchiveStream
 from ductflow.streaming.windows import RateStream
-from tests.support import arrow_table, at, rows_of, topic, write_folder
+from tests.support import (
+    START_SECONDS,
+    arrow_table,
+    at,
+    metric,
+    payload,
+    rows_of,
+    topic,
+    write_folder,
+)
 
 
 def test_list_describes_the_queries(capsys):
@@ -44,3 +54,32 @@ def test_each_landed_file_is_archived_once(spark, tmp_path):
         main(["stream", "archive", f"{tmp_path}/in", f"{tmp_path}/out"], spark)
     archived = ArchiveStream(spark, tmp_path / "out").results()
     assert sorted(rows_of(archived)) == [(n, at(), "t", None, at().date()) for n in range(2)]
+
+
+def test_what_a_stream_ingested_can_be_asked_for_and_corrected(spark, tmp_path_factory, tmp_path):
+    def ask(kind, *arguments):
+        saved = str(tmp_path_factory.mktemp("answer") / "rows")
+        main(["ask", kind, f"{tmp_path}/store", *arguments, "--save", saved], spark)
+        return rows_of(spark.read.parquet(saved))
+
+    def sent(hours, device, value):
+        text = payload(metric("Inputs/Fan", value, "Int"), timestamp=START_SECONDS + 3600 * hours)
+        return hours, at(hours=hours), topic("DDATA", device=device), text
+
+    (tmp_path / "in").mkdir()
+    rows = [sent(1, "a", 10), sent(2, "b", 20), sent(3, "a", 30), sent(4, "a", 40.5)]
+    pq.write_table(arrow_table(rows, "messages"), tmp_path / "in/a.parquet")
+    main(["stream", "ingest", f"{tmp_path}/in", f"{tmp_path}/store"], spark)
+
+    files = set(tmp_path.rglob("*"))
+    bounds = ("--from-ms", "1", "--to-ms", str(1000 * (START_SECONDS + 7200)))
+    series = ask("sensor_timeseries", "--metric", "Inputs/Fan", "--device", "a", *bounds)
+    assert series == [(at(hours=1), 10)]
+    newest = ("--metric", "FAN", "--hours", "4", "--limit", "1", "--now", "2025-03-09T05:00")
+    assert ask("recent_metric_rows", *newest) == [(1, at(hours=3), "n", "a", 30)]
+    with pytest.raises(TableNotFoundError):
+        ask("metric_table", "--metric", "pump")
+    assert set(tmp_path.rglob("*")) == files
+
+    main(["correct", "fan", "DOUBLE", f"{tmp_path}/store"], spark)
+    assert ask("recent_metric_rows", *newest) == [(1, at(hours=4), "n", "a", 40.5)]

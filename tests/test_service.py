@@ -138,6 +138,7 @@ def test_each_event_is_one_line_in_time_order(spark, tmp_path):
     heads = [(event[0].isoformat(" ", "milliseconds"), *event[1:4]) for event in events]
     assert_same_rows(rows_of(lines, "log_time", "channel", "level", "rule"), heads)
     wording = r"birth_hardware - Node: x\ny, Group: g, Metric: Hardware\n\nrev, Value: a\nb"
+    wording += r", Topic: spBv1.0/g/NBIRTH/x\ny"
     assert (f"[2025-03-09 00:00:00.000] [access] [info] {wording}",) in rows_of(lines, "line")
     for channel in ("security", "sparkplug", "access", "system"):
         files = [f.read_text().splitlines() for f in tmp_path.glob(f"logs/*{channel}/*/part-*")]

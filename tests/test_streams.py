@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer wherever the input is cut and whenever they are stopped."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,11 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from ductflow.plans.listing import expected_sql
-from ductflow.plans.streams.queries import node_hourly_stream
+from ductflow.plans.streams.queries import node_hourly_stream, subscriber_stream
 from ductflow.sources.inputs import read_input
+from ductflow.sources.text_logs import read_text_logs
 from ductflow.streaming.alerts import AlertStream
-from ductflow.streaming.carried import CommandOutcomeStream, FirstDeliveryStream, MonitorStream
+from ductflow.streaming.carried import (
+    CommandOutcomeStream,
+    FirstDeliveryStream,
+    MonitorStream,
+    NodeCountStream,
+)
 from ductflow.streaming.ingest import IngestStream
+from ductflow.streaming.job import OutOfOrderError
+from ductflow.streaming.subscriber import SubscriberStream
 from ductflow.streaming.upserts import CurrentValueStream, NodeHourlyStream
 from ductflow.streaming.windows import RateStream, SilenceStream
 from tests import odd_tables
@@ -24,10 +33,12 @@ from tests.support import (
     rows_of,
     run_sql,
     topic,
+    write_folder,
 )
 
 JOBS = {
     "monitor_stream": MonitorStream,
+    "registered_nodes_stream": NodeCountStream,
     "message_rates_stream": RateStream,
     "silent_nodes_stream": SilenceStream,
     "drop_redeliveries_stream": FirstDeliveryStream,
@@ -148,13 +159,82 @@ def test_a_chain_of_redeliveries_spans_batches_and_is_then_forgotten(spark, tmp_
     assert job.cases.open_rows().count() == 1
 
 
-def test_a_batch_out_of_order_is_kept_and_reported(spark, tmp_path, caplog):
-    job = FirstDeliveryStream(spark, tmp_path)
-    feed(job, [(2, at(minutes=1), "later")])
+def test_a_late_message_is_set_aside_also_after_a_restart(spark, tmp_path, caplog):
+    feed(MonitorStream(spark, tmp_path), [(2, at(minutes=1), topic("NDEATH"))])
     assert "out of message order" not in caplog.text
-    feed(job, [(1, at(), "earlier")])
+    job = MonitorStream(spark, tmp_path)
+    feed(job, [(1, at(), topic("NBIRTH")), (3, at(minutes=1), topic("NBIRTH", "punctual"))])
     assert "out of message order" in caplog.text
-    assert job.results().count() == 2
+    assert rows_of(job.late.read(), "ingest_id") == [(1,)]
+    assert rows_of(job.results(), "rule", "node_id") == [("registered", "punctual")]
+
+
+def test_tables_refuse_a_checkpoint_that_starts_over(spark, tmp_path):
+    job = CurrentValueStream(spark, tmp_path)
+    feed(job, [(at(), "n", "d", "m", 1.0)])
+    with pytest.raises(ValueError, match="buckets"):
+        feed(CurrentValueStream(spark, tmp_path, buckets=3), [])
+    job.checkpoint = f"{tmp_path}/another_checkpoint"
+    with pytest.raises(ValueError, match="new checkpoint"):
+        feed(job, [(at(), "n", "d", "m", 2.0)])
+
+
+def test_interleaved_files_are_counted_whole_or_refused(spark, tmp_path):
+    job, landing = RateStream(spark, tmp_path), tmp_path / "landing"
+    landing.mkdir()
+    sent = [(n, at(seconds=3 * n), topic("NCMD")) for n in range(400)]
+    for number in range(4):
+        pq.write_table(arrow_table(sent[number::4], "messages"), landing / f"{number}.parquet")
+    with pytest.raises(OutOfOrderError, match="overlaps in time"):
+        job.source(str(landing), max_bytes_per_batch=1)
+    job.catch_up(job.source(str(landing)))
+    job.flush()
+    assert sum(commands for (commands,) in rows_of(job.results(), "commands")) == 400
+    with pytest.raises(OutOfOrderError, match="windows that had closed"):
+        feed(job, [(400, at(), topic("NCMD"))])
+
+
+def test_the_live_subscriber_equals_the_batch_jobs(spark, tmp_path, odd_dir, stop_at_commit):
+    def job():
+        filters, known = (read_input(spark, odd_dir, n) for n in ("subscriptions", "known_tables"))
+        return SubscriberStream(spark, tmp_path, filters, "fleet", known)
+
+    first, second, third = odd_batches("messages")
+    feed(job(), first)
+    with stop_at_commit("cases"):
+        feed(job(), second)
+    feed(job(), third)
+    job().flush()
+
+    deliveries = rows_of(run_sql(odd_dir, expected_sql("filter_subscriptions")))
+    received = {ingest_id for subscriber, ingest_id, _ in deliveries if subscriber == "fleet"}
+    tables = odd_tables.build()
+    tables["messages"] = [row for row in tables["messages"] if row[0] in received]
+    own_dir = write_folder(tmp_path / "own", **tables)
+
+    def own(name, *columns):
+        return rows_of(run_sql(own_dir, expected_sql(name)).select(["ingest_id", *columns]))
+
+    topics = {row[0]: row[2] for row in tables["messages"]}
+    causes = dict(own("parse_failures", "cause"))
+    receipts = {n: rest for n, *rest in own("ingest_receipts", "status", "tables_created")}
+    readings, expected = Counter(own("ingest_stream")), []
+    for event in rows_of(run_sql(own_dir, expected_sql("audit_events"))):
+        rule, n = event[3], event[7]
+        cause, count = causes[n] if rule == "parse_failure" else None, readings[n,]
+        about = (topics[n], cause, count, *receipts.get(n, (None, None))) if n in topics else None
+        expected.append((*event, *(about or [None] * 5)))
+    assert_same_rows(rows_of(job().results()), expected)
+
+    logs = (read_text_logs(spark, f"{tmp_path}/{name}") for name in ("logs", "provisional_logs"))
+    lines = [line for log in logs for line in rows_of(log, "rule", "line")]
+    assert Counter(rule for rule, _ in lines) == Counter(event[3] for event in expected)
+    assert all("Cause: bad_" in line for rule, line in lines if rule == "parse_failure")
+    assert all("Topic: " in line for rule, line in lines if rule == "unexpected_death")
+
+
+def test_a_subscriber_without_messages_has_no_events(spark, empty_dir):
+    assert subscriber_stream(spark, empty_dir).isEmpty()
 
 
 def test_a_command_waits_for_its_answer_only_as_long_as_one_can_come(spark, tmp_path):
@@ -186,7 +266,7 @@ def test_a_running_query_takes_files_as_they_land(spark, tmp_path):
 
 
 def test_a_stopped_replay_goes_on_where_it_was(spark, tmp_path, odd_dir, stop_at_commit):
-    with stop_at_commit():
+    with stop_at_commit("hours"):
         node_hourly_stream(spark, odd_dir, tmp_path)
     for _ in range(2):
         hours = node_hourly_stream(spark, odd_dir, tmp_path)

@@ -110,3 +110,12 @@ def test_open_cases_are_replaced_while_settled_ones_add_up(spark, tmp_path):
     assert rows_of(cases.open_rows(), "name") == [("c",)]
     cases.advance(frame(spark, [], schema), Batch("s", 2))
     assert sorted(rows_of(cases.all_rows(), "name")) == [("a",), ("b",)]
+
+
+def test_many_small_batches_leave_a_short_list_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ductflow.sources.table.MAX_SMALL_WRITES", 6)
+    table = Table(spark, tmp_path)
+    for number in range(40):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("stream", number))
+    assert sorted(rows_of(table.read())) == [(number,) for number in range(40)]
+    assert len(table.read().inputFiles()) <= 6
