@@ -24,7 +24,7 @@ BLOCK_KINDS = {
     **dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), "heading"),
     **dict.fromkeys(("li", "dt", "dd", "td", "th"), "item"),
 }
-# Words in class names, ids and roles that mark furniture, and those that mark the article.
+# Words in class names, ids and roles that mark furniture, an article, and the main region.
 FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
@@ -33,9 +33,12 @@ FURNITURE_NAMES = set(
     "widget".split()
 )
 ARTICLE_NAMES = set(
-    "article article-body article-content articlebody entry-content main main-content post-body "
-    "post-content story story-body".split()
+    "article article-body article-content articlebody entry-content post-body post-content story "
+    "story-body".split()
 )
+MAIN_NAMES = {"main", "main-content"}
+# How narrowly the markup points at the content: not at all, by a main region, or by an article.
+PAGE, MAIN, ARTICLE = range(3)
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -58,18 +61,18 @@ class Context(NamedTuple):
     """What the open elements say about the text inside them."""
 
     kind: str = "other"
-    in_article: bool = False
+    focus: int = PAGE
     furniture: bool = False
     linked: bool = False
     invisible: bool = False
 
 
 class Tag(NamedTuple):
-    """A tag, with the context inside its element and whether that element is the article."""
+    """A tag, with the context inside its element and the focus around that element."""
 
     name: str
     context: Context
-    borders_article: bool = False
+    focus: int
 
 
 @dataclass
@@ -105,7 +108,7 @@ class _Reader:
 
     def __init__(self):
         self.blocks = []
-        self._open, self._depth = [Tag("", Context())], Counter()
+        self._open, self._depth = [Tag("", Context(), PAGE)], Counter()
         self._tags, self._runs, self._inline_tags, self._after_break = [], [], 0, False
 
     def text(self, raw: str) -> None:
@@ -126,15 +129,15 @@ class _Reader:
         if name == self._open[-1].name and BLOCK_KINDS.get(name) == "item":
             self.close(name)
         outer = self._open[-1].context
-        inner = _context_inside(name, attributes, outer)
-        tag = Tag(name, inner, inner.in_article and not outer.in_article)
+        tag = Tag(name, _context_inside(name, attributes, outer), outer.focus)
         self._passed(tag)
         if name not in VOID and not attributes.endswith("/"):
             self._open.append(tag)
             self._depth[name] += 1
 
     def close(self, name: str) -> None:
-        tag, remaining = Tag(name, self._open[-1].context), self._depth[name] - 1
+        context = self._open[-1].context
+        tag, remaining = Tag(name, context, context.focus), self._depth[name] - 1
         while self._depth[name] > remaining >= 0:
             tag = self._open.pop()
             self._depth[tag.name] -= 1
@@ -176,8 +179,8 @@ def _context_inside(name: str, attributes: str, outer: Context) -> Context:
     if name in ("html", "body"):
         return outer
     if name == "main":
-        return Context(in_article=True, invisible=outer.invisible)
-    is_article, is_header = name == "article", name == "header"
+        return Context(focus=max(outer.focus, MAIN), invisible=outer.invisible)
+    is_article, is_main, is_header = name == "article", False, name == "header"
     furniture = outer.furniture or name in FURNITURE
     invisible = outer.invisible or name in INVISIBLE
     attributes = attributes.lower()
@@ -187,11 +190,13 @@ def _context_inside(name: str, attributes: str, outer: Context) -> Context:
         own = " ".join(one for one in names if not one.startswith(_DESCRIBES_SOMETHING_ELSE))
         words = set(re.findall("[a-z]+", own))
         is_article |= not ARTICLE_NAMES.isdisjoint(names)
+        is_main = not MAIN_NAMES.isdisjoint(names)
         is_header |= "header" in words
         furniture |= not FURNITURE_NAMES.isdisjoint(words)
         invisible |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     # The header of an article holds its headline; any other header belongs to the site.
-    furniture |= is_header and not outer.in_article
+    furniture |= is_header and outer.focus == PAGE
     linked = "href" in attributes if name == "a" else outer.linked and name in INLINE
-    in_article = outer.in_article or is_article and not furniture
-    return Context(BLOCK_KINDS.get(name, outer.kind), in_article, furniture, linked, invisible)
+    own_focus = ARTICLE if is_article else MAIN if is_main else PAGE
+    focus = outer.focus if furniture else max(outer.focus, own_focus)
+    return Context(BLOCK_KINDS.get(name, outer.kind), focus, furniture, linked, invisible)

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.llm.batches import as_text, computed, small_batches, with_fields
-from ductflow.llm.html_blocks import BLOCK_KINDS, Block, read_blocks
+from ductflow.llm.html_blocks import ARTICLE, BLOCK_KINDS, MAIN, PAGE, Block, read_blocks
 
 _LONG_BLOCK_WORDS = 20
+# An article with less than this share of a page's running text is a teaser, not its content.
+_LEAST_ARTICLE_SHARE = 0.2
 _PRIOR_TOKENS = 5
 # Pages without markup differ from the labelled ones, so the prior never loses all its say there.
 _PRIOR_SHARE_UNMARKED = 0.25
@@ -69,15 +71,16 @@ class ContentModel:
     def main_text(self, html: str) -> str:
         """The blocks of the page's best region, less the furniture that interrupts it."""
         blocks = read_blocks(html)
-        marked, weight = any(map(_is_labelled_content, blocks)), self._remembered_weight
+        focus, weight = _content_focus(blocks), self._remembered_weight
         scores = (
             sum(count * weight(feature) for feature, count in tokens)
             for block in blocks
-            for tokens in (_tokens_before(block, marked), _tokens_within(block, marked))
+            for tokens in (_tokens_before(block, focus), _tokens_within(block, focus))
         )
         first, end = (position // 2 for position in best_region(scores))
         # A headline has too few words to pay for the tags between it and its text.
-        if first and not marked and blocks[first - 1].context.kind == "heading":
+        above = blocks[first - 1].context if first else None
+        if above and above.kind == "heading" and above.focus >= min(focus, MAIN):
             first -= 1
         return "\n\n".join(block.text for block in blocks[first:end] if not block.context.furniture)
 
@@ -147,32 +150,41 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _is_labelled_content(block: Block) -> bool:
-    return block.context.in_article and not block.context.furniture
+def _content_focus(blocks: Sequence[Block]) -> int:
+    """The narrowest kind of element that the page's markup credibly puts its content in."""
+    running = [block for block in blocks if not block.context.furniture and not block.mostly_links]
+    paragraphs = sum(block.words for block in running if block.context.kind == "paragraph")
+    for focus in (ARTICLE, MAIN):
+        inside = [block for block in running if block.context.focus >= focus]
+        has_headline = any(tag.name == "h1" for block in inside for tag in block.tags_before)
+        if has_headline or sum(block.words for block in inside) > _LEAST_ARTICLE_SHARE * paragraphs:
+            return focus
+    return PAGE
 
 
 def _labelled_tokens(blocks: Sequence[Block]) -> Iterator[tuple[Feature, int]]:
-    for block in blocks if any(map(_is_labelled_content, blocks)) else ():
-        yield from _tokens_before(block, marked=True)
-        yield from _tokens_within(block, marked=True)
+    focus = _content_focus(blocks)
+    for block in blocks if focus != PAGE else ():
+        yield from _tokens_before(block, focus)
+        yield from _tokens_within(block, focus)
 
 
-def _tokens_before(block: Block, marked: bool) -> Iterator[tuple[Feature, int]]:
-    for name, context, borders_article in block.tags_before:
-        place = _place(context.in_article and not borders_article, marked)
-        yield Feature(False, place, context.furniture, BLOCK_KINDS.get(name, "other")), 1
+def _tokens_before(block: Block, focus: int) -> Iterator[tuple[Feature, int]]:
+    for name, context, around in block.tags_before:
+        kind = BLOCK_KINDS.get(name, "other")
+        yield Feature(False, _place(around, focus), context.furniture, kind), 1
 
 
-def _tokens_within(block: Block, marked: bool) -> Iterator[tuple[Feature, int]]:
+def _tokens_within(block: Block, focus: int) -> Iterator[tuple[Feature, int]]:
     context, links = block.context, "links" if block.mostly_links else ""
-    place = _place(context.in_article, marked)
+    place = _place(context.focus, focus)
     length = "long" if block.words > _LONG_BLOCK_WORDS else "short"
     yield Feature(True, place, context.furniture, context.kind, links or length), block.words
     if block.inline_tags:
         yield Feature(False, place, context.furniture, "inline", links), block.inline_tags
 
 
-def _place(in_article: bool, marked: bool) -> str:
-    if not marked:
+def _place(own_focus: int, content_focus: int) -> str:
+    if content_focus == PAGE:
         return "unmarked"
-    return "inside" if in_article else "outside"
+    return "inside" if own_focus >= content_focus else "outside"

@@ -21,6 +21,10 @@ LAYOUTS = {
         <div class="ad-slot">Buy now</div><p>{SECOND}</p><form><label>Mail</label></form>
         <section id="comments"><article><p>{OTHER}</p></article></section></article></main>
         <div><p>{OTHER}</p></div><footer>Imprint</footer>""",
+    "article within main": f"""<main><h2>Title</h2><article><p>{FIRST}<p>{SECOND}</article>
+        <div><h3>3 answers</h3><p>{OTHER}</div></main>""",
+    "teaser": f"""<main><h1>Title</h1><p>{FIRST}<p>{SECOND}</main>
+        <aside><article><p>{OTHER}</article></aside>""",
     "class names": f"""<body class="has-sidebar"><div class="cookie-banner"><p>{OTHER}</p></div>
         <div class="layout with-sidebar"><div><h2>Title</h2><p>{FIRST}</p>
         <p class=promo>Subscribe<p>{SECOND}</div><div ID='sidebar'><p>{OTHER}</p></div></div>""",
