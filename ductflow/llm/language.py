@@ -23,6 +23,8 @@ DIMENSIONS = 2048
 MAX_LANGUAGES = 1000
 # Unrelated profiles have a cosine within about 1 / sqrt(DIMENSIONS) = 0.022 of zero.
 MIN_SIMILARITY = 0.08
+# A few rare words of a known language can fall short of that, so it proves nothing for them.
+SHORT_TEXT_CHARS = 32
 
 _TRIGRAMS_AT_ONCE = 512
 # Weights are whole numbers, so sums are exact and do not depend on how rows are batched.
@@ -106,13 +108,15 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows whose text resembles one of ``languages``, by default any that was learned.
 
-    Texts without a letter go. A model that has learned nothing cannot judge and keeps every row.
+    Texts without a letter go. For very short ones, being nearest to such a language is enough. A
+    model that has learned nothing cannot judge and keeps every row.
     """
     if not model.languages:
         return docs
     found = _prediction(model, text_col)
     wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
-    return docs.where(wanted & (found["score"] >= min_similarity))
+    is_short = F.length(text_col) < SHORT_TEXT_CHARS
+    return docs.where(wanted & ((found["score"] >= min_similarity) | is_short))
 
 
 def text_profiles(texts: Sequence[str], dimensions: int) -> np.ndarray:

@@ -66,13 +66,13 @@ def test_small_shards_count_each_link_once_and_find_nearly_all(spark):
 def test_a_search_that_fails_its_audit_is_widened(spark):
     vectors = planted(400, 400, 0)
     table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
-    narrow = {"shard_rows": 100, "overlap": 1, "min_recall": 0.9}
+    narrow = {"shard_rows": 100, "overlap": 1, "min_recall": 0.995}
     with pytest.raises(RuntimeError, match="recall of only"):
         near_duplicate_vectors(table, 0.93, GraphSettings(**narrow, attempts=1))
     found = near_duplicate_vectors(table, 0.93, GraphSettings(**narrow))
     true_links, _ = brute_force(vectors, np.zeros(len(vectors)))
     recall = sum(row.n_links for row in found.rows.collect()) / true_links.sum()
-    assert found.recall == pytest.approx(recall) and recall >= 0.9
+    assert found.recall == pytest.approx(recall) and recall >= 0.995
 
 
 def test_awkward_rows(spark):

@@ -77,8 +77,9 @@ def test_without_examples_nothing_is_determined_or_dropped(awkward):
 
 
 def test_the_filter_drops_other_scripts_in_one_pass(spark, model):
-    docs = documents(spark, [(1, prose(1, 5)), (2, "Это совсем другой язык"), (3, "42"), (4, None)])
+    texts = [prose(1, 9), "Avec.", "Это совсем другой язык и другие буквы", "42", None]
+    docs = documents(spark, enumerate(texts))
     kept = language.keep_known_languages(docs, model)
     assert plan_of(kept).count("ArrowEvalPython") == 1
-    assert [row.doc_id for row in kept.collect()] == [1]
-    assert language.keep_known_languages(docs, model, languages=["fr"]).count() == 0
+    assert [row.doc_id for row in kept.collect()] == [0, 1]
+    assert language.keep_known_languages(docs.limit(1), model, languages=["fr"]).count() == 0

@@ -45,7 +45,7 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus_dir, co
     assert codec.decode(ids) == b"".join(texts)
 
 
-@pytest.mark.parametrize("rows, expected", [(100, {5, 6, 7}), (0, set())])
+@pytest.mark.parametrize("rows, expected", [(100, {5, 6, 7, 9}), (0, set())])
 def test_awkward_and_empty_tables(spark, awkward, tmp_path, rows, expected):
     awkward.limit(rows).write.parquet(str(tmp_path / "documents.parquet"))
     labels = spark.createDataFrame([(6, 1), (7, None)], "doc_id long, quality int")
