@@ -5,7 +5,7 @@ from datetime import timedelta
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ductflow.operators.audit import history_events
+from ductflow.operators.audit import Watch
 from ductflow.operators.topics import decode_topics
 from tests.support import assert_same_rows, at, messages, rows_of, topic
 
@@ -52,6 +52,6 @@ def test_any_history_gives_the_same_events(spark, steps):
         arrival += timedelta(seconds=pause)
         history.append((arrival, kind, node))
     sent = messages(spark, *((arrival, topic(kind, node)) for arrival, kind, node in history))
-    events = history_events(decode_topics(sent))
+    events = Watch(decode_topics(sent)).events()
     reported = rows_of(events.selectExpr("ts", "rule", "node_id", "bigint(value_num)"))
     assert_same_rows(reported, one_at_a_time(history))

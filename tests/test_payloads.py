@@ -163,5 +163,5 @@ def test_searching_the_raw_text_misses_no_escaped_or_oddly_cased_name(spark):
     kelvin = payload(metric("Inputs/TAN\N{KELVIN SIGN} level", 1)).replace("\\u212a", "\u212a")
     sent = messages(spark, (at(), topic("DDATA"), escaped), (at(), topic("DDATA"), kelvin))
     assert rows_of(rules.threshold_alerts(sent), "ingest_id") == [(1,)]
-    assert rows_of(ingest.table_entries(sent, "temperature"), "ingest_id") == [(1,)]
-    assert rows_of(ingest.table_entries(sent, "tank_level"), "ingest_id") == [(2,)]
+    entries = ingest.ingest_entries(payloads.parse_messages(sent))
+    assert dict(rows_of(entries, "table_name", "ingest_id")) == {"temperature": 1, "tank_level": 2}
