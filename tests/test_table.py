@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ductflow.sources.cases import CaseTable
 from ductflow.sources.cases import CaseTable
 from ductflow.sources.folder import Folder
 from ductflow.sources.table import Batch, Table
@@ -119,3 +120,13 @@ def test_many_small_batches_leave_a_short_list_of_folders(spark, tmp_path, monke
         table.append(spark.range(number, number + 1, numPartitions=1), Batch("stream", number))
     assert sorted(rows_of(table.read())) == [(number,) for number in range(40)]
     assert len(table.read().inputFiles()) <= 6
+
+
+def test_merging_small_writes_brings_back_no_replaced_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ductflow.sources.table.MAX_SMALL_WRITES", 4)
+    cases = CaseTable(spark, tmp_path, "n int, ts timestamp", "ts")
+    for number in range(1, 9):
+        rows = [(number, at(days=number % 2), False), (-number, at(), True)]
+        marked = frame(spark, rows, "n int, ts timestamp, is_open boolean")
+        cases.advance(marked, Batch("stream", number))
+    assert sorted(rows_of(cases.all_rows(), "n")) == [(n,) for n in (-8, *range(1, 9))]
