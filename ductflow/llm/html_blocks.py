@@ -5,7 +5,7 @@ in the page's article, and whether it is furniture such as a menu, an advert or
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -91,13 +91,14 @@ def read_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed."""
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            reader.text(html[position : markup.start()])
-        position = markup.end()
-        if markup["closing"]:
-            reader.close(markup["name"].lower())
-        elif markup["name"]:
-            reader.open(markup["name"].lower(), markup["attributes"])
+        (start, end), (_, closing, name, attributes) = markup.span(), markup.groups()
+        if start > position:
+            reader.text(html[position:start])
+        position = end
+        if closing:
+            reader.close(name.lower())
+        elif name:
+            reader.open(name.lower(), attributes)
     reader.text(html[position:])
     reader.end_block()
     return reader.blocks
@@ -107,8 +108,8 @@ class _Reader:
     """Follows the open elements. An end tag also closes whatever was left open inside."""
 
     def __init__(self):
-        self.blocks = []
-        self._open, self._depth = [Tag("", Context(), PAGE)], Counter()
+        self.blocks, self._known_tags = [], {}
+        self._open, self._depth = [Tag("", Context(), PAGE)], defaultdict(int)
         self._tags, self._runs, self._inline_tags, self._after_break = [], [], 0, False
 
     def text(self, raw: str) -> None:
@@ -128,22 +129,24 @@ class _Reader:
                 self.close("p")
         if name == self._open[-1].name and BLOCK_KINDS.get(name) == "item":
             self.close(name)
-        outer = self._open[-1].context
-        tag = Tag(name, _context_inside(name, attributes, outer), outer.focus)
+        tag = self._tag(name, attributes, self._open[-1].context)
         self._passed(tag)
         if name not in VOID and not attributes.endswith("/"):
             self._open.append(tag)
             self._depth[name] += 1
 
     def close(self, name: str) -> None:
-        context = self._open[-1].context
-        tag, remaining = Tag(name, context, context.focus), self._depth[name] - 1
+        remaining = self._depth[name] - 1
+        tag = self._tag(name, "", self._open[-1].context) if remaining < 0 else None
         while self._depth[name] > remaining >= 0:
             tag = self._open.pop()
             self._depth[tag.name] -= 1
         self._passed(tag)
 
     def end_block(self) -> None:
+        if not self._runs:
+            self._inline_tags = 0
+            return
         runs, inline_tags = self._runs, self._inline_tags
         self._runs, self._inline_tags, self._after_break = [], 0, False
         contexts = [context for text, context in runs if text and not text.isspace()]
@@ -157,6 +160,13 @@ class _Reader:
         self.blocks.append(Block(self._tags, context, text, len(words), mostly_links, inline_tags))
         self._tags = []
 
+    def _tag(self, name: str, attributes: str, outer: Context) -> Tag:
+        """A page repeats few distinct tags, so each is worked out once."""
+        key = name, attributes, outer
+        if (tag := self._known_tags.get(key)) is None:
+            tag = self._known_tags[key] = Tag(name, _context_inside(*key), outer.focus)
+        return tag
+
     def _line_break(self) -> None:
         """One break is white space; two in a row end the block."""
         if self._after_break:
