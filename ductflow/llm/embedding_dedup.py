@@ -4,7 +4,8 @@
 2. Each label's vectors are divided into overlapping clusters, and each gets a proximity graph.
 3. The adjacency lists that a vector has in its shards are united.
 4. Every vector searches its shards by range. Finds are verified in double precision and counted
-   where they are found, so that no table of pairs is ever made.
+   where they are found, so that no table of pairs is ever made. The links within a crowd of near
+   copies that outgrows a shard follow from its size.
 5. Some vectors are compared with all others. If the search missed too many of their links, it is
    repeated with more overlap and a wider beam.
 """
@@ -20,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ductflow.llm.links import Groups, in_tiles, with_parts
+from ductflow.llm.links import Groups, in_tiles
 from ductflow.llm.proximity_graph import NONE, build_graph, range_search
 from ductflow.llm.sampling import bounded_sample
+from ductflow.llm.vector_crowds import lay_out
 from ductflow.llm.vector_shards import overlapping_shards
 from ductflow.llm.vectors import is_finite, list_entries, unit_rows
 from ductflow.operators.components import connected_components
@@ -144,7 +146,8 @@ def _search(distinct: DataFrame, threshold: float, settings: GraphSettings) -> D
         return _count_tile_links(tile.sort_by("id"), shard, low, high, threshold, settings.beam)
 
     shards = overlapping_shards(distinct, threshold, settings.shard_rows, settings.overlap)
-    members = with_parts(shards, settings.shard_rows)
+    copies = distinct.groupBy("id").agg(F.max("copies").alias("copies"))
+    members, known_links = lay_out(shards, copies, threshold, settings.shard_rows)
     united = (
         members.repartition(tasks, "shard", "part")
         .groupBy("shard", "part")
@@ -154,21 +157,22 @@ def _search(distinct: DataFrame, threshold: float, settings: GraphSettings) -> D
             F.collect_set("shard").alias("shards"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("edges"),
         )
-        .join(shuffled(distinct.groupBy("id").agg(F.max("copies").alias("copies"))), "id")
+        .join(shuffled(copies), "id")
     )
-    return (
+    found = (
         in_tiles(members.join(shuffled(united), "id"))
         .repartition(tasks, "shard", "low", "high")
         .groupBy("shard", "low", "high")
         .applyInArrow(search_tile, "id long, partners long, partner_rows long, first long")
     )
+    return found if known_links is None else found.unionByName(known_links)
 
 
 def _count_tile_links(
     tile: pa.Table, shard: str, low: int, high: int, threshold: float, beam: int
 ) -> pa.Table:
     """Let the rows of part ``high`` search the graph of part ``low``."""
-    ids, copies, part = (tile[name].to_numpy() for name in ("id", "copies", "part"))
+    ids, copies, part, crowd = (tile[name].to_numpy() for name in ("id", "copies", "part", "crowd"))
     points = unit_rows(tile["vector"])
     indexed, asking = np.flatnonzero(part == low), np.flatnonzero(part == high)
     links = np.zeros((len(asking), len(indexed)), bool)
@@ -179,6 +183,7 @@ def _count_tile_links(
             links[pairs] = True
     if low == high:
         links = np.tril(links | links.T, -1)
+    links &= crowd[asking, None] != crowd[indexed]
 
     earlier = _earlier_shards(tile["shards"], shard)
     groups, (partners, partner_rows) = Groups(len(ids)), np.zeros((2, len(ids)), np.int64)

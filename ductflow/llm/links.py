@@ -20,8 +20,8 @@ def with_parts(rows: DataFrame, max_rows: int) -> DataFrame:
 
 
 def in_tiles(rows: DataFrame) -> DataFrame:
-    """Copy rows so that any two parts of a shard meet in exactly one tile ``(low, high)``."""
-    others = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    """Copy each row to one tile ``(low, high)`` with each of the first ``parts`` of its shard."""
+    others = rows.where("parts > 0").withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
     corners = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
     return others.withColumns(corners).drop("other", "parts")
 

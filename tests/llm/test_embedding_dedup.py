@@ -7,8 +7,10 @@ import pytest
 
 from ductflow.llm import proximity_graph
 from ductflow.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
+from ductflow.llm.links import in_tiles
 from ductflow.llm.queries import embedding_groups
 from ductflow.llm.tables import read_table
+from ductflow.llm.vector_crowds import lay_out
 from tests.llm.support import embeddings, smallest_reachable
 
 
@@ -63,6 +65,30 @@ def test_small_shards_count_each_link_once_and_find_nearly_all(spark):
     assert np.array_equal(kept, ids == roots)
 
 
+def test_a_crowd_meets_the_rest_of_its_shard_but_not_itself(spark):
+    vectors = planted(40, 0, 2000)
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    shard = table.selectExpr("'only' AS shard", "vec_id AS id", "embedding AS vector")
+    members, known = lay_out(shard, shard.selectExpr("id", "3L AS copies"), 0.93, 50)
+    assert sorted(known.collect()) == [(n, 2000, 6000, 39) for n in range(39, 2040)]
+    tiles = in_tiles(members).groupBy("low", "high").count().collect()
+    assert {tile.low for tile in tiles} == {0} and max(tile["count"] for tile in tiles) < 150
+    assert sum(tile["count"] for tile in tiles) < 2 * len(vectors)
+
+
+def test_crowds_with_and_without_a_fringe_match_brute_force(spark):
+    random = np.random.default_rng(1)
+    noise = np.concatenate([random.uniform(0, 0.04, 700), np.full(400, 0.005)])[:, None]
+    vectors = unit(random.normal(size=(1, 64))) + noise * random.normal(size=(1100, 64))
+    vectors = np.vstack([vectors, vectors[:50]]).astype(np.float32).astype(float)
+    labels = np.repeat([0, 1, 0], [700, 400, 50])
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
+    found = near_duplicate_vectors(embeddings(spark, rows), 0.93, GraphSettings(shard_rows=150))
+    _, links, roots, _ = np.array(sorted(found.rows.collect())).T
+    true_links, true_roots = brute_force(vectors, labels)
+    assert np.array_equal(links, true_links) and np.array_equal(roots, true_roots)
+
+
 def test_a_search_that_fails_its_audit_is_widened(spark):
     vectors = planted(400, 400, 0)
     table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
