@@ -6,6 +6,7 @@ in the page's article, and whether it is furniture such as a menu, an advert or
 
 import re
 from collections import defaultdict
+from collections.abc import Container
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -19,6 +20,7 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = set("audio button canvas datalist object select svg template video".split())
 FURNITURE = set("aside dialog footer form menu nav".split())
+CONTAINERS = set("article center div form section table tbody td tr".split())
 BLOCK_KINDS = {
     **dict.fromkeys(("p", "pre", "blockquote"), "paragraph"),
     **dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), "heading"),
@@ -37,6 +39,15 @@ ARTICLE_NAMES = set(
     "story-body".split()
 )
 MAIN_NAMES = {"main", "main-content"}
+# Furniture names that also occur in the titles of an article's sections, and words of page layout.
+EVERYDAY_NAMES = set(
+    "complementary consent cookie cookies copyright foot menu navigation notice related share "
+    "sharing social".split()
+)
+LAYOUT_NAMES = set(
+    "area articles bar block bottom box buttons container content icons links list posts section "
+    "stories tools top wrap wrapper".split()
+)
 # How narrowly the markup points at the content: not at all, by a main region, or by an article.
 PAGE, MAIN, ARTICLE = range(3)
 
@@ -44,7 +55,8 @@ _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
       | [!?][^>]*+>?
-      | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*+>|\Z)
+      | (?P<raw>script|style|title|textarea|noscript|iframe(?![^>]*+(?<=/)>))(?=[\s>])
+        .*?(?:</(?P=raw)\s*+>|\Z)
       | (?P<closing>/?)(?P<name>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     )""",
@@ -55,6 +67,8 @@ _TELLING_ATTRIBUTE = re.compile(r"class|id|role|itemprop|style")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _DESCRIBES_SOMETHING_ELSE = ("has-", "with-", "no-", "tag-", "category-")
+# A site's name and motto have fewer words than this.
+_LEAST_WRAPPED_WORDS = 30
 
 
 class Context(NamedTuple):
@@ -86,32 +100,75 @@ class Block:
     mostly_links: bool
     inline_tags: int
 
+    @property
+    def is_running_text(self) -> bool:
+        return not self.context.furniture and not self.mostly_links
+
+    @property
+    def is_headline(self) -> bool:
+        return self.context.kind == "heading" and any(tag.name == "h1" for tag in self.tags_before)
+
+
+@dataclass
+class _Region:
+    """An element marked as furniture, and what it holds outside the furniture nested in it."""
+
+    number: int
+    depth: int
+    outer: "_Region | None"
+    may_wrap: bool
+    words: int = 0
+    has_headline: bool = False
+    has_article: bool = False
+
+    def looks_like_content(self) -> bool:
+        enough = self.has_article or self.words >= _LEAST_WRAPPED_WORDS
+        return self.may_wrap and self.has_headline and enough
+
 
 def read_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space collapsed."""
-    reader, position = _Reader(), 0
-    for markup in _MARKUP.finditer(html):
-        (start, end), (_, closing, name, attributes) = markup.span(), markup.groups()
-        if start > position:
-            reader.text(html[position:start])
-        position = end
-        if closing:
-            reader.close(name.lower())
-        elif name:
-            reader.open(name.lower(), attributes)
-    reader.text(html[position:])
-    reader.end_block()
-    return reader.blocks
+    """The page's blocks in order, with references decoded and white space collapsed.
+
+    Some pages sit wholly in a form, or in an element with a class such as ``sidebar-left``. If no
+    article or headline is left otherwise, such an element is no furniture when it holds a headline
+    and more running text than the rest of the page.
+    """
+    blocks = _Reader().read(html)
+    running = [block for block in blocks if block.is_running_text]
+    has_content = any(block.context.focus == ARTICLE or block.is_headline for block in running)
+    if has_content or not any(block.is_headline for block in blocks):
+        return blocks
+    wrappers = _RegionReader().wrappers(html, sum(block.words for block in running))
+    return _Reader(wrappers).read(html) if wrappers else blocks
 
 
 class _Reader:
-    """Follows the open elements. An end tag also closes whatever was left open inside."""
+    """Follows the open elements. An end tag also closes whatever was left open inside.
 
-    def __init__(self):
+    Start tags are numbered, and those in ``wrappers`` are read without their furniture marks.
+    """
+
+    def __init__(self, wrappers: Container[int] = ()):
         self.blocks, self._known_tags = [], {}
+        self._wrappers, self._number = wrappers, 0
         self._open, self._depth = [Tag("", Context(), PAGE)], defaultdict(int)
         self._tags, self._runs, self._inline_tags, self._after_break = [], [], 0, False
 
+    def read(self, html: str) -> list[Block]:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            (start, end), (_, closing, name, attributes) = markup.span(), markup.groups()
+            if start > position:
+                self.text(html[position:start])
+            position = end
+            if closing:
+                self.close(name.lower())
+            elif name:
+                self.open(name.lower(), attributes)
+        self.text(html[position:])
+        self.end_block()
+        return self.blocks
+
     def text(self, raw: str) -> None:
         context = self._open[-1].context
         if not context.invisible:
@@ -129,7 +186,12 @@ class _Reader:
                 self.close("p")
         if name == self._open[-1].name and BLOCK_KINDS.get(name) == "item":
             self.close(name)
-        tag = self._tag(name, attributes, self._open[-1].context)
+        outer = self._open[-1].context
+        self._number += 1
+        if self._number in self._wrappers:
+            tag = self._tag(name if name == "article" else "div", "", outer)._replace(name=name)
+        else:
+            tag = self._tag(name, attributes, outer)
         self._passed(tag)
         if name not in VOID and not attributes.endswith("/"):
             self._open.append(tag)
@@ -185,6 +247,51 @@ class _Reader:
             self._tags.append(tag)
 
 
+class _RegionReader(_Reader):
+    """Also weighs each piece of furniture, to find one that is really around the content."""
+
+    def __init__(self):
+        super().__init__()
+        self._regions, self._region = [], None
+
+    def wrappers(self, html: str, running_words: int) -> set[int]:
+        """The numbers of the start tags that hide more than ``running_words`` of content."""
+        self.read(html)
+        plausible = [r for r in self._regions if r.looks_like_content() and r.words > running_words]
+        region, numbers = max(plausible, key=lambda region: region.words, default=None), set()
+        while region:
+            numbers.add(region.number)
+            region = region.outer
+        return numbers
+
+    def open(self, name: str, attributes: str) -> None:
+        super().open(name, attributes)
+        if name in INLINE or name in VOID or attributes.endswith("/"):
+            return
+        outer = self._region
+        if self._tag(name, attributes, Context(focus=self._focus())).context.furniture:
+            may_wrap = name in CONTAINERS and (outer is None or outer.may_wrap)
+            self._region = _Region(self._number, len(self._open), outer, may_wrap)
+            self._regions.append(self._region)
+        elif name == "h1" and outer:
+            outer.has_headline = True
+            outer.has_article |= self._focus() == ARTICLE
+
+    def close(self, name: str) -> None:
+        super().close(name)
+        while self._region and self._region.depth > len(self._open):
+            self._region = self._region.outer
+
+    def end_block(self) -> None:
+        known = len(self.blocks)
+        super().end_block()
+        if self._region and len(self.blocks) > known and not self.blocks[-1].mostly_links:
+            self._region.words += self.blocks[-1].words
+
+    def _focus(self) -> int:
+        return ARTICLE if self._depth["article"] else PAGE
+
+
 def _context_inside(name: str, attributes: str, outer: Context) -> Context:
     if name in ("html", "body"):
         return outer
@@ -196,6 +303,8 @@ def _context_inside(name: str, attributes: str, outer: Context) -> Context:
     attributes = attributes.lower()
     if _TELLING_ATTRIBUTE.search(attributes):
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        if outer.focus == ARTICLE and _is_title_anchor(values.get("id", "")):
+            del values["id"]
         names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
         own = " ".join(one for one in names if not one.startswith(_DESCRIBES_SOMETHING_ELSE))
         words = set(re.findall("[a-z]+", own))
@@ -210,3 +319,10 @@ def _context_inside(name: str, attributes: str, outer: Context) -> Context:
     own_focus = ARTICLE if is_article else MAIN if is_main else PAGE
     focus = outer.focus if furniture else max(outer.focus, own_focus)
     return Context(BLOCK_KINDS.get(name, outer.kind), focus, furniture, linked, invisible)
+
+
+def _is_title_anchor(element_id: str) -> bool:
+    """Whether an id such as ``related-work`` only happens to hold the name of some furniture."""
+    words = set(re.findall("[a-z]+", element_id))
+    marks = words & FURNITURE_NAMES
+    return bool(marks and marks <= EVERYDAY_NAMES and words - marks - LAYOUT_NAMES)

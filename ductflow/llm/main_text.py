@@ -152,7 +152,7 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 
 def _content_focus(blocks: Sequence[Block]) -> int:
     """The narrowest kind of element that the page's markup credibly puts its content in."""
-    running = [block for block in blocks if not block.context.furniture and not block.mostly_links]
+    running = [block for block in blocks if block.is_running_text]
     paragraphs = sum(block.words for block in running if block.context.kind == "paragraph")
     for focus in (ARTICLE, MAIN):
         inside = [block for block in running if block.context.focus >= focus]

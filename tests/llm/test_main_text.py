@@ -33,6 +33,19 @@ LAYOUTS = {
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><H1>Title</H1><P>{FIRST}
         <SCRIPT>if (a<b) write("<p>{OTHER}</p>")</SCRIPT><!-- <p>{OTHER} --><P>{SECOND}
         <p hidden>{OTHER}</p><tr><td>All rights reserved</table>""",
+    "page in a form": f"""<form id="page"><div class="nav"><ul>{LINKS}</ul></div><div><h1>Title</h1>
+        <p>{FIRST}<p>{SECOND}</div><div class="comments"><p>{OTHER} {OTHER}</div></form>""",
+    "misleading classes": f"""<div class="layout sidebar-right"><article class="comments-open">
+        <header><h1>Title</h1></header><p>{FIRST}<p>{SECOND}<div id="comments"><p>{OTHER}</div>
+        </article><div class="sidebar"><p>{OTHER}</div></div><footer><p>{OTHER}</footer>""",
+    "unclosed menu": f"""<div class="menu"><ul>{LINKS}</ul><article><h1>Title</h1><p>{FIRST}
+        <iframe src="clip" /><p>{SECOND}</article>""",
+    "section anchors": f"""<article><h1 id="social-life">Title</h1><section id="related-work">
+        <p>{FIRST}</section><p>{SECOND}<div id="related-posts"><p>{OTHER}</div></article>""",
+    "headline in a sidebar": f"""<aside><div class="widget"><h1>More</h1><p>{OTHER} {OTHER}</div>
+        </aside><article><h2>Title</h2><p>{FIRST}<p>{SECOND}</article>""",
+    "headline above comments": f"""<article><h1>Title</h1><p>{FIRST}<p>{SECOND}</article>
+        <div class="comments"><h1>Comments</h1><p>{OTHER} {OTHER}</div>""",
 }
 
 
@@ -82,6 +95,12 @@ def test_other_layouts(model, layout):
     assert model.main_text(LAYOUTS[layout]) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
+def test_a_page_of_nothing_but_furniture_is_empty(model):
+    page = f"""<div class="masthead"><h1>Site</h1><p>All the news</div><nav>{LINKS}</nav>
+        <div class="cookie-notice"><p>{OTHER}</div>"""
+    assert model.main_text(page) == ""
+
+
 def test_nothing_inside_the_article_is_lost(model):
     page = f"""<article><p title="a>b">Caf&eacute;&nbsp;&#x26; <b>b</b>ar\n 1 < 2<br>&lt;p&gt;
         <svg><text>icon</text></svg>&#{"9" * 5000};<ul><li><a href=x>One</a></ul>
