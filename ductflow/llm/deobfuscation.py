@@ -9,7 +9,9 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # The names of the digits 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (
@@ -34,14 +36,16 @@ LOOKALIKES = str.maketrans(
 )
 
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
-_BRACKETED = r" ?[\[({<] ?(?:%s) ?[\])}>] ?"
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);|%(?:40|2[BEbe])")
+_SPACED_OUT = re.compile(r"(?<!\S)\S(?: \S(?![\w@]))++")
+_BRACKETED = r"\s{0,3}[\[({<] ?(?:%s) ?[\])}>]\s{0,3}"
 _DOT = re.compile(
     rf"(?<=[a-z0-9])(?:{_BRACKETED % f'{DOT_NAMES}|[.]'}| (?:{DOT_NAMES}|[.]) |_dot_|-dot-)"
     r"(?=[a-z0-9])",
     re.IGNORECASE,
 )
 _AT = re.compile(
-    rf"(?<=[a-z0-9])(?:{_BRACKETED % f'{AT_NAMES}|@'}| @ "
+    rf"(?<=[a-z0-9])(?:{_BRACKETED % f'{AT_NAMES}|@'}| @ |(?-i:(?<=[a-z0-9]) AT (?=[a-z]))"
     rf"|(?: (?:{AT_NAMES}) |_at_|-at-)"
     rf"(?=(?:[a-z0-9-]{{1,63}}+\.){{1,8}}(?:{KNOWN_DOMAINS})(?![\w@-])))",
     re.IGNORECASE,
@@ -51,7 +55,8 @@ _SURE_NAMES = "|".join(
 )
 # Matches any text that can hold a digit, or a dot inside a word, once it is normalised.
 DIGIT_OR_INNER_DOT = (
-    rf"[0-9]|{_UNUSUAL}|\.\S|[ \[({{<]\.|(?i:(?:\b|_)(?:{_SURE_NAMES}|{DOT_NAMES})(?:\b|_))"
+    rf"[0-9]|{_UNUSUAL}|&period;|\.\S|[ \[({{<]\."
+    rf"|(?i:(?:\b|_)(?:{_SURE_NAMES}|{DOT_NAMES})(?:\b|_))"
 )
 
 
@@ -81,6 +86,12 @@ class Normalised:
         return start, end
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """Decode numeric character references and escaped signs, such as ``&#64;`` and ``%40``."""
+    for match in _ESCAPE.finditer(text) if "&" in text or "%" in text else ():
+        yield Edit(*match.span(), unquote(unescape(match[0])))
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Drop invisible characters, and write lookalikes and digits of any script in ASCII."""
     for match in re.finditer(_UNUSUAL, text):
@@ -94,13 +105,20 @@ def homoglyphs(text: str) -> Iterator[Edit]:
             yield Edit(*match.span(), plain)
 
 
+def spaced_out_addresses(text: str) -> Iterator[Edit]:
+    """``a n n @ e x . o r g`` loses its spaces."""
+    for run in _SPACED_OUT.finditer(text) if " @ " in text else ():
+        if " @ " in run[0]:
+            yield from (Edit(gap, gap + 1, "") for gap in range(run.start() + 1, run.end(), 2))
+
+
 def disguised_dots(text: str) -> Iterator[Edit]:
     """``example [dot] com`` and ``example dot com`` become ``example.com``."""
     return (Edit(*match.span(), ".") for match in _DOT.finditer(text))
 
 
 def disguised_at_signs(text: str) -> Iterator[Edit]:
-    """``(at)`` becomes ``@``, and so does the bare word when a known kind of domain follows."""
+    """``(at)`` becomes ``@``, as does the bare word in capitals or before a known domain."""
     return (Edit(*match.span(), "@") for match in _AT.finditer(text))
 
 
@@ -130,7 +148,9 @@ def spelled_digits(names: str, text: str) -> Iterator[Edit]:
 
 
 TRANSDUCERS = (
+    escapes,
     homoglyphs,
+    spaced_out_addresses,
     disguised_dots,
     *(partial(spelled_digits, names) for names in DIGIT_NAMES),
     disguised_at_signs,

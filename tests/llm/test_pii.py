@@ -107,3 +107,22 @@ def test_awkward_rows_are_left_alone(awkward):
     assert pii.redact_pii(awkward).collect() == awkward.collect()
     assert [row.pii_spans for row in pii.find_pii(awkward).collect()] == [[]] * awkward.count()
     assert pii.find_pii(awkward.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "address",
+    [
+        "ann&#64;example.org",
+        "&#97;nn&#x40;example.or&#103;",
+        "ann&commat;example&period;org",
+        "ann%40example%2Eorg",
+        "a n n @ e x a m p l e . o r g",
+        "ann  [at]  example  [dot]  org",
+        "ann\n[at]\nexample.org",
+        "ann AT example DOT se",
+    ],
+)
+def test_escaped_and_spaced_addresses_are_redacted_whole(spark, address):
+    docs = documents(spark, [(1, f"Write to {address}, please."), (2, "50%40 &#0; a @ b AT home")])
+    texts = [row.text for row in pii.redact_pii(docs).orderBy("doc_id").collect()]
+    assert texts == ["Write to [EMAIL], please.", "50%40 &#0; a @ b AT home"]
