@@ -1,12 +1,14 @@
 """Stored facts about the nodes that are merged forward as new messages arrive."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ductflow.functions.clock import utc_day
 from ductflow.operators import births, registry
-from ductflow.operators.topics import decode_topics
+from ductflow.operators.topics import LIFECYCLE_ROUTES, decode_topics, message_place, routed
 from ductflow.sources.cases import CaseTable
 from ductflow.sources.scratch import checkpointed
 from ductflow.sources.table import Batch, Table
@@ -27,18 +29,28 @@ class NodeRegistry:
         return [date.fromisoformat(batch.source) for batch in self.table.batches()]
 
     def merge(self, messages: DataFrame) -> None:
-        """Merge whole UTC days of arrivals in order, one commit each, skipping those it has.
+        """Merge the births and deaths after the last one taken, with one commit per UTC day.
 
-        A day cannot be merged after a later one; that raises ``ValueError``.
+        A day may come in several portions, and offering one again changes nothing. If a day shows
+        more births and deaths up to that last one than were taken, ``ValueError`` is raised.
         """
-        changes = checkpointed(registry.daily_changes(decode_topics(messages)))
-        merged = self.merged_days()
-        days = sorted({row.day for row in changes.select("day").distinct().collect()} - set(merged))
-        if days and merged and days[0] < merged[-1]:
-            raise ValueError(f"{days[0]} lies before {merged[-1]}, which is already merged")
-        for day in days:
-            updated = registry.apply_changes(self.read(), changes.where(F.col("day") == day))
-            self.table.replace(updated, Batch(day.isoformat()))
+        decoded, reached = decode_topics(messages), self.table.note()
+        is_new = message_place() > F.lit(reached).cast("array<bigint>") if reached else F.lit(True)
+        days = (
+            decoded.where(routed(*LIFECYCLE_ROUTES))
+            .groupBy(utc_day("arrival_ts"))
+            .agg(F.count_if(~is_new), F.count_if(is_new), F.max(message_place()))
+            .collect()
+        )
+        # A day's batch is numbered by how many of its messages have been taken.
+        taken = Counter({date.fromisoformat(b.source): b.number for b in self.table.batches()})
+        if late := [day for day, old, _, _ in days if old > taken[day]]:
+            raise ValueError(f"{min(late)} has new messages before one that is already merged")
+        changes = checkpointed(registry.daily_changes(decoded.where(is_new)))
+        for day, _, new, last in sorted(days):
+            if new:
+                updated = registry.apply_changes(self.read(), changes.where(F.col("day") == day))
+                self.table.replace(updated, Batch(day.isoformat(), taken[day] + new), note=last)
 
 
 class HardwareHistory:

@@ -52,7 +52,7 @@ def apply_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
         survivors.unionByName(born)
         .groupBy(*NODE)
         .agg(
-            F.max_by("birth_id", "birth_ts").alias("birth_id"),
+            F.max_by("birth_id", F.struct("birth_ts", "birth_id")).alias("birth_id"),
             F.max("birth_ts").alias("birth_ts"),
             F.sum("births").alias("births"),
             F.min("registered_since").alias("registered_since"),

@@ -39,3 +39,8 @@ def decode_topics(messages: DataFrame) -> DataFrame:
 def routed(*routes: str) -> Column:
     """True for a decoded message on one of ``routes``."""
     return F.col("route").isin(*routes)
+
+
+def message_place() -> Column:
+    """A message's place in message order, as two numbers that a commit can record."""
+    return F.array(F.unix_micros("arrival_ts"), "ingest_id")

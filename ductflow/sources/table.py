@@ -129,9 +129,9 @@ class Table:
         """Add ``rows``, and in the same step take out what the partitions ``replacing`` held."""
         self._commit(rows, batch, lambda written: replacing, note)
 
-    def replace(self, rows: DataFrame, batch: Batch) -> None:
+    def replace(self, rows: DataFrame, batch: Batch, note: object = None) -> None:
         """Make ``rows`` the whole content of the table. They may be derived from it."""
-        self.append(rows, batch, replacing=[_WHOLE_TABLE])
+        self.append(rows, batch, replacing=[_WHOLE_TABLE], note=note)
 
     def replace_partitions(self, rows: DataFrame, batch: Batch) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others as they are."""

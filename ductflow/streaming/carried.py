@@ -18,7 +18,7 @@ from ductflow.functions import clock
 from ductflow.operators import commands, delivery, liveness
 from ductflow.operators.audit import WATCH_STATE_SCHEMA, Watch
 from ductflow.operators.skew import shuffled
-from ductflow.operators.topics import NODE, decode_topics
+from ductflow.operators.topics import NODE, decode_topics, message_place
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.cases import CaseTable
 from ductflow.sources.inputs import SCHEMAS
@@ -52,7 +52,7 @@ class OrderedJob(StreamJob):
         """Advance by one micro-batch."""
         if self.cases.table.holds(batch):
             return
-        place = F.array(F.unix_micros("arrival_ts"), "ingest_id")
+        place = message_place()
         first, last = messages.agg(F.min(place), F.max(place)).first()
         if last is None:
             return

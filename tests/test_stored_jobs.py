@@ -17,7 +17,15 @@ from ductflow.sources.inputs import SCHEMAS, read_input
 from ductflow.sources.landed import read_landed
 from ductflow.sources.table import Batch, Table
 from tests import odd_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, frame, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    topic,
+)
 
 
 def quarantined(spark, output, *columns):
@@ -172,6 +180,21 @@ def test_the_registry_resumes_and_takes_no_day_twice(spark, tmp_path, odd_dir, s
         registry.merge(frame(spark, [(1, at(days=-20), "a/g/NBIRTH/n")], "messages"))
 
 
+def test_the_registry_takes_the_rest_of_a_day_and_refuses_late_messages(spark, tmp_path):
+    registry = NodeRegistry(spark, tmp_path)
+
+    def merged(*sent):
+        registry.merge(frame(spark, sent, "messages"))
+        return sorted(rows_of(registry.read(), "node_id", "birth_id", "births"))
+
+    morning = [(1, at(hours=8), topic("NBIRTH", "a")), (2, at(hours=9), topic("NBIRTH", "b"))]
+    rest = [(3, at(hours=9), topic("NBIRTH", "b")), (4, at(hours=20), topic("NDEATH", "a"))]
+    assert merged(*morning) == [("a", 1, 1), ("b", 2, 1)]
+    assert merged(*rest) == merged(*morning, *rest) == [("b", 3, 2)]
+    with pytest.raises(ValueError, match="already merged"):
+        merged(*morning, *rest, (5, at(hours=10), topic("NDEATH", "b")))
+
+
 def test_hardware_history_is_the_same_however_it_is_loaded(spark, tmp_path, odd_dir):
     rows = sorted(odd_tables.build()["messages"], key=lambda row: (row[1], row[0]))
     history = HardwareHistory(spark, tmp_path)
