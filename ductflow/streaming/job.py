@@ -20,6 +20,7 @@ from ductflow.sources.table import Batch
 STREAM_SOURCE = "stream"
 
 _WATCH_SECONDS = 1
+_INCOMPLETE = "_incomplete"
 
 
 class OutOfOrderError(RuntimeError):
@@ -75,6 +76,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
         folder = Folder(self.spark, self.output)
+        if folder.exists(_INCOMPLETE):
+            raise OutOfOrderError(folder.read_text(_INCOMPLETE))
         if folder.exists(FEED):
             folder.claim(FEED, self._feed())
         # A query copies the session's settings as it starts.
@@ -84,17 +87,23 @@ class StreamJob(ABC):
         return query
 
     def run(self, stream: DataFrame, every: timedelta | None = None) -> None:
-        """Start the query and wait for its end. Fail if a watermark drops any rows."""
+        """Start the query and wait for its end.
+
+        If a watermark drops any rows, the job fails and marks its output as incomplete, so that a
+        supervisor's restart fails too instead of hiding the loss.
+        """
         query, ended = self.start(stream, every), False
         while not ended:
             ended = query.awaitTermination(_WATCH_SECONDS)
             for progress in query.recentProgress:
                 if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                     query.stop()
-                    raise OutOfOrderError(
+                    loss = (
                         f"batch {progress.batchId} held messages for windows that had closed, "
                         f"which {self.output} does not count; rebuild it with more lateness"
                     )
+                    Folder(self.spark, self.output).publish_text(_INCOMPLETE, loss)
+                    raise OutOfOrderError(loss)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has landed, then stop."""

@@ -192,6 +192,9 @@ def test_interleaved_files_are_counted_whole_or_refused(spark, tmp_path):
     assert sum(commands for (commands,) in rows_of(job.results(), "commands")) == 400
     with pytest.raises(OutOfOrderError, match="windows that had closed"):
         feed(job, [(400, at(), topic("NCMD"))])
+    restarted = RateStream(spark, job.output)
+    with pytest.raises(OutOfOrderError, match="windows that had closed"):
+        restarted.catch_up(restarted.source(str(landing)))
 
 
 def test_the_live_subscriber_equals_the_batch_jobs(spark, tmp_path, odd_dir, stop_at_commit):
