@@ -29,10 +29,17 @@ def audit_events(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def write_audit_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the monitor's events as text logs, a folder per channel, and read the lines back."""
-    messages = read_input(spark, data_dir, "messages")
-    logs = Folder(spark, output_folder(spark, output)).make_once(
-        "logs", lambda draft: write_text_logs(audit.audit_events(messages), draft)
+    """Write the monitor's events as text logs, a folder per channel, and read the lines back.
+
+    A late message can withdraw an earlier warning, so new input files get a whole new edition:
+    ``logs-1`` follows ``logs``, and so on. Without new files nothing is written.
+    """
+    output = output_folder(spark, output)
+    intake = Intake(spark, data_dir, "messages", output)
+    messages, edition = intake.up_to(intake.latest), intake.latest.number
+    logs = Folder(spark, output).make_once(
+        f"logs-{edition}" if edition else "logs",
+        lambda draft: write_text_logs(audit.audit_events(messages), draft),
     )
     return read_text_logs(spark, logs)
 

@@ -9,6 +9,7 @@ import pytest
 from ductflow.jobs.tagged_tables import TaggedTables, stored_name
 from ductflow.plans.dashboard.queries import dashboard_refresh
 from ductflow.plans.ingest import queries as ingest
+from ductflow.plans.monitor.queries import write_audit_log
 from ductflow.plans.records.queries import grow_tagged_tables
 from ductflow.plans.sensors.queries import sensor_rollups
 from ductflow.sources.store import Store
@@ -54,6 +55,18 @@ def test_a_subscriber_takes_new_files_once_however_the_folder_is_spelled(spark,
         dashboard_refresh(spark, data, tmp_path)
 
 
+def test_text_logs_get_a_new_edition_only_for_new_files(spark, tmp_path, data):
+    def rules(output):
+        return sorted(rows_of(write_audit_log(spark, data, output), "rule"))
+
+    land(data, "messages", (1, at(seconds=5), topic("NDATA"), WARM))
+    assert ("unregistered_data",) in rules(tmp_path)
+    land(data, "messages", (2, at(), topic("NBIRTH"), payload()))
+    assert ("unregistered_data",) not in rules(tmp_path)
+    assert rules(tmp_path) == rules(tmp_path / "fresh")
+    assert sorted(path.name for path in tmp_path.glob("logs*")) == ["logs", "logs-1"]
+
+
 def test_jobs_on_overlapping_routes_share_a_store(spark, tmp_path, data):
     land(data, "messages", (1, at(), topic("DDATA"), WARM), (2, at(), topic("NDATA"), WARM))
     assert ingest.ingest_device_data(spark, data, tmp_path).count() == 1
