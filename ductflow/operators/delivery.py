@@ -63,7 +63,7 @@ def arrival_lag(validated: DataFrame) -> DataFrame:
         )
     )
     return (
-        histogram.accumulate(lags, per_node_day, "lag", "messages")
+        histogram.accumulate_in_bands(lags, per_node_day, "lag", "messages")
         .groupBy(*per_node_day)
         .agg(
             F.sum("messages").alias("message_count"),

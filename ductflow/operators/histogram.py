@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ductflow.operators.skew import shuffled
+from ductflow.sources.scratch import checkpointed
+
+_BAND_BITS = 19
+
 
 def accumulate(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Add the running and total counts that :func:`percentile` needs. Null values do not count."""
@@ -18,6 +23,24 @@ def accumulate(histogram: DataFrame, keys: Sequence[str], value: str, count: str
     return histogram.withColumns({"_up_to": counted.over(ascending), "_total": counted.over(whole)})
 
 
+def accumulate_in_bands(
+    histogram: DataFrame, keys: Sequence[str], value: str, count: str
+) -> DataFrame:
+    """Like :func:`accumulate`, for whole numbers of which one group may have billions.
+
+    Each band of half a million values is sorted on its own and starts at the count of the bands
+    below it. All the seconds of the calendar fill about as many bands. Nothing may be null.
+    """
+    per_band = [*keys, "_band"]
+    banded = checkpointed(histogram.withColumn("_band", F.shiftright(value, _BAND_BITS)))
+    sizes = banded.groupBy(per_band).agg(F.sum(count).alias("_size"))
+    starts = accumulate(sizes, keys, "_band", "_size").select(
+        *per_band, F.expr("_up_to - _size AS _below"), "_total"
+    )
+    within = F.sum(count).over(Window.partitionBy(per_band).orderBy(value))
+    return banded.join(shuffled(starts), per_band).withColumn("_up_to", F.col("_below") + within)
+
+
 def percentile(value: str, percent: int) -> Column:
     """Aggregate to the smallest value with at least ``percent`` of the count at or below it."""
     return F.min(F.when(F.col("_up_to") * 100 >= F.col("_total") * percent, F.col(value)))

@@ -10,6 +10,7 @@ from ductflow.plans.common import parsed_messages
 from ductflow.plans.listing import all_queries
 from ductflow.sources.inputs import read_input
 from ductflow.sources.table import Batch
+from ductflow.sources.scratch import checkpointed
 from tests.support import at, plan_of
 
 QUERIES = all_queries()
@@ -32,8 +33,15 @@ OTHERS = (
 @pytest.mark.parametrize(
     "name", sorted({*WITHOUT_SHUFFLE, *WITHOUT_PAYLOADS, *PARSED_ONCE, *OTHERS})
 )
-def test_plan(spark, odd_dir, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
+def test_plan(spark, odd_dir, name, monkeypatch):
+    stages = []
+
+    def recorded(rows):
+        stages.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr("ductflow.operators.histogram.checkpointed", recorded)
+    plan = plan_of(QUERIES[name](spark, odd_dir)) + "".join(stages)
     assert not re.search("Python|Pandas|CartesianProduct|Broadcast", plan)
     if name in WITHOUT_SHUFFLE:
         assert "Exchange" not in plan
