@@ -22,40 +22,59 @@ DIGIT_NAMES = (
 )
 # Digit names that are far more often ordinary words; they count only beside other digit names.
 EVERYDAY_WORDS = ("oh", "un", "uno")
+REPEAT_NAMES = {"double": 2, "triple": 3}
 DOT_NAMES = "dot|punkt|point|punto"
 AT_NAMES = "at|arobase|arroba"
 # Top-level domains that are common and are not also frequent words.
 KNOWN_DOMAINS = (
     "com|org|net|edu|gov|mil|int|info|biz|io|co|dev|app|eu|uk|us|ca|au|de|fr|es|nl|ch|dk|ru|cn|jp"
-    "|br|example|test|invalid"
+    "|br|pl|pt|fi|cz|mx|nz|za|kr|tv|ai|xyz|example|test|invalid"
 )
 # Cyrillic and Greek letters, and punctuation, above the ASCII characters that they look like.
 LOOKALIKES = str.maketrans(
     "авсԁеһіјкӏмнорԛѕтԝхуАВСЕНІЈКМОРЅТХУαειικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧıɡ‐‒–—−。·",
     "abcdehijklmhopqstwxyABCEHIJKMOPSTXYaeiikvoptuxABEZHIKMNOPTYXig-----..",
 )
+# Latin and Cyrillic letters, and the digits that they look like.
+DIGIT_LOOKALIKES = dict(zip("OoIlЗзб", "0011336"))
 
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 _ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);|%(?:40|2[BEbe])")
 _SPACED_OUT = re.compile(r"(?<!\S)\S(?: \S(?![\w@]))++")
 _BRACKETED = r"\s{0,3}[\[({<] ?(?:%s) ?[\])}>]\s{0,3}"
+_BARE = r"\s{1,3}(?:%s)\s{1,3}"
+_KNOWN_ENDING = rf"(?:{KNOWN_DOMAINS})(?![\w@-])"
 _DOT = re.compile(
-    rf"(?<=[a-z0-9])(?:{_BRACKETED % f'{DOT_NAMES}|[.]'}| (?:{DOT_NAMES}|[.]) |_dot_|-dot-)"
-    r"(?=[a-z0-9])",
+    rf"(?<=[a-z0-9])(?:{_BRACKETED % f'{DOT_NAMES}|[.]'}|{_BARE % DOT_NAMES}| [.] "
+    r"|([_*/-])dot\1)(?=[a-z0-9])",
     re.IGNORECASE,
 )
 _AT = re.compile(
     rf"(?<=[a-z0-9])(?:{_BRACKETED % f'{AT_NAMES}|@'}| @ |(?-i:(?<=[a-z0-9]) AT (?=[a-z]))"
-    rf"|(?: (?:{AT_NAMES}) |_at_|-at-)"
-    rf"(?=(?:[a-z0-9-]{{1,63}}+\.){{1,8}}(?:{KNOWN_DOMAINS})(?![\w@-])))",
+    rf"|(?:{_BARE % AT_NAMES}|([_*/-])at\1| @|@ )"
+    rf"(?=(?:[a-z0-9-]{{1,63}}+\.){{1,8}}{_KNOWN_ENDING}))",
     re.IGNORECASE,
 )
+_DETACHED_ENDING = re.compile(rf"@[A-Za-z0-9-]++( \.|\. ){_KNOWN_ENDING}")
+_REPEATED = re.compile(
+    rf"\b({'|'.join(REPEAT_NAMES)})[ -]({DIGIT_NAMES[0].replace(' ', '|')}|[0-9])\b",
+    re.IGNORECASE | re.ASCII,
+)
+_DIGIT_LIKE = "".join(DIGIT_LOOKALIKES)
+_LETTER_BY_DIGIT = re.compile(rf"[0-9](?:[ .-]?[{_DIGIT_LIKE}]|(?<=[{_DIGIT_LIKE}].))")
+_DIGIT_GROUP = re.compile(rf"\b[0-9{_DIGIT_LIKE}]++\b")
+_DIGIT_GROUPS = re.compile(rf"(?:{_DIGIT_GROUP.pattern}[ ().-]{{0,2}})++")
+# A number has at least this many true digits, and a word such as "I" or "lol" has fewer letters.
+_TELLING_LENGTH = 4
+_CARD_GROUPS = re.compile(
+    r"[0-9](?<![0-9]{2})[0-9]{3}([ ._*/-]{1,3}+)(?:[0-9]{4,6}+\1){1,3}[0-9]"
+)
 _SURE_NAMES = "|".join(
     name for name in re.split("[ |]", " ".join(DIGIT_NAMES)) if name not in EVERYDAY_WORDS
 )
 # Matches any text that can hold a digit, or a dot inside a word, once it is normalised.
 DIGIT_OR_INNER_DOT = (
-    rf"[0-9]|{_UNUSUAL}|&period;|\.\S|[ \[({{<]\."
+    rf"[0-9]|{_UNUSUAL}|&period;|\.\S|[ \[({{<]\.|\. (?:{KNOWN_DOMAINS})\b"
     rf"|(?i:(?:\b|_)(?:{_SURE_NAMES}|{DOT_NAMES})(?:\b|_))"
 )
 
@@ -122,6 +141,43 @@ def disguised_at_signs(text: str) -> Iterator[Edit]:
     return (Edit(*match.span(), "@") for match in _AT.finditer(text))
 
 
+def detached_endings(text: str) -> Iterator[Edit]:
+    """``@example .com`` and ``@example. com`` lose their space."""
+    return (Edit(*match.span(1), ".") for match in _DETACHED_ENDING.finditer(text))
+
+
+def repeated_digits(text: str) -> Iterator[Edit]:
+    """``double five`` becomes ``five five``."""
+    lowered = text.lower()
+    if any(name in lowered for name in REPEAT_NAMES):
+        for match in _REPEATED.finditer(text):
+            yield Edit(*match.span(), " ".join([match[2]] * REPEAT_NAMES[match[1].lower()]))
+
+
+def letters_for_digits(text: str) -> Iterator[Edit]:
+    """``555-O1l3`` becomes ``555-0113``; a short word that stands beside a number stays."""
+    for run in _DIGIT_GROUPS.finditer(text) if _LETTER_BY_DIGIT.search(text) else ():
+        if sum(map(str.isdigit, run[0])) < _TELLING_LENGTH:
+            continue
+        groups = list(_DIGIT_GROUP.finditer(text, *run.span()))
+        for number, group in enumerate(groups):
+            could_be_word = group[0].isalpha() and len(group[0]) < _TELLING_LENGTH
+            is_joined = number > 0 and text[group.start() - 1] in ".-"
+            is_enclosed = 0 < number < len(groups) - 1 and len(group[0]) > 1
+            if is_joined or is_enclosed or not could_be_word:
+                for position, character in enumerate(group[0], group.start()):
+                    if character in DIGIT_LOOKALIKES:
+                        yield Edit(position, position + 1, DIGIT_LOOKALIKES[character])
+
+
+def card_separators(text: str) -> Iterator[Edit]:
+    """``4111.1111.1111.1111`` gets spaces, if one and the same mark parts all of its groups."""
+    for number in _CARD_GROUPS.finditer(text):
+        if number[1] not in (" ", "-"):
+            for mark in re.finditer("[^0-9]+", number[0]):
+                yield Edit(number.start() + mark.start(), number.start() + mark.end(), " ")
+
+
 def spelled_digits(names: str, text: str) -> Iterator[Edit]:
     """``plus four nine, 30 one two`` becomes ``+49, 30 12``, for one language's digit names."""
     digit_of = {
@@ -152,8 +208,12 @@ TRANSDUCERS = (
     homoglyphs,
     spaced_out_addresses,
     disguised_dots,
+    repeated_digits,
     *(partial(spelled_digits, names) for names in DIGIT_NAMES),
+    letters_for_digits,
+    card_separators,
     disguised_at_signs,
+    detached_endings,
 )
 
 

@@ -28,7 +28,7 @@ _OCTET = re.compile(r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ENDS_IN_NAME = re.compile(r"\.[A-Za-z]{2,}+\Z")
-_MENTION_OF_A_SITE = re.compile(r"[A-Za-z]+ at [A-Za-z0-9.-]+")
+_MENTION_OF_A_SITE = re.compile(r"[A-Za-z]+\s+(?:at\s+|@)[A-Za-z0-9.-]+")
 
 
 class Span(NamedTuple):

@@ -21,7 +21,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"@.-+ (é😀7a​", "255.", "256.", "007.", "b.c", "4111 1111", "11111111", " dot "]
-TRICKY_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, " one", " at ", "İ", "ſix"]), max_size=30)
+WORDS = [" one", " at ", "İ", "ſix", "O", "l", " double ", " trİple ", "com"]
+TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS + WORDS), max_size=30)
 
 DISGUISES = [
     ("email", "jo.doe [at] mail [dot] example [dot] com"),
@@ -30,6 +31,20 @@ DISGUISES = [
     ("email", "jo.78 at mail3.example.com"),
     ("email", "jo(at)example(.)zz"),
     ("email", "j​о＠ехаmple．com"),
+    ("email", "jo  at  example  dot  com"),
+    ("email", "jo\nat example dot\nxyz"),
+    ("email", "jo/at/example/dot/com"),
+    ("email", "jo.doe @example.com"),
+    ("email", "jo@ example.com"),
+    ("email", "jo@example .com"),
+    ("email", "jo (at) example. com"),
+    ("ip", "l92.O.2.17"),
+    ("card", "4111 llll 1111 11I1"),
+    ("card", "4111.1111.1111.1111"),
+    ("card", "4111 - 1111 - 1111 - 1111"),
+    ("card", "3782  822463  10005"),
+    ("phone", "+49 ЗО 555 O12З"),
+    ("phone", "+1 415 triple five oh one double 2"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "١٩٢.٠.٢.١٧"),
@@ -43,6 +58,8 @@ HARMLESS = [
     "Look at the point where one or two lines meet at example.com today.",
     "We met at 10.30. Un 4111111111111112 uno, at noon. Com on.",
     "Это обычный текст, version 3.11 at 5.50 each",
+    "Follow us @example.com, or look at\nexample.org at the dot product.",
+    "Scores: +1 2345 678 lol, +12 345 o 678, and I 1.22.33. I double one of 1999/2000/2001/2002.",
 ]
 
 
@@ -97,7 +114,7 @@ def test_redaction_merges_overlaps_and_reaches_the_end_of_a_long_text(spark):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "1", "0.", "1 ", "+1(", "a@", "@a.", " at a.", "one ", "a-at-"]
+    "unit", ["a", "1", "0.", "1 ", "+1(", "a@", "@a.", " at a.", "one ", "a-at-", "1l ", "1234."]
 )
 def test_long_runs_take_linear_time(unit):
     assert all(span.end <= 100_000 * len(unit) for span in pii.pii_spans(unit * 100_000))
