@@ -2,6 +2,7 @@
 
 The corpus is divided into ranges of ids that are packed side by side, so the text is shuffled once
 and tokenized once. Within a range, cuts minimise padding plus a penalty for each broken document.
+An id that very many texts share, null included, is spread over as many ranges as they fill.
 """
 
 import math
@@ -15,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ductflow.llm.arrays import count_at_most
@@ -31,6 +32,7 @@ PIECE_SCHEMA = (
 MAX_RANGES = 1 << 17
 
 _DRAWS_PER_RANGE = 16
+_LOWEST_ID = -(1 << 63)
 _SEQUENCE_BITS = 32
 _FULL_STOP = re.compile(rb"""[.!?]["')\]]*\Z""")
 _LINE_OR_CJK_STOP = tuple(stop.encode() for stop in "\n。！？")
@@ -71,7 +73,8 @@ def pack_documents(
     the result does not depend on the partitioning. No documents give no pieces.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), as_text(text_col).alias("text"))
-    bounds = _range_bounds(texts.select("id"), settings.docs_per_range)
+    place = F.coalesce("id", F.lit(_LOWEST_ID))
+    bounds = _range_bounds(texts.select(place.alias("id")), settings.docs_per_range)
     ranges = len(bounds) + 1
     tasks = min(ranges, max(count_splits(texts), shuffle_partitions(docs.sparkSession)))
 
@@ -83,9 +86,9 @@ def pack_documents(
             yield from packer.pack((row[1:] for row in documents), number << _SEQUENCE_BITS)
 
     return (
-        texts.withColumn("range", count_at_most(bounds, F.col("id")))
+        texts.withColumn("range", _range_of(place, F.col("text"), bounds))
         .repartitionById(tasks, "range")
-        .sortWithinPartitions("id", "text")
+        .sortWithinPartitions("range", "id", "text")
         .mapInArrow(pack_partition, PIECE_SCHEMA)
         .withColumnRenamed("id", id_col)
     )
@@ -129,16 +132,27 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
 
 
 def _range_bounds(ids: DataFrame, docs_per_range: int) -> list[int]:
-    """Ids that divide the rows about evenly, drawn by hash so that every run finds the same."""
+    """Ids that divide the rows about evenly, drawn by hash so that every run finds the same.
+
+    An id is drawn in proportion to its rows, so one that fills several ranges is listed for each.
+    """
     count = ids.count()
     ranges = min(math.ceil(count / docs_per_range), MAX_RANGES)
     if ranges < 2:
         return []
-    drawn = ids.dropna().where(draw("id") < _DRAWS_PER_RANGE * ranges / count).distinct()
-    ascending = np.sort(drawn.toArrow()["id"].to_numpy())
+    draws = F.ceil(F.count("*") * (_DRAWS_PER_RANGE * ranges / count) - draw("id"))
+    drawn = ids.groupBy("id").agg(draws.alias("draws")).where("draws > 0").toArrow().sort_by("id")
+    ascending = np.repeat(drawn["id"].to_numpy(), drawn["draws"].to_numpy())
     return [int(part[0]) for part in np.array_split(ascending, ranges)[1:] if len(part)]
 
 
+def _range_of(place: Column, text: Column, bounds: Sequence[int]) -> Column:
+    """The number of a row's range; among those that start at the same id, its text picks one."""
+    last = count_at_most(bounds, place)
+    shared = last - count_at_most(bounds, F.try_subtract(place, F.lit(1)))
+    return last - F.when(shared > 1, F.pmod(F.hash(text), shared)).otherwise(0)
+
+
 class _Unpacked(NamedTuple):
     """The ids of a document, from ``start`` on, that no sequence holds yet."""
 

@@ -85,12 +85,14 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
     """The row with the smallest id of each of the :func:`near_duplicate_groups`, unchanged.
 
     If that id comes more than once, one of its rows stays. Rows without an id go.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, **options)
+    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
     is_first = f"is_first_{uuid.uuid4().hex}"
     doubtful = written_out(
         groups.groupBy(id_col)
@@ -98,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options)
         .where((F.col("rows") > 1) | ~F.col(is_first))
         .drop("rows")
     )
-    marked = lookup_join(docs.dropna(subset=id_col), doubtful, [id_col], spread_by=id_col)
+    marked = lookup_join(docs.dropna(subset=id_col), doubtful, [id_col], spread_by=text_col)
     kept = marked.where(F.col(is_first).isNull())
     if not doubtful.where(F.col(is_first)).isEmpty():
         kept = kept.unionByName(marked.where(F.col(is_first)).dropDuplicates([id_col]))

@@ -90,5 +90,17 @@ def test_awkward_rows_across_ranges_and_horizons(spark, awkward, codec):
         assert length <= 100 and len(ids) == 4 * (length if length.bit_count() == 1 else 100)
 
 
+@pytest.mark.parametrize("hot_id", [None, 300])
+def test_an_id_with_a_third_of_the_rows_is_spread_over_ranges(spark, codec, hot_id):
+    rows = [(n if n < 600 else hot_id, prose(n, 5)) for n in range(900)]
+    settings = PackingSettings(docs_per_range=50)
+    pieces = in_order(pack_documents(documents(spark, rows), codec, settings))
+    firsts = [piece for piece in pieces if piece.start == 0]
+    in_id_order = sorted((n for n, _ in rows), key=lambda n: -1 if n is None else n)
+    assert [piece.doc_id for piece in firsts] == in_id_order
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 125
+    assert filled_lengths(pieces).total() == sum(len(codec.encode(text)) + 1 for _, text in rows)
+
+
 def test_no_documents_give_no_pieces(awkward, codec):
     assert pack_documents(awkward.limit(0), codec).collect() == []
