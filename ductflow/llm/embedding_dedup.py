@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ductflow.llm.links import Groups, in_tiles
@@ -32,6 +32,8 @@ from ductflow.operators.skew import lookup_join, shuffle_partitions, shuffled
 from ductflow.sources.scratch import written_out
 
 _LOG = logging.getLogger(__name__)
+_TILE = ("shard", "low", "high")
+_LISTS = pa.schema({"id": pa.int64(), "neighbours": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -131,27 +133,44 @@ def _audited_search(
 
 def _search(distinct: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Per tile and ``id``: its distinct ``partners``, their rows, and its group's ``first``."""
-    tasks = shuffle_partitions(distinct.sparkSession)
+    shards = overlapping_shards(distinct, threshold, settings.shard_rows, settings.overlap)
+    copies = distinct.groupBy("id").agg(F.max("copies").alias("copies"))
+    members, known_links = lay_out(shards, copies, threshold, settings.shard_rows)
+    found = search_shards(members, copies, threshold, settings)
+    return found if known_links is None else found.unionByName(known_links)
+
+
+def search_shards(
+    members: DataFrame, copies: DataFrame, threshold: float, settings: GraphSettings
+) -> DataFrame:
+    """Build the graphs of laid-out shards, unite their lists, and count the links of each tile.
+
+    Building and searching read one and the same shuffle of the vectors. Only ids and their lists
+    travel in between.
+    """
 
-    def build_part(part: pa.Table) -> pa.Table:
-        part = part.sort_by("id")
-        points = unit_rows(part["vector"])
+    def build_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        _, low, high = key
+        if low != high:
+            return _LISTS.empty_table()
+        tile = tile.sort_by("id")
+        points = unit_rows(tile["vector"])
         graph = build_graph(points, threshold, settings.degree, settings.beam, settings.alpha)
         ends = np.cumsum([0, *(graph != NONE).sum(axis=1)], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(ends, part["id"].to_numpy()[graph[graph != NONE]])
-        return pa.table({"id": part["id"], "shard": part["shard"], "neighbours": lists})
+        lists = pa.ListArray.from_arrays(ends, tile["id"].to_numpy()[graph[graph != NONE]])
+        return pa.table([tile["id"], lists], schema=_LISTS)
 
-    def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+    def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table, lists: pa.Table) -> pa.Table:
         shard, low, high = (scalar.as_py() for scalar in key)
-        return _count_tile_links(tile.sort_by("id"), shard, low, high, threshold, settings.beam)
+        tile, lists = tile.sort_by("id"), lists.sort_by("id")
+        for name in ("shards", "edges", "copies"):
+            tile = tile.append_column(name, lists[name])
+        return _count_tile_links(tile, shard, low, high, threshold, settings.beam)
 
-    shards = overlapping_shards(distinct, threshold, settings.shard_rows, settings.overlap)
-    copies = distinct.groupBy("id").agg(F.max("copies").alias("copies"))
-    members, known_links = lay_out(shards, copies, threshold, settings.shard_rows)
     united = (
-        members.repartition(tasks, "shard", "part")
-        .groupBy("shard", "part")
-        .applyInArrow(build_part, "id long, shard string, neighbours array<long>")
+        _by_tile(members)
+        .applyInArrow(build_tile, "id long, neighbours array<long>")
+        .unionByName(members.select("id", "shard"), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.collect_set("shard").alias("shards"),
@@ -159,13 +178,15 @@ def _search(distinct: DataFrame, threshold: float, settings: GraphSettings) -> D
         )
         .join(shuffled(copies), "id")
     )
-    found = (
-        in_tiles(members.join(shuffled(united), "id"))
-        .repartition(tasks, "shard", "low", "high")
-        .groupBy("shard", "low", "high")
-        .applyInArrow(search_tile, "id long, partners long, partner_rows long, first long")
-    )
-    return found if known_links is None else found.unionByName(known_links)
+    lists = _by_tile(members.select("id", "shard", "part", "parts").join(shuffled(united), "id"))
+    schema = "id long, partners long, partner_rows long, first long"
+    return _by_tile(members).cogroup(lists).applyInArrow(search_tile, schema)
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
+    """Group by tile, with columns named anew so that two groupings of one table can meet."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return in_tiles(rows.toDF(*rows.columns)).repartition(tasks, *_TILE).groupBy(*_TILE)
 
 
 def _count_tile_links(

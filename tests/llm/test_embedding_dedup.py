@@ -1,17 +1,18 @@
 """Near-duplicate embeddings against brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from ductflow.llm import proximity_graph
-from ductflow.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
+from ductflow.llm.embedding_dedup import GraphSettings, near_duplicate_vectors, search_shards
 from ductflow.llm.links import in_tiles
 from ductflow.llm.queries import embedding_groups
 from ductflow.llm.tables import read_table
 from ductflow.llm.vector_crowds import lay_out
-from tests.llm.support import embeddings, smallest_reachable
+from tests.llm.support import embeddings, plan_of, smallest_reachable
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -76,6 +77,17 @@ def test_a_crowd_meets_the_rest_of_its_shard_but_not_itself(spark):
     assert sum(tile["count"] for tile in tiles) < 2 * len(vectors)
 
 
+def test_building_and_searching_share_one_shuffle_of_the_vectors(spark):
+    vectors = planted(100, 50, 0)
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    shard = table.selectExpr("string(label) AS shard", "vec_id AS id", "embedding AS vector")
+    copies = shard.selectExpr("id", "1L AS copies")
+    found = search_shards(lay_out(shard, copies, 0.93, 200).members, copies, 0.93, GraphSettings())
+    true_links, _ = brute_force(vectors, np.zeros(len(vectors)))
+    assert sum(row.partners for row in found.collect()) == true_links.sum()
+    assert re.search(r"ReusedExchange \[[^]]*vector", plan_of(found))
+
+
 def test_crowds_with_and_without_a_fringe_match_brute_force(spark):
     random = np.random.default_rng(1)
     noise = np.concatenate([random.uniform(0, 0.04, 700), np.full(400, 0.005)])[:, None]
