@@ -1,5 +1,6 @@
 """Keeping all tasks equally busy when one key holds a large share of the rows."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +76,7 @@ def lookup_join(
     if is_hot is None:
         return rows.join(shuffled(lookup), list(on), "left")
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(shuffled(copies), [*on, "_salt"], "left").drop("_salt")
+    salt = f"_salt_{uuid.uuid4().hex}"
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(shuffled(copies), [*on, salt], "left").drop(salt)

@@ -43,6 +43,14 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, hot_key_rows):
     assert_same_rows(rows_of(joined, "id", "value"), [(n, names.get(key)) for n, key in rows])
 
 
+def test_salting_keeps_a_column_that_is_named_like_the_salt(spark):
+    rows = frame(spark, [(n, "hot") for n in range(20)], "_salt int, key string")
+    lookup = frame(spark, [("hot", 1)], "key string, value int")
+    limits = {"broadcast_limit": 0, "hot_key_rows": 10}
+    joined = lookup_join(rows, lookup, ["key"], spread_by="_salt", **limits)
+    assert_same_rows(rows_of(joined, "_salt", "value"), [(n, 1) for n in range(20)])
+
+
 def test_many_filters_are_matched_by_a_join(spark, odd_dir):
     messages, filters = (read_input(spark, odd_dir, name) for name in ("messages", "subscriptions"))
     expected = rows_of(run_sql(odd_dir, expected_sql("filter_subscriptions")))
