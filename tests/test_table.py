@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ductflow.sources.cases import CaseTable
 from ductflow.sources.cases import CaseTable
 from ductflow.sources.folder import Folder
-from ductflow.sources.table import Batch, Table
+from ductflow.sources.table import MAX_SMALL_WRITES, Batch, Table
 from tests.support import at, frame, rows_of
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -122,6 +122,14 @@ def test_many_small_batches_leave_a_short_list_of_folders(spark, tmp_path, monke
     assert len(table.read().inputFiles()) <= 6
 
 
+def test_two_hundred_batches_stay_within_the_default_limit(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("stream", number))
+    assert sorted(rows_of(table.read())) == [(number,) for number in range(200)]
+    assert len(table.read().inputFiles()) <= MAX_SMALL_WRITES
+
+
 def test_merging_small_writes_brings_back_no_replaced_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ductflow.sources.table.MAX_SMALL_WRITES", 4)
     cases = CaseTable(spark, tmp_path, "n int, ts timestamp", "ts")
