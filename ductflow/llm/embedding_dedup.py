@@ -6,13 +6,16 @@
 4. Every vector searches its shards by range. Finds are verified in double precision and counted
    where they are found, so that no table of pairs is ever made. The links within a crowd of near
    copies that outgrows a shard follow from its size.
-5. Some vectors are compared with all others. If the search missed too many of their links, it is
-   repeated with more overlap and a wider beam.
+5. Vectors are compared with all others until enough of them prove to be in small groups. If the
+   search missed too many links, in all or in those groups, it is repeated with more overlap and a
+   wider beam.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ductflow.llm.links import Groups, in_tiles
 from ductflow.llm.proximity_graph import NONE, build_graph, range_search
-from ductflow.llm.sampling import bounded_sample
+from ductflow.llm.sampling import draw
 from ductflow.llm.vector_crowds import lay_out
 from ductflow.llm.vector_shards import overlapping_shards
 from ductflow.llm.vectors import is_finite, list_entries, unit_rows
@@ -34,11 +37,19 @@ from ductflow.sources.scratch import written_out
 _LOG = logging.getLogger(__name__)
 _TILE = ("shard", "low", "high")
 _LISTS = pa.schema({"id": pa.int64(), "neighbours": pa.list_(pa.int64())})
+# A vector with at most this many links counts as a member of a small group.
+_FEW_LINKS = 8
+_MAX_PROBES_PER_PASS = 16384
+_PROBES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The size of the index, and the recall that ``audit_rows`` exact searches must confirm."""
+    """The size of the index, and the recall that exact searches must confirm.
+
+    The audit starts with about ``audit_rows`` probes and draws more until ``audit_linked_rows`` of
+    them are in small groups or no vector is left. The rarer such groups are, the more it costs.
+    """
 
     shard_rows: int = 4096
     overlap: int = 2
@@ -48,13 +59,18 @@ class GraphSettings:
     audit_rows: int = 1000
     min_recall: float = 0.95
     attempts: int = 4
+    audit_linked_rows: int = 400
 
 
 class NearDuplicates(NamedTuple):
-    """One row per vector, and the share of the audited links that the search found."""
+    """One row per vector, and the audited recall, which is None if there is no link to find.
+
+    It is the share of all audited links that the search found or, if that is lower, the mean share
+    per probe in a small group.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_duplicate_vectors(
@@ -114,16 +130,17 @@ def near_duplicate_vectors(
 
 def _audited_search(
     distinct: DataFrame, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
-    probes = bounded_sample(distinct.select("shard", "id", "vector"), "id", settings.audit_rows)
-    probes = probes.toArrow()
-    probe_ids = F.broadcast(distinct.sparkSession.createDataFrame(probes.select(["id"])))
-    expected = _count_links_exactly(distinct, probes, threshold)
+) -> tuple[DataFrame, float | None]:
+    expected = _probe_links(distinct, threshold, settings)
+    probes = pa.table({"id": pa.array(list(expected), pa.int64())})
+    probe_ids = distinct.sparkSession.createDataFrame(probes)
     for _ in range(settings.attempts):
         found = written_out(_search(distinct, threshold, settings))
-        audited = found.join(probe_ids, "id", "left_semi")
-        recall = (audited.agg(F.sum("partners")).first()[0] or 0) / expected if expected else 1.0
-        _LOG.info("the graph search found %.4f of %d audited links", recall, expected)
+        if not expected:
+            return found, None
+        audited = found.join(shuffled(probe_ids), "id", "left_semi").groupBy("id").sum("partners")
+        recall = _recall(Counter(dict(audited.collect())), expected)
+        _LOG.info("the graph search has a recall of %.4f on %d probes", recall, len(expected))
         if recall >= settings.min_recall:
             return found, recall
         wider = {"degree": 2 * settings.degree, "beam": 2 * settings.beam}
@@ -131,6 +148,31 @@ def _audited_search(
     raise RuntimeError(f"the graph search reached a recall of only {recall:.3f}")
 
 
+def _probe_links(distinct: DataFrame, threshold: float, settings: GraphSettings) -> Counter[int]:
+    """The true number of links by id, for probes that have any.
+
+    Once ``audit_rows`` linked probes are known, further passes add only those in small groups.
+    """
+    vectors, lot = distinct.select("shard", "id", "vector"), draw("id")
+    total, drawn, step = vectors.count(), 0, max(settings.audit_rows, 1)
+    expected, in_small_groups = Counter(), 0
+    while drawn < total and (not expected or in_small_groups < settings.audit_linked_rows):
+        probes = vectors.where((lot >= drawn / total) & (lot < (drawn + step) / total))
+        links = _count_links_exactly(vectors, probes.toArrow(), threshold)
+        few = {probe: count for probe, count in links.items() if count <= _FEW_LINKS}
+        expected.update(few if len(expected) > settings.audit_rows else links)
+        in_small_groups += len(few)
+        drawn, step = drawn + step, min(4 * step, _MAX_PROBES_PER_PASS)
+    return expected
+
+
+def _recall(found: Counter[int], expected: Counter[int]) -> float:
+    """Small groups are also judged alone, because one crowd can hold nearly all links."""
+    overall = found.total() / expected.total()
+    shares = [found[probe] / links for probe, links in expected.items() if links <= _FEW_LINKS]
+    return min(overall, fmean(shares)) if shares else overall
+
+
 def _search(distinct: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Per tile and ``id``: its distinct ``partners``, their rows, and its group's ``first``."""
     shards = overlapping_shards(distinct, threshold, settings.shard_rows, settings.overlap)
@@ -243,21 +285,25 @@ def _earlier_shards(shards: pa.ChunkedArray, current: str) -> np.ndarray:
     return np.packbits(member[:, names < current], axis=1)
 
 
-def _count_links_exactly(distinct: DataFrame, probes: pa.Table, threshold: float) -> int:
-    """How many links the ``probes`` have in all, by comparing them with every distinct vector."""
-    asking = {}
+def _count_links_exactly(vectors: DataFrame, probes: pa.Table, threshold: float) -> dict[int, int]:
+    """How many links each linked probe has, by comparing it with every one of ``vectors``."""
+    asking, ids = {}, probes["id"].to_numpy()
     for shard in probes["shard"].unique():
-        own = probes.filter(pc.equal(probes["shard"], shard))
-        asking[shard.as_py()] = own["id"].to_numpy(), unit_rows(own["vector"])
+        own = np.flatnonzero(pc.equal(probes["shard"], shard))
+        asking[shard.as_py()] = own, unit_rows(probes["vector"].take(own))
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = 0
+        links = np.zeros(len(ids), np.int64)
         for batch in batches:
             for shard in asking.keys() & batch["shard"].unique().to_pylist():
-                (ids, points), rows = asking[shard], batch.filter(pc.equal(batch["shard"], shard))
-                close = points @ unit_rows(rows["vector"]).T >= threshold
-                links += np.count_nonzero(close & (ids[:, None] != rows["id"].to_numpy()))
-        yield pa.record_batch({"links": [links]})
-
-    counts = distinct.select("shard", "id", "vector").mapInArrow(count_partition, "links long")
-    return counts.agg(F.sum("links")).first()[0] or 0
+                (own, points), rows = asking[shard], batch.filter(pc.equal(batch["shard"], shard))
+                others, other_ids = unit_rows(rows["vector"]).T, rows["id"].to_numpy()
+                for first in range(0, len(own), _PROBES_AT_ONCE):
+                    some = slice(first, first + _PROBES_AT_ONCE)
+                    close = points[some] @ others >= threshold
+                    close &= ids[own[some], None] != other_ids
+                    links[own[some]] += np.count_nonzero(close, axis=1)
+        yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
+
+    counts = vectors.mapInArrow(count_partition, "id long, links long")
+    return dict(counts.groupBy("id").sum("links").collect())

@@ -86,7 +86,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links and group at a cosine of 0.93, with the recall of the search."""
     found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.93)
-    return found.rows.withColumn("audited_recall", F.lit(found.recall))
+    return found.rows.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ MAX_CENTRES = 256
 
 # A shard that keeps this share of its parent is one tight group, which no centres can split.
 _STUCK_SHARE = 0.8
+# With this many times the centres, a vector needs one more cluster to keep meeting its neighbours.
+_CENTRES_PER_OVERLAP = 8
 
 
 def overlapping_shards(
@@ -31,17 +33,18 @@ def overlapping_shards(
 ) -> DataFrame:
     """Split each ``shard`` of over ``max_rows``; an ``id`` and its ``vector`` may join several.
 
-    At each level a vector joins its nearest centre, and up to ``overlap - 1`` further ones that a
-    neighbour at ``threshold`` could be nearest to. Shards that cannot be split stay large.
+    At each level a vector joins its nearest centre, and further ones that a neighbour at
+    ``threshold`` could be nearest to: up to ``overlap`` in all in a first split among few centres,
+    and more with more centres and at each further level. Shards that cannot be split stay large.
     """
 
     def fit_centres(sample: pa.Table) -> pa.Table:
-        size = sample["size"][0].as_py()
-        count = min(math.ceil(2 * overlap * size / max_rows), MAX_CENTRES)
+        size, level = sample["size"][0].as_py(), sample["level"][0].as_py()
+        count, joins = split_plan(size, max_rows, overlap, level)
         points = unit_rows(sample.sort_by("id")["vector"])
         centres = spread_centres(points, count, twice_the_angle(threshold))
-        shard = sample["shard"][:1]
-        return pa.table({"shard": shard, "size": [size], "centres": [centres.ravel()]})
+        fitted = {"size": [size], "joins": [joins], "centres": [centres.ravel()]}
+        return pa.table({"shard": sample["shard"][:1], **fitted})
 
     def assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(rows) or not len(fitted):
@@ -49,7 +52,7 @@ def overlapping_shards(
         points = unit_rows(rows["vector"])
         centres = fitted["centres"][0].values.to_numpy().reshape(-1, points.shape[1])
         angles = np.arccos((points @ centres.T).clip(-1, 1))
-        nearest = np.argsort(angles, axis=1)[:, :overlap]
+        nearest = np.argsort(angles, axis=1)[:, : fitted["joins"][0].as_py()]
         angles = np.take_along_axis(angles, nearest, axis=1)
         row, choice = np.nonzero(angles - angles[:, :1] <= 2 * math.acos(threshold))
         joined = rows.select(["shard", "id", "vector", "size"]).take(row)
@@ -59,15 +62,17 @@ def overlapping_shards(
     tasks = shuffle_partitions(vectors.sparkSession)
     portions = F.ceil(F.col("size") / max_rows)
     rows = vectors.select("shard", "id", "vector", F.lit(None).cast("long").alias("parent_size"))
-    settled = rows.limit(0)
+    settled, level = rows.limit(0), 0
+    fitted_schema = "shard string, size long, joins long, centres array<double>"
     while not (crowded := _splittable(rows, max_rows)).isEmpty():
         rows = lookup_join(rows, crowded, ["shard"], spread_by="id")
         settled = settled.unionByName(rows.where("size IS NULL").drop("size"))
         splitting = rows.where("size IS NOT NULL").drop("parent_size")
         centres = written_out(
             splitting.where(draw("shard", "id") < SAMPLE_ROWS / F.col("size"))
+            .withColumn("level", F.lit(level))
             .groupBy("shard")
-            .applyInArrow(fit_centres, "shard string, size long, centres array<double>")
+            .applyInArrow(fit_centres, fitted_schema)
         ).withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
         dealt = splitting.withColumn("portion", F.pmod(F.xxhash64("id"), portions))
         left, right = (
@@ -76,9 +81,22 @@ def overlapping_shards(
         )
         children = left.cogroup(right).applyInArrow(assign, splitting.schema)
         rows = written_out(children.withColumnRenamed("size", "parent_size"))
+        level += 1
     return settled.unionByName(rows).drop("parent_size")
 
 
+def split_plan(size: int, max_rows: int, overlap: int, level: int) -> tuple[int, int]:
+    """How many centres a shard of ``size`` gets, and how many of them one vector may join.
+
+    More centres part more pairs, and the losses of all levels add up, so each must lose less. An
+    ``overlap`` of 1 asks for disjoint shards and does not grow.
+    """
+    joins, served = (overlap + level, _CENTRES_PER_OVERLAP) if overlap > 1 else (1, MAX_CENTRES)
+    while (count := min(math.ceil(2 * joins * size / max_rows), MAX_CENTRES)) > served:
+        joins, served = joins + 1, served * _CENTRES_PER_OVERLAP
+    return count, joins
+
+
 def _splittable(rows: DataFrame, max_rows: int) -> DataFrame:
     sizes = rows.groupBy("shard", "parent_size").agg(F.count("*").alias("size"))
     shrank = F.coalesce(F.col("size") < _STUCK_SHARE * F.col("parent_size"), F.lit(True))

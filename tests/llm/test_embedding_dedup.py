@@ -28,6 +28,16 @@ def planted(lone: int, pairs: int, crowd: int) -> np.ndarray:
     return unit(np.vstack([base, partners, copies])).astype(np.float32).astype(float)
 
 
+def pairs_beside_a_crowd(spark, pairs: int, crowd: int):
+    """One label: first ``2 * pairs`` rows paired at a cosine of 0.935, then a crowd."""
+    random = np.random.default_rng(2)
+    base, aside = unit(random.normal(size=(pairs, 64))), random.normal(size=(pairs, 64))
+    aside = unit(aside - (aside * base).sum(axis=1, keepdims=True) * base)
+    copies = unit(random.normal(size=(1, 64))) + 0.005 * random.normal(size=(crowd, 64))
+    vectors = np.vstack([base, 0.935 * base + math.sqrt(1 - 0.935**2) * aside, copies])
+    return embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+
+
 def brute_force(vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
     roots = smallest_reachable(range(len(vectors)), zip(*np.tril(linked).nonzero()))
@@ -113,6 +123,30 @@ def test_a_search_that_fails_its_audit_is_widened(spark):
     assert found.recall == pytest.approx(recall) and recall >= 0.995
 
 
+def test_pairs_beside_a_crowd_survive_a_split_among_many_centres(spark, monkeypatch):
+    # As in a large label, most vectors have no say in where the centres lie.
+    monkeypatch.setattr("ductflow.llm.vector_shards.SAMPLE_ROWS", 400)
+    table = pairs_beside_a_crowd(spark, 2000, 1000)
+    found = near_duplicate_vectors(table, 0.93, GraphSettings(shard_rows=200, attempts=1))
+    share = found.rows.where("vec_id < 4000 AND n_links = 1").count() / 4000
+    assert share >= 0.98 and found.recall == pytest.approx(share, abs=0.01)
+
+
+def test_a_crowd_does_not_hide_lost_pairs_from_the_audit(spark, monkeypatch):
+    def parting_the_pairs(vectors, *_):
+        return vectors.selectExpr("string(id < 5) AS shard", "id", "vector")
+
+    monkeypatch.setattr("ductflow.llm.embedding_dedup.overlapping_shards", parting_the_pairs)
+    table = pairs_beside_a_crowd(spark, 5, 300)
+    with pytest.raises(RuntimeError, match="recall of only 0.000"):
+        near_duplicate_vectors(table, 0.93, GraphSettings(audit_rows=4, attempts=1))
+
+
+def test_without_any_link_no_recall_is_claimed(spark):
+    table = embeddings(spark, [(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0)])
+    assert near_duplicate_vectors(table, 0.93).recall is None
+
+
 def test_awkward_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     alone = [(vector, 1) for vector in unusable * 2]
