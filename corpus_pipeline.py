@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ductflow.llm.bpe import ByteCodec, vocabulary_path
-from ductflow.llm.language import keep_known_languages, train_language_model
+from ductflow.llm.language import (
+    calibrate_language_model,
+    keep_known_languages,
+    train_language_model,
+)
 from ductflow.llm.packing import pack_documents
 from ductflow.llm.pii import redact_pii
 from ductflow.llm.quality import keep_high_quality, train_quality_model
@@ -37,10 +41,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the corpus's languages.
 
-    A document is judged by its text alone. If no document names a language, all stay.
+    A document is judged by its text alone, against the scores of labelled documents of its nearest
+    language and of similar length. Under about 30 words that cannot be told safely, so such texts
+    mostly stay if their script was learned. If no document names a language, all stay.
     """
     docs = use_all_cores(docs, "doc_id")
-    return keep_known_languages(docs, train_language_model(docs))
+    return keep_known_languages(docs, calibrate_language_model(docs, train_language_model(docs)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ language's prototype is the sum of its documents' profiles; the nearest by cosin
 
 import hashlib
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from ductflow.llm.batches import as_text, code_point_blocks, computed, small_bat
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 1000
-# Unrelated profiles have a cosine within about 1 / sqrt(DIMENSIONS) = 0.022 of zero.
+# Unrelated profiles have a cosine within about 1 / sqrt(DIMENSIONS) = 0.022 of zero. Languages that
+# share a script are not unrelated, so telling them apart takes calibrated cut-offs as well.
 MIN_SIMILARITY = 0.08
 # A few rare words of a known language can fall short of that, so it proves nothing for them.
 SHORT_TEXT_CHARS = 32
@@ -30,25 +31,51 @@ _TRIGRAMS_AT_ONCE = 512
 # Weights are whole numbers, so sums are exact and do not depend on how rows are batched.
 _COUNT_SCALE = 4
 _UNIT_LENGTH = 4096
+# A cut-off is half the score that nine in ten comparable texts reach, which spares unusual ones.
+_LOW_QUANTILE = 0.1
+_CUT_OFF_SHARE = 0.5
+# With fewer texts, each scores high merely for being part of the prototype.
+_LEAST_EXAMPLES = 20
+_LENGTH_CLASSES = 32
+# Under 128 distinct trigrams, one address or licence line makes a known language score as foreign.
+_LEAST_JUDGED_CLASS = 8
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Language names in alphabetical order, and a prototype of length 1 for each."""
+    """Language names in alphabetical order, and a prototype of length 1 for each.
+
+    Once calibrated, ``cut_offs`` has each language's least credible score per length class.
+    """
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    cut_offs: dict[str, np.ndarray] = field(default_factory=dict)
 
     def predict(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
         """The nearest language of each text and the cosine to it, raised to 0 if negative."""
+        return self.assess(texts)[:2]
+
+    def assess(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Like :meth:`predict`, with each text's length class.
+
+        The class rises as the number of distinct trigrams doubles, so repetition and padding,
+        which do not raise a score, do not raise what is expected of it either.
+        """
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        profiles = text_profiles(texts, self.prototypes.shape[1])
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), int)
+        profiles, sizes = _sized_profiles(texts, self.prototypes.shape[1])
         lengths = np.linalg.norm(profiles, axis=1)
         cosines = (profiles @ self.prototypes.T / np.maximum(lengths, 1)[:, None]).round(9)
         nearest = zip(cosines.argmax(axis=1), lengths)
         names = [self.languages[best] if length else UNDETERMINED for best, length in nearest]
-        return names, cosines.max(axis=1).clip(0, 1)
+        return names, cosines.max(axis=1).clip(0, 1), np.frexp(sizes)[1]
+
+    def judge(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray, list[float]]:
+        """Like :meth:`predict`, with the cut-off for each text, or 0 if there is none."""
+        names, scores, classes = self.assess(texts)
+        known = self.cut_offs
+        return names, scores, [known[n][c] if n in known else 0.0 for n, c in zip(names, classes)]
 
 
 def train_language_model(
@@ -87,6 +114,36 @@ def train_language_model(
     return LanguageModel(languages, sums / np.linalg.norm(sums, axis=1, keepdims=True))
 
 
+def calibrate_language_model(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text", lang_col: str = "lang"
+) -> LanguageModel:
+    """Set cut-offs by language and length from all ``docs`` whose label the model confirms.
+
+    Scores rise with length, at most by its root, so each length class also bounds the others from
+    below, which covers those with few or no texts. A language with too few texts gets no cut-offs.
+    """
+    schema = "lang string, score double, length_class int"
+    found = computed(as_text(text_col), schema, model.assess)
+    # Rounding keeps the distinct values behind each exact quantile few.
+    low_score = F.percentile(F.round("score", 3), _LOW_QUANTILE)
+    classes = (
+        docs.where(F.col(lang_col).isNotNull())
+        .select(F.col(lang_col).alias("label"), found.alias("found"))
+        .select("label", "found.*")
+        .where("lang = label AND score > 0")
+        .groupBy("lang", "length_class")
+        .agg(low_score, F.count("*"))
+    )
+    cut_offs, examples = defaultdict(float), Counter()
+    for name, length_class, score, count in classes.collect():
+        halvings = (length_class - np.arange(_LENGTH_CLASSES)).clip(min=0)
+        cut_offs[name] = np.maximum(cut_offs[name], _CUT_OFF_SHARE * score / 2 ** (halvings / 2))
+        cut_offs[name][:_LEAST_JUDGED_CLASS] = 0
+        examples[name] += count
+    trusted = {name: cut_offs[name] for name in examples if examples[name] >= _LEAST_EXAMPLES}
+    return replace(model, cut_offs=trusted)
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
 ) -> DataFrame:
@@ -109,24 +166,34 @@ def keep_known_languages(
     """The rows whose text resembles one of ``languages``, by default any that was learned.
 
     Texts without a letter go. For very short ones, being nearest to such a language is enough. A
-    model that has learned nothing cannot judge and keeps every row.
+    model that has learned nothing cannot judge and keeps every row. Only a calibrated model drops
+    unlearned languages in a learned script, and only from about 30 words on. A close relative of a
+    learned language can still pass.
     """
     if not model.languages:
         return docs
-    found = _prediction(model, text_col)
+    schema = "lang_pred string, score double, cut_off double"
+    found = computed(as_text(text_col), schema, model.judge)
     wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
     is_short = F.length(text_col) < SHORT_TEXT_CHARS
-    return docs.where(wanted & ((found["score"] >= min_similarity) | is_short))
+    resembles = found["score"] >= F.greatest(found["cut_off"], F.lit(min_similarity))
+    return docs.where(wanted & (resembles | is_short))
 
 
 def text_profiles(texts: Sequence[str], dimensions: int) -> np.ndarray:
     """One profile per text. A trigram counts by the root of its frequency, to damp repetition."""
-    profiles = np.zeros((len(texts), dimensions))
+    return _sized_profiles(texts, dimensions)[0]
+
+
+def _sized_profiles(texts: Sequence[str], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The profiles, and the number of distinct trigrams in the segments of each text."""
+    profiles, sizes = np.zeros((len(texts), dimensions)), np.zeros(len(texts), np.int64)
     for points, starts, owners in code_point_blocks(texts):
         trigrams = _Trigrams(points, starts, dimensions)
         bundles = trigrams.bundle(trigrams.segment, trigrams.weight.astype(np.float32), len(starts))
         np.add.at(profiles, owners, bundles.astype(float))
-    return profiles
+        sizes += np.bincount(owners[trigrams.segment], minlength=len(texts))
+    return profiles, sizes
 
 
 def letter_vector(letter: str, dimensions: int) -> np.ndarray:

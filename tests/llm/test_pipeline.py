@@ -45,6 +45,29 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus_dir, co
     assert codec.decode(ids) == b"".join(texts)
 
 
+def test_unlearned_languages_in_a_learned_script_are_dropped(spark, corpus_dir, corpus):
+    # Made up for the test: Italian, Dutch that is labelled wrongly, and Finnish.
+    italian = """Questa mattina siamo andati al mercato per comprare frutta e verdura, ma la piazza
+        era chiusa perché gli operai stavano riparando la strada. Abbiamo quindi deciso di fare una
+        passeggiata lungo il fiume e di pranzare in una piccola trattoria vicino alla chiesa."""
+    dutch = """Vanochtend gingen wij naar de markt om groente en fruit te kopen, maar het plein was
+        afgesloten omdat de straat werd hersteld. Daarom besloten wij een wandeling langs de rivier
+        te maken en te lunchen in een klein eethuis bij de kerk."""
+    finnish = """Tänä aamuna menimme torille ostamaan hedelmiä ja vihanneksia, mutta aukio oli
+        suljettu, koska katua korjattiin. Siksi päätimme kävellä joen vartta pitkin ja syödä
+        lounasta pienessä ravintolassa kirkon lähellä."""
+    # Also made up: texts that score low for repetition, padding or personal data.
+    known = {
+        6003: f"{prose(1, 9)} " * 200,
+        6004: prose(1, 9) + " 12" * 2000,
+        6005: "For enea of erntnd. mlrolffc.97@mail9.example.com 192.0.2.17",
+    }
+    planted = [(6000, italian), (6001, dutch, "de"), (6002, finnish), *known.items()]
+    docs = read_table(spark, corpus_dir, "documents").unionByName(documents(spark, planted))
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, corpus_dir)
+    assert {row.doc_id for row in kept.collect()} == corpus.keys() | known.keys()
+
+
 @pytest.mark.parametrize("rows, expected", [(100, {5, 6, 7, 9}), (0, set())])
 def test_awkward_and_empty_tables(spark, awkward, tmp_path, rows, expected):
     awkward.limit(rows).write.parquet(str(tmp_path / "documents.parquet"))
