@@ -2,7 +2,8 @@
 
 A word scores its chance of being content, which is positive. A tag scores the logarithm of its
 chance of lying within the content, which is negative. One scan finds the stretch with the highest
-sum. The chances are counted on labelled pages: those whose own markup names their article.
+sum. The chances are counted on labelled pages: those whose own markup names their article. That
+label is no part of a feature; where a page has such markup, it shifts chances by a bounded factor.
 """
 
 import math
@@ -20,32 +21,29 @@ from ductflow.llm.batches import as_text, computed, small_batches, with_fields
 from ductflow.llm.html_blocks import ARTICLE, BLOCK_KINDS, MAIN, PAGE, Block, read_blocks
 
 _LONG_BLOCK_WORDS = 20
+_MOST_TAGS_PER_WORD = 10
 # An article with less than this share of a page's running text is a teaser, not its content.
 _LEAST_ARTICLE_SHARE = 0.2
 _PRIOR_TOKENS = 5
-# Pages without markup differ from the labelled ones, so the prior never loses all its say there.
-_PRIOR_SHARE_UNMARKED = 0.25
+# Other pages differ from the labelled ones, so the prior never loses all its say.
+_PRIOR_SHARE = 0.25
 _LEAST_CHANCE = 0.001
+# Markup multiplies the odds of a token inside the article by this, and divides the chance outside.
+_MARKUP_FACTOR = 100
 
 
 class Feature(NamedTuple):
-    """What the weight of a word or tag depends on. There are a few hundred of these.
-
-    ``place`` is ``inside`` or ``outside`` the article, or ``unmarked`` on a page that names none.
-    """
+    """What the learned chance of a word or tag depends on. There are a few dozen of these."""
 
     is_word: bool
-    place: str
     furniture: bool
     kind: str
     shape: str = ""
 
     def prior(self) -> float:
         """The chance of being content that holds until labelled pages say otherwise."""
-        if self.place == "outside" or self.is_word and self.furniture:
+        if self.is_word and self.furniture:
             return _LEAST_CHANCE
-        if self.place == "inside":
-            return 0.99
         if self.shape == "links":
             return 0.02 if self.is_word else 0.5
         if self.kind in ("paragraph", "heading", "inline") or self.shape == "long":
@@ -59,25 +57,40 @@ class ContentModel:
 
     counts: dict[Feature, tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, feature: Feature) -> float:
-        """The score of one word, above zero, or of one tag, below zero."""
+    def weight(self, feature: Feature, place: str = "unmarked") -> float:
+        """The score of one word, above zero, or of one tag, below zero.
+
+        ``place`` is ``inside`` or ``outside`` the article, or ``unmarked`` if the page names none.
+        Markup does not vouch for the words of links or furniture, which any element may hold.
+        """
         content, total = self.counts.get(feature, (0, 0))
         prior = feature.prior()
         chance = (content + _PRIOR_TOKENS * prior) / (total + _PRIOR_TOKENS)
-        if feature.place == "unmarked":
-            chance += _PRIOR_SHARE_UNMARKED * (prior - chance)
+        chance += _PRIOR_SHARE * (prior - chance)
+        if place == "outside":
+            chance /= _MARKUP_FACTOR
+        elif place == "inside" and feature.furniture:
+            # Furniture is dropped after the scan, so its tags must not split the article.
+            chance = chance if feature.is_word else 1 - _LEAST_CHANCE
+        elif place == "inside" and not (feature.is_word and feature.shape == "links"):
+            chance /= chance + (1 - chance) / _MARKUP_FACTOR
         return chance if feature.is_word else math.log(max(chance, _LEAST_CHANCE))
 
     def main_text(self, html: str) -> str:
-        """The blocks of the page's best region, less the furniture that interrupts it."""
+        """The blocks of the page's best region, less the furniture that interrupts it.
+
+        The region is widened to all prose in the marked article, so no link list cuts any off.
+        """
         blocks = read_blocks(html)
         focus, weight = _content_focus(blocks), self._remembered_weight
         scores = (
-            sum(count * weight(feature) for feature, count in tokens)
+            sum(count * weight(feature, place) for feature, place, count in tokens)
             for block in blocks
             for tokens in (_tokens_before(block, focus), _tokens_within(block, focus))
         )
         first, end = (position // 2 for position in best_region(scores))
+        if prose := [n for n, block in enumerate(blocks) if _is_marked_prose(block, focus)]:
+            first, end = min(first, prose[0]), max(end, prose[-1] + 1)
         # A headline has too few words to pay for the tags between it and its text.
         above = blocks[first - 1].context if first else None
         if above and above.kind == "heading" and above.focus >= min(focus, MAIN):
@@ -85,44 +98,49 @@ class ContentModel:
         return "\n\n".join(block.text for block in blocks[first:end] if not block.context.furniture)
 
     @cached_property
-    def _weights(self) -> dict[Feature, float]:
-        return {feature: self.weight(feature) for feature in self.counts}
+    def _weights(self) -> dict[tuple[Feature, str], float]:
+        return {}
 
-    def _remembered_weight(self, feature: Feature) -> float:
-        return self._weights.get(feature) or self.weight(feature)
+    def _remembered_weight(self, feature: Feature, place: str) -> float:
+        if (weight := self._weights.get((feature, place))) is None:
+            weight = self._weights[feature, place] = self.weight(feature, place)
+        return weight
 
 
 def train_content_model(pages: DataFrame, *, html_col: str = "html") -> ContentModel:
     """Count words and tags on all ``pages`` that name their article; other pages teach nothing.
 
-    Each page is counted as it is and once more as if it had no such markup, which yields the
-    weights for pages that really have none. Without any labelled page the priors apply.
+    The markup only labels the tokens, which are counted as if the page had none, so the same
+    chances serve pages with and without it. Without any labelled page the priors apply.
     """
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in small_batches(batches, "html"):
             for html in batch["html"]:
-                for feature, count in _labelled_tokens(read_blocks(html)):
-                    seen[feature] += count
+                for feature, place, count in _labelled_tokens(read_blocks(html)):
+                    seen[feature, place] += count
         if seen:
-            rows = [feature._asdict() | {"tokens": count} for feature, count in seen.items()]
+            rows = [
+                feature._asdict() | {"place": place, "tokens": count}
+                for (feature, place), count in seen.items()
+            ]
             yield pa.RecordBatch.from_pylist(rows)
 
-    schema = "is_word boolean, place string, furniture boolean, kind string, shape string"
+    schema = "is_word boolean, furniture boolean, kind string, shape string, place string"
     counted = (
         pages.select(as_text(html_col).alias("html"))
         .mapInArrow(count_partition, f"{schema}, tokens long")
-        .groupBy(*Feature._fields)
+        .groupBy(*Feature._fields, "place")
         .agg(F.sum("tokens"))
     )
     content, total = Counter(), Counter()
-    for *fields, tokens in counted.collect():
+    for *fields, place, tokens in counted.collect():
         feature = Feature(*fields)
-        is_content = feature.place == "inside" and not (feature.is_word and feature.furniture)
-        for view in (feature, feature._replace(place="unmarked", furniture=False)):
-            content[view] += tokens * is_content
-            total[view] += tokens
+        is_content = place == "inside" and not (feature.is_word and feature.furniture)
+        bare = feature._replace(furniture=False)
+        content[bare] += tokens * is_content
+        total[bare] += tokens
     return ContentModel({feature: (content[feature], total[feature]) for feature in total})
 
 
@@ -162,26 +180,34 @@ def _content_focus(blocks: Sequence[Block]) -> int:
     return PAGE
 
 
-def _labelled_tokens(blocks: Sequence[Block]) -> Iterator[tuple[Feature, int]]:
+def _is_marked_prose(block: Block, focus: int) -> bool:
+    """Whether a block is running text in the marked article, other than a stray word among tags."""
+    if not block.is_running_text or _place(block.context.focus, focus) != "inside":
+        return False
+    tags = len(block.tags_before) + block.inline_tags
+    return block.context.kind != "other" or tags <= _MOST_TAGS_PER_WORD * block.words
+
+
+def _labelled_tokens(blocks: Sequence[Block]) -> Iterator[tuple[Feature, str, int]]:
     focus = _content_focus(blocks)
     for block in blocks if focus != PAGE else ():
         yield from _tokens_before(block, focus)
         yield from _tokens_within(block, focus)
 
 
-def _tokens_before(block: Block, focus: int) -> Iterator[tuple[Feature, int]]:
+def _tokens_before(block: Block, focus: int) -> Iterator[tuple[Feature, str, int]]:
     for name, context, around in block.tags_before:
         kind = BLOCK_KINDS.get(name, "other")
-        yield Feature(False, _place(around, focus), context.furniture, kind), 1
+        yield Feature(False, context.furniture, kind), _place(around, focus), 1
 
 
-def _tokens_within(block: Block, focus: int) -> Iterator[tuple[Feature, int]]:
+def _tokens_within(block: Block, focus: int) -> Iterator[tuple[Feature, str, int]]:
     context, links = block.context, "links" if block.mostly_links else ""
     place = _place(context.focus, focus)
     length = "long" if block.words > _LONG_BLOCK_WORDS else "short"
-    yield Feature(True, place, context.furniture, context.kind, links or length), block.words
+    yield Feature(True, context.furniture, context.kind, links or length), place, block.words
     if block.inline_tags:
-        yield Feature(False, place, context.furniture, "inline", links), block.inline_tags
+        yield Feature(False, context.furniture, "inline", links), place, block.inline_tags
 
 
 def _place(own_focus: int, content_focus: int) -> str:

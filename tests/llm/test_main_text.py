@@ -95,6 +95,21 @@ def test_other_layouts(model, layout):
     assert model.main_text(LAYOUTS[layout]) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize("element", ["main", "article"])
+@pytest.mark.parametrize(
+    "clutter", [f"<ul>{LINKS}</ul>", f"{'<div>' * 40}Rate{'</div>' * 40}"], ids=["links", "tags"]
+)
+def test_unnamed_clutter_around_the_text_of_a_marked_element_is_dropped(model, element, clutter):
+    page = f"<{element}>{clutter}<h1>Title</h1><p>{FIRST}<p>{SECOND}</p>{clutter}</{element}>"
+    assert model.main_text(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize("ending", ["<p>The end", "<div>The end", "<table><tr><td>The end"])
+def test_a_long_link_list_does_not_cut_an_article_short(model, ending):
+    text = model.main_text(f"<main><h1>Title</h1><p>{FIRST}<ul>{LINKS * 50}</ul>{ending}</main>")
+    assert text.startswith(f"Title\n\n{FIRST}") and text.endswith("The end")
+
+
 def test_a_page_of_nothing_but_furniture_is_empty(model):
     page = f"""<div class="masthead"><h1>Site</h1><p>All the news</div><nav>{LINKS}</nav>
         <div class="cookie-notice"><p>{OTHER}</div>"""
