@@ -149,10 +149,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secret_spans``: ``kind``, ``start`` and ``end`` in code points, by start and then kind.
 
-    Each rule reports its leftmost matches that do not overlap; a match with too short a secret is
-    dropped, not searched again. A token with enough evidence, in all and per character, is added
-    as ``random`` unless a rule found exactly it. A null or empty text has no spans, and each row
-    is read on its own.
+    Each rule reports its leftmost matches that do not overlap, each whole, so an assignment begins
+    at its keyword. A match with too short a secret is dropped, not searched again. A token with
+    enough evidence, in all and per character, is added as ``random`` unless it is the secret of a
+    match. A null or empty text has no spans, and each row is read on its own.
     """
 
     def looks_random(token: Column) -> Column:
@@ -162,7 +162,7 @@ def find_secrets(
     def without_repeats(spans: Column) -> Column:
         def is_news(span: Column, index: Column) -> Column:
             before = F.get(spans, index - 1)
-            same = (before["start"] == span["start"]) & (before["end"] >= span["end"])
+            same = (before["secret_start"] == span["secret_start"]) & (before["end"] >= span["end"])
             return (span["kind"] != RANDOM.kind) | ~F.coalesce(same, F.lit(False))
 
         return F.filter(spans, is_news)
@@ -171,11 +171,12 @@ def find_secrets(
         by_rule = [_spans(text, rule, lambda _: F.lit(True)) for rule in RULES]
         return F.sort_array(F.concat(*by_rule, _spans(text, RANDOM, looks_random)))
 
-    def public(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+    def with_fields(spans: Column, *names: str) -> Column:
+        return F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in names)))
 
     spans = let(let(as_text(text_col), scan), without_repeats)
-    return docs.withColumn("secret_spans", F.transform(spans, public))
+    ordered = F.sort_array(with_fields(spans, "start", "rank", "end", "kind"))
+    return docs.withColumn("secret_spans", with_fields(ordered, "kind", "start", "end"))
 
 
 def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column]) -> Column:
@@ -185,15 +186,23 @@ def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column]) -> C
     def secret_length(secret: Column) -> Column:
         return F.when((F.length(secret) >= rule.min_length) & is_secret(secret), F.length(secret))
 
-    def span(length: Column, end: Column) -> Column:
+    def span(length: Column, match: Column) -> Column:
         rank, kind = F.lit(KINDS.index(rule.kind)).alias("rank"), F.lit(rule.kind).alias("kind")
-        found = F.struct((end - length).alias("start"), rank, end.alias("end"), kind)
+        start, end = match["start"].alias("start"), match["end"].alias("end")
+        found = F.struct((match["end"] - length).alias("secret_start"), rank, end, kind, start)
         return F.when(length.isNotNull(), found)
 
-    def located(lengths: Column) -> Column:
-        gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
+    def extent(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def extents(matches: Column) -> Column:
+        gaps = F.split(text, pattern)
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.array_compact(F.zip_with(lengths, running_totals(strides), span))
+        return F.zip_with(matches, running_totals(strides), extent)
+
+    def located(lengths: Column) -> Column:
+        matches = let(F.regexp_extract_all(text, pattern, 0), extents)
+        spans = F.array_compact(F.zip_with(lengths, matches, span))
         return F.when(F.array_max(lengths).isNotNull(), spans).otherwise(F.array())
 
     secrets = F.regexp_extract_all(text, pattern, rule.group)

@@ -37,7 +37,7 @@ def model(spark, corpus_dir):
 
 def bare_spans(text: str) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -60,6 +60,14 @@ def test_known_shapes_are_those_of_the_bare_patterns(spark, model):
         assert [span for span in spans if span.kind != "random"] == bare_spans(text)
 
 
+def test_an_assignment_is_reported_whole_and_its_value_is_not_repeated(spark, model):
+    texts = ['😀 Token = "0123456789abcdef"', "api_key: Zx9Qw3Er7Ty1Ui5Op2AsLk8Jh4Gf6Dm0"]
+    assert scanned(spark, model, texts) == [
+        [("assign", 2, 27), ("hex", 11, 27)],
+        [("assign", 0, 41)],
+    ]
+
+
 def test_random_tokens_are_added_and_names_are_not(spark, model):
     chooser, base62 = random.Random(1), string.ascii_letters + string.digits
     alphabets = [base62, base62 + "+/", base62 + "-_", base62[26:]]
