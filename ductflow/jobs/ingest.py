@@ -9,7 +9,7 @@ from ductflow.jobs.parallel import run_together
 from ductflow.operators import ingest
 from ductflow.operators.catalog import CATALOG_SCHEMA, DECLARING_ROUTES, declared_tables
 from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages
-from ductflow.operators.skew import shuffled
+from ductflow.operators.skew import lookup_join, shuffled
 from ductflow.operators.topics import routed
 from ductflow.sources.scratch import checkpointed, written_out
 from ductflow.sources.store import Store
@@ -63,13 +63,18 @@ def extend_catalog(
 ) -> DataFrame:
     """Insert the known and declared tables that the catalog lacks, and return all of it.
 
-    Most batches bring no new table. They write nothing, so the catalog stays a few files.
+    Most batches bring no new table. They write nothing, so the catalog stays a few files. Finding
+    a first declaration takes a sort, which the entries of listed tables are spared.
     """
-    new = declared_tables(entries, known_tables)
     if catalog.batches():
-        new = checkpointed(new.join(shuffled(catalog.read()), "table_name", "left_anti"))
+        listed = catalog.read().selectExpr("table_name", "true AS is_listed")
+        marked = lookup_join(entries, listed, ["table_name"], spread_by="ingest_id")
+        new = declared_tables(marked.where("is_listed IS NULL"), known_tables)
+        new = checkpointed(new.join(shuffled(listed), "table_name", "left_anti"))
         if new.isEmpty():
             return catalog.read()
+    else:
+        new = declared_tables(entries, known_tables)
     catalog.append(new, catalog.next_batch("declarations"))
     return catalog.read(CATALOG_SCHEMA)
 

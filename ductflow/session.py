@@ -1,5 +1,6 @@
 """Spark settings that suit these jobs. Results never depend on them; speed does."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Messages compress so well that a split of Spark's default size takes minutes to parse.
+MESSAGE_SPLIT_BYTES = 8 * 1024 * 1024
+
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def build_session(
     name: str = "ductflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +40,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def short_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings under which no core waits long for another's last split of messages."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_BYTES).lower()).groups()
+    configured = int(number) * 1024 ** "bkmgtp".index(unit)
+    return {_SPLIT_BYTES: str(min(configured, MESSAGE_SPLIT_BYTES))}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings of a running session within a block."""

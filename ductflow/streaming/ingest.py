@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ductflow.jobs.ingest import ingest_messages
 from ductflow.operators.ingest import READINGS_SCHEMA
+from ductflow.session import short_tasks
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch
 from ductflow.streaming.job import StreamJob, in_batches
@@ -24,6 +25,7 @@ class IngestStream(StreamJob):
         super().__init__(spark, output)
         self.store = Store(spark, self.output)
         self.known_tables = known_tables
+        self.spark_settings = short_tasks(spark)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return in_batches(stream, self.take)
