@@ -59,6 +59,9 @@ class _Commit:
     def holds(self, batch: Batch) -> bool:
         return all(batch.number <= self.batches.get(name, -math.inf) for name in batch.names())
 
+    def prefix(self) -> str:
+        return f"{_WRITE_PREFIX}v{self.version}-"
+
 
 class Table:
     """A stored table, created by its first write.
@@ -123,6 +126,11 @@ class Table:
             return no_rows(self.spark, if_absent)
         return self._read(commit, self._split(commit.folders, partitions)[0])
 
+    def last_added(self) -> DataFrame:
+        """The rows that the last commit brought. The table must have been written."""
+        commit = self._latest()
+        return self._read(commit, [f for f in commit.folders if f.startswith(commit.prefix())])
+
     def append(
         self, rows: DataFrame, batch: Batch, replacing: Collection[str] = (), note: object = None
     ) -> None:
@@ -191,8 +199,9 @@ class Table:
         if commit.holds(batch):
             return
         commit.schema = self._checked_schema(commit, rows.schema)
-        commit.version += 1
+        # Merged rows are older, so their folder is named after the version before.
         self._merge_small_writes(commit)
+        commit.version += 1
         written = self._write(commit, rows)
         _, commit.folders = self._split(commit.folders, replaced_by(written))
         if self._children(written):
@@ -202,7 +211,7 @@ class Table:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
     def _write(self, commit: _Commit, rows: DataFrame) -> str:
-        written = f"{_WRITE_PREFIX}v{commit.version}-{uuid.uuid4().hex[:12]}"
+        written = f"{commit.prefix()}{uuid.uuid4().hex[:12]}"
         self._arranged(rows).write.parquet(f"{self.path}/{written}", partitionBy=self.partition_by)
         if (size := self._folder.size(written)) < SMALL_WRITE_BYTES:
             commit.small_writes[written] = size

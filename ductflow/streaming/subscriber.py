@@ -9,6 +9,7 @@ from ductflow.jobs.subscriber import explained_events, stage_messages, store_eve
 from ductflow.operators.audit import WATCH_STATE_SCHEMA, Watch, message_events
 from ductflow.operators.ingest import ingest_entries
 from ductflow.operators.subscriptions import delivered_to
+from ductflow.session import short_tasks
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.folder import Folder
 from ductflow.sources.store import Store
@@ -39,6 +40,7 @@ class SubscriberStream(OrderedJob):
         self.subscriptions, self.subscriber = subscriptions, subscriber
         self.known_tables, self.settings = known_tables, settings
         self.fixed_options = {"subscriber": subscriber}
+        self.spark_settings = short_tasks(spark)
 
     def take(self, messages: DataFrame, batch: Batch) -> None:
         super().take(delivered_to(messages, self.subscriptions, self.subscriber), batch)
@@ -50,7 +52,7 @@ class SubscriberStream(OrderedJob):
             watch = Watch(staged, self.settings, self.cases.open_rows())
             events = message_events(staged, self.settings).unionByName(watch.events())
             store_events(events.withColumn("is_final", F.col("ts") <= now), self.store, batch)
-            self._log("logs", events.where(F.col("ts") <= now), batch)
+            self._log("logs", self.store.events.last_added().where("is_final"), batch)
             return watch.state()
 
         def ingest() -> None:

@@ -3,9 +3,10 @@
 from ductflow.jobs import ingest
 from ductflow.session import MESSAGE_SPLIT_BYTES, overridden
 from ductflow.sources.store import Store
-from ductflow.sources.table import Batch
+from ductflow.sources.table import Batch, Table
+from ductflow.streaming import subscriber
 from ductflow.streaming.ingest import IngestStream
-from tests.support import at, messages, metric, payload, rows_of, topic
+from tests.support import at, frame, messages, metric, payload, rows_of, topic
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -41,3 +42,22 @@ def test_a_stream_parses_in_small_splits_and_keeps_smaller_ones(spark, tmp_path)
     for configured, used in {"1g": MESSAGE_SPLIT_BYTES, "64KB": 65536, "500": 500}.items():
         with overridden(spark, {SPLIT_BYTES: configured}):
             assert IngestStream(spark, tmp_path).spark_settings == {SPLIT_BYTES: str(used)}
+
+
+def test_logs_are_written_from_the_stored_events(spark, tmp_path, monkeypatch):
+    filters = frame(spark, [("all", "#")], "subscriptions")
+    job = subscriber.SubscriberStream(spark, tmp_path, filters, "all")
+    writes = calls_of(monkeypatch, subscriber, "write_text_logs")
+    job.take(messages(spark, device_data("m")), Batch("stream"))
+    ((logged, _),) = writes
+    assert rows_of(logged, "rule", "topic") == [("device_data_received", topic("DDATA"))]
+    assert set(logged.inputFiles()) <= set(job.store.events.read().inputFiles())
+
+
+def test_the_rows_added_last_hold_none_that_were_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ductflow.sources.table.MAX_SMALL_WRITES", 2)
+    table = Table(spark, tmp_path)
+    for number in range(3):
+        table.append(frame(spark, [(number,)], "n int"), Batch("feed", number))
+        assert rows_of(table.last_added()) == [(number,)]
+    assert sorted(rows_of(table.read())) == [(0,), (1,), (2,)]
