@@ -11,7 +11,8 @@ from ductflow.operators.ingest import READINGS_SCHEMA, ingest_entries
 from ductflow.operators.payloads import INGESTED_ROUTES, parse_messages, with_verdicts
 from ductflow.operators.rules import EVENT_COLUMNS, ORIGIN_COLUMNS
 from ductflow.operators.skew import shuffled
-from ductflow.operators.topics import decode_topics, routed
+from ductflow.operators.topics import ROUTES, decode_topics, routed
+from ductflow.session import overridden, short_tasks
 from ductflow.settings import DEFAULTS, MonitorSettings
 from ductflow.sources.scratch import written_out
 from ductflow.sources.store import Store
@@ -57,12 +58,14 @@ def serve_messages(
     settings: MonitorSettings = DEFAULTS,
 ) -> None:
     """Run monitor and ingest side by side on a batch. A rerun adds what a stop left out."""
-    staged = stage_messages(messages)
-    run_together(
-        messages.sparkSession,
-        lambda: monitor_messages(staged, history, store, batch, settings),
-        lambda: store_entries(ingest_entries(staged), store, batch, known_tables),
-    )
+    spark = messages.sparkSession
+    with overridden(spark, short_tasks(spark)):
+        staged = stage_messages(messages)
+        run_together(
+            spark,
+            lambda: monitor_messages(staged, history, store, batch, settings),
+            lambda: store_entries(ingest_entries(staged), store, batch, known_tables),
+        )
 
 
 def explained_events(store: Store) -> DataFrame:
@@ -83,21 +86,25 @@ def explained_events(store: Store) -> DataFrame:
 
 def account_for(messages: DataFrame, store: Store) -> DataFrame:
     """For each message, the stored ``events`` and ``readings``, and why ingest refused it."""
+    # Routes are counted as numbers, because an aggregate that keeps text sorts all its input.
+    routes = F.lit(sorted([*ROUTES, "UNKNOWN"]))
+    route = F.array_position(routes, F.col("route")).cast("int").alias("route")
     traces = (
         store.events.read().selectExpr("ingest_id", "true AS is_event"),
         store.readings.read().selectExpr("ingest_id", "true AS is_reading"),
-        store.quarantine.read().where("pos IS NULL").select("ingest_id", "reason"),
     )
-    rows = decode_topics(messages).select("ingest_id", "route")
+    rows = decode_topics(messages).select("ingest_id", route)
     for trace in traces:
         rows = rows.unionByName(trace.where("ingest_id IS NOT NULL"), allowMissingColumns=True)
+    refused = store.quarantine.read().where("pos IS NULL")
+    reasons = refused.groupBy("ingest_id").agg(F.max("reason").alias("reason"))
     return (
         rows.groupBy("ingest_id")
         .agg(
-            F.max("route").alias("route"),
+            F.element_at(routes, F.max("route")).alias("route"),
             F.count("is_event").alias("events"),
             F.count("is_reading").alias("readings"),
-            F.max("reason").alias("reason"),
         )
         .where("route IS NOT NULL")
+        .join(shuffled(reasons), "ingest_id", "left")
     )

@@ -1,12 +1,13 @@
 """Work that the stored jobs must not do twice, or leave to a few long tasks."""
 
 from ductflow.jobs import ingest
+from ductflow.jobs.subscriber import account_for, serve_messages
 from ductflow.session import MESSAGE_SPLIT_BYTES, overridden
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch, Table
 from ductflow.streaming import subscriber
 from ductflow.streaming.ingest import IngestStream
-from tests.support import at, frame, messages, metric, payload, rows_of, topic
+from tests.support import at, frame, messages, metric, payload, plan_of, rows_of, topic
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -61,3 +62,18 @@ def test_the_rows_added_last_hold_none_that_were_merged(spark, tmp_path, monkeyp
         table.append(frame(spark, [(number,)], "n int"), Batch("feed", number))
         assert rows_of(table.last_added()) == [(number,)]
     assert sorted(rows_of(table.read())) == [(0,), (1,), (2,)]
+
+
+def test_events_and_readings_are_counted_without_being_sorted(spark, tmp_path):
+    store, split_bytes = Store(spark, tmp_path), spark.conf.get(SPLIT_BYTES)
+    sent = messages(spark, device_data("a", "b"), (at(), topic("DDATA")), (at(), "other"))
+    serve_messages(sent, sent, store, Batch("feed"))
+    assert spark.conf.get(SPLIT_BYTES) == split_bytes
+    account = account_for(sent, store)
+    counting = [step for step in plan_of(account).split("\n\n") if "count(is_reading" in step]
+    assert counting and all("HashAggregate" in step for step in counting)
+    assert sorted(rows_of(account)) == [
+        (1, "DDATA", 1, 2, None),
+        (2, "DDATA", 2, 0, "bad_json"),
+        (3, "UNKNOWN", 1, 0, None),
+    ]
