@@ -1,13 +1,14 @@
 """Keeping a stored table of device readings: appends, corrections, expiry and compaction."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ductflow.functions.clock import as_utc, utc_day
+from ductflow.functions.values import all_present
 from ductflow.operators.series import SERIES
-from ductflow.operators.skew import shuffled
 from ductflow.sources.scratch import checkpointed
 from ductflow.sources.table import Batch, Table
 
@@ -15,6 +16,8 @@ RETENTION = timedelta(days=10)
 
 _KEY = ["ts", *SERIES]
 _READING = [*_KEY, "metric_value"]
+_FILE_ORDER = ("metric_name", "node_id", "ts")
+_ARRIVAL_ORDER = ("arrival_ts", "ingest_id", "pos")
 
 
 class SensorTable:
@@ -24,7 +27,7 @@ class SensorTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ("day",), sort_by=("metric_name", "node_id", "ts"))
+        self.table = Table(spark, path, ("day",), sort_by=_FILE_ORDER)
 
     def read(self) -> DataFrame:
         """The stored readings with their ``day``, which lets dashboard queries skip other days."""
@@ -38,14 +41,14 @@ class SensorTable:
         """Merge ingested readings in, rewriting only the days that they fall in.
 
         ``readings`` come from :func:`~ductflow.operators.views.sensor_view`. Per time and series,
-        the last one to arrive replaces all stored rows; a null name never matches.
+        the last one to arrive replaces all stored rows; a null name never matches. They are read
+        several times, so they should be stored.
         """
         if self.table.holds(batch):
             return
-        last = F.expr("max(struct(arrival_ts, ingest_id, pos, metric_value)).metric_value")
         valued = readings.where("metric_value IS NOT NULL")
-        changes = _as_stored(valued.groupBy(*_KEY).agg(last.alias("metric_value")), _label(batch))
-        self.table.merge(checkpointed(changes), batch, _upsert)
+        changes = _as_stored(valued, _label(batch), keep=_ARRIVAL_ORDER)
+        self.table.merge(changes, batch, _upsert, rebalance=False)
 
     def backfill_actions(self, batch: Batch) -> DataFrame:
         """The stored readings, each ``inserted``, ``updated`` or ``kept`` by that backfill."""
@@ -82,7 +85,11 @@ class SensorTable:
 
 
 def _as_stored(
-    readings: DataFrame, backfill: str | None = None, *, is_compact: bool = False
+    readings: DataFrame,
+    backfill: str | None = None,
+    *,
+    is_compact: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     return readings.select(
         *_READING,
@@ -90,6 +97,7 @@ def _as_stored(
         F.lit(backfill).cast("string").alias("backfill"),
         F.lit(None).cast("string").alias("action"),
         F.lit(is_compact).alias("is_compact"),
+        *keep,
     )
 
 
@@ -98,10 +106,23 @@ def _label(batch: Batch) -> str:
 
 
 def _upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    found = stored.join(shuffled(changes), _KEY, "left_semi").select(*_KEY).distinct()
-    written = (
-        changes.drop("action")
-        .join(shuffled(found.withColumn("action", F.lit("updated"))), _KEY, "left")
-        .fillna({"action": "inserted"})
+    """One shuffle and one sort bring each key's rows together and put them in the files' order."""
+    rows = stored.withColumn("is_change", F.lit(False)).unionByName(
+        changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True
+    )
+    newest_first = Window.partitionBy("day", *_FILE_ORDER, "device_id").orderBy(
+        *map(F.desc, ("is_change", *_ARRIVAL_ORDER, "metric_value"))
+    )
+    same_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    on_both_sides = F.max("is_change").over(same_key) & ~F.min("is_change").over(same_key)
+    action = "if(is_change, if(is_matched, 'updated', 'inserted'), action) AS action"
+    return (
+        rows.repartitionByRange("day", *_FILE_ORDER, "device_id")
+        .select(
+            "*",
+            F.row_number().over(newest_first).alias("place"),
+            (on_both_sides & all_present(*_KEY)).alias("is_matched"),
+        )
+        .where("if(is_change, place = 1, NOT is_matched)")
+        .selectExpr(*_READING, "day", "backfill", action, "is_compact")
     )
-    return stored.join(shuffled(changes), _KEY, "left_anti").unionByName(written)

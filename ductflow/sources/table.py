@@ -146,16 +146,22 @@ class Table:
         self._commit(rows, batch, self._partitions_in)
 
     def merge(
-        self, changes: DataFrame, batch: Batch, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        batch: Batch,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        *,
+        rebalance: bool = True,
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        ``changes`` are read twice.
+        ``changes`` are read twice. A ``combine`` that leaves its rows in even ranges of the
+        partitions needs no ``rebalance``.
         """
         if not self.holds(batch):
             touched = self.partitions_of(changes)
             merged = combine(self.read(changes.schema, touched), changes)
-            self.append(merged, batch, replacing=touched)
+            self._commit(merged, batch, lambda written: touched, rebalance=rebalance)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in, for a table partitioned by one date or number."""
@@ -194,6 +200,8 @@ class Table:
         batch: Batch,
         replaced_by: Callable[[str], Collection[str]],
         note: object = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
         commit = self._latest()
         if commit.holds(batch):
@@ -202,7 +210,7 @@ class Table:
         # Merged rows are older, so their folder is named after the version before.
         self._merge_small_writes(commit)
         commit.version += 1
-        written = self._write(commit, rows)
+        written = self._write(commit, rows, rebalance=rebalance)
         _, commit.folders = self._split(commit.folders, replaced_by(written))
         if self._children(written):
             commit.folders.append(written)
@@ -210,9 +218,10 @@ class Table:
         commit.note = note
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
-    def _write(self, commit: _Commit, rows: DataFrame) -> str:
+    def _write(self, commit: _Commit, rows: DataFrame, *, rebalance: bool = True) -> str:
         written = f"{commit.prefix()}{uuid.uuid4().hex[:12]}"
-        self._arranged(rows).write.parquet(f"{self.path}/{written}", partitionBy=self.partition_by)
+        arranged = self._arranged(rows, rebalance)
+        arranged.write.parquet(f"{self.path}/{written}", partitionBy=self.partition_by)
         if (size := self._folder.size(written)) < SMALL_WRITE_BYTES:
             commit.small_writes[written] = size
         return written
@@ -239,8 +248,8 @@ class Table:
             )
         return stored.jsonValue()
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        if self.partition_by:
+    def _arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

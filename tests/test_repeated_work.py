@@ -1,8 +1,14 @@
 """Work that the stored jobs must not do twice, or leave to a few long tasks."""
 
+import re
+
+from pyspark.sql import DataFrameWriter
+
 from ductflow.jobs import ingest
+from ductflow.jobs.sensor_table import SensorTable
 from ductflow.jobs.subscriber import account_for, serve_messages
 from ductflow.session import MESSAGE_SPLIT_BYTES, overridden
+from ductflow.sources.inputs import SCHEMAS
 from ductflow.sources.store import Store
 from ductflow.sources.table import Batch, Table
 from ductflow.streaming import subscriber
@@ -77,3 +83,24 @@ def test_events_and_readings_are_counted_without_being_sorted(spark, tmp_path):
         (2, "DDATA", 2, 0, "bad_json"),
         (3, "UNKNOWN", 1, 0, None),
     ]
+
+
+def test_a_backfill_shuffles_and_sorts_once(spark, tmp_path, monkeypatch):
+    table = SensorTable(spark, tmp_path)
+    stored = [("d", 1.0), ("d", 2.0), (None, 3.0), ("quiet", 4.0), ("quiet", 4.0)]
+    rows = [(at(), "n", device, "m", value) for device, value in stored]
+    table.append(frame(spark, rows, "sensor_data"), Batch("collector"))
+    sent = [("d", 9.0), ("d", 5.0), (None, 6.0), ("new", 8.0), ("new", 7.0), ("quiet", None)]
+    readings = frame(
+        spark,
+        [(at(), "n", device, "m", value, at(), 1, pos) for pos, (device, value) in enumerate(sent)],
+        f"{SCHEMAS['sensor_data']}, arrival_ts timestamp, ingest_id bigint, pos int",
+    )
+    writes = calls_of(monkeypatch, DataFrameWriter, "__init__")
+    table.backfill(readings, Batch("fix"))
+    ((_, written),) = writes
+    assert re.findall(r"\(\d+\) (Exchange|Sort)\b", plan_of(written)) == ["Exchange", "Sort"]
+    assert sorted(rows_of(table.backfill_actions(Batch("fix")), "metric_value", "action")) == [
+        *((3, "kept"), (4, "kept"), (4, "kept")),
+        *((5, "updated"), (6, "inserted"), (7, "inserted")),
+    ]
